@@ -1,0 +1,49 @@
+"""Stored positions and vessel-days that absorb the feed batch by batch, rewriting only the days it touches."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wakeline.operators import merging
+from wakeline.schema import as_ddl
+from wakeline.sources.partitioned_table import PartitionedTable
+
+ARCHIVE_BATCH = "archive"
+
+
+class PositionStore:
+    """One row per vessel and instant, holding the latest version of that report."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = PartitionedTable(spark, folder, as_ddl(merging.VERSIONED_POSITION_TYPES), "day")
+
+    def start_from(self, archive: DataFrame) -> None:
+        """Fill a new table from the archive; a table that is already in use is left alone."""
+        if not self.table.applied_batches():
+            self.table.replace_partitions(merging.archived_positions(archive), ARCHIVE_BATCH)
+
+    def apply(self, deliveries: DataFrame, batch: int | str) -> None:
+        """Merge in a batch of deliveries. Batches may come in any order and more than once."""
+        if not self.table.has_applied(batch):
+            self.table.merge(merging.delivered_positions(deliveries), batch, merging.keep_latest_versions)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("received_at", "day")
+
+
+class VesselDayStore:
+    """One row per vessel and day, equal to a fresh rollup of the archive and all deliveries applied."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = PartitionedTable(spark, folder, as_ddl(merging.MERGEABLE_DAY_TYPES), "day")
+
+    def start_from(self, archive: DataFrame) -> None:
+        """Fill a new table from the archive; a table that is already in use is left alone."""
+        if not self.table.applied_batches():
+            self.table.replace_partitions(merging.mergeable_vessel_days(archive, from_feed=False), ARCHIVE_BATCH)
+
+    def apply(self, deliveries: DataFrame, batch: int | str) -> None:
+        """Add a batch of deliveries, unless the table's record shows that batch as applied."""
+        if not self.table.has_applied(batch):
+            self.table.merge(merging.mergeable_vessel_days(deliveries, from_feed=True), batch, merging.add_vessel_days)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(*merging.MERGE_STATE)
