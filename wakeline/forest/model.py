@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.errors import InputError
-from wakeline.forest.scoring import broadcast_scorer, on_all_cores, score_in_shards
+from wakeline.forest.scoring import broadcast_scorer, score_in_shards
 from wakeline.forest.training import NODE_SCHEMA, ForestSettings, as_vector, draw_samples, grow_trees
 from wakeline.operators.features import Scaling
+from wakeline.partitioning import on_all_cores
 from wakeline.sources.publishing import STAGING, publish_json, version_label
 from wakeline.sources.storage import Storage, join_path
 

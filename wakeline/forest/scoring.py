@@ -3,20 +3,25 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from wakeline.forest.training import as_vector
-from wakeline.forest.trees import TreeArrays, as_matrix
+from wakeline.forest.trees import SCORING_COLUMNS, TreeArrays, as_matrix
+from wakeline.partitioning import task_count
 from wakeline.sources.scratch import broadcast_if_small
 
-ROWS_PER_SHARD = 100_000
+# Fewer rows would not repay a shard's copy of the forest; more would make a long task and a large Arrow table.
+SMALLEST_SHARD = 5_000
+LARGEST_SHARD = 200_000
+# Shards are hashed to tasks, and spare tasks keep the few shards of a small table from landing in the same one.
+TASKS_PER_SHARD = 4
 
 
 def broadcast_scorer(nodes: DataFrame) -> Callable[[Column], Column]:
     """A function from a vector column to its score. The caller must have checked that the forest is small."""
-    forest = TreeArrays.from_nodes(nodes.select(*TreeArrays.COLUMNS).toArrow())
+    forest = TreeArrays.from_nodes(nodes.select(*SCORING_COLUMNS).toArrow())
     arrays = nodes.sparkSession.sparkContext.broadcast(vars(forest))
 
     @F.arrow_udf(DoubleType())
@@ -26,14 +31,8 @@ def broadcast_scorer(nodes: DataFrame) -> Callable[[Column], Column]:
     return anomaly_score
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that lie in few files. Spark sizes tasks by bytes, but scoring costs far more than reading."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
-
-
 def score_in_shards(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], nodes: DataFrame, rows_per_shard: int = ROWS_PER_SHARD
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], nodes: DataFrame, largest_shard: int = LARGEST_SHARD
 ) -> DataFrame:
     """Add each row's ``score`` under the forest named in its ``forest`` column, which ``nodes`` must hold.
 
@@ -45,14 +44,29 @@ def score_in_shards(
         scores = TreeArrays.from_nodes(forest).score(as_matrix(shard["vector"]))
         return shard.drop_columns(["vector", "shard"]).append_column("score", pa.array(scores))
 
-    shard_counts = broadcast_if_small(rows.groupBy("forest").agg(F.expr(f"ceil(count(*) / {rows_per_shard}) AS shards")))
+    shard_counts, tasks = _plan_shards(rows, largest_shard)
     shards = (
         rows.join(shard_counts, "forest")
-        .withColumns({"vector": as_vector(features), "shard": F.pmod(F.xxhash64(*keys), "shards")})
+        .withColumn("shard", F.pmod(F.xxhash64(*keys), "shards"))
         .drop("shards")
+        .repartition(tasks, "forest", "shard")
+        .withColumn("vector", as_vector(features))
     )
-    copies = nodes.join(shard_counts, "forest").selectExpr(
-        "forest AS forest", "explode(sequence(0, shards - 1)) AS shard", *TreeArrays.COLUMNS
+    copies = (
+        nodes.join(shard_counts, "forest")
+        .selectExpr("forest AS forest", "explode(sequence(0, shards - 1)) AS shard", *SCORING_COLUMNS)
+        .repartition(tasks, "forest", "shard")
     )
     schema = StructType(list(shards.drop("vector", "shard").schema)).add("score", DoubleType())
     return shards.groupBy("forest", "shard").cogroup(copies.groupBy("forest", "shard")).applyInArrow(score, schema)
+
+
+def _plan_shards(rows: DataFrame, largest_shard: int) -> tuple[DataFrame, int]:
+    """The number of ``shards`` of each forest, sized to keep all cores busy, and the tasks to hash them to."""
+    totals, slots = Observation(), task_count(rows.sparkSession)
+    sizes = rows.groupBy("forest").count()
+    sizes = broadcast_if_small(sizes.observe(totals, F.count("*").alias("forests"), F.sum("count").alias("rows")))
+    forests, row_count = totals.get["forests"], totals.get["rows"] or 0
+    shard_rows = min(max(row_count // slots, SMALLEST_SHARD), largest_shard)
+    tasks = TASKS_PER_SHARD * min(max(forests, 1) + row_count // shard_rows, slots)
+    return sizes.selectExpr("forest", f"ceil(count / {shard_rows}) AS shards"), tasks

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wakeline.errors import InputError
 from wakeline.forest.trees import NODE_COLUMNS, as_matrix, grow_tree
 from wakeline.operators.sampling import DEFAULT_SEED
+from wakeline.partitioning import spread
 from wakeline.schema import quoted
 
 NODE_SCHEMA = f"{NODE_COLUMNS}, tree int, forest string"
@@ -80,4 +81,4 @@ def grow_trees(samples: DataFrame, features: Sequence[str], settings: ForestSett
         )
 
     vectors = samples.select("forest", "tree", "draw_no", as_vector(features).alias("vector"))
-    return vectors.groupBy("forest", "tree").applyInArrow(grow, NODE_SCHEMA)
+    return spread(vectors, "forest", "tree").groupBy("forest", "tree").applyInArrow(grow, NODE_SCHEMA)

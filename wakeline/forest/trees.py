@@ -8,6 +8,7 @@ expectation has a closed form, so scoring draws no random numbers and leaves the
 
 import sys
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,25 @@ NODE_COLUMNS = (
     "node int, node_path string, depth int, mass int, box_size double, "
     "cut_dimension int, cut_value double, left_child int, point array<double>"
 )
+SCORING_COLUMNS = ("tree", "node", "depth", "mass", "cut_dimension", "cut_value", "left_child", "point")
 
 # Values are clipped to these bounds so that sums of ranges stay finite in double and in single precision.
 _DOUBLE_BOUND = 1e300
 _SINGLE_BOUND = 1e30
-# Paths walked at once; their working arrays then stay in the processor's cache.
-_PATHS_PER_STEP = 2048
+# Rows scored at once; their working arrays then stay in the processor's cache.
+_ROWS_PER_STEP = 4096
+
+
+class _Level(NamedTuple):
+    """The nodes at one depth of a growing tree."""
+
+    path: list[str]
+    depth: np.ndarray
+    mass: np.ndarray
+    box_size: np.ndarray
+    dimension: np.ndarray
+    cut: np.ndarray
+    leaf_points: np.ndarray
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -37,120 +51,144 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def grow_tree(points: np.ndarray, random: np.random.Generator) -> pa.Table:
     """The nodes of one tree, numbered level by level; a node's right child follows its ``left_child``.
 
-    A cut takes a dimension with probability proportional to its range, then a uniform value in that range. Nodes
-    whose points are all equal are leaves and keep that ``point``. All nodes of a level are cut at once.
+    Nodes whose points are all equal are leaves and keep that ``point``. All nodes of a level are cut at once:
+    ``members`` lists the points that are still being divided, node after node.
     """
     points = np.clip(points, -_DOUBLE_BOUND, _DOUBLE_BOUND)
-    members, mass, paths, levels = np.arange(len(points)), np.array([len(points)]), ["T"], []
+    members, mass, paths = np.arange(len(points)), np.array([len(points)]), ["T"]
+    levels: list[_Level] = []
     while len(members):
-        nodes, starts, block = np.arange(len(mass)), np.cumsum(mass) - mass, points[members]
-        low, high = np.minimum.reduceat(block, starts), np.maximum.reduceat(block, starts)
-        reach = np.cumsum(high - low, axis=1)
-        size = reach[:, -1]
+        starts, held = np.cumsum(mass) - mass, points[members]
+        low, high = np.minimum.reduceat(held, starts), np.maximum.reduceat(held, starts)
         # Draws belong to a node's first point, so a change in one branch leaves all other branches as they were.
-        which, where = random.random((2, len(points)))[:, members[starts]]
-        dimension = np.argmax(reach > np.minimum(which * size, np.nextafter(size, 0))[:, None], axis=1)
-        bottom, top = low[nodes, dimension], high[nodes, dimension]
-        cut = np.minimum(bottom + where * (top - bottom), np.nextafter(top, -np.inf))
-        levels.append((paths, np.full(len(mass), len(levels)), mass, size, dimension, cut, low[size == 0]))
-
-        owner = np.repeat(nodes, mass)
-        child = 2 * owner + (block[np.arange(len(block)), dimension[owner]] > cut[owner])
-        members, child = members[size[owner] > 0], child[size[owner] > 0]
-        members = members[np.argsort(child, kind="stable")]
-        children, mass = np.unique(child, return_counts=True)
-        paths = [paths[number // 2] + "LR"[number % 2] for number in children.tolist()]
-
-    paths, depth, mass, size, dimension, cut, leaf_points = (np.concatenate(column) for column in zip(*levels))
-    is_leaf = size == 0
-    point_offsets = np.append(0, np.cumsum(is_leaf)) * points.shape[1]
+        size, dimension, cut = _choose_cuts(low, high, *random.random((2, len(points)))[:, members[starts]])
+        levels.append(_Level(paths, np.full(len(mass), len(levels)), mass, size, dimension, cut, low[size == 0]))
+
+        node = np.repeat(np.arange(len(mass)), mass)
+        child = 2 * node + (held[np.arange(len(held)), dimension[node]] > cut[node])
+        is_divided = size[node] > 0
+        members = members[is_divided][np.argsort(child[is_divided], kind="stable")]
+        child_mass = np.bincount(child[is_divided])
+        children = np.flatnonzero(child_mass)
+        mass, paths = child_mass[children], [paths[number // 2] + "LR"[number % 2] for number in children.tolist()]
+    return _node_table(_Level(*(np.concatenate(column) for column in zip(*levels))))
+
+
+def _choose_cuts(
+    low: np.ndarray, high: np.ndarray, dimension_draw: np.ndarray, value_draw: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per box: the sum of its ranges, a dimension drawn in proportion to its range, and a uniform value in it.
+
+    Both draws are kept below their upper end, so that rounding never leaves one side of a cut empty.
+    """
+    reach = np.cumsum(high - low, axis=1)
+    size, boxes = reach[:, -1], np.arange(len(low))
+    dimension = np.argmax(reach > np.minimum(dimension_draw * size, np.nextafter(size, 0))[:, None], axis=1)
+    bottom, top = low[boxes, dimension], high[boxes, dimension]
+    return size, dimension, np.minimum(bottom + value_draw * (top - bottom), np.nextafter(top, -np.inf))
+
+
+def _node_table(nodes: _Level) -> pa.Table:
+    is_leaf = nodes.box_size == 0
+    point_offsets = np.append(0, np.cumsum(is_leaf)) * nodes.leaf_points.shape[1]
     return pa.table(
         {
-            "node": pa.array(np.arange(len(mass)), pa.int32()),
-            "node_path": pa.array(paths.tolist()),
-            "depth": pa.array(depth, pa.int32()),
-            "mass": pa.array(mass, pa.int32()),
-            "box_size": size,
-            "cut_dimension": pa.array(dimension, pa.int32(), mask=is_leaf),
-            "cut_value": pa.array(cut, mask=is_leaf),
+            "node": pa.array(np.arange(len(is_leaf)), pa.int32()),
+            "node_path": pa.array(nodes.path, pa.string()),
+            "depth": pa.array(nodes.depth, pa.int32()),
+            "mass": pa.array(nodes.mass, pa.int32()),
+            "box_size": nodes.box_size,
+            "cut_dimension": pa.array(nodes.dimension, pa.int32(), mask=is_leaf),
+            "cut_value": pa.array(nodes.cut, mask=is_leaf),
             "left_child": pa.array(2 * np.cumsum(~is_leaf) - 1, pa.int32(), mask=is_leaf),
-            "point": pa.ListArray.from_arrays(point_offsets, leaf_points.ravel(), mask=pa.array(~is_leaf)),
+            "point": pa.ListArray.from_arrays(point_offsets, nodes.leaf_points.ravel(), mask=pa.array(~is_leaf)),
         }
     )
 
 
 @dataclass(frozen=True)
 class TreeArrays:
-    """The nodes of a forest laid out for scoring."""
-
-    COLUMNS = ("tree", "node", "depth", "mass", "cut_dimension", "cut_value", "left_child", "point")
+    """The nodes of a forest laid out for scoring. A leaf is its own child, and a root its own parent."""
 
     roots: np.ndarray
-    children: np.ndarray
+    heights: np.ndarray
+    left: np.ndarray
+    parent: np.ndarray
+    depth: np.ndarray
+    mass: np.ndarray
     dimension: np.ndarray
     cut: np.ndarray
     origin: np.ndarray
     box: np.ndarray
-    size: np.ndarray
-    loss: np.ndarray
-    scale: float
+    box_size: np.ndarray
 
     @classmethod
     def from_nodes(cls, nodes: pa.Table) -> "TreeArrays":
+        """Load the ``SCORING_COLUMNS`` of one forest. Bounding boxes are rebuilt from the leaves upwards."""
         nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
-        number, depth, mass, dimension, cut, left = (nodes[name].fill_null(0).to_numpy() for name in cls.COLUMNS[1:-1])
-        is_leaf = left == 0
-        left = np.arange(len(number)) - number + left
+
+        def column(name: str, in_leaves: float = 0, data_type: type = np.intp) -> np.ndarray:
+            return nodes[name].fill_null(in_leaves).to_numpy().astype(data_type)
+
+        place, depth, mass = np.arange(len(nodes)), column("depth"), column("mass")
+        is_inner = column("left_child") > 0
+        left = np.where(is_inner, place - column("node") + column("left_child"), place)
+        parent = place.copy()
+        parent[left[is_inner]] = parent[left[is_inner] + 1] = place[is_inner]
 
         leaf_points = as_matrix(nodes["point"].drop_null())
         origin = np.median(leaf_points[: mass[0]], axis=0)
-        box = np.empty((len(number), 2 * len(origin)), np.float32)
-        box[is_leaf] = _as_boxes(leaf_points, origin)
+        box = np.empty((len(nodes), 2 * len(origin)), np.float32)
+        box[~is_inner] = _as_boxes(leaf_points, origin)
         for level in range(depth.max() - 1, -1, -1):
-            inner = np.flatnonzero((depth == level) & ~is_leaf)
+            inner = np.flatnonzero(is_inner & (depth == level))
             box[inner] = np.maximum(box[left[inner]], box[left[inner] + 1])
-        size = np.maximum(np.add(*np.hsplit(box, 2)).sum(axis=1, dtype=np.float64), 1 / _DOUBLE_BOUND)
+        box_size = np.maximum(np.add(*np.hsplit(box, 2)).sum(axis=1, dtype=np.float64), 1 / _DOUBLE_BOUND)
 
-        # Inverse depth lost by passing a node. Joining a leaf of equal points counts as descending among them,
-        # and a leaf of one point loses nothing, so paths end above it.
-        loss = 1 / (depth + 1) - 1 / np.where(is_leaf, depth + np.log2(mass + 1), depth + 2)
-        children = np.where(is_leaf[:, None], 0, left[:, None] + [0, 1])
-        children = np.where(is_leaf[:, None] | (mass[children] == 1), -1, children).ravel()
-        return cls(np.flatnonzero(number == 0), children, dimension, cut, origin, box, size, loss, np.log2(mass[0] + 1))
+        roots = np.flatnonzero(depth == 0)
+        heights = np.maximum.reduceat(depth, roots)
+        dimension, cut = column("cut_dimension"), column("cut_value", np.inf, np.float64)
+        return cls(roots, heights, left, parent, depth, mass, dimension, cut, origin, box, box_size)
 
     def score(self, vectors: np.ndarray) -> np.ndarray:
         """One score per row, which depends on nothing but that row and the forest."""
-        scores = np.empty(len(vectors))
-        for start in range(0, len(vectors), _PATHS_PER_STEP):
-            rows = np.ascontiguousarray(vectors[start : start + _PATHS_PER_STEP])
-            boxes, lost, trees_per_step = _as_boxes(rows, self.origin), np.zeros(len(rows)), _PATHS_PER_STEP // len(rows)
-            for first in range(0, len(self.roots), trees_per_step):
-                for lost_in_tree in self._descend(self.roots[first : first + trees_per_step], rows, boxes):
-                    lost += lost_in_tree
-            scores[start : start + len(rows)] = (1 - lost / len(self.roots)) * self.scale
-        return scores
-
-    def _descend(self, roots: np.ndarray, rows: np.ndarray, boxes: np.ndarray) -> np.ndarray:
-        """The expected loss of inverse depth per tree and row.
-
-        A cut through a node's box, stretched to hold the row, misses it with probability size / stretched size.
+        totals = np.zeros(len(vectors))
+        for start in range(0, len(vectors), _ROWS_PER_STEP):
+            rows = np.ascontiguousarray(vectors[start : start + _ROWS_PER_STEP])
+            boxes = _as_boxes(rows, self.origin)
+            for root, height in zip(self.roots, self.heights):
+                totals[start : start + len(rows)] += self._inverse_depth(self._leaves(root, height, rows), boxes)
+        return totals / len(self.roots) * np.log2(self.mass[0] + 1)
+
+    def _leaves(self, root: int, height: int, rows: np.ndarray) -> np.ndarray:
+        """The leaf to which one tree's cuts lead each row."""
+        node, values, row_starts = np.full(len(rows), root), rows.ravel(), np.arange(len(rows)) * rows.shape[1]
+        for _ in range(height):
+            node = self.left[node] + (values[row_starts + self.dimension[node]] > self.cut[node])
+        return node
+
+    def _inverse_depth(self, leaves: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+        """Each row's expected inverse depth, built up from its leaf to the root.
+
+        A new cut through a node's box, stretched to hold the row, lets the row pass with probability
+        size / stretched size; otherwise the row ends just below that node. Joining a leaf counts as descending
+        among its equal points, so a leaf of one point gives the same depth either way and is not visited.
         """
-        node, row = np.repeat(roots, len(rows)), np.tile(np.arange(len(rows)), len(roots))
-        path, passing, lost = np.arange(len(node)), np.ones(len(node)), np.zeros(len(node))
-        while len(node):
-            box = self.box.take(node, axis=0)
-            stretch = boxes.take(row, axis=0)
-            np.maximum(stretch, box, out=stretch)
-            stretch -= box
-            size = self.size.take(node)
-            passing *= size / (size + np.einsum("ij->i", stretch))
-            lost[path] += passing * self.loss.take(node)
-            goes_right = rows.take(row * rows.shape[1] + self.dimension.take(node)) > self.cut.take(node)
-            node = self.children.take(2 * node + goes_right)
-            going_on = np.flatnonzero(node >= 0)
-            if len(going_on) < len(node):
-                node, row, path, passing = (values.take(going_on) for values in (node, row, path, passing))
-        return lost.reshape(len(roots), len(rows))
+        lowest = np.where(self.mass[leaves] == 1, self.parent[leaves], leaves)
+        # With the deepest rows first, those that take part at a level are a slice and need no copying.
+        order = np.argsort(-self.depth[lowest])
+        rows_at_level = np.cumsum(np.bincount(self.depth[lowest])[::-1])[::-1]
+        node, leaves, boxes = lowest[order], leaves[order], boxes.take(order, axis=0)
+        expected = 1 / (self.depth[leaves] + np.log2(self.mass[leaves] + 1))
+        for level, count in reversed(list(enumerate(rows_at_level))):
+            box, size = self.box.take(node[:count], axis=0), self.box_size[node[:count]]
+            stretch = np.subtract(boxes[:count], np.minimum(box, boxes[:count], out=box), out=box)
+            passes = size / (size + np.einsum("ij->i", stretch))
+            expected[:count] = passes * expected[:count] + (1 - passes) / (level + 1)
+            node[:count] = self.parent[node[:count]]
+        in_row_order = np.empty(len(order))
+        in_row_order[order] = expected
+        return in_row_order
 
 
 def _as_boxes(points: np.ndarray, origin: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
+_DECIMAL_CHARACTERS = "[0123456789.+eE-]*+"
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 
@@ -37,6 +38,15 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
-def decimal_value(field: Column) -> Column:
-    """The field as a double if it is written as a decimal number, else null. Too large a number gives infinity."""
-    return F.when(field.rlike(rf"\A{DECIMAL}\z"), field.try_cast("double"))
+def starts_with_plain_fields(line: Column, count: int) -> Column:
+    """Whether the first ``count`` fields hold nothing but the characters of decimal numbers."""
+    return line.rlike(r"\A" + ",".join([_DECIMAL_CHARACTERS] * count) + r"(?:,|\z)")
+
+
+def decimal_value(field: Column, is_plain: Column | bool = False) -> Column:
+    """The field as a double if it is written as a decimal number, else null. Too large a number gives infinity.
+
+    The cast alone decides for fields that :func:`starts_with_plain_fields` has passed, which saves most lines a
+    pattern match per field.
+    """
+    return F.when((field != "") & (F.lit(is_plain) | field.rlike(rf"\A{DECIMAL}\z")), field.try_cast("double"))

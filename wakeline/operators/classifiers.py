@@ -12,10 +12,10 @@ from wakeline.functions.values import valid
 from wakeline.operators.cleaning import best_reports
 from wakeline.operators.evaluation import IS_HELD_OUT
 from wakeline.operators.features import feature_vectors
-from wakeline.operators.ordering import in_repeatable_order
 from wakeline.operators.rollups import commonest_gear
 from wakeline.operators.sampling import DEFAULT_SEED
 from wakeline.operators.tracks import PORT_RADIUS_METRES
+from wakeline.partitioning import in_repeatable_order
 from wakeline.schema import REPORT_KEY
 from wakeline.sources.scratch import broadcast_if_small, materialise
 
@@ -64,7 +64,7 @@ def fishing_probabilities(reports: DataFrame, seed: int = DEFAULT_SEED) -> DataF
         return _assemble(numbered.withMetadata("gear_no", _nominal(len(gears) + 1)), ["gear_no", *situation[1:]])
 
     training = counts.where("label IS NOT NULL")
-    training = in_repeatable_order(training, [*situation, "label"], training.count())
+    training = in_repeatable_order(training, [*situation, "label"])
     model = RandomForestRegressor(
         weightCol="weight",
         predictionCol="fishing_probability",
@@ -96,7 +96,7 @@ def predict_gears(reports: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     # Three classes are declared at the least: Spark 4.1 cannot send a two-class model to its tasks once the session
     # has observed metrics.
     labelled = (
-        in_repeatable_order(training, ["mmsi"], training.count())
+        in_repeatable_order(training, ["mmsi"])
         .withColumn("label", F.array_position(F.lit(gears), F.col("known_gear")) - 1)
         .withMetadata("label", _nominal(max(len(gears), 3)))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import grid_cell
 from wakeline.functions.times import in_calendar, instant, midnight_seconds, utc_day
 from wakeline.functions.values import finite
-from wakeline.schema import MEASURES, REPORT_KEY
+from wakeline.schema import BY_REPORT, MEASURES, REPORT_KEY
 
 
 def with_finite_measures(reports: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def clean_positions(reports: DataFrame, grid_size: float = 1.0) -> DataFrame:
 
 def best_reports(reports: DataFrame) -> DataFrame:
     """One whole report per vessel and instant: the most complete, then the lowest by measures and gear."""
-    best = usable_reports(reports).groupBy(*REPORT_KEY).agg(_best_report())
+    best = usable_reports(reports).groupBy(*BY_REPORT).agg(_best_report())
     return best.select(*REPORT_KEY, *_report_columns())
 
 
@@ -43,10 +43,10 @@ def deduplicate(reports: DataFrame) -> DataFrame:
     """:func:`best_reports` with the number of reports, and of differing versions, behind each row."""
     versions = (
         usable_reports(reports)
-        .groupBy(*REPORT_KEY, *MEASURES)
+        .groupBy(*BY_REPORT, *MEASURES)
         .agg(F.expr("min(gear) AS gear"), F.expr("count(*) AS copies"))
     )
-    best = versions.groupBy(*REPORT_KEY).agg(
+    best = versions.groupBy(*BY_REPORT).agg(
         _best_report(), F.expr("sum(copies) AS report_count"), F.expr("count(*) AS version_count")
     )
     return best.select(*REPORT_KEY, *_report_columns(), "report_count", "version_count")

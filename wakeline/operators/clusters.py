@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.features import DAY_FEATURES
-from wakeline.operators.ordering import in_repeatable_order
 from wakeline.operators.sampling import DEFAULT_SEED
+from wakeline.partitioning import in_repeatable_order
 from wakeline.schema import DAY_KEY
 from wakeline.sources.scratch import materialise
 
@@ -28,7 +28,7 @@ def cluster_days(
     """
     # Single precision hides the last digits, in which sums depend on row order.
     rounded = array_to_vector(F.expr("CAST(vector AS array<float>)"))
-    rows = in_repeatable_order(standardised, DAY_KEY, standardised.count())
+    rows = in_repeatable_order(standardised, DAY_KEY)
     rows = rows.select(*DAY_KEY, F.array(*features).alias("vector")).withColumn("features", rounded)
     k_means = KMeans(k=clusters, seed=seed, tol=TOLERANCE, maxIter=MOST_ITERATIONS, predictionCol="cluster_id")
     assigned = materialise(k_means.fit(rows).transform(rows).drop("features"))

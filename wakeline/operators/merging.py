@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.aggregates import VESSEL_DAY_TYPES, aggregates
 from wakeline.functions.times import utc_day
 from wakeline.operators.cleaning import best_reports, usable_reports
-from wakeline.schema import DAY_KEY, MEASURES, NUMERIC_TYPES, REPORT_KEY
+from wakeline.schema import BY_REPORT, DAY_KEY, MEASURES, NUMERIC_TYPES, REPORT_KEY
 
 VERSIONED_POSITION_TYPES = {
     **NUMERIC_TYPES,
@@ -43,22 +43,25 @@ def archived_positions(reports: DataFrame) -> DataFrame:
 
 
 def delivered_positions(deliveries: DataFrame) -> DataFrame:
-    """Deliveries as candidate versions for the position table."""
-    return usable_reports(deliveries).withColumn("origin", F.lit("inserted")).select(*VERSIONED_POSITION_TYPES)
+    """The latest delivery of each vessel and instant, as a candidate version for the position table."""
+    return _latest_versions(usable_reports(deliveries).withColumn("origin", F.lit("inserted")))
 
 
 def keep_latest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored positions with the delivered ones merged in. Rows that no delivery contests pass straight through."""
+    untouched = stored.join(delivered, list(BY_REPORT), "anti")
+    contested = stored.join(delivered, list(BY_REPORT), "semi")
+    return untouched.unionByName(_latest_versions(contested.unionByName(delivered)))
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
     """Per vessel and instant, the version received last, then with the highest id; any delivery beats the archive.
 
     The rule is a maximum, so neither the order of batches nor replays change the outcome.
     """
-    merged = (
-        stored.unionByName(delivered)
-        .groupBy(*REPORT_KEY, "day")
-        .agg(
-            F.expr(f"max(struct(received_at, delivery_id, {', '.join(MEASURES)})) AS latest"),
-            F.expr("bool_or(origin != 'inserted') AS was_archived"),
-        )
+    merged = versions.groupBy(*BY_REPORT, "day").agg(
+        F.max(F.struct("received_at", "delivery_id", *MEASURES)).alias("latest"),
+        F.bool_or(F.col("origin") != "inserted").alias("was_archived"),
     )
     origin = "CASE WHEN latest.delivery_id IS NULL THEN 'archive' WHEN was_archived THEN 'replaced' ELSE 'inserted' END"
     return merged.selectExpr(*REPORT_KEY, "day", "latest.*", f"{origin} AS origin")

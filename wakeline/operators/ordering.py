@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from wakeline.sources.scratch import materialise
 
-MOST_TRAINING_TASKS = 50_000
-
 
 def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: Column, name: str) -> DataFrame:
     """Add the total of a whole-number ``amount`` over each row and all before it. ``order`` must have no ties.
@@ -29,12 +27,3 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: C
 def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order."""
     return with_running_total(rows, order, F.lit(1), name)
-
-
-def in_repeatable_order(rows: DataFrame, keys: Sequence[str], row_count: int, rows_per_task: int = 25_000) -> DataFrame:
-    """Partition and sort rows by their keys alone.
-
-    MLlib seeds its random numbers per partition, so the same seed gives the same model only on the same layout.
-    """
-    tasks = min(row_count // rows_per_task + 1, MOST_TRAINING_TASKS)
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)

@@ -6,7 +6,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.csv_text import decimal_value, is_well_quoted, split_fields
+from wakeline.functions.csv_text import decimal_value, is_well_quoted, split_fields, starts_with_plain_fields
 from wakeline.functions.values import evaluated_once
 from wakeline.schema import NUMERIC_TYPES, POSITION_TYPES
 from wakeline.sources.raw_files import SPLIT
@@ -23,7 +23,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     A good line gets the typed position columns. Any other keeps its ``line_text`` and gets a ``reason`` and, for a
     bad value, the ``bad_column``. The header of an accepted file is marked like its repeats.
     """
-    numbers = {name: decimal_value(F.expr(f"get(fields, {index})")) for index, name in enumerate(NUMERIC_TYPES)}
+    line, is_plain = F.col("line_text"), F.col("is_plain")
+    numbers = {name: decimal_value(F.get("fields", index), is_plain) for index, name in enumerate(NUMERIC_TYPES)}
     faults = " ".join(f"WHEN {_breaks_rule(name, index)} THEN '{name}'" for index, name in enumerate(NUMERIC_TYPES))
     width = f"IF(endswith(header, ',source'), {len(POSITION_TYPES)}, {len(NUMERIC_TYPES)})"
     reason = (
@@ -33,7 +34,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnotnull("fault"), "bad_value")
     )
     return (
-        lines.select("*", evaluated_once(fields=_fields(F.col("line_text"))))
+        lines.select("*", evaluated_once(fields=_fields(line), is_plain=starts_with_plain_fields(line, len(numbers))))
         .select("*", evaluated_once(**numbers))
         .selectExpr("*", f"CASE {faults} END AS fault", f"nullif(get(fields, {len(NUMERIC_TYPES)}), '') AS source")
         .withColumn("reason", reason)

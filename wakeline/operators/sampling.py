@@ -2,70 +2,88 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.errors import InputError
-from wakeline.operators.ordering import with_rank
+from wakeline.partitioning import spread
 from wakeline.schema import quoted
+from wakeline.sources.scratch import broadcast_if_small, materialise
 
 DEFAULT_SEED = 42
 EXPLORATION_ROWS = 1_000_000
 COPIES_PER_TASK = 100_000
 
+# Two 64-bit hashes name a row's content; one alone would collide among trillions of rows.
+CONTENT_KEY = ("content_hash", "second_hash")
+COPY_KEY = (*CONTENT_KEY, "copy_no")
 
-def exact_sample(rows: DataFrame, size: int = EXPLORATION_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
+
+def exact_sample(
+    rows: DataFrame, size: int = EXPLORATION_ROWS, seed: int = DEFAULT_SEED, margin_deviations: float = 6.0
+) -> DataFrame:
     """``size`` rows drawn uniformly without replacement, or all rows if there are no more than that.
 
-    Each copy of a row gets a ticket from a hash of the seed, its values and its copy number, and the lowest
-    tickets win, whatever the order or partitioning of the input. Only tickets under a bound that a little over
-    ``size`` rows are expected to meet are ranked; if too few do, the bound is raised.
+    Each copy of a row gets a ticket from a hash of the seed, its content and its copy number, and the lowest
+    tickets win, whatever the order or partitioning of the input. The draw shuffles hashes only; a second scan
+    fetches the rows that won. ``margin_deviations`` affects the cost of the draw but not its outcome.
     """
     if size < 1:
         raise InputError(f"the sample size must be at least 1, got {size}")
     total = rows.count()
     if total <= size:
         return rows
-    tickets = number_copies(rows).withColumn("ticket", F.xxhash64(F.lit(seed), "row_hash", "copy_no"))
-    share = (size + 6 * math.sqrt(size) + 30) / total
-    while True:
-        bound = min(2**63 - 1, int(share * 2**64) - 2**63)
-        ranked = with_rank(tickets.where(F.col("ticket") <= bound), ["ticket", "row_hash", "copy_no"], "draw_no")
-        if share >= 1 or ranked.count() >= size:
-            return ranked.where(F.col("draw_no") <= size).select(*map(quoted, rows.columns))
-        share *= 2
+    hashed = _with_content_key(rows)
+    copies = _deal_copies(hashed.groupBy(*CONTENT_KEY).agg(F.count("*").alias("copies")), COPIES_PER_TASK)
+    tickets = copies.withColumn("ticket", F.xxhash64(F.lit(seed), *COPY_KEY) / 2.0**64 + 0.5)
+    winners = _lowest_tickets(tickets, size, total, margin_deviations)
+    drawn = broadcast_if_small(winners.groupBy(*CONTENT_KEY).agg(F.count("*").alias("copies")))
+    fetched = hashed.join(drawn, list(CONTENT_KEY)).dropDuplicates(list(CONTENT_KEY))
+    return _deal_copies(fetched, COPIES_PER_TASK).select(*map(quoted, rows.columns))
 
 
 def number_copies(rows: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
-    """Give every row an identity that does not depend on row order: ``row_hash`` and ``copy_no``, from 1.
+    """Add the ``COPY_KEY``, which tells all rows apart and does not depend on their order."""
+    values = [F.first(quoted(name)).alias(name) for name in rows.columns]
+    groups = _with_content_key(rows).groupBy(*CONTENT_KEY).agg(*values, F.count("*").alias("copies"))
+    return _deal_copies(groups, copies_per_task)
+
 
-    Copies are counted rather than shuffled, then dealt out again; a huge group is dealt out by many tasks.
+def _lowest_tickets(tickets: DataFrame, size: int, total: int, margin_deviations: float) -> DataFrame:
+    """The ``size`` lowest of ``total`` uniform tickets, without sorting them all.
+
+    As in Meng, "Scalable Simple Random Sampling and Stratified Sampling" (ICML 2013), tickets well below the
+    expected cutoff win and those well above lose at once. Only the band between, some square root of ``size``
+    wide, is ordered. In the rare case that the cutoff lies outside the band, the band is widened.
     """
-    names = [quoted(name) for name in rows.columns]
-    floats = [quoted(name) for name, data_type in rows.dtypes if data_type in ("double", "float")]
-    # Hashing skips nulls and grouping turns -0.0 into 0.0, so both are noted, one letter per column.
-    marks = [
-        f"CASE WHEN {name} IS NULL THEN 'n' "
-        + (f"WHEN {name} = 0 AND startswith(string({name}), '-') THEN '-' " if name in floats else "")
-        + "ELSE 'v' END"
-        for name in names
-    ]
-    values = [
-        f"IF(substr(marks, {place}, 1) = '-', -{name}, {name}) AS {name}" if name in floats else name
-        for place, name in enumerate(names, start=1)
-    ]
-    groups = rows.groupBy(*names, F.expr(f"concat({', '.join(marks)}) AS marks")).agg(F.expr("count(*) AS copies"))
-    further_lots = (
-        groups.where(f"copies > {copies_per_task}")
-        .withColumn("dealt", F.expr(f"explode(sequence({copies_per_task}L, copies - 1, {copies_per_task}L))"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "dealt", *names)
+    margin = margin_deviations * (math.sqrt(size) + margin_deviations)
+    sure, possible = F.col("ticket") < (size - margin) / total, F.col("ticket") <= (size + margin) / total
+    candidates = materialise(tickets.where(possible))
+    sure_count, candidate_count = candidates.agg(F.count_if(sure), F.count("*")).first()
+    if not sure_count <= size <= candidate_count:
+        return _lowest_tickets(tickets, size, total, 2 * margin_deviations + 1)
+    from_band = candidates.where(~sure).orderBy("ticket", *COPY_KEY).limit(size - sure_count)
+    return candidates.where(sure).unionByName(from_band)
+
+
+def _with_content_key(rows: DataFrame) -> DataFrame:
+    def mark(name: str, data_type: str) -> Column:
+        # Spark's hash skips nulls and reads -0.0 as 0.0, so both are noted beside the value.
+        is_minus_zero = f"{name} = 0 AND string({name}) = '-0.0'" if data_type in ("double", "float") else "false"
+        return F.expr(f"CASE WHEN {name} IS NULL THEN 0 WHEN {is_minus_zero} THEN 1 ELSE 2 END")
+
+    content = [part for name, data_type in rows.dtypes for part in (mark(quoted(name), data_type), quoted(name))]
+    return rows.withColumns({key: F.xxhash64(F.lit(key), *content) for key in CONTENT_KEY})
+
+
+def _deal_copies(groups: DataFrame, copies_per_task: int) -> DataFrame:
+    """Repeat each row ``copies`` times with a ``copy_no`` from 1. A huge group is dealt out by many tasks."""
+    further_lots = groups.where(F.col("copies") > copies_per_task).withColumn(
+        "dealt", F.expr(f"explode(sequence({copies_per_task}L, copies - 1, {copies_per_task}L))")
     )
     return (
         groups.withColumn("dealt", F.expr("0L"))
-        .unionByName(further_lots)
-        .selectExpr(
-            *values,
-            f"xxhash64(marks, {', '.join(names)}) AS row_hash",
-            f"explode(sequence(dealt + 1, least(copies, dealt + {copies_per_task}))) AS copy_no",
-        )
+        .unionByName(spread(further_lots, "dealt", *CONTENT_KEY))
+        .withColumn("copy_no", F.expr(f"explode(sequence(dealt + 1, least(copies, dealt + {copies_per_task})))"))
+        .drop("copies", "dealt")
     )

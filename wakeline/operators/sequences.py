@@ -10,12 +10,21 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from wakeline.functions.times import HOUR
 from wakeline.sources.scratch import materialise
 
 BLOCK_SECONDS = HOUR
 
+# The hash adds nothing to the key, but in first place it settles most comparisons of a window's sort.
+_BLOCK = ("block_hash", "mmsi", "block")
+_RUN_MEASURES = {
+    "start_timestamp": ("min", "timestamp"),
+    "end_timestamp": ("max", "timestamp"),
+    "point_count": ("sum", "1"),
+}
+
 
 def with_previous(points: DataFrame, columns: Sequence[str], block_seconds: float = BLOCK_SECONDS) -> DataFrame:
     """Add ``previous``, a struct of the given columns of the vessel's point before; null for its first point."""
@@ -39,44 +48,47 @@ def runs(
     A row holds ``mmsi``, the state, ``run_no`` (from 1 in time order), ``is_last_run``, ``start_timestamp``,
     ``end_timestamp``, ``point_count`` and the ``measures``. These map a name to a function (sum, min or max) and
     the column it applies to.
+
+    A piece is the part of a run that lies in one block. Pieces are numbered within their block, and each block
+    learns from the ends of the blocks before it at which run number it starts.
     """
-    totals = {
-        "start_timestamp": ("min", "timestamp"),
-        "end_timestamp": ("max", "timestamp"),
-        "point_count": ("sum", "1"),
-        **(measures or {}),
-    }
-
-    def continues(state_before: Column, time_before: Column, state_after: Column, time_after: Column) -> Column:
-        return F.coalesce((state_before == state_after) & (time_after - time_before <= max_gap_seconds), F.lit(False))
-
-    # A piece is the part of a run that lies in one block.
-    in_block = Window.partitionBy("mmsi", "block").orderBy("timestamp")
-    current, time = F.struct(*state), F.col("timestamp")
-    same_piece = continues(F.lag(current).over(in_block), F.lag(time).over(in_block), current, time)
-    pieces = (
+    totals = {**_RUN_MEASURES, **(measures or {})}
+    in_block = Window.partitionBy(*_BLOCK).orderBy("timestamp")
+    point = (F.struct(*state), F.col("timestamp"))
+    pieces = materialise(
         _with_block(points, block_seconds)
-        .withColumn("opens_piece", ~same_piece)
+        .withColumn("opens_piece", ~_continues(point, point, in_block, max_gap_seconds))
         .withColumn("piece_no", F.count_if("opens_piece").over(in_block))
-        .groupBy("mmsi", "block", "piece_no", *state)
+        .groupBy(*_BLOCK, "piece_no", *state)
         .agg(*[F.expr(f"{function}({column}) AS {name}") for name, (function, column) in totals.items()])
+        .drop("block_hash")
+    )
+    return (
+        pieces.join(_number_blocks(pieces, state, max_gap_seconds), ["block", "mmsi"])
+        .withColumn("run_no", F.expr("runs_before + piece_no"))
+        .groupBy("mmsi", *state, "run_no", F.expr("run_no = run_count AS is_last_run"))
+        .agg(*[F.expr(f"{function}({name}) AS {name}") for name, (function, _) in totals.items()])
     )
-    pieces = materialise(pieces)
+
+
+def _number_blocks(pieces: DataFrame, state: Sequence[str], max_gap_seconds: float) -> DataFrame:
+    """Per block, the vessel's ``runs_before`` that of its first piece, and the vessel's ``run_count``."""
+
+    def state_of(pick: str) -> Column:
+        return F.struct(*[F.expr(f"{pick}({name}, piece_no) AS {name}") for name in state])
 
     by_block = Window.partitionBy("mmsi").orderBy("block")
-    carried_over = continues(
-        F.lag("last_state").over(by_block), F.lag("end").over(by_block), F.col("first_state"), F.col("start")
-    )
-    blocks = (
+    closing, opening = (F.col("last_state"), F.col("end")), (F.col("first_state"), F.col("start"))
+    return (
         pieces.groupBy("mmsi", "block")
         .agg(
-            F.expr("count(*) AS pieces"),
-            F.expr("min(start_timestamp) AS start"),
-            F.expr("max(end_timestamp) AS end"),
-            F.min_by(current, "piece_no").alias("first_state"),
-            F.max_by(current, "piece_no").alias("last_state"),
+            F.count("*").alias("pieces"),
+            F.min("start_timestamp").alias("start"),
+            F.max("end_timestamp").alias("end"),
+            state_of("min_by").alias("first_state"),
+            state_of("max_by").alias("last_state"),
         )
-        .withColumn("new_runs", F.col("pieces") - carried_over.cast("int"))
+        .withColumn("new_runs", F.col("pieces") - _continues(closing, opening, by_block, max_gap_seconds).cast("int"))
         .select(
             "mmsi",
             "block",
@@ -84,23 +96,27 @@ def runs(
             F.sum("new_runs").over(Window.partitionBy("mmsi")).alias("run_count"),
         )
     )
-    return (
-        pieces.join(blocks, ["mmsi", "block"])
-        .withColumn("run_no", F.expr("runs_before + piece_no"))
-        .groupBy("mmsi", *state, "run_no", F.expr("run_no = run_count AS is_last_run"))
-        .agg(*[F.expr(f"{function}({name}) AS {name}") for name, (function, _) in totals.items()])
-    )
+
+
+def _continues(
+    closing: tuple[Column, Column], opening: tuple[Column, Column], order: WindowSpec, max_gap_seconds: float
+) -> Column:
+    """Whether a row's ``opening`` state and time carry on the run that the row before left at ``closing``."""
+    (state_before, time_before), (state, time) = (F.lag(part).over(order) for part in closing), opening
+    return F.coalesce((state == state_before) & (time - time_before <= max_gap_seconds), F.lit(False))
 
 
 def _with_block(points: DataFrame, block_seconds: float) -> DataFrame:
-    return points.withColumn("block", F.expr(f"floor(timestamp / {block_seconds})"))
+    in_blocks = points.withColumn("block", F.floor(F.col("timestamp") / block_seconds))
+    return in_blocks.withColumn("block_hash", F.hash("block", "mmsi"))
 
 
 def _with_neighbour(
     points: DataFrame, columns: Sequence[str], name: str, order: Column, block_seconds: float
 ) -> DataFrame:
+    """Points inside a block find their neighbour there; one that opens a block finds it among the block ends."""
     neighbour = F.lag(F.struct(*columns))
-    in_block = Window.partitionBy("mmsi", "block").orderBy(order)
+    in_block = Window.partitionBy(*_BLOCK).orderBy(order)
     linked = _with_block(points, block_seconds).withColumns(
         {"in_block": neighbour.over(in_block), "closes_block": F.isnull(F.lead("timestamp").over(in_block))}
     )
@@ -110,4 +126,4 @@ def _with_neighbour(
         .withColumn(name, neighbour.over(Window.partitionBy("mmsi").orderBy(order)))
         .where("in_block IS NULL")
     )
-    return inner.unionByName(opening).drop("block", "in_block", "closes_block")
+    return inner.unionByName(opening).drop("block", "block_hash", "in_block", "closes_block")

@@ -8,7 +8,7 @@ from wakeline.functions.times import HOUR, hours_between, utc_day, utc_month
 from wakeline.functions.values import valid
 from wakeline.operators.cleaning import best_reports, keyed_reports
 from wakeline.operators.sequences import runs, with_next, with_previous
-from wakeline.schema import CELL, REPORT_KEY
+from wakeline.schema import BY_REPORT, CELL, REPORT_KEY
 
 SILENCE_HOURS = 12
 TOP_SPEED_KNOTS = 50.0
@@ -21,7 +21,7 @@ SHORTEST_PATH_KM = 0.001
 def track_points(reports: DataFrame) -> DataFrame:
     """One point on the globe per vessel and instant; of conflicting ones, the lowest ``lat``, then ``lon``."""
     located = keyed_reports(reports).where(on_globe())
-    return located.groupBy(*REPORT_KEY).agg(F.expr("min(struct(lat, lon)) AS point")).select(*REPORT_KEY, "point.*")
+    return located.groupBy(*BY_REPORT).agg(F.expr("min(struct(lat, lon)) AS point")).select(*REPORT_KEY, "point.*")
 
 
 def track_legs(reports: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def cell_visits(reports: DataFrame, grid_size: float = 1.0) -> DataFrame:
 
 def fishing_events(reports: DataFrame, max_gap_hours: float = ACTIVITY_GAP_HOURS) -> DataFrame:
     """Unbroken stretches of points labelled as fishing, with their mean label as a confidence."""
-    points = keyed_reports(reports).groupBy(*REPORT_KEY).agg(F.max(valid("is_fishing")).alias("label"))
+    points = keyed_reports(reports).groupBy(*BY_REPORT).agg(F.max(valid("is_fishing")).alias("label"))
     stretches = runs(
         points.withColumn("fishing", F.expr("coalesce(label > 0, false)")),
         ["fishing"],
@@ -127,7 +127,7 @@ def port_trips(reports: DataFrame, port_radius_metres: float = PORT_RADIUS_METRE
     points = (
         keyed_reports(reports)
         .where("distance_from_port >= 0 AND distance_from_port < double('inf')")
-        .groupBy(*REPORT_KEY)
+        .groupBy(*BY_REPORT)
         .agg(F.expr("min(distance_from_port) AS distance"))
         .withColumn("at_sea", F.col("distance") > port_radius_metres)
     )

@@ -11,7 +11,7 @@ from wakeline.forest.model import Forest
 from wakeline.forest.training import ForestSettings
 from wakeline.functions.times import utc_day
 from wakeline.operators.features import feature_vectors
-from wakeline.operators.sampling import number_copies
+from wakeline.operators.sampling import COPY_KEY, number_copies
 from wakeline.plans.layout import AGGREGATED, MODELS
 from wakeline.schema import DAY_KEY
 from wakeline.sources.export import FROM_HEADER, inspect_exports, open_export
@@ -55,7 +55,7 @@ def run_training(
     if {"mmsi", "date_float_ts"} <= set(export.rows.columns):
         rows, keys = exported_vessel_days(export.rows), DAY_KEY
     else:
-        rows, keys = number_copies(export.rows), ("row_hash", "copy_no")
+        rows, keys = number_copies(export.rows), COPY_KEY
     vectors = materialise(feature_vectors(rows, keys, export.features))
     models = join_path(base_folder, MODELS)
     trained = Forest.train(vectors, keys, join_path(models, f"forest-{version_label()}"), settings, standardise)

@@ -37,7 +37,7 @@ def serve_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive model's response to every logged scoring request."""
     forest, folder = ArchiveRun(spark, tables_dir).forest, scratch_folder(spark, "responses")
     replay_log(tables.score_requests(spark, tables_dir), lambda inbox: serving.start_serving(forest, inbox, folder))
-    return serving.read_responses(spark, folder).drop("received_at")
+    return serving.read_responses(spark, folder).drop("received_micros")
 
 
 def stream_vessel_days(spark: SparkSession, tables_dir: str) -> DataFrame:

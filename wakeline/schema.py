@@ -13,6 +13,8 @@ FEED_TYPES = {"delivery_id": "bigint", "received_at": "timestamp", **POSITION_TY
 REQUEST_TYPES = {"request_id": "bigint", "received_at": "timestamp", "payload": "string"}
 
 REPORT_KEY = ("mmsi", "timestamp")
+# The same key in the order to group by. Spark sorts fastest when the first column alone tells most rows apart.
+BY_REPORT = ("timestamp", "mmsi")
 DAY_KEY = ("mmsi", "day")
 CELL = ("grid_lat", "grid_lon")
 

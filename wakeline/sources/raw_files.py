@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wakeline.errors import InputError
 from wakeline.functions.csv_text import has_content, without_carriage_return
+from wakeline.partitioning import spread
 from wakeline.sources.scratch import broadcast_if_small
 from wakeline.sources.storage import Storage
 
@@ -64,9 +65,7 @@ def with_file_headers(lines: DataFrame, path: str) -> DataFrame:
     chunk = F.regexp_extract("location", _CHUNK_LOCATION, 2).try_cast("bigint")
     in_file_order = Window.partitionBy("file_path").orderBy(chunk, *SPLIT)
     splits = (
-        lines.withColumn("position", F.monotonically_increasing_id())
-        .groupBy(*SPLIT)
-        .agg(F.min_by("line_text", "position").alias("first_line"))
+        _first_lines(lines)
         .withColumn("file_path", _file_path(lines.sparkSession, path))
         .select(
             *SPLIT,
@@ -89,9 +88,9 @@ def restore_uploads(
     text = F.col("line_text")
     # A blank line keeps a byte-order mark in the middle of a file from opening a chunk and being dropped.
     inner_mark = (F.col("chunk") > 0) & text.startswith(_BYTE_ORDER_MARK)
+    chunks = lines.withColumns({"upload": F.col("file_path"), "chunk": F.expr(f"(line_no - 1) div {lines_per_chunk}")})
     (
-        lines.withColumns({"upload": F.col("file_path"), "chunk": F.expr(f"(line_no - 1) div {lines_per_chunk}")})
-        .repartition(*layout)
+        spread(chunks, *layout)
         .sortWithinPartitions(*layout, "line_no")
         .select(*layout, F.when(inner_mark, F.concat(F.lit("\n"), text)).otherwise(text).alias("value"))
         .write.partitionBy(*layout)
@@ -99,6 +98,19 @@ def restore_uploads(
     )
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """The ``first_line`` of each split. One task reads a split from its start, so rising ids give its order.
+
+    Spark would sort all lines to aggregate a string. Carrying the offset in a set makes it hash the splits instead.
+    """
+    return (
+        lines.withColumn("position", F.monotonically_increasing_id())
+        .groupBy(*SPLIT)
+        .agg(F.min_by("line_text", "position").alias("first_line"), F.collect_set("split_start").alias("offset"))
+        .selectExpr("location", "offset[0] AS split_start", "first_line")
+    )
+
+
 def _file_path(spark: SparkSession, path: str) -> Column:
     """The name of the upload that the URI in ``location`` belongs to."""
 

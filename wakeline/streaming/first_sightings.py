@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.geo import grid_cell, on_globe
-from wakeline.schema import CELL, FEED_TYPES, MEASURES, REPORT_KEY, as_ddl
+from wakeline.schema import BY_REPORT, CELL, FEED_TYPES, MEASURES, REPORT_KEY, as_ddl
 from wakeline.sources.publishing import append_once, read_stored
 from wakeline.sources.scratch import materialise
 from wakeline.streaming.feed import on_time_reports
@@ -42,7 +42,7 @@ def start_first_deliveries(feed: DataFrame, folder: str, interval: str | None =
         append_once(firsts.selectExpr(*REPORT_KEY, "earliest.*"), folder, batch)
 
     earliest = F.expr(f"min(struct(received_at, delivery_id, {', '.join(MEASURES)})) AS earliest")
-    reports = first_sightings(on_time_reports(feed, GRACE_SECONDS), [*REPORT_KEY, "event_time"], earliest)
+    reports = first_sightings(on_time_reports(feed, GRACE_SECONDS), [*BY_REPORT, "event_time"], earliest)
     return [for_each_batch(reports, append, folder, interval, "update")]
 
 

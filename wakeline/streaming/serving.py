@@ -12,7 +12,8 @@ from wakeline.sources.publishing import append_once, read_stored
 from wakeline.streaming.feed import watch_parquet
 from wakeline.streaming.running import for_each_batch
 
-RESPONSE_SCHEMA = "request_id bigint, received_at timestamp, status string, line_count int, response string"
+# The arrival is kept as a number, because Spark cannot push filters down to the timestamps it writes by default.
+RESPONSE_SCHEMA = "request_id bigint, received_micros bigint, status string, line_count int, response string"
 
 
 def start_serving(forest: Forest, inbox: str, folder: str, interval: str | None = None) -> list[StreamingQuery]:
@@ -26,8 +27,8 @@ def start_serving(forest: Forest, inbox: str, folder: str, interval: str | None
         first, last = requests.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
         if first is None:
             return
-        span = f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-        new = requests.distinct().join(read_responses(forest.spark, folder).where(span), "request_id", "anti")
+        answered = read_responses(forest.spark, folder).where(F.col("received_micros").between(first, last))
+        new = requests.distinct().join(answered, "request_id", "anti")
         append_once(answer(new, forest), folder, batch)
 
     return [for_each_batch(watch_parquet(forest.spark, inbox, REQUEST_TYPES), respond, folder, interval)]
@@ -46,23 +47,18 @@ def answer(requests: DataFrame, forest: Forest) -> DataFrame:
     lines = F.filter(F.transform(F.split("payload", "\n"), without_carriage_return), has_content)
     numbers = F.transform(F.split("line", ","), lambda field: F.when(field == "", 0.0).otherwise(decimal_value(field)))
     is_valid = f"size(numbers) = {len(forest.features)} AND forall(numbers, number -> abs(number) < double('inf'))"
+    features = [f"IF(is_valid, get(numbers, {no}), 0D) AS {quoted(name)}" for no, name in enumerate(forest.features)]
     vectors = (
         requests.select("request_id", "received_at", F.posexplode_outer(lines).alias("line_no", "line"))
         .select("*", evaluated_once(numbers=numbers))
         .withColumn("is_valid", F.expr(f"coalesce({is_valid}, false)"))
-        .selectExpr(
-            "request_id",
-            "received_at",
-            "line_no",
-            "is_valid",
-            *[f"IF(is_valid, get(numbers, {index}), 0D) AS {quoted(name)}" for index, name in enumerate(forest.features)],
-        )
+        .selectExpr("request_id", "unix_micros(received_at) AS received_micros", "line_no", "is_valid", *features)
     )
     status = "CASE WHEN count(line_no) = 0 THEN 'empty' WHEN every(is_valid) THEN 'ok' ELSE 'malformed' END"
     scores = "transform(sort_array(collect_list(struct(line_no, score))), line -> named_struct('score', line.score))"
     return (
         forest.score(vectors, ["request_id", "line_no"])
-        .groupBy("request_id", "received_at")
+        .groupBy("request_id", "received_micros")
         .agg(
             F.expr(f"{status} AS status"),
             F.expr("int(count(line_no)) AS line_count"),
