@@ -50,6 +50,8 @@ def odd_uploads() -> dict[str, list[str]]:
         "raw/b+c%20/blank.csv": ["", "   "],
         "raw/d/swapped.csv": [HEADER.replace("lat,lon", "lon,lat"), GOOD_LINE],
         "raw/d/extra.csv": [f"{HEADER},source,receiver", f"{GOOD_LINE},a,"],
+        "raw/d/semicolons.csv": [f"source,{HEADER}".replace(",", ";"), *[f"{text};7;0;;;;;;;" for text in sources]],
+        "raw/d/named_twice.csv": [f"{HEADER},lat", f"{GOOD_LINE},1"],
         "raw/d/no_header.csv": [GOOD_LINE, GOOD_LINE, with_field(4, "x")],
         "raw/d/two_marks.csv": [MARK + MARK + HEADER, GOOD_LINE],
         "raw/d/_quoted=header:.csv": ['"a,b", c,,"d""e"', "1,2,3,4", '1,2",3,4'],

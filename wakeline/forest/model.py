@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from wakeline.errors import InputError
 from wakeline.forest.scoring import broadcast_scorer, score_in_shards
 from wakeline.forest.training import NODE_SCHEMA, ForestSettings, as_vector, draw_samples, grow_trees
+from wakeline.functions.values import as_rows
 from wakeline.operators.features import Scaling
 from wakeline.partitioning import on_all_cores
-from wakeline.sources.publishing import STAGING, publish_json, version_label
+from wakeline.sources.publishing import STAGING, publish_json, read_published_json, version_label
 from wakeline.sources.storage import Storage, join_path
 
 NODES = "nodes"
@@ -85,10 +86,10 @@ class Forest:
         publish_json(self.spark, {"threshold": threshold}, join_path(self.folder, THRESHOLD))
 
     def load_threshold(self) -> float | None:
-        storage, path = Storage(self.spark), join_path(self.folder, THRESHOLD)
-        if not storage.exists(path):
+        saved = read_published_json(self.spark, join_path(self.folder, THRESHOLD))
+        if saved is None:
             raise InputError(f"model {self.name} has no threshold yet; flag the archive with it first")
-        return storage.read_json(path)["threshold"]
+        return saved["threshold"]
 
     @property
     def name(self) -> str:
@@ -106,6 +107,23 @@ class Forest:
         cut_feature = F.get(F.lit(list(self.features)), "cut_dimension").alias("cut_feature")
         return self.nodes.select("tree", "node_path", "mass", cut_feature, "cut_value", "box_size")
 
+    def describe_cuts(self) -> DataFrame:
+        """Per feature, its cuts and their share of all cuts, plain and weighted by the rows that each divides.
+
+        A feature with a share near 0 is one that the model all but ignores.
+        """
+        cuts = self.nodes.where("cut_dimension IS NOT NULL")
+        usage = (
+            {
+                "feature": F.lit(name),
+                "cut_count": f"count_if(cut_dimension = {number})",
+                "cut_share": f"try_divide(count_if(cut_dimension = {number}), count(*))",
+                "weighted_share": f"try_divide(sum(IF(cut_dimension = {number}, mass, 0)), sum(mass))",
+            }
+            for number, name in enumerate(self.features)
+        )
+        return cuts.select(as_rows(usage))
+
     def score(self, vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``score`` to rows that hold the model's features, unscaled. Saved scaling is applied to them first."""
         missing = [name for name in self.features if name not in vectors.columns]

@@ -28,11 +28,8 @@ DAY_AGGREGATES = {
     "min_lon": "min(lon)",
     "max_lon": "max(lon)",
 }
-VESSEL_DAY_TYPES = {
-    "mmsi": "bigint",
-    "day": "date",
-    **{name: "bigint" if name == "position_count" else "double" for name in DAY_AGGREGATES},
-}
+AGGREGATE_TYPES = {name: "bigint" if name == "position_count" else "double" for name in DAY_AGGREGATES}
+VESSEL_DAY_TYPES = {"mmsi": "bigint", "day": "date", **AGGREGATE_TYPES}
 
 
 def aggregates(names: Iterable[str] = DAY_AGGREGATES) -> list[Column]:

@@ -46,24 +46,34 @@ def with_flags(scores: DataFrame, threshold: Column | float | None) -> DataFrame
     return with_threshold.withColumn("is_anomaly", F.expr("coalesce(score > threshold, false)"))
 
 
-def rank_vessels(flags: DataFrame) -> DataFrame:
-    """All vessels, ranked by how often and then by how strongly their days are flagged."""
+def episodes(flags: DataFrame) -> DataFrame:
+    """Each run of a vessel's flagged days on consecutive dates, so that one incident is looked into once."""
     # Along consecutive dates, the date minus the row number stays the same.
     run = F.unix_date("day") - F.row_number().over(Window.partitionBy("mmsi").orderBy("day"))
-    longest_runs = (
+    return (
         flags.where("is_anomaly")
         .withColumn("run", run)
         .groupBy("mmsi", "run")
-        .count()
-        .groupBy("mmsi")
-        .agg(F.expr("max(count) AS longest_run"))
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").alias("day_count"),
+            F.max("score").alias("max_score"),
+            _worst_day(),
+        )
+        .drop("run")
     )
+
+
+def rank_vessels(flags: DataFrame) -> DataFrame:
+    """All vessels, ranked by how often and then by how strongly their days are flagged."""
+    longest_runs = episodes(flags).groupBy("mmsi").agg(F.max("day_count").alias("longest_run"))
     totals = flags.groupBy("mmsi").agg(
         F.expr("count(*) AS day_count"),
         F.expr("count_if(is_anomaly) AS flagged_days"),
         F.expr("avg(score) AS avg_score"),
         F.expr("max(score) AS max_score"),
-        F.expr("min_by(day, struct(-score, day)) AS worst_day"),
+        _worst_day(),
     )
     vessels = totals.join(longest_runs, "mmsi", "left").selectExpr(
         "mmsi",
@@ -141,6 +151,10 @@ def hotspots(flags: DataFrame, reports: DataFrame, grid_size: float = 1.0) -> Da
     )
 
 
+def _worst_day() -> Column:
+    return F.min_by("day", F.struct(-F.col("score"), "day")).alias("worst_day")
+
+
 def _mean_score() -> Column:
     # The rounded mean of equal scores can fall below them, which would flag them all.
     return F.expr("greatest(avg(score), min(score))")

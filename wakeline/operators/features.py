@@ -33,6 +33,19 @@ def feature_vectors(rows: DataFrame, keys: Sequence[str] = DAY_KEY, features: Se
     return rows.selectExpr(*keys, *[f"IF(abs({name}) < double('inf'), double({name}), 0D) AS {name}" for name in names])
 
 
+def with_motion_features(vessel_days: DataFrame, motion: DataFrame) -> DataFrame:
+    """Add features from each day's track: the distance sailed, the fastest leg, and reported against implied speed.
+
+    They are logarithms, because one false fix would otherwise set the scale for the whole fleet.
+    """
+    return vessel_days.join(motion, list(DAY_KEY), "left").select(
+        *vessel_days.columns,
+        F.log1p("path_km").alias("log_path_km"),
+        F.log1p("top_implied_knots").alias("log_top_implied_knots"),
+        F.log1p(F.abs(F.col("avg_implied_knots") - F.col("avg_speed"))).alias("log_speed_mismatch"),
+    )
+
+
 def scaling_statistics(vectors: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group, the arrays ``means`` and ``deviations``. A constant feature, or one of a single row, has 0."""
     means, deviations = [], []

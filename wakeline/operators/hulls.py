@@ -2,19 +2,19 @@
 
 Ids that keep jumping are found first, and only their reports are tracked. Reports are reduced to sightings, which
 are chained in three steps: into close-knit stretches within a day, those into tracks within a week, and those
-into whole tracks. Each step sees only the ends of what the step before made, so no task holds an id's history.
+into whole tracks. A task thus holds at most one day's sightings of an id, about one per hull and minute, however
+often the hulls report.
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.aggregates import aggregates
-from wakeline.functions.geo import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE, earth_centred_km, floor_to, on_globe
+from wakeline.functions.geo import earth_centred_km, floor_to, on_globe
 from wakeline.functions.times import DAY, HOUR, WEEK, utc_day
+from wakeline.operators.chaining import StepLimits, chain_pieces, chains_as_pieces
 from wakeline.operators.cleaning import keyed_reports, with_finite_measures
 from wakeline.operators.tracks import TOP_SPEED_KNOTS, impossible_jumps
 from wakeline.sources.scratch import broadcast_if_small, materialise
@@ -27,11 +27,12 @@ SIGHTING_SECONDS = 60
 SIGHTING_DEGREES = 0.01
 SLACK_KM = 5.0
 
-# A step this short in time and distance is taken to be made by one hull. A track with fewer such steps than
-# FEWEST_SURE_STEPS is not a hull but stray fixes.
+# A step this short in time and distance is taken to be made by one hull. Stray fixes make hardly any.
 SURE_STEP_SECONDS = 6 * HOUR
 SURE_STEP_KM = 100.0
 FEWEST_SURE_STEPS = 2
+# An id that jumps to a track only once has sent a spell of false positions, which detection should still see.
+FEWEST_JUMPS_TO_HULL = 2
 
 
 def split_shared_ids(reports: DataFrame, max_knots: float = TOP_SPEED_KNOTS) -> DataFrame:
@@ -40,52 +41,20 @@ def split_shared_ids(reports: DataFrame, max_knots: float = TOP_SPEED_KNOTS) ->
     Every report of an id with one hull is on hull 1. Under a shared id, stray fixes and reports without a position
     cannot be placed and get a null ``hull_no``.
     """
-    suspects = (
-        impossible_jumps(reports, max_knots)
-        .groupBy("mmsi", F.expr(f"floor(to_timestamp / {WEEK})"))
-        .count()
-        .where(f"count >= {SUSPECT_JUMPS_PER_WEEK}")
-        .select("mmsi")
-        .distinct()
-    )
-    place = {
-        "start": F.expr(f"floor(timestamp / {SIGHTING_SECONDS}) * {SIGHTING_SECONDS}"),
-        "lat": floor_to("lat", SIGHTING_DEGREES),
-        "lon": floor_to("lon", SIGHTING_DEGREES),
-    }
-    sighted = with_finite_measures(keyed_reports(reports)).withColumn(
-        "piece", F.when(on_globe(), F.xxhash64(*place.values()))
-    )
-    sightings = (
-        sighted.where(on_globe())
-        .join(broadcast_if_small(suspects), "mmsi", "semi")
-        .withColumns(place)
-        .groupBy("mmsi", "piece", *place)
-        .agg(F.expr("count(DISTINCT timestamp) AS points"))
-        .withColumn("origin", F.array(*earth_centred_km().values()))
-        .selectExpr("mmsi", "piece", "start", "start AS end", "origin", "origin AS destination", "points", "0L AS steps")
-    )
+    sighted = with_finite_measures(keyed_reports(reports)).withColumn("piece", _sighting_id())
+    sightings = _suspect_sightings(sighted, materialise(impossible_jumps(reports, max_knots)))
 
-    by_day = _chain(sightings, DAY, max_knots, SURE_STEP_SECONDS, SURE_STEP_KM)
-    by_week = _chain(_chain_ends(by_day, steps="count(*) - 1"), WEEK, max_knots)
-    overall = _chain(_chain_ends(by_week), math.inf, max_knots)
-
-    by_activity = Window.partitionBy("mmsi").orderBy(F.desc("points"), "start", "piece")
-    hulls = materialise(
-        _chain_ends(overall)
-        .where(f"steps >= {FEWEST_SURE_STEPS}")
-        .select(
-            "mmsi",
-            "piece",
-            F.row_number().over(by_activity).alias("hull_no"),
-            F.count("*").over(Window.partitionBy("mmsi")).cast("int").alias("hull_count"),
-        )
-        .where("hull_count > 1")
-    )
+    sure, possible = StepLimits(max_knots, SLACK_KM, SURE_STEP_SECONDS, SURE_STEP_KM), StepLimits(max_knots, SLACK_KM)
+    totals = {name: F.sum(name) for name in ("points", "jumps", "sure_steps")}
+    by_day = chain_pieces(sightings, DAY, sure)
+    by_week = chain_pieces(chains_as_pieces(by_day, {**totals, "sure_steps": F.count("*") - 1}), WEEK, possible)
+    overall = chain_pieces(chains_as_pieces(by_week, totals), math.inf, possible)
+
+    hulls = materialise(_hulls_of_shared_ids(chains_as_pieces(overall, totals)))
     placed = hulls
-    for step in (overall, by_week, by_day):
-        chains = placed.selectExpr("mmsi", "piece AS chain", "hull_no")
-        placed = step.join(chains, ["mmsi", "chain"]).select("mmsi", "piece", "hull_no")
+    for chained in (overall, by_week, by_day):
+        chains = placed.select("mmsi", F.col("piece").alias("chain"), "hull_no")
+        placed = chained.join(chains, ["mmsi", "chain"]).select("mmsi", "piece", "hull_no")
     return (
         sighted.join(broadcast_if_small(hulls.where("hull_no = 1").select("mmsi", "hull_count")), "mmsi", "left")
         .join(broadcast_if_small(placed), ["mmsi", "piece"], "left")
@@ -100,62 +69,45 @@ def hull_days(split_reports: DataFrame) -> DataFrame:
     return split_reports.groupBy("mmsi", "hull_no", utc_day().alias("day")).agg(*aggregates())
 
 
-def _chain_ends(chained: DataFrame, steps: str = "sum(steps)") -> DataFrame:
-    """Each chain as a piece for the next step."""
-    return chained.groupBy("mmsi", F.expr("chain AS piece")).agg(
-        F.expr("min(start) AS start"),
-        F.expr("max(end) AS end"),
-        F.expr("min_by(origin, struct(start, piece)) AS origin"),
-        F.expr("max_by(destination, struct(end, piece)) AS destination"),
-        F.expr("sum(points) AS points"),
-        F.expr(f"{steps} AS steps"),
-    )
+def _sighting_place(time: str = "timestamp") -> dict[str, Column]:
+    return {
+        "start": F.floor(F.col(time) / SIGHTING_SECONDS) * SIGHTING_SECONDS,
+        "lat": floor_to("lat", SIGHTING_DEGREES),
+        "lon": floor_to("lon", SIGHTING_DEGREES),
+    }
 
 
-def _chain(
-    pieces: DataFrame, period: float, max_knots: float, max_seconds: float = math.inf, max_km: float = math.inf
-) -> DataFrame:
-    """Add ``chain``, the first piece of the chain that a piece joins within its id and period of seconds.
+def _sighting_id(time: str = "timestamp") -> Column:
+    """Null without a real position. Exactly (0, 0) is what a receiver sends while it has no fix."""
+    return F.when(on_globe() & F.expr("lat != 0 OR lon != 0"), F.xxhash64(*_sighting_place(time).values()))
 
-    In time order, each piece follows the nearest chain end from which a hull could have reached it, or opens a
-    chain. A newly appeared hull is mistaken for a silent one until that reports again; so a piece that opens a
-    chain takes over another chain's past if it follows on from it much better than that chain's longest step did.
-    """
-    km_per_second = max_knots * KM_PER_NAUTICAL_MILE / HOUR
-
-    def link(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("start", "ascending"), ("piece", "ascending")])
-        start, end = group["start"].to_numpy(), group["end"].to_numpy()
-        origin, destination = np.stack(group["origin"].to_numpy()), np.stack(group["destination"].to_numpy())
-
-        def step_km(earlier: np.ndarray, piece: int) -> np.ndarray:
-            chord = np.linalg.norm(destination[earlier] - origin[piece], axis=1)
-            km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chord / (2 * EARTH_RADIUS_KM), 1))
-            seconds = start[piece] - end[earlier]
-            in_range = km <= np.minimum(SLACK_KM + seconds * km_per_second, max_km)
-            return np.where((seconds >= 0) & (seconds <= max_seconds) & in_range, km, np.inf)
-
-        before, arrival_km = np.arange(len(group)), np.zeros(len(group))
-        last, after_longest, chains = np.zeros(len(group), int), np.zeros(len(group), int), 1
-        for piece in range(1, len(group)):
-            km = step_km(last[:chains], piece)
-            chain = km.argmin()
-            if km[chain] < np.inf:
-                before[piece], arrival_km[piece], last[chain] = last[chain], km[chain], piece
-                if km[chain] > arrival_km[after_longest[chain]]:
-                    after_longest[chain] = piece
-                continue
-            doubtful = after_longest[:chains]
-            gain = arrival_km[doubtful] / 2 - step_km(before[doubtful], piece)
-            if gain.max() > 0:
-                mistaken = doubtful[gain.argmax()]
-                before[piece], before[mistaken], arrival_km[mistaken] = before[mistaken], mistaken, 0
-            last[chains] = after_longest[chains] = piece
-            chains += 1
-        for piece in range(len(group)):
-            before[piece] = before[before[piece]]
-        return group.append_column("chain", group["piece"].take(before))
-
-    in_periods = pieces.withColumn("period", F.floor(F.col("start") / period))
-    schema = in_periods.withColumn("chain", F.col("piece")).schema
-    return materialise(in_periods.groupBy("mmsi", "period").applyInArrow(link, schema))
+
+def _suspect_sightings(sighted: DataFrame, jumps: DataFrame) -> DataFrame:
+    """The sightings of ids that keep jumping, as pieces, with their ``points`` and the ``jumps`` that land there."""
+    weekly = jumps.groupBy("mmsi", F.floor(F.col("to_timestamp") / WEEK)).count()
+    suspects = weekly.where(F.col("count") >= SUSPECT_JUMPS_PER_WEEK).select("mmsi").distinct()
+    landings = jumps.groupBy("mmsi", _sighting_id("to_timestamp").alias("piece")).agg(F.count("*").alias("jumps"))
+    return (
+        sighted.where("piece IS NOT NULL")
+        .join(broadcast_if_small(suspects), "mmsi", "semi")
+        .withColumns(_sighting_place())
+        .groupBy("mmsi", "piece", *_sighting_place())
+        .agg(F.count_distinct("timestamp").alias("points"))
+        .join(landings, ["mmsi", "piece"], "left")
+        .withColumn("origin", F.array(*earth_centred_km().values()))
+        .selectExpr("mmsi", "piece", "start", "start AS end", "origin", "origin AS destination", "points", "jumps")
+    )
+
+
+def _hulls_of_shared_ids(tracks: DataFrame) -> DataFrame:
+    """An id's busiest track is a hull, and so is every other solid track that the id keeps jumping to."""
+    vessel = Window.partitionBy("mmsi")
+    by_activity = F.row_number().over(vessel.orderBy(F.desc("points"), "start", "piece"))
+    return (
+        tracks.where(F.col("sure_steps") >= FEWEST_SURE_STEPS)
+        .withColumn("is_busiest", by_activity == 1)
+        .where(F.col("is_busiest") | (F.col("jumps") >= FEWEST_JUMPS_TO_HULL))
+        .select("mmsi", "piece", by_activity.alias("hull_no"))
+        .withColumn("hull_count", F.max("hull_no").over(vessel))
+        .where("hull_count > 1")
+    )

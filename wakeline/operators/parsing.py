@@ -23,27 +23,24 @@ def check_lines(lines: DataFrame) -> DataFrame:
     A good line gets the typed position columns. Any other keeps its ``line_text`` and gets a ``reason`` and, for a
     bad value, the ``bad_column``. The header of an accepted file is marked like its repeats.
     """
-    line, is_plain = F.col("line_text"), F.col("is_plain")
-    numbers = {name: decimal_value(F.get("fields", index), is_plain) for index, name in enumerate(NUMERIC_TYPES)}
-    faults = " ".join(f"WHEN {_breaks_rule(name, index)} THEN '{name}'" for index, name in enumerate(NUMERIC_TYPES))
-    width = f"IF(endswith(header, ',source'), {len(POSITION_TYPES)}, {len(NUMERIC_TYPES)})"
+    line = F.col("line_text")
+    split = evaluated_once(fields=_fields(line), is_plain=starts_with_plain_fields(line, len(NUMERIC_TYPES)))
+    width = F.when(F.col("header").endswith(",source"), len(POSITION_TYPES)).otherwise(len(NUMERIC_TYPES))
     reason = (
         F.when(~_is_accepted(), "file_rejected")
-        .when(F.expr("line_text = header"), "repeated_header")
-        .when(F.expr(f"array_size(fields) IS DISTINCT FROM {width}"), "bad_shape")
+        .when(line == F.col("header"), "repeated_header")
+        .when(~F.array_size("fields").eqNullSafe(width), "bad_shape")
         .when(F.isnotnull("fault"), "bad_value")
     )
     return (
-        lines.select("*", evaluated_once(fields=_fields(line), is_plain=starts_with_plain_fields(line, len(numbers))))
-        .select("*", evaluated_once(**numbers))
-        .selectExpr("*", f"CASE {faults} END AS fault", f"nullif(get(fields, {len(NUMERIC_TYPES)}), '') AS source")
+        _with_values(lines.select("*", split))
         .withColumn("reason", reason)
         .selectExpr(
             *[name for name in lines.columns if name != "line_text"],
             "reason",
             "IF(reason = 'bad_value', fault, NULL) AS bad_column",
             "IF(reason IS NULL, NULL, line_text) AS line_text",
-            *[f"try_cast({name} AS {data_type}) AS {name}" for name, data_type in POSITION_TYPES.items()],
+            *POSITION_TYPES,
         )
     )
 
@@ -70,6 +67,32 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     )
 
 
+def recover_reports(lines: DataFrame) -> DataFrame:
+    """The good reports of rejected files whose header still says where each numeric column is.
+
+    Such files have their columns in another order, further columns, or semicolons between fields. They are read by
+    column name, under the same rules for values as accepted files.
+    """
+
+    def swap_separators(text: Column) -> Column:
+        uses_semicolons = ~F.col("header").contains(",")
+        return F.when(uses_semicolons, F.translate(text, ";,", ",;")).otherwise(text)
+
+    def field_named(name: Column) -> Column:
+        return swap_separators(F.get("given", F.array_position("names", name).cast("int") - 1))
+
+    names, given = (_fields(swap_separators(F.col(text))) for text in ("header", "line_text"))
+    numeric_names = F.sort_array(F.filter("names", lambda name: name.isin(*NUMERIC_TYPES)))
+    realigned = (
+        lines.where(~_is_accepted())
+        .select("file_path", "header", evaluated_once(names=names, given=given))
+        .where((numeric_names == F.lit(sorted(NUMERIC_TYPES))) & (F.array_size("given") == F.array_size("names")))
+        .select("file_path", evaluated_once(fields=F.transform(F.lit(list(POSITION_TYPES)), field_named)))
+        .withColumn("is_plain", F.lit(False))
+    )
+    return _with_values(realigned).where("fault IS NULL").select("file_path", *POSITION_TYPES)
+
+
 def audit_files(checked: DataFrame, file_paths: DataFrame) -> DataFrame:
     """Per file of ``file_paths``: whether its header is usable, and how many lines and vessels would load."""
     per_vessel = checked.groupBy("file_path", "header", F.expr("IF(reason IS NULL, mmsi, NULL) AS vessel")).agg(
@@ -136,6 +159,17 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_values(split: DataFrame) -> DataFrame:
+    """Add the position columns read from ``fields``, and ``fault``, the first of them that breaks its rule."""
+    numbers = {name: decimal_value(F.get("fields", no), F.col("is_plain")) for no, name in enumerate(NUMERIC_TYPES)}
+    faults = " ".join(f"WHEN {_breaks_rule(name, no)} THEN '{name}'" for no, name in enumerate(NUMERIC_TYPES))
+    return (
+        split.select("*", evaluated_once(**numbers))
+        .selectExpr("*", f"CASE {faults} END AS fault", f"nullif(get(fields, {len(numbers)}), '') AS source")
+        .withColumn("mmsi", F.col("mmsi").try_cast("bigint"))
+    )
+
+
 def _breaks_rule(name: str, index: int) -> str:
     unfit = f"abs(mmsi) >= {ID_LIMIT}D OR mmsi != rint(mmsi)" if name == "mmsi" else f"abs({name}) = double('inf')"
     return f"IF({name} IS NULL, get(fields, {index}) NOT IN ('', 'NaN'), {unfit})"

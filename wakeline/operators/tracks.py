@@ -1,6 +1,6 @@
 """What the order of a vessel's reports shows: silences, jumps, distances, visits, trips and fishing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import KM_PER_NAUTICAL_MILE, distance_km, grid_cell, on_globe
@@ -17,6 +17,11 @@ PORT_RADIUS_METRES = 3000
 ACTIVITY_GAP_HOURS = 6
 SHORTEST_PATH_KM = 0.001
 
+# Loitering is lying almost still, for hours, at least 20 nautical miles from shore.
+LOITERING_KNOTS = 2.0
+LOITERING_HOURS = 2.0
+OFFSHORE_METRES = 37_040
+
 
 def track_points(reports: DataFrame) -> DataFrame:
     """One point on the globe per vessel and instant; of conflicting ones, the lowest ``lat``, then ``lon``."""
@@ -64,7 +69,6 @@ def transmission_gaps(reports: DataFrame, min_hours: float = SILENCE_HOURS) -> D
 
 def impossible_jumps(reports: DataFrame, max_knots: float = TOP_SPEED_KNOTS, min_km: float = FIX_ERROR_KM) -> DataFrame:
     """Legs that are longer than a fix can be off and faster than any vessel sails."""
-    knots = F.try_divide(F.col("distance_km") / KM_PER_NAUTICAL_MILE, hours_between("previous.timestamp", "timestamp"))
     return (
         track_legs(reports)
         .select(
@@ -74,7 +78,7 @@ def impossible_jumps(reports: DataFrame, max_knots: float = TOP_SPEED_KNOTS, min
             "lat",
             "lon",
             "distance_km",
-            knots.alias("implied_knots"),
+            _knots(F.col("distance_km"), _leg_hours()).alias("implied_knots"),
         )
         .where((F.col("distance_km") > min_km) & (F.col("implied_knots") > max_knots))
     )
@@ -97,6 +101,25 @@ def daily_distance(reports: DataFrame) -> DataFrame:
     return days.withColumn("straightness", F.expr(f"IF(path_km >= {SHORTEST_PATH_KM}D, net_km / path_km, NULL)"))
 
 
+def daily_motion(reports: DataFrame) -> DataFrame:
+    """Per vessel-day with a leg, the speeds that its positions imply, to set against those that it reports.
+
+    ``top_implied_knots`` ignores legs that a fix error could explain, and is null if all are that short.
+    """
+    km = F.col("distance_km")
+    return (
+        track_legs(reports)
+        .where(utc_day("previous.timestamp") == utc_day())
+        .groupBy("mmsi", utc_day().alias("day"))
+        .agg(
+            F.count("*").alias("leg_count"),
+            F.sum(km).alias("path_km"),
+            _knots(F.sum(km), F.sum(_leg_hours())).alias("avg_implied_knots"),
+            F.max(F.when(km > FIX_ERROR_KM, _knots(km, _leg_hours()))).alias("top_implied_knots"),
+        )
+    )
+
+
 def cell_visits(reports: DataFrame, grid_size: float = 1.0) -> DataFrame:
     """Each stay of a vessel in a grid cell. Only a point in another cell ends a visit; silence does not."""
     return runs(track_points(reports).withColumns(grid_cell(grid_size)), CELL).select(
@@ -122,6 +145,27 @@ def fishing_events(reports: DataFrame, max_gap_hours: float = ACTIVITY_GAP_HOURS
     return _spans(stretches.where("fishing"), "label_sum / point_count AS avg_label")
 
 
+def loitering_events(
+    reports: DataFrame, max_knots: float = LOITERING_KNOTS, min_hours: float = LOITERING_HOURS
+) -> DataFrame:
+    """Long spells of lying still offshore, the trace that a meeting leaves when the other vessel does not report.
+
+    Of conflicting reports the highest speed and the least distance count. A long silence ends a spell.
+    """
+    points = (
+        keyed_reports(reports)
+        .withColumns({name: valid(name) for name in ("speed", "distance_from_shore")})
+        .dropna(subset=["speed", "distance_from_shore"])
+        .groupBy(*BY_REPORT)
+        .agg(F.max("speed").alias("speed"), F.min("distance_from_shore").alias("distance"))
+        .withColumn("loitering", (F.col("speed") < max_knots) & (F.col("distance") >= OFFSHORE_METRES))
+    )
+    measures = {"speed_sum": ("sum", "speed"), "min_distance_from_shore": ("min", "distance")}
+    spells = runs(points, ["loitering"], measures, max_gap_seconds=ACTIVITY_GAP_HOURS * HOUR).where("loitering")
+    events = _spans(spells, "speed_sum / point_count AS avg_speed", "min_distance_from_shore")
+    return events.where(F.col("duration_hours") >= min_hours)
+
+
 def port_trips(reports: DataFrame, port_radius_metres: float = PORT_RADIUS_METRES) -> DataFrame:
     """Each voyage away from port, and whether its departure and its return were observed."""
     points = (
@@ -163,6 +207,14 @@ def fishing_effort(reports: DataFrame, grid_size: float = 1.0, max_gap_hours: fl
     )
 
 
+def _leg_hours() -> Column:
+    return hours_between("previous.timestamp", "timestamp")
+
+
+def _knots(km: Column, hours: Column) -> Column:
+    return F.try_divide(km / KM_PER_NAUTICAL_MILE, hours)
+
+
 def _spans(found: DataFrame, *details: str) -> DataFrame:
     duration = hours_between("start_timestamp", "end_timestamp").alias("duration_hours")
     return found.select("mmsi", "start_timestamp", "end_timestamp", duration, "point_count", *map(F.expr, details))

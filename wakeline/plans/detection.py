@@ -13,9 +13,11 @@ from wakeline.operators.anomalies import ScoreSpread, group_threshold, with_flag
 from wakeline.operators.deviation_rules import DEVIATIONS
 from wakeline.operators.features import choose_features, feature_vectors
 from wakeline.operators.rollups import commonest_gear, vessel_days
-from wakeline.plans.layout import ANOMALIES, SCORES
+from wakeline.plans.layout import AGGREGATED, ANOMALIES, SCORES
+from wakeline.plans.training import models_of
 from wakeline.schema import DAY_KEY
-from wakeline.sources.publishing import publish_table, read_stored
+from wakeline.sources.export import read_exported_days
+from wakeline.sources.publishing import publish_table, read_published_table
 from wakeline.sources.scratch import materialise
 from wakeline.sources.storage import join_path
 
@@ -25,6 +27,25 @@ SCORE_SCHEMA = "mmsi bigint, day date, position_count bigint, score double, mode
 SUMMARY_COLUMNS = ("position_count", "avg_speed", "max_speed", "avg_distance_from_port", "avg_lat", "avg_lon")
 
 
+def run_scoring(spark: SparkSession, base_folder: str) -> DataFrame:
+    """Publish the scores of a deployment's export under its current model."""
+    days = read_exported_days(spark, join_path(base_folder, AGGREGATED))
+    return publish_scores(days, models_of(spark, base_folder).current(), base_folder)
+
+
+def run_flagging(spark: SparkSession, base_folder: str, k: float = DEVIATIONS) -> DataFrame:
+    """Set the current model's threshold from its published scores, and publish the days above it."""
+    forest = models_of(spark, base_folder).current()
+    flags = calibrate(_read_scores(forest, base_folder), forest, k)
+    return publish_anomalies(flags, read_exported_days(spark, join_path(base_folder, AGGREGATED)), base_folder)
+
+
+def read_flags(spark: SparkSession, base_folder: str) -> DataFrame:
+    """All published scores of a deployment, flagged by its current model's threshold."""
+    forest = models_of(spark, base_folder).current()
+    return with_flags(_read_scores(forest, base_folder), forest.load_threshold())
+
+
 def score_days(days: DataFrame, forest: Forest) -> DataFrame:
     """Each vessel-day's score and the model's name. The days must have exactly the model's features."""
     features = choose_features(days.columns, DAY_KEY)
@@ -40,11 +61,6 @@ def publish_scores(days: DataFrame, forest: Forest, base_folder: str) -> DataFra
     return publish_table(score_days(days, forest), join_path(base_folder, SCORES))
 
 
-def read_scores(spark: SparkSession, base_folder: str) -> DataFrame:
-    """The table of :func:`publish_scores`."""
-    return read_stored(spark, join_path(base_folder, SCORES), SCORE_SCHEMA)
-
-
 def calibrate(scores: DataFrame, forest: Forest, k: float = DEVIATIONS) -> DataFrame:
     """Set the model's threshold ``k`` deviations above the mean of ``scores``, and return them flagged by it."""
     threshold = ScoreSpread.of(scores).threshold(k)
@@ -81,3 +97,10 @@ def find_outliers_by_gear(
     forests = GroupForests.train(vectors, DAY_KEY, "gear", model_folder, settings)
     scores = materialise(forests.score(vectors, DAY_KEY))
     return with_flags(scores.join(scores.groupBy("gear").agg(group_threshold(k)), "gear"), F.col("threshold"))
+
+
+def _read_scores(forest: Forest, base_folder: str) -> DataFrame:
+    scores = read_published_table(forest.spark, join_path(base_folder, SCORES), SCORE_SCHEMA)
+    if any(row.model_name != forest.name for row in scores.take(1)):
+        raise InputError(f"the published scores are not those of model {forest.name}; score with it first")
+    return scores

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 from wakeline.errors import InputError
 from wakeline.forest.training import ForestSettings
-from wakeline.operators.anomalies import with_flags
 from wakeline.operators.deviation_rules import DEVIATIONS
-from wakeline.plans.detection import calibrate, publish_anomalies, publish_scores, read_scores
+from wakeline.plans.detection import read_flags, run_flagging, run_scoring
 from wakeline.plans.etl import run_vessel_day_etl
 from wakeline.plans.layout import AGGREGATED, RAW
-from wakeline.plans.training import exported_vessel_days, load_current_model, run_training
-from wakeline.sources.export import read_export
-from wakeline.sources.publishing import finish_replacement, publish_json
+from wakeline.plans.training import run_training
+from wakeline.sources.publishing import publish_json, read_published_json
 from wakeline.sources.storage import Storage, join_path
 
 log = logging.getLogger(__name__)
@@ -35,24 +33,16 @@ def run_detection(
     Each stage reads what the one before published and is noted in ``progress.json`` when done. A failure raises,
     and the next run carries on from there, unless the raw files or the settings have changed in the meantime.
     """
-    raw, aggregated = join_path(base_folder, RAW), join_path(base_folder, AGGREGATED)
-
-    def days() -> DataFrame:
-        return exported_vessel_days(read_export(spark, aggregated))
-
-    def flag() -> None:
-        forest = load_current_model(spark, base_folder)
-        publish_anomalies(calibrate(read_scores(spark, base_folder), forest, k), days(), base_folder)
-
+    raw, progress_path = join_path(base_folder, RAW), join_path(base_folder, PROGRESS_FILE)
     stages = {
-        "export": lambda: run_vessel_day_etl(spark, raw, aggregated),
+        "export": lambda: run_vessel_day_etl(spark, raw, join_path(base_folder, AGGREGATED)),
         "train": lambda: run_training(spark, base_folder, settings, standardise),
-        "score": lambda: publish_scores(days(), load_current_model(spark, base_folder), base_folder),
-        "flag": flag,
+        "score": lambda: run_scoring(spark, base_folder),
+        "flag": lambda: run_flagging(spark, base_folder, k),
     }
     inputs = {**_describe_files(spark, raw), **asdict(settings), "standardise": standardise, "k": k}
-    progress_path = join_path(base_folder, PROGRESS_FILE)
-    finished = _finished_stages(Storage(spark), progress_path, inputs)
+    progress = read_published_json(spark, progress_path)
+    finished = progress["finished"] if progress and progress["inputs"] == inputs else []
     for name, stage in stages.items():
         if name in finished:
             log.info("stage %s is already finished", name)
@@ -60,7 +50,7 @@ def run_detection(
         stage()
         finished.append(name)
         publish_json(spark, {"inputs": inputs, "finished": finished}, progress_path)
-    return with_flags(read_scores(spark, base_folder), load_current_model(spark, base_folder).load_threshold())
+    return read_flags(spark, base_folder)
 
 
 def _describe_files(spark: SparkSession, folder: str) -> dict[str, int]:
@@ -70,9 +60,3 @@ def _describe_files(spark: SparkSession, folder: str) -> dict[str, int]:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     digest = F.expr("bit_xor(xxhash64(path, length, modificationTime)) AS raw_digest")
     return files.agg(F.expr("count(*) AS raw_files"), digest).first().asDict()
-
-
-def _finished_stages(storage: Storage, path: str, inputs: dict) -> list[str]:
-    finish_replacement(storage, path)
-    progress = storage.read_json(path) if storage.exists(path) else {}
-    return progress["finished"] if progress.get("inputs") == inputs else []

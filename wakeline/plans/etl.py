@@ -14,7 +14,7 @@ from wakeline.operators.rollups import vessel_days
 from wakeline.plans.layout import PROCESSED, QUARANTINE
 from wakeline.schema import as_ddl, require_position_schema
 from wakeline.sources.export import publish_export, publish_manifest
-from wakeline.sources.publishing import publish_table, read_stored
+from wakeline.sources.publishing import publish_table, read_published_table
 from wakeline.sources.raw_files import read_raw_lines
 from wakeline.sources.scratch import materialise
 from wakeline.sources.storage import join_path
@@ -22,7 +22,7 @@ from wakeline.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
-VESSEL_DAY_TABLE = "vessel_days"
+VESSEL_DAY_TABLE = "vessel_days.parquet"
 POSITION_TABLE = "positions.parquet"
 
 
@@ -42,7 +42,9 @@ def load_reports(spark: SparkSession, path: str) -> DataFrame:
     return materialise(with_gear(good_reports(check_lines(read_raw_lines(spark, path)))).drop("file_path"))
 
 
-def run_vessel_day_etl(spark: SparkSession, input_path: str, output_folder: str, single_file: bool = False) -> RowCounts:
+def run_vessel_day_etl(
+    spark: SparkSession, input_path: str, output_folder: str, single_file: bool = False
+) -> RowCounts:
     """Roll raw CSV uploads up into the vessel-day export, with lines that do not load set aside beside it.
 
     Every good line counts, so reports without a vessel or a usable time form groups with a null key. The text is
@@ -78,7 +80,7 @@ def store_vessel_days(reports: DataFrame, folder: str) -> tuple[DataFrame, RowCo
 
 def read_vessel_days(spark: SparkSession, folder: str) -> DataFrame:
     """The table of :func:`store_vessel_days`."""
-    return read_stored(spark, join_path(folder, VESSEL_DAY_TABLE), as_ddl(VESSEL_DAY_TYPES))
+    return read_published_table(spark, join_path(folder, VESSEL_DAY_TABLE), as_ddl(VESSEL_DAY_TYPES))
 
 
 def store_clean_positions(reports: DataFrame, base_folder: str) -> tuple[DataFrame, RowCounts]:

@@ -3,8 +3,10 @@
 RAW = "raw"
 QUARANTINE = "quarantine"
 PROCESSED = "processed"
+VESSEL_DAYS = "vessel_days"
 AGGREGATED = "aggregated"
 QUALITY = "quality"
 MODELS = "models"
 SCORES = "scores"
+MONTHLY_SCORES = "monthly_scores"
 ANOMALIES = "anomalies"

@@ -1,20 +1,20 @@
 """Monthly retraining: each month is judged by a forest that has seen only the month before."""
 
+from collections.abc import Sequence
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.forest.model import Forest, read_nodes, save_together
+from wakeline.forest.registry import ModelRegistry
 from wakeline.forest.scoring import score_in_shards
 from wakeline.forest.training import ForestSettings, draw_samples, grow_trees
 from wakeline.operators.anomalies import group_threshold, with_flags
 from wakeline.operators.deviation_rules import DEVIATIONS
 from wakeline.operators.features import choose_features
-from wakeline.plans.training import REGISTRY, describe_model, read_records, register, registered_names
 from wakeline.schema import DAY_KEY
 from wakeline.sources.scratch import materialise
-from wakeline.sources.storage import join_path
 
 FEWEST_TRAINING_DAYS = 30
 RESULT_SCHEMA = (
@@ -25,7 +25,7 @@ RESULT_SCHEMA = (
 def run_monthly_retraining(
     vectors: DataFrame,
     input_name: str,
-    models_folder: str,
+    registry: ModelRegistry,
     settings: ForestSettings = ForestSettings(),
     k: float = DEVIATIONS,
 ) -> DataFrame:
@@ -38,43 +38,48 @@ def run_monthly_retraining(
     spark, features = vectors.sparkSession, choose_features(vectors.columns, DAY_KEY)
     by_month = vectors.withColumn("model_month", F.trunc("day", "month"))
     months = materialise(_name_models(by_month, features, (*astuple(settings), float(k))))
-    month_of = {
-        Forest(spark, join_path(models_folder, month.forest), settings, features, month.training_rows): month.model_month
+    forests = [
+        Forest(spark, registry.folder_of(month.forest), settings, features, month.training_rows)
         for month in months.collect()
-    }
-    if not month_of:
+    ]
+    if not forests:
         return spark.createDataFrame([], RESULT_SCHEMA)
 
-    def own_rows(forests: list[Forest]) -> DataFrame:
-        return by_month.join(months.where(F.col("forest").isin([forest.name for forest in forests])), "model_month")
+    def training_rows_of(chosen: Sequence[Forest]) -> DataFrame:
+        return by_month.join(months.where(F.col("forest").isin([forest.name for forest in chosen])), "model_month")
 
-    if untrained := [forest for forest in month_of if not forest.is_complete()]:
-        samples = draw_samples(own_rows(untrained), DAY_KEY, F.col("training_rows"), settings)
-        save_together(untrained, grow_trees(samples, features, settings), models_folder)
+    if untrained := [forest for forest in forests if not forest.is_complete()]:
+        samples = draw_samples(training_rows_of(untrained), DAY_KEY, F.col("training_rows"), settings)
+        save_together(untrained, grow_trees(samples, features, settings), registry.folder)
 
-    registered = registered_names(spark, models_folder)
-    unregistered = [forest for forest in month_of if forest.name not in registered]
-    following = by_month.withColumn("model_month", F.add_months("model_month", -1)).join(months, "model_month")
-    rows = following.withColumn("own", F.lit(False)).unionByName(own_rows(unregistered).withColumn("own", F.lit(True)))
-    scores = materialise(score_in_shards(rows, DAY_KEY, features, read_nodes(list(month_of))).drop(*features))
+    # A model that is not registered yet also scores its own month, which sets its threshold.
+    registered = registry.names()
+    unregistered = [forest for forest in forests if forest.name not in registered]
+    own_month = training_rows_of(unregistered).withColumn("is_own_month", F.lit(True))
+    next_month = by_month.withColumn("model_month", F.add_months("model_month", -1)).join(months, "model_month")
+    rows = own_month.unionByName(next_month.withColumn("is_own_month", F.lit(False)))
+    scores = materialise(score_in_shards(rows, DAY_KEY, features, read_nodes(forests)).drop(*features))
+    _register(unregistered, scores.where("is_own_month"), input_name, registry, k)
 
-    thresholds = dict(scores.where("own").groupBy("forest").agg(group_threshold(k)).collect())
-    for forest in unregistered:
-        forest.save_threshold(thresholds[forest.name])
-        details = {"model_month": month_of[forest].isoformat(), "threshold": thresholds[forest.name]}
-        register(spark, models_folder, {**describe_model(forest, input_name), **details})
-
-    registry = read_records(spark, join_path(models_folder, REGISTRY), "model_name string, threshold double")
-    judged = scores.where("NOT own").join(registry, F.expr("forest = model_name"))
+    thresholds = registry.records().select(F.col("model_name").alias("forest"), "threshold")
+    judged = scores.where("NOT is_own_month").join(thresholds, "forest")
     return with_flags(judged.select(*DAY_KEY, "model_month", "training_rows", "score", "threshold"), F.col("threshold"))
 
 
-def _name_models(by_month: DataFrame, features: tuple[str, ...], settings: tuple) -> DataFrame:
+def _name_models(by_month: DataFrame, features: Sequence[str], settings: tuple) -> DataFrame:
+    """One row per month that has enough vessel-days. Single precision keeps rounding noise out of the digest."""
     content = ", ".join([*map(str, settings), *DAY_KEY, *(f"float({name})" for name in features)])
     return (
         by_month.groupBy("model_month")
-        .agg(F.expr("count(*) AS training_rows"), F.expr(f"lower(hex(bit_xor(xxhash64({content})))) AS digest"))
-        .where(f"training_rows >= {FEWEST_TRAINING_DAYS}")
+        .agg(F.count("*").alias("training_rows"), F.expr(f"lower(hex(bit_xor(xxhash64({content})))) AS digest"))
+        .where(F.col("training_rows") >= FEWEST_TRAINING_DAYS)
         .withColumn("forest", F.expr("concat_ws('-', 'forest', left(string(model_month), 7), digest)"))
         .drop("digest")
     )
+
+
+def _register(forests: Sequence[Forest], scores: DataFrame, input_name: str, registry: ModelRegistry, k: float) -> None:
+    by_name = {forest.name: forest for forest in forests}
+    for name, month, threshold in sorted(scores.groupBy("forest", "model_month").agg(group_threshold(k)).collect()):
+        by_name[name].save_threshold(threshold)
+        registry.add(by_name[name], input_data_source=input_name, model_month=month.isoformat(), threshold=threshold)

@@ -1,32 +1,27 @@
-"""The training job and the registry of the models it has made."""
+"""The training job, and the check of exports that goes before it."""
 
 import logging
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.errors import InputError
 from wakeline.forest.model import Forest
+from wakeline.forest.registry import ModelRegistry
 from wakeline.forest.training import ForestSettings
-from wakeline.functions.times import utc_day
 from wakeline.operators.features import feature_vectors
 from wakeline.operators.sampling import COPY_KEY, number_copies
 from wakeline.plans.layout import AGGREGATED, MODELS
 from wakeline.schema import DAY_KEY
-from wakeline.sources.export import FROM_HEADER, inspect_exports, open_export
-from wakeline.sources.publishing import finish_replacement, publish_json, version_label
+from wakeline.sources.export import FROM_HEADER, inspect_exports, keyed_days, open_export
 from wakeline.sources.scratch import materialise
-from wakeline.sources.storage import Storage, join_path
+from wakeline.sources.storage import join_path
 
 log = logging.getLogger(__name__)
 
-MODEL_INFO_FILE = "model_info.json"
-REGISTRY = "registry"
-RECORD_SCHEMA = (
-    "model_name string, num_trees int, num_samples_per_tree int, training_rows bigint, rows_per_tree int, "
-    "node_count bigint, feature_columns_used array<string>, input_data_source string, etl_metadata_source string"
-)
+
+def models_of(spark: SparkSession, base_folder: str) -> ModelRegistry:
+    """The registry under a deployment's ``models/``."""
+    return ModelRegistry(spark, join_path(base_folder, MODELS))
 
 
 def check_exports(exports: DataFrame) -> DataFrame:
@@ -46,70 +41,13 @@ def check_exports(exports: DataFrame) -> DataFrame:
 def run_training(
     spark: SparkSession, base_folder: str, settings: ForestSettings = ForestSettings(), standardise: bool = False
 ) -> Forest:
-    """Train a forest on the export under ``aggregated/`` and make it the current model under ``models/``.
-
-    The model gets a folder of its own. Its record is registered and written to ``model_info.json`` only once the
-    model has been loaded back, so that file always names a complete model.
-    """
-    export = open_export(spark, join_path(base_folder, AGGREGATED))
+    """Validate the export under ``aggregated/``, train a forest on it and deploy that under ``models/``."""
+    export, registry = open_export(spark, join_path(base_folder, AGGREGATED)), models_of(spark, base_folder)
     if {"mmsi", "date_float_ts"} <= set(export.rows.columns):
-        rows, keys = exported_vessel_days(export.rows), DAY_KEY
+        rows, keys = keyed_days(export.rows), DAY_KEY
     else:
         rows, keys = number_copies(export.rows), COPY_KEY
     vectors = materialise(feature_vectors(rows, keys, export.features))
-    models = join_path(base_folder, MODELS)
-    trained = Forest.train(vectors, keys, join_path(models, f"forest-{version_label()}"), settings, standardise)
-
-    forest = Forest.load(spark, trained.folder)
-    rows_per_tree, node_count = forest.nodes.agg(F.max("mass"), F.count("*")).first()
-    record = {
-        **describe_model(forest, export.data_path),
-        "rows_per_tree": rows_per_tree,
-        "node_count": node_count,
-        "etl_metadata_source": export.column_source,
-    }
-    register(spark, models, record)
-    publish_json(spark, record, join_path(models, MODEL_INFO_FILE))
-    log.info("trained %s on %d vessel-days", forest.name, forest.training_rows)
-    return forest
-
-
-def exported_vessel_days(export_rows: DataFrame) -> DataFrame:
-    """The export's rows that name both a vessel and a day, with that ``day`` as a date."""
-    return export_rows.withColumn("day", utc_day("date_float_ts")).dropna(subset=list(DAY_KEY))
-
-
-def load_current_model(spark: SparkSession, base_folder: str) -> Forest:
-    """The model that ``model_info.json`` names."""
-    storage, path = Storage(spark), join_path(base_folder, MODELS, MODEL_INFO_FILE)
-    if not storage.exists(path):
-        finish_replacement(storage, path)
-    if not storage.exists(path):
-        raise InputError(f"no model has been trained under {base_folder}")
-    return Forest.load(spark, join_path(base_folder, MODELS, storage.read_json(path)["model_name"]))
-
-
-def describe_model(forest: Forest, input_data_source: str) -> dict[str, Any]:
-    """The fields that all registry records share."""
-    return {
-        "model_name": forest.name,
-        "num_trees": forest.settings.num_trees,
-        "num_samples_per_tree": forest.settings.num_samples_per_tree,
-        "training_rows": forest.training_rows,
-        "feature_columns_used": forest.features,
-        "input_data_source": input_data_source,
-    }
-
-
-def register(spark: SparkSession, models_folder: str, record: dict[str, Any]) -> None:
-    """Add a record to the registry, which holds one JSON file per model."""
-    publish_json(spark, record, join_path(models_folder, REGISTRY, f"{record['model_name']}.json"))
-
-
-def registered_names(spark: SparkSession, models_folder: str) -> set[str]:
-    return {name.removesuffix(".json") for name in Storage(spark).names(join_path(models_folder, REGISTRY))}
-
-
-def read_records(spark: SparkSession, path: str, schema: str = RECORD_SCHEMA) -> DataFrame:
-    """The model records in a registry folder or in ``model_info.json``."""
-    return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")
+    trained = Forest.train(vectors, keys, registry.new_model_folder(), settings, standardise)
+    log.info("trained %s on %d vessel-days", trained.name, trained.training_rows)
+    return registry.deploy(trained.folder, input_data_source=export.data_path, etl_metadata_source=export.column_source)

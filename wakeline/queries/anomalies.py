@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from wakeline.forest.model import Forest
 from wakeline.forest.training import ForestSettings, draw_samples
-from wakeline.operators import anomalies, evaluation, rollups
-from wakeline.operators.features import DAY_FEATURES, Scaling, feature_vectors
+from wakeline.operators import anomalies, evaluation, rollups, tracks
+from wakeline.operators.features import DAY_FEATURES, Scaling, feature_vectors, with_motion_features
 from wakeline.plans import detection, training
-from wakeline.plans.layout import AGGREGATED, MODELS
+from wakeline.plans.layout import AGGREGATED
 from wakeline.plans.retraining import run_monthly_retraining
 from wakeline.plans.tuning import run_tuning
 from wakeline.schema import CELL, DAY_KEY
@@ -30,7 +30,8 @@ class ArchiveRun:
         self.spark = spark
         self.reports = tables.positions(spark, tables_dir)
         self.base_folder = scratch_folder(spark, "deployment")
-        self.model_folder = join_path(self.base_folder, MODELS, "archive-forest")
+        self.registry = training.models_of(spark, self.base_folder)
+        self.model_folder = self.registry.folder_of("archive-forest")
 
     @cached_property
     def days(self) -> DataFrame:
@@ -64,7 +65,7 @@ def train_anomaly_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_folder(spark, "deployment")
     publish_export(rollups.vessel_days(tables.positions(spark, tables_dir)), join_path(base, AGGREGATED))
     training.run_training(spark, base)
-    record = training.read_records(spark, join_path(base, MODELS, training.MODEL_INFO_FILE))
+    record = training.models_of(spark, base).current_record().drop("model_month", "threshold")
     return record.withColumn("feature_columns_used", F.array_join("feature_columns_used", ","))
 
 
@@ -80,6 +81,11 @@ def forest_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ArchiveRun(spark, tables_dir).forest.describe_nodes()
 
 
+def forest_feature_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the archive's forest cuts on each feature."""
+    return ArchiveRun(spark, tables_dir).forest.describe_cuts()
+
+
 def score_vessel_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vessel-day's anomaly score, as stored."""
     return ArchiveRun(spark, tables_dir).scores.drop("model_name")
@@ -91,6 +97,11 @@ def flag_anomalous_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detection.publish_anomalies(run.flags, run.days, run.base_folder)
 
 
+def anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged days on consecutive dates joined into episodes."""
+    return anomalies.episodes(ArchiveRun(spark, tables_dir).flags)
+
+
 def rank_anomalous_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All vessels, the most unusual first."""
     return anomalies.rank_vessels(ArchiveRun(spark, tables_dir).flags)
@@ -139,6 +150,14 @@ def score_standardised_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flags.selectExpr(*DAY_KEY, f"{length} AS distance_from_mean", *VERDICT)
 
 
+def score_days_with_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outliers among vessel-days when the forest also sees the track, which exposes false positions and speeds."""
+    reports = tables.positions(spark, tables_dir)
+    vectors = feature_vectors(with_motion_features(rollups.vessel_days(reports), tracks.daily_motion(reports)))
+    flags = detection.find_outliers(vectors, DAY_KEY, scratch_folder(spark, "motion-forest"), standardise=True)
+    return flags.select(*DAY_KEY, *VERDICT)
+
+
 def score_days_by_gear(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outliers among the vessel-days of each gear."""
     flags = detection.find_outliers_by_gear(tables.positions(spark, tables_dir), scratch_folder(spark, "gear-forests"))
@@ -164,7 +183,15 @@ def tune_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_retraining(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vessel-day as judged by the model of the month before."""
     run = ArchiveRun(spark, tables_dir)
-    return run_monthly_retraining(run.vectors, tables.positions_path(tables_dir), join_path(run.base_folder, MODELS))
+    return run_monthly_retraining(run.vectors, tables.positions_path(tables_dir), run.registry)
+
+
+def model_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records that monthly retraining leaves: each model's input, features, settings and threshold."""
+    run = ArchiveRun(spark, tables_dir)
+    run_monthly_retraining(run.vectors, tables.positions_path(tables_dir), run.registry)
+    records = run.registry.records().drop("rows_per_tree", "node_count", "etl_metadata_source")
+    return records.withColumn("feature_columns_used", F.array_join("feature_columns_used", ","))
 
 
 def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.plans.upserts import PositionStore, VesselDayStore
 from wakeline.queries.anomalies import ArchiveRun
 from wakeline.sources import tables
 from wakeline.sources.scratch import scratch_folder
@@ -13,7 +12,9 @@ from wakeline.streaming import current_tables, first_sightings, serving, silence
 from wakeline.streaming.adaptive import AdaptiveForest
 from wakeline.streaming.feed import read_feed
 from wakeline.streaming.replay import replay_log, replay_uploads
-from wakeline.streaming.running import for_each_batch
+from wakeline.streaming.upserts import FeedStore, PositionStore, VesselDayStore
+
+FeedJob = Callable[[DataFrame, str], Sequence[StreamingQuery]]
 
 
 def upsert_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,17 +99,14 @@ def stream_silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silence.read_silence_alerts(spark, _run_on_feed(spark, tables_dir, silence.start_silence_alerts))
 
 
-def _run_on_feed(spark: SparkSession, tables_dir: str, start: Callable[[DataFrame, str], Sequence[StreamingQuery]]) -> str:
+def _run_on_feed(spark: SparkSession, tables_dir: str, start: FeedJob) -> str:
     """Replay the feed through a job and return the folder it wrote."""
     folder = scratch_folder(spark, "stream")
     replay_log(tables.feed(spark, tables_dir), lambda inbox: start(read_feed(spark, inbox), folder))
     return folder
 
 
-def _merge_feed(spark: SparkSession, tables_dir: str, store: PositionStore | VesselDayStore) -> DataFrame:
-    def start(inbox: str) -> list[StreamingQuery]:
-        return [for_each_batch(read_feed(spark, inbox), store.apply, store.table.folder, interval=None)]
-
+def _merge_feed(spark: SparkSession, tables_dir: str, store: FeedStore) -> DataFrame:
     store.start_from(tables.positions(spark, tables_dir))
-    replay_log(tables.feed(spark, tables_dir), start)
+    replay_log(tables.feed(spark, tables_dir), lambda inbox: store.start(read_feed(spark, inbox)))
     return store.read()

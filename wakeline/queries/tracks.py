@@ -22,6 +22,16 @@ def daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.daily_distance(tables.positions(spark, tables_dir))
 
 
+def daily_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mean and top speed that each vessel-day's positions imply."""
+    return tracks.daily_motion(tables.positions(spark, tables_dir))
+
+
+def loitering_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of two hours or more in which a vessel lay almost still far from shore."""
+    return tracks.loitering_events(tables.positions(spark, tables_dir))
+
+
 def cell_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each separate visit of a vessel to a one-degree cell."""
     return tracks.cell_visits(tables.positions(spark, tables_dir))

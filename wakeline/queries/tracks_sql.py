@@ -38,6 +38,25 @@ SELECT mmsi, day, point_count, path_km, {great_circle_km("lat_a", "lon_a", "lat_
     CASE WHEN path_km >= 0.001 THEN net_km / path_km END AS straightness
 FROM days"""
 
+DAILY_MOTION = f"""WITH {_LEGS}
+SELECT mmsi, day, count(*) AS leg_count, sum(km) AS path_km, sum(km) / 1.852 / sum(leg_hours) AS avg_implied_knots,
+    max(km / 1.852 / leg_hours) FILTER (km > 1) AS top_implied_knots
+FROM (SELECT *, (timestamp - from_time) / 3600 AS leg_hours FROM legs WHERE from_day = day) GROUP BY mmsi, day"""
+
+LOITERING_EVENTS = f"""WITH {REPORTS},
+points AS (
+    SELECT mmsi, timestamp, max(speed) AS knots, min(distance_from_shore) AS distance,
+        knots < 2 AND distance >= 37040 AS is_still
+    FROM keyed WHERE speed >= 0 AND speed < 102.3 AND distance_from_shore >= 0 GROUP BY mmsi, timestamp),
+linked AS (
+    SELECT *, coalesce(lag(is_still) OVER in_time AND timestamp - lag(timestamp) OVER in_time <= 21600, false)
+        AS goes_on
+    FROM points {_IN_TIME}),
+numbered AS (SELECT *, count(*) FILTER (NOT goes_on) OVER in_time AS event FROM linked WHERE is_still {_IN_TIME})
+SELECT mmsi, {_SPAN} AS duration_hours, count(*) AS point_count, avg(knots) AS avg_speed,
+    min(distance) AS min_distance_from_shore
+FROM numbered GROUP BY mmsi, event HAVING duration_hours >= 2"""
+
 CELL_VISITS = f"""WITH {_POINTS},
 moves AS (
     SELECT *, [grid_lat, grid_lon] IS DISTINCT FROM lag([grid_lat, grid_lon]) OVER in_time AS enters
@@ -92,7 +111,8 @@ FROM contacts WHERE km <= 0.5 GROUP BY ALL"""
 
 FISHING_GROUNDS = f"""WITH RECURSIVE {REPORTS},
 cells AS (
-    SELECT CAST(floor(lat * 4) AS INTEGER) AS y, CAST(floor(CASE WHEN lon = 180 THEN -180 ELSE lon END * 4) AS INTEGER) AS x,
+    SELECT CAST(floor(lat * 4) AS INTEGER) AS y,
+        CAST(floor(CASE WHEN lon = 180 THEN -180 ELSE lon END * 4) AS INTEGER) AS x,
         count(DISTINCT (mmsi, timestamp)) AS fishing_points
     FROM keyed WHERE {ON_GLOBE} AND is_fishing > 0 AND is_fishing <= 1 GROUP BY 1, 2 HAVING fishing_points >= 3),
 neighbours AS (

@@ -27,6 +27,12 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return etl.quarantine(checked, join_path(base, QUARANTINE))
 
 
+def recover_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports that can be saved from rejected files by reading their columns by name."""
+    raw = join_path(_deployment_with_uploads(spark, tables_dir), RAW)
+    return parsing.recover_reports(read_raw_lines(spark, raw))
+
+
 def raw_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per uploaded file, whether its header is usable and how much of it would load."""
     raw = join_path(_deployment_with_uploads(spark, tables_dir), RAW)

@@ -4,6 +4,9 @@ from wakeline.queries.shared_sql import DAY_AGGREGATES, UTC_DAY
 
 _HEADER = "mmsi,timestamp,distance_from_shore,distance_from_port,speed,course,lat,lon,is_fishing"
 _FIELD = """("([^"]|"")*"|[^",]*)"""
+_NUMBERS = """try_cast(numbers[1] AS BIGINT) AS mmsi, numbers[2] AS timestamp, numbers[3] AS distance_from_shore,
+    numbers[4] AS distance_from_port, numbers[5] AS speed, numbers[6] AS course, numbers[7] AS lat, numbers[8] AS lon,
+    numbers[9] AS is_fishing"""
 
 
 def _fields(line: str) -> str:
@@ -46,12 +49,7 @@ checked AS (
                    WHEN len(fields) IS DISTINCT FROM len(string_split(header, ',')) THEN 'bad_shape'
                    WHEN fault IS NOT NULL THEN 'bad_value' END AS reason
     FROM faulted),
-good AS (
-    SELECT file_path, try_cast(numbers[1] AS BIGINT) AS mmsi, numbers[2] AS timestamp,
-        numbers[3] AS distance_from_shore, numbers[4] AS distance_from_port, numbers[5] AS speed,
-        numbers[6] AS course, numbers[7] AS lat, numbers[8] AS lon, numbers[9] AS is_fishing,
-        nullif(fields[10], '') AS source
-    FROM checked WHERE reason IS NULL)"""
+good AS (SELECT file_path, {_NUMBERS}, nullif(fields[10], '') AS source FROM checked WHERE reason IS NULL)"""
 
 READ_POSITION_FILES = f"WITH {_CHECKED} SELECT * FROM good"
 
@@ -59,6 +57,24 @@ QUARANTINE_BAD_LINES = f"""WITH {_CHECKED}
 SELECT file_path, line_text, reason, CASE WHEN reason = 'bad_value' THEN fault END AS bad_column
 FROM checked WHERE reason != 'header'"""
 
+RECOVER_REJECTED_FILES = f"""WITH {_LINES},
+separated AS (
+    SELECT *, CASE WHEN contains(header, ',') THEN ';,' ELSE ',;' END AS separators,
+        translate(header, ';,', separators) AS comma_header, translate(line_text, ';,', separators) AS comma_line
+    FROM lines WHERE header NOT IN ('{_HEADER}', '{_HEADER},source')),
+split AS (SELECT *, {_fields("comma_header")} AS names, {_fields("comma_line")} AS given FROM separated),
+realigned AS (
+    SELECT file_path, translate(given[list_position(names, 'source')], ';,', separators) AS source,
+        list_transform(string_split('{_HEADER}', ','), lambda name: given[list_position(names, name)]) AS texts,
+        list_transform(texts, lambda field: try_cast(nullif(field, 'NaN') AS DOUBLE)) AS numbers
+    FROM split
+    WHERE len(names) = len(given) AND list_has_all(names, string_split('{_HEADER}', ','))
+        AND len(list_filter(names, lambda name: list_contains(string_split('{_HEADER}', ','), name))) = 9)
+SELECT file_path, {_NUMBERS}, nullif(source, '') AS source
+FROM realigned
+WHERE list_bool_and(list_transform(texts, lambda field: field = '' OR {_is_double("field")}))
+    AND coalesce(numbers[1] = floor(numbers[1]) AND abs(numbers[1]) < pow(2, 53), true)"""
+
 RAW_FILE_AUDIT = f"""WITH {_CHECKED}
 SELECT file_path,
     CASE WHEN header IS NULL THEN 'empty'

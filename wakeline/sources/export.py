@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.errors import InputError
-from wakeline.functions.aggregates import DAY_AGGREGATES, VESSEL_DAY_TYPES
+from wakeline.functions.aggregates import AGGREGATE_TYPES
 from wakeline.functions.csv_text import split_fields
-from wakeline.functions.times import midnight_seconds
+from wakeline.functions.times import midnight_seconds, utc_day
 from wakeline.functions.values import evaluated_once
-from wakeline.schema import NON_FEATURE_COLUMNS, as_ddl
-from wakeline.sources.publishing import CSV_OPTIONS, finish_replacement, publish_json, replacing, write_csv_file
+from wakeline.schema import DAY_KEY, NON_FEATURE_COLUMNS, as_ddl
+from wakeline.sources.publishing import CSV_OPTIONS, is_published, publish_json, replacing, write_csv_file
 from wakeline.sources.storage import Storage, join_path
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ MANIFEST_KEY = "aggregated_columns"
 FROM_HEADER = "CSV Header"
 FROM_MANIFEST = "manifest"
 
-EXPORT_TYPES = {"mmsi": "bigint", "date_float_ts": "double", **{name: VESSEL_DAY_TYPES[name] for name in DAY_AGGREGATES}}
+EXPORT_TYPES = {"mmsi": "bigint", "date_float_ts": "double", **AGGREGATE_TYPES}
 
 
 @dataclass(frozen=True)
@@ -65,17 +65,23 @@ def publish_manifest(spark: SparkSession, columns: Sequence[str], folder: str) -
 def read_export(spark: SparkSession, folder: str, types: dict[str, str] = EXPORT_TYPES) -> DataFrame:
     """The export's rows under a declared schema. A part whose header differs from it fails the read."""
     reader = spark.read.schema(as_ddl(types)).options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(join_path(folder, DATA_FILE))
+    return reader.csv(_existing_data_path(spark, folder))
+
+
+def keyed_days(export_rows: DataFrame) -> DataFrame:
+    """The export's rows that name both a vessel and a day, with that ``day`` as a date."""
+    return export_rows.withColumn("day", utc_day("date_float_ts")).dropna(subset=list(DAY_KEY))
+
+
+def read_exported_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The :func:`keyed_days` of the export in ``folder``."""
+    return keyed_days(read_export(spark, folder))
 
 
 def open_export(spark: SparkSession, folder: str) -> Export:
     """Validate the export in ``folder`` by the rules of :func:`inspect_exports` and open it for training."""
-    storage = Storage(spark)
-    data_path, manifest_path = join_path(folder, DATA_FILE), join_path(folder, MANIFEST_FILE)
-    finish_replacement(storage, data_path)
-    if not storage.exists(data_path):
-        raise InputError(f"export not found: {data_path}")
-    manifest = storage.read_text(manifest_path) if storage.exists(manifest_path) else None
+    data_path, manifest_path = _existing_data_path(spark, folder), join_path(folder, MANIFEST_FILE)
+    manifest = Storage(spark).read_text(manifest_path) if is_published(spark, manifest_path) else None
     first_line = spark.read.text(data_path).limit(1)
     found = inspect_exports(
         first_line.select(F.lit(manifest).cast("string").alias("manifest_text"), F.expr("value AS csv_header"))
@@ -121,3 +127,10 @@ def inspect_exports(exports: DataFrame) -> DataFrame:
         .withColumn("column_source", F.when(F.expr("status IN ('no_features', 'ready')"), source))
         .drop("listed", "manifest_columns", "columns")
     )
+
+
+def _existing_data_path(spark: SparkSession, folder: str) -> str:
+    path = join_path(folder, DATA_FILE)
+    if not is_published(spark, path):
+        raise InputError(f"export not found: {path}")
+    return path

@@ -13,6 +13,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wakeline.errors import InputError
+from wakeline.schema import quoted
 from wakeline.sources.storage import Storage, join_path
 
 STAGING = "_staging"
@@ -35,20 +37,19 @@ def version_label() -> str:
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a path to write to; if the block succeeds, what it wrote takes the place of ``path``."""
     storage = Storage(spark)
-    finish_replacement(storage, path)
+    _finish_replacement(storage, path)
     attempt = _beside(storage, path, STAGING, version_label())
     yield attempt
     storage.move(attempt, _beside(storage, path, STAGING, "ready"))
-    finish_replacement(storage, path)
+    _finish_replacement(storage, path)
 
 
-def finish_replacement(storage: Storage, path: str) -> None:
-    """Move a complete new version into place, if one is waiting. This also mends a stop between the renames."""
-    ready = _beside(storage, path, STAGING, "ready")
-    if storage.exists(ready):
-        if storage.exists(path):
-            storage.move(path, _beside(storage, path, REPLACED, version_label()))
-        storage.move(ready, path)
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether the output exists. If a run stopped between its two renames, the new version is put in place first."""
+    storage = Storage(spark)
+    if not storage.exists(path):
+        _finish_replacement(storage, path)
+    return storage.exists(path)
 
 
 def publish_table(rows: DataFrame, folder: str, *partition_columns: str) -> DataFrame:
@@ -64,6 +65,18 @@ def publish_json(spark: SparkSession, content: Any, path: str) -> None:
         Storage(spark).create_json(staged, content)
 
 
+def read_published_json(spark: SparkSession, path: str) -> Any:
+    """The content of a file of :func:`publish_json`, or None if there is none."""
+    return Storage(spark).read_json(path) if is_published(spark, path) else None
+
+
+def read_published_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """A table of :func:`publish_table`, which must exist."""
+    if not is_published(spark, folder):
+        raise InputError(f"table not found: {folder}")
+    return read_stored(spark, folder, schema)
+
+
 def write_csv_file(rows: DataFrame, path: str) -> None:
     """Write rows as one plain CSV file with a header. One task writes it, so this is for small results."""
     storage, parts = Storage(rows.sparkSession), f"{path}.parts"
@@ -89,7 +102,16 @@ def read_stored(spark: SparkSession, folder: str, schema: StructType | str) -> D
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not Storage(spark).exists(folder):
         return spark.createDataFrame([], declared).limit(0)
-    return spark.read.schema(declared).parquet(folder).selectExpr(*declared.names)
+    return spark.read.schema(declared).parquet(folder).selectExpr(*map(quoted, declared.names))
+
+
+def _finish_replacement(storage: Storage, path: str) -> None:
+    """Move a complete new version into place, if one is waiting."""
+    ready = _beside(storage, path, STAGING, "ready")
+    if storage.exists(ready):
+        if storage.exists(path):
+            storage.move(path, _beside(storage, path, REPLACED, version_label()))
+        storage.move(ready, path)
 
 
 def _beside(storage: Storage, path: str, area: str, suffix: str) -> str:
