@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import write_odd_tables
@@ -10,9 +11,12 @@ from wakeline.sources.scratch import CHECKPOINT_SETTING
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone far from UTC, so that every test also shows that the zone does not matter."""
+    """A session in a time zone far from UTC, so that every test also shows that the zone does not matter.
+
+    A failed task gets a second attempt, as it would on a cluster.
+    """
     session = get_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -41,3 +45,11 @@ def odd_tables(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd-tables")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory, odd_tables) -> str:
+    folder = tmp_path_factory.mktemp("empty-tables")
+    for table in Path(odd_tables).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return str(folder)

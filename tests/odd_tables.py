@@ -26,6 +26,8 @@ ODD_VALUES = {
 }
 # Vessels gather at the equator and prime meridian, at longitude 180 and at the North Pole.
 HAUNTS = [(0.0, 0.0), (-17.0, 180.0), (89.997, 45.0)]
+# The hours at which one vessel reports while it lies still offshore; another circles the globe in a day.
+STILL_AT = [0, 2, 9, 10, 17, 23, 29]
 
 GOOD_LINE = "7,1710028800,1,2,3,4,5,6,0"
 ODD_FIELDS = [
@@ -42,10 +44,11 @@ def odd_uploads() -> dict[str, list[str]]:
         return ",".join([*fields[:place], text, *fields[place + 1 :]])
 
     sources = ["", "NaN", " padded ", '"a, ""b"""', '""', 'stray"quote', '"' + 'x""' * 20_000 + '"', "a,b"]
+    blanks = [MARK, "  ", "\r"]
     return {
         "raw/a/values.csv": [HEADER, *[with_field(place, text) for place in (0, 1, 8) for text in ODD_FIELDS]],
-        "raw/a/sources.csv": [f"{MARK}{HEADER},source\r", *[f"{GOOD_LINE},{source}\r" for source in sources], GOOD_LINE],
-        "raw/a/late header.csv": [MARK, "  ", "\r", HEADER, GOOD_LINE, HEADER, HEADER, MARK + HEADER, "\r\r", GOOD_LINE],
+        "raw/a/sources.csv": [f"{MARK}{HEADER},source\r", *[f"{GOOD_LINE},{text}\r" for text in sources], GOOD_LINE],
+        "raw/a/late header.csv": [*blanks, HEADER, GOOD_LINE, HEADER, HEADER, MARK + HEADER, "\r\r", GOOD_LINE],
         "raw/b+c%20/header_only.csv": [HEADER],
         "raw/b+c%20/blank.csv": ["", "   "],
         "raw/d/swapped.csv": [HEADER.replace("lat,lon", "lon,lat"), GOOD_LINE],
@@ -78,9 +81,10 @@ def write_odd_tables(folder: Path) -> None:
         mmsi = draw.choice([1] * 8 + list(range(2, 17)))
         lat, lon = HAUNTS[mmsi % len(HAUNTS)]
         lon = (lon + draw.gauss(0, 60 if lat > 80 else 0.004) + 180) % 360 - 180
+        offset = draw.choice([0, 0.25, 600, 1200, 3599.5, 3600])
         values = {
             "mmsi": mmsi,
-            "at": first_day * DAY + draw.randrange(days * 4) * 6 * HOUR + draw.choice([0, 0.25, 600, 1200, 3599.5, 3600]),
+            "at": first_day * DAY + draw.randrange(days * 4) * 6 * HOUR + offset,
             "lat": min(90.0, lat + draw.gauss(0, 0.004)),
             "lon": lon,
             "speed": draw.uniform(0, 12),
@@ -92,6 +96,8 @@ def write_odd_tables(folder: Path) -> None:
 
     archived = [odd_report(-16, 16) for _ in range(1500)]
     archived += draw.choices(archived, k=150)
+    archived += [{"mmsi": 17, "at": -DAY + hour * HOUR, "speed": 0.5, "distance_from_shore": 5e4} for hour in STILL_AT]
+    archived += [{"mmsi": 18, "at": -DAY + step, "lon": step * 0.75 - 180} for step in range(480)]
     write_parquet(folder / "ais_positions.parquet", [report(**values) for values in archived], POSITIONS)
 
     live = [odd_report(0, 8) for _ in range(500)]

@@ -1,18 +1,23 @@
 """Builders of small inputs, and comparison of results."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.forest.training import ForestSettings
 from wakeline.schema import MEASURES
+from wakeline.sources.storage import Storage
 
 HOUR, DAY = 3600, 86400
 MIDNIGHT = 1_710_028_800.0  # 2024-03-10 00:00 UTC
@@ -25,6 +30,8 @@ REQUESTS = pa.schema([("request_id", pa.int64()), RECEIVED_AT, ("payload", pa.st
 
 HEADER = "mmsi,timestamp,distance_from_shore,distance_from_port,speed,course,lat,lon,is_fishing"
 
+SMALL_FOREST = ForestSettings(num_trees=20, num_samples_per_tree=32)
+
 
 def report(mmsi: int | None = 1, at: float = 0.0, **changes) -> dict:
     """An unremarkable report, ``at`` seconds after ``MIDNIGHT``."""
@@ -32,6 +39,22 @@ def report(mmsi: int | None = 1, at: float = 0.0, **changes) -> dict:
     return {"mmsi": mmsi, "timestamp": MIDNIGHT + at, **measures, "source": "panel", "gear": "trawlers", **changes}
 
 
+def fleet(vessels: int, days: int, first_day: int = 0) -> list[dict]:
+    """Three reports per vessel and day that vary a little, like those of an ordinary fleet."""
+    random = np.random.default_rng([vessels, days])
+    return [
+        report(mmsi, day * DAY + hour * HOUR, speed=random.uniform(4, 6), distance_from_port=random.normal(30_000, 500))
+        for mmsi in range(1, vessels + 1)
+        for day in range(first_day, first_day + days)
+        for hour in (3, 9, 15)
+    ]
+
+
+def csv_lines(reports: Iterable[dict]) -> list[str]:
+    """The header and the reports as lines of an upload."""
+    return [HEADER, *(",".join(str(values[name]) for name in HEADER.split(",")) for values in reports)]
+
+
 def arrival(at: float) -> datetime:
     return datetime.fromtimestamp(MIDNIGHT + at, UTC)
 
@@ -66,6 +89,20 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_at_rename(when: Callable[[str], bool]) -> Iterator[None]:
+    """Expect the block to be cut short, as by a crash, just before it renames something to a matching path."""
+    move = Storage.move
+
+    def move_or_stop(storage: Storage, source: str, target: str) -> None:
+        if when(target):
+            raise RuntimeError("stopped by the test")
+        move(storage, source, target)
+
+    with mock.patch.object(Storage, "move", move_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def run_sql(statement: str, tables_dir: str) -> pa.Table:
     """The result of a statement in an in-process DuckDB that sees the tables as views."""
     with duckdb.connect() as connection:
@@ -92,6 +129,18 @@ def pairwise_auc(scores: pd.Series, labels: pd.Series) -> float:
     return float((positive > negative).mean() + (positive == negative).mean() / 2)
 
 
+def assert_far_rows_score_high(vectors: pd.DataFrame, scores: pd.Series, centre: pd.Series | None = None) -> None:
+    """Scores are finite and not negative, and the farthest hundredth of the rows mostly beats nine tenths of them."""
+    assert np.isfinite(scores).all() and (scores >= 0).all()
+    distance = ((vectors - (vectors.mean() if centre is None else centre)) ** 2).sum(axis=1)
+    farthest = distance.nlargest(max(1, len(vectors) // 100)).index
+    assert scores[farthest].median() > scores.quantile(0.9)
+
+
+def standardised(vectors: pd.DataFrame) -> pd.DataFrame:
+    return ((vectors - vectors.mean()) / vectors.std()).fillna(0)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -1,9 +1,11 @@
 """Every query whose result SQL can state is compared with DuckDB, on a fleet and on tables full of odd values."""
 
+import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, run_sql
-from wakeline.queries import features_sql, quality_sql, rollups, rollups_sql, streams, streams_sql, tracks_sql, uploads_sql
+from wakeline.operators.feature_profiles import QUANTILES
+from wakeline.queries import features_sql, quality_sql, rollups_sql, streams_sql, tracks_sql, uploads_sql
 from wakeline.queries.catalog import all_queries
 
 STATEMENTS = {
@@ -12,6 +14,11 @@ STATEMENTS = {
     for name in all_queries()
     if hasattr(module, name.upper())
 }
+TRUE_COUNTS = {
+    "approx_grain_counts": rollups_sql.EXACT_GRAIN_COUNTS,
+    "rolling_active_vessels": rollups_sql.EXACT_ACTIVE_VESSELS,
+    "stream_active_vessels": streams_sql.EXACT_TRAFFIC_MAP,
+}
 
 
 @pytest.fixture(params=["fleet_tables", "odd_tables"])
@@ -26,13 +33,17 @@ def test_query_equals_its_statement(spark, tables_dir, name):
     assert_same_rows(all_queries()[name](spark, tables_dir), expected, tolerance=1e-7)
 
 
-@pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        pytest.param(rollups.approx_grain_counts, rollups_sql.EXACT_GRAIN_COUNTS, id="grain counts"),
-        pytest.param(rollups.rolling_active_vessels, rollups_sql.EXACT_ACTIVE_VESSELS, id="active vessels"),
-        pytest.param(streams.stream_active_vessels, streams_sql.EXACT_TRAFFIC_MAP, id="traffic map"),
-    ],
-)
-def test_estimates_are_exact_while_sets_are_small(spark, tables_dir, query, statement):
-    assert_same_rows(query(spark, tables_dir), run_sql(statement, tables_dir))
+@pytest.mark.parametrize("name", TRUE_COUNTS)
+def test_estimates_are_exact_while_sets_are_small(spark, tables_dir, name):
+    assert_same_rows(all_queries()[name](spark, tables_dir), run_sql(TRUE_COUNTS[name], tables_dir))
+
+
+def test_quantiles_are_values_of_nearly_the_right_rank(spark, tables_dir):
+    vectors = run_sql(features_sql.FEATURE_VECTORS, tables_dir)
+    found = all_queries()["feature_quantiles"](spark, tables_dir).collect()
+    assert {row.feature: row.row_count for row in found} == dict.fromkeys(vectors.column_names[2:], len(vectors))
+    for row in found:
+        values = np.sort(vectors[row.feature])
+        for name, share in QUANTILES.items():
+            ranks = np.flatnonzero(np.isclose(values, row[name], rtol=1e-12)) + 1
+            assert np.abs(ranks - share * len(values)).min() <= 0.001 * len(values) + 1

@@ -32,7 +32,12 @@ class GroupForests:
 
     @classmethod
     def train(
-        cls, vectors: DataFrame, keys: Sequence[str], group: str, folder: str, settings: ForestSettings = ForestSettings()
+        cls,
+        vectors: DataFrame,
+        keys: Sequence[str],
+        group: str,
+        folder: str,
+        settings: ForestSettings = ForestSettings(),
     ) -> "GroupForests":
         """Train on all columns but the unique ``keys`` and the ``group``, and save to a new folder."""
         features = tuple(name for name in vectors.columns if name not in (*keys, group))

@@ -15,8 +15,7 @@ from wakeline.sources.scratch import broadcast_if_small
 # Fewer rows would not repay a shard's copy of the forest; more would make a long task and a large Arrow table.
 SMALLEST_SHARD = 5_000
 LARGEST_SHARD = 200_000
-# Shards are hashed to tasks, and spare tasks keep the few shards of a small table from landing in the same one.
-TASKS_PER_SHARD = 4
+TASKS_PER_CORE = 2
 
 
 def broadcast_scorer(nodes: DataFrame) -> Callable[[Column], Column]:
@@ -44,29 +43,36 @@ def score_in_shards(
         scores = TreeArrays.from_nodes(forest).score(as_matrix(shard["vector"]))
         return shard.drop_columns(["vector", "shard"]).append_column("score", pa.array(scores))
 
-    shard_counts, tasks = _plan_shards(rows, largest_shard)
-    shards = (
-        rows.join(shard_counts, "forest")
-        .withColumn("shard", F.pmod(F.xxhash64(*keys), "shards"))
-        .drop("shards")
-        .repartition(tasks, "forest", "shard")
+    shards, tasks = _plan_shards(rows, largest_shard)
+    dealt = (
+        rows.join(shards, "forest")
+        .withColumn("shard", F.col("first_shard") + F.pmod(F.hash(*keys), "shard_count"))
+        .drop("first_shard", "shard_count")
+        .repartitionById(tasks, "shard")
         .withColumn("vector", as_vector(features))
     )
     copies = (
-        nodes.join(shard_counts, "forest")
-        .selectExpr("forest AS forest", "explode(sequence(0, shards - 1)) AS shard", *SCORING_COLUMNS)
-        .repartition(tasks, "forest", "shard")
+        nodes.join(shards, "forest")
+        .selectExpr("explode(sequence(first_shard, first_shard + shard_count - 1)) AS shard", *SCORING_COLUMNS)
+        .repartitionById(tasks, "shard")
     )
-    schema = StructType(list(shards.drop("vector", "shard").schema)).add("score", DoubleType())
-    return shards.groupBy("forest", "shard").cogroup(copies.groupBy("forest", "shard")).applyInArrow(score, schema)
+    schema = StructType(list(dealt.drop("vector", "shard").schema)).add("score", DoubleType())
+    return dealt.groupBy("shard").cogroup(copies.groupBy("shard")).applyInArrow(score, schema)
 
 
 def _plan_shards(rows: DataFrame, largest_shard: int) -> tuple[DataFrame, int]:
-    """The number of ``shards`` of each forest, sized to keep all cores busy, and the tasks to hash them to."""
-    totals, slots = Observation(), task_count(rows.sparkSession)
-    sizes = rows.groupBy("forest").count()
-    sizes = broadcast_if_small(sizes.observe(totals, F.count("*").alias("forests"), F.sum("count").alias("rows")))
-    forests, row_count = totals.get["forests"], totals.get["rows"] or 0
-    shard_rows = min(max(row_count // slots, SMALLEST_SHARD), largest_shard)
-    tasks = TASKS_PER_SHARD * min(max(forests, 1) + row_count // shard_rows, slots)
-    return sizes.selectExpr("forest", f"ceil(count / {shard_rows}) AS shards"), tasks
+    """Each forest's ``first_shard`` and ``shard_count``, and the number of tasks among which shards take turns.
+
+    Shards are numbered rather than hashed, as two in one task would double its time. The windows that number them
+    run over one row per forest.
+    """
+    most_tasks, planned = TASKS_PER_CORE * task_count(rows.sparkSession), Observation()
+    shard_rows = f"least(greatest(sum(count) OVER () / {most_tasks}, {SMALLEST_SHARD}), {largest_shard})"
+    shards = broadcast_if_small(
+        rows.groupBy("forest")
+        .count()
+        .selectExpr("forest", f"int(ceil(count / {shard_rows})) AS shard_count")
+        .selectExpr("*", "int(sum(shard_count) OVER (ORDER BY forest) - shard_count) AS first_shard")
+        .observe(planned, F.sum("shard_count").alias("shards"))
+    )
+    return shards, min(planned.get["shards"] or 1, 2 * most_tasks)

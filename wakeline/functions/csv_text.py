@@ -39,14 +39,18 @@ def split_fields(line: Column) -> Column:
 
 
 def starts_with_plain_fields(line: Column, count: int) -> Column:
-    """Whether the first ``count`` fields hold nothing but the characters of decimal numbers."""
+    """Whether the first ``count`` fields hold nothing but the characters of decimal numbers.
+
+    Such fields are decimal numbers exactly if they can be cast, so this cheap test spares most lines a closer look.
+    """
     return line.rlike(r"\A" + ",".join([_DECIMAL_CHARACTERS] * count) + r"(?:,|\z)")
 
 
-def decimal_value(field: Column, is_plain: Column | bool = False) -> Column:
-    """The field as a double if it is written as a decimal number, else null. Too large a number gives infinity.
+def leading_numbers(fields: Column) -> Column:
+    """How many fields, from the left, are empty, ``NaN`` or written as a decimal number."""
+    return F.regexp_count(F.concat(F.array_join(fields, "\n"), F.lit("\n")), F.lit(rf"\G(?:{DECIMAL}|NaN)?+\n"))
 
-    The cast alone decides for fields that :func:`starts_with_plain_fields` has passed, which saves most lines a
-    pattern match per field.
-    """
-    return F.when((field != "") & (F.lit(is_plain) | field.rlike(rf"\A{DECIMAL}\z")), field.try_cast("double"))
+
+def decimal_value(field: Column) -> Column:
+    """The field as a double if it is written as a decimal number, else null. Too large a number gives infinity."""
+    return F.when(field.rlike(rf"\A{DECIMAL}\z"), field.try_cast("double"))

@@ -42,7 +42,7 @@ def as_rows(records: Iterable[dict[str, Column | str]]) -> Column:
     return F.inline(F.array(*[F.struct(*[field(*item) for item in record.items()]) for record in records]))
 
 
-def evaluated_once(**columns: Column) -> Column:
+def evaluated_once(**columns: Column | str) -> Column:
     """A generator that adds costly columns to a row and keeps them from being computed again.
 
     Catalyst copies a projected expression into every filter that mentions it, but never reaches into a generator.

@@ -33,9 +33,12 @@ class StepLimits:
     seconds: float = math.inf
     km: float = math.inf
 
+    def reach_km(self, seconds: np.ndarray | Column) -> np.ndarray | Column:
+        """How far a hull can get in that time."""
+        return self.slack_km + seconds * (self.knots * KM_PER_NAUTICAL_MILE / HOUR)
+
     def allow(self, km: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-        reach_km = self.slack_km + seconds * self.knots * KM_PER_NAUTICAL_MILE / HOUR
-        return (seconds >= 0) & (seconds <= self.seconds) & (km <= np.minimum(reach_km, self.km))
+        return (seconds >= 0) & (seconds <= self.seconds) & (km <= np.minimum(self.reach_km(seconds), self.km))
 
 
 def chain_pieces(pieces: DataFrame, period_seconds: float, limits: StepLimits) -> DataFrame:

@@ -51,9 +51,8 @@ def fishing_probabilities(reports: DataFrame, seed: int = DEFAULT_SEED) -> DataF
         .withColumn("speed_band", F.expr(f"least(speed_band, {int(TOP_BAND_KNOTS / SPEED_STEP_KNOTS)})"))
         .withColumn("split", _split("label"))
     )
-    counts = materialise(
-        points.groupBy(*situation, F.expr("IF(split = 'train', label, NULL) AS label")).agg(F.count("*").alias("weight"))
-    )
+    training_label = F.when(F.col("split") == "train", F.col("label")).alias("label")
+    counts = materialise(points.groupBy(*situation, training_label).agg(F.count("*").alias("weight")))
     gears = _categories(counts.where("label IS NOT NULL"), "gear")
     if not gears:
         return points.select(*REPORT_KEY, "split", "label", F.lit(0.5).alias("fishing_probability"))

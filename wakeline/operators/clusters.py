@@ -17,6 +17,7 @@ CLUSTERS = 8
 # Fitting stops once no centre moves farther than this, in standard deviations.
 TOLERANCE = 0.02
 MOST_ITERATIONS = 100
+RESULT_SCHEMA = "mmsi bigint, day date, cluster_id int, cluster_size bigint, distance_to_centre double"
 
 
 def cluster_days(
@@ -26,6 +27,8 @@ def cluster_days(
 
     There are fewer clusters than asked for only if there are fewer distinct vectors.
     """
+    if standardised.isEmpty():
+        return standardised.sparkSession.createDataFrame([], RESULT_SCHEMA)
     # Single precision hides the last digits, in which sums depend on row order.
     rounded = array_to_vector(F.expr("CAST(vector AS array<float>)"))
     rows = in_repeatable_order(standardised, DAY_KEY)
@@ -54,5 +57,7 @@ def _with_distances(assigned: DataFrame, dimensions: int) -> tuple[DataFrame, se
         )
     )
     squares = " + ".join(f"pow(vector[{axis}] - centre[{axis}], 2)" for axis in range(dimensions))
-    measured = assigned.join(centres, "cluster_id").withColumn("distance_to_centre", F.expr(f"sqrt({squares})"))
+    # There is one centre per cluster, so the broadcast does not grow with the data.
+    with_centres = assigned.join(F.broadcast(centres), "cluster_id")
+    measured = with_centres.withColumn("distance_to_centre", F.expr(f"sqrt({squares})"))
     return measured, {cluster_id for (cluster_id,) in centres.select("cluster_id").collect()}

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import distance_km, earth_centred_km, on_globe
 from wakeline.functions.times import utc_day
 from wakeline.operators.cleaning import keyed_reports
-from wakeline.sources.scratch import materialise
+from wakeline.partitioning import salted_join
+from wakeline.sources.scratch import broadcast_if_small, materialise
 
 CONTACT_KM = 0.5
 CONTACT_SECONDS = 600
 AT_SEA_METRES = 10_000
 
 # A box spans this many contact limits on each axis. Smaller boxes are looked up more often, larger hold more.
-BOX_SPAN = 6
+BOX_SPAN = 8
+# A box with more stays than this, or a stay with more reports, is divided among tasks.
+ROWS_PER_LOT = 500
 
 
 def encounters(
@@ -21,55 +24,64 @@ def encounters(
     max_km: float = CONTACT_KM,
     max_seconds: float = CONTACT_SECONDS,
     min_port_metres: float = AT_SEA_METRES,
+    rows_per_lot: int = ROWS_PER_LOT,
 ) -> DataFrame:
     """Per pair of vessels and day, the times at which they reported within ``max_km`` and ``max_seconds``.
 
     Space and time are cut into boxes, and a vessel's reports in one box are reduced to their bounds, a stay. Stays
     of different vessels are matched within the boxes they can reach, and only the reports of matching stays are
-    compared. A vessel is thus never paired with itself, however much it reports, and no contact is missed: along
-    any axis two points are no farther apart than along the great circle.
+    fetched and compared. A vessel is thus never paired with itself, however much it reports, and no contact is
+    missed: along any axis two points are no farther apart than along the great circle.
     """
     # The margin covers rounding in the axes; the exact limits are applied to the reports at the end.
     reach = {**dict.fromkeys("xyz", max_km + 1e-6), "timestamp": max_seconds + 1e-3}
-    points = materialise(
+    boxed = (
         keyed_reports(reports)
         .where(on_globe())
         .where(f"distance_from_port > {min_port_metres} AND distance_from_port < double('inf')")
         .select("mmsi", "timestamp", "lat", "lon")
-        .distinct()
         .withColumns(earth_centred_km())
-        .withColumn("box", F.expr(f"xxhash64({', '.join(_box_no(axis, limit) for axis, limit in reach.items())})"))
+        .withColumn("box", F.xxhash64(*[F.expr(_box_no(axis, limit)) for axis, limit in reach.items()]))
     )
-    a, b = points.alias("a"), points.alias("b")
+    matches = materialise(_matching_stays(boxed, reach, rows_per_lot))
+    matched = matches.selectExpr("stack(2, mmsi_a, box_a, mmsi_b, box_b) AS (mmsi, box)").distinct()
+    points = materialise(boxed.join(broadcast_if_small(matched), ["box", "mmsi"], "semi").distinct())
+
+    def side(name: str) -> DataFrame:
+        point = F.struct(*reach, "lat", "lon").alias(name)
+        return points.select(F.col("mmsi").alias(f"mmsi_{name}"), F.col("box").alias(f"box_{name}"), point)
+
+    near_other_stay = matches.join(side("a"), ["box_a", "mmsi_a"]).where(_within_reach("a", "a", reach))
     contacts = (
-        _matching_stays(points, reach)
-        .join(a, F.expr("a.mmsi = mmsi_a AND a.box = box_a") & _within_reach("a", "a", reach))
-        .join(b, F.expr(f"b.mmsi = mmsi_b AND b.box = box_b AND abs(a.timestamp - b.timestamp) <= {max_seconds}"))
+        salted_join(near_other_stay, side("b"), ["box_b", "mmsi_b"], rows_per_lot)
+        .where(F.abs(F.col("a.timestamp") - F.col("b.timestamp")) <= max_seconds)
         .select("mmsi_a", "mmsi_b", "a.timestamp", distance_km("a.lat", "a.lon", "b.lat", "b.lon").alias("km"))
         .where(F.col("km") <= max_km)
     )
     return contacts.groupBy("mmsi_a", "mmsi_b", utc_day().alias("day")).agg(
-        F.expr("count(DISTINCT timestamp) AS contact_times"),
-        F.expr("min(timestamp) AS first_timestamp"),
-        F.expr("max(timestamp) AS last_timestamp"),
-        F.expr("min(km) AS min_distance_km"),
+        F.count_distinct("timestamp").alias("contact_times"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
+        F.min("km").alias("min_distance_km"),
     )
 
 
-def _matching_stays(points: DataFrame, reach: dict[str, float]) -> DataFrame:
+def _matching_stays(boxed: DataFrame, reach: dict[str, float], rows_per_lot: int) -> DataFrame:
     """Pairs of stays whose bounds come within reach, with the bounds ``low`` and ``high`` of the second."""
-    stays = points.groupBy("mmsi", "box").agg(
-        F.expr(f"struct({', '.join(f'min({axis}) AS {axis}' for axis in reach)}) AS low"),
-        F.expr(f"struct({', '.join(f'max({axis}) AS {axis}' for axis in reach)}) AS high"),
+    stays = materialise(
+        boxed.groupBy("box", "mmsi").agg(
+            F.struct(*[F.min(axis).alias(axis) for axis in reach]).alias("low"),
+            F.struct(*[F.max(axis).alias(axis) for axis in reach]).alias("high"),
+        )
     )
     looking = stays.selectExpr("mmsi AS mmsi_a", "box AS box_a", "low AS low_a", "high AS high_a")
     for axis, limit in reach.items():
         first, last = _box_no(f"(low_a.{axis} - {limit}D)", limit), _box_no(f"(high_a.{axis} + {limit}D)", limit)
         looking = looking.withColumn(axis, F.expr(f"explode(sequence({first}, {last}))"))
+    present = stays.selectExpr("mmsi AS mmsi_b", "box AS box_b", "low", "high")
     return (
-        looking.withColumn("box_b", F.xxhash64(*reach))
-        .join(stays.selectExpr("mmsi AS mmsi_b", "box AS box_b", "low", "high"), "box_b")
-        .where(F.expr("mmsi_a < mmsi_b") & _within_reach("low_a", "high_a", reach))
+        salted_join(looking.withColumn("box_b", F.xxhash64(*reach)), present, ["box_b"], rows_per_lot)
+        .where((F.col("mmsi_a") < F.col("mmsi_b")) & _within_reach("low_a", "high_a", reach))
         .select("mmsi_a", "box_a", "mmsi_b", "box_b", "low", "high")
     )
 

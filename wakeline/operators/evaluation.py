@@ -24,10 +24,13 @@ def day_labels(reviews: DataFrame) -> DataFrame:
 
 
 def classification_metrics(predicted: str, among: str = "true") -> dict[str, str]:
-    """SQL aggregates for the confusion counts and the scores made of them; a score without a divisor is null."""
+    """SQL aggregates for the confusion counts and the scores made of them; a score without a divisor is null.
+
+    They run on a tally: rows of a ``label``, whatever the conditions need, and the ``count`` of such days.
+    """
     is_predicted = f"coalesce({predicted}, false)"
     tp, fp, fn, tn = (
-        f"count_if({among} AND {prediction} AND {truth})"
+        _days_where(f"{among} AND {prediction} AND {truth}")
         for prediction in (is_predicted, f"NOT {is_predicted}")
         for truth in ("label = 1", "label != 1")
     )
@@ -45,16 +48,23 @@ def classification_metrics(predicted: str, among: str = "true") -> dict[str, str
 
 def evaluate_cutoffs(scores: DataFrame, labels: DataFrame, cutoffs: Sequence[int] = RULE_DEVIATIONS) -> DataFrame:
     """One row per cutoff ``k`` with the metrics of predicting an anomaly wherever the score exceeds it."""
-    rows = as_rows({"k": str(k), "labelled_days": "count(*)", **classification_metrics(f"score > {k}")} for k in cutoffs)
-    return scores.join(labels, list(DAY_KEY)).select(rows)
+    above = [(F.col("score") > k).alias(f"above_{no}") for no, k in enumerate(cutoffs)]
+    tally = scores.join(labels, list(DAY_KEY)).groupBy("label", *above).count()
+    return tally.select(
+        as_rows(
+            {"k": F.lit(k), "labelled_days": _days_where("true"), **classification_metrics(f"above_{no}")}
+            for no, k in enumerate(cutoffs)
+        )
+    )
 
 
 def evaluate_flags(flags: DataFrame, labels: DataFrame) -> DataFrame:
     """One row with the metrics of ``is_anomaly`` and the ROC AUC of ``score``."""
     labelled = flags.join(labels, list(DAY_KEY))
-    metrics = labelled.selectExpr(
-        "count(*) AS labelled_days",
-        "count_if(label = 1) AS anomalous_days",
+    tally = labelled.groupBy("label", "is_anomaly").count()
+    metrics = tally.selectExpr(
+        f"{_days_where('true')} AS labelled_days",
+        f"{_days_where('label = 1')} AS anomalous_days",
         *[f"{value} AS {name}" for name, value in classification_metrics("is_anomaly").items()],
     )
     return metrics.withColumn("roc_auc", roc_auc(labelled).select("roc_auc").scalar())
@@ -67,7 +77,9 @@ def roc_auc(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     all groups, and what earlier groups added to it is taken off at the end.
     """
     per_score = labelled.groupBy(*by, "score").agg(
-        F.expr("count(*) AS days"), F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
+        F.expr("count(*) AS days"),
+        F.expr("count_if(label = 1) AS positives"),
+        F.expr("count_if(label = 0) AS negatives"),
     )
     wins = "sum(positives * (so_far - negatives / 2)) - sum(positives) * double(min(so_far - negatives))"
     return (
@@ -85,24 +97,29 @@ def tune_threshold(
 ) -> DataFrame:
     """Per candidate ``k``, the F-score of its threshold on training and on held-out vessels; training chooses."""
     spread = ScoreSpread.of(scores)
-
-    def trial(k: float) -> dict[str, str]:
-        threshold = "double(NULL)" if spread.deviation is None else f"{spread.threshold(k)!r}D"
-        predicted = f"score > {threshold}"
-        return {
-            "k": f"{float(k)}D",
-            "train_days": f"count_if(label IS NOT NULL AND NOT {IS_HELD_OUT})",
-            "test_days": f"count_if(label IS NOT NULL AND {IS_HELD_OUT})",
-            "threshold": threshold,
-            "flagged_days": f"count_if({predicted})",
-            "train_f1": f"coalesce({classification_metrics(predicted, f'NOT {IS_HELD_OUT}')['f1']}, 0D)",
-            "test_f1": f"coalesce({classification_metrics(predicted, IS_HELD_OUT)['f1']}, 0D)",
+    thresholds = [F.lit(spread.threshold(k)).cast("double") for k in deviations]
+    above = [(F.col("score") > threshold).alias(f"above_{no}") for no, threshold in enumerate(thresholds)]
+    is_test = F.expr(IS_HELD_OUT).alias("is_test")
+    tally = scores.join(labels, list(DAY_KEY), "left").groupBy("label", is_test, *above).count()
+    trials = as_rows(
+        {
+            "k": F.lit(float(k)),
+            "train_days": _days_where("label IS NOT NULL AND NOT is_test"),
+            "test_days": _days_where("label IS NOT NULL AND is_test"),
+            "threshold": thresholds[no],
+            "flagged_days": _days_where(f"above_{no}"),
+            "train_f1": f"coalesce({classification_metrics(f'above_{no}', 'NOT is_test')['f1']}, 0D)",
+            "test_f1": f"coalesce({classification_metrics(f'above_{no}', 'is_test')['f1']}, 0D)",
         }
-
-    trials = scores.join(labels, list(DAY_KEY), "left").select(as_rows(trial(k) for k in deviations))
-    return mark_best(trials, [F.desc("train_f1"), F.desc("k")], "is_chosen")
+        for no, k in enumerate(deviations)
+    )
+    return mark_best(tally.select(trials), [F.desc("train_f1"), F.desc("k")], "is_chosen")
 
 
 def mark_best(trials: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Mark the first row in ``order`` of a table that has one row per candidate setting."""
     return trials.withColumn(name, F.row_number().over(Window.orderBy(*order)) == 1)
+
+
+def _days_where(condition: str) -> str:
+    return f"coalesce(sum(IF({condition}, count, 0)), 0)"

@@ -16,6 +16,7 @@ QUANTILE_ACCURACY = 4000
 DRIFT_EDGES = (-2, -1, -0.5, 0, 0.5, 1, 2)
 # Rows added to every bin, so that an empty one has a share whose logarithm is finite.
 BIN_SMOOTHING = 0.5
+SIDES = ("old", "new")
 
 
 def feature_statistics(vessel_days: DataFrame, features: Sequence[str] = DAY_FEATURES) -> DataFrame:
@@ -65,8 +66,11 @@ def feature_correlations(vectors: DataFrame, scaling: Scaling) -> DataFrame:
     """
     features = list(scaling.means)
     values = ", ".join(features)
+    # A row of zeros adds nothing to any sum, but keeps all pairs in the result when there are no vectors.
+    zeros = vectors.sparkSession.range(1).selectExpr(*[f"0D AS {name}" for name in features])
     products = (
-        scaling.apply(vectors)
+        scaling.apply(vectors.select(*features))
+        .unionByName(zeros)
         .selectExpr(*features, f"posexplode(array({values})) AS (a, value)")
         .groupBy("a")
         .agg(F.expr(f"array({', '.join(f'sum(value * {name})' for name in features)}) AS products"))
@@ -89,28 +93,34 @@ def feature_drift(old: DataFrame, new: DataFrame, scaling: Scaling) -> DataFrame
 
     def bin_of(name: str) -> str:
         mean, deviation = scaling.means[name], scaling.deviations[name]
-        return " + ".join(f"int({name} >= {mean + k * deviation!r}D)" for k in DRIFT_EDGES) if deviation else "int(NULL)"
+        if not deviation:
+            return "int(NULL)"
+        below = (f"WHEN {name} < {mean + k * deviation!r}D THEN {number}" for number, k in enumerate(DRIFT_EDGES))
+        return f"CASE {' '.join(below)} ELSE {len(DRIFT_EDGES)} END"
 
-    def share(side: str, number: int) -> str:
-        rows = f"count_if({side} AND bin = {number})"
-        return f"(({rows} + {BIN_SMOOTHING}D) / (count_if({side}) + {BIN_SMOOTHING * len(bins)}D))"
-
-    shares = [(share("is_new", number), share("NOT is_new", number)) for number in bins]
-    index = " + ".join(f"({after} - {before}) * ln({after} / {before})" for after, before in shares)
     # The row that is on neither side keeps all features in the result when both sides are empty.
     both = (
-        old.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
-        .unionByName(old.sparkSession.sql("SELECT boolean(NULL) AS is_new"), allowMissingColumns=True)
+        old.withColumn("side", F.lit("old"))
+        .unionByName(new.withColumn("side", F.lit("new")))
+        .unionByName(old.sparkSession.sql("SELECT 'neither' AS side"), allowMissingColumns=True)
     )
-    return (
-        both.select("is_new", as_rows({"feature": f"'{name}'", "value": name, "bin": bin_of(name)} for name in features))
-        .groupBy("feature")
-        .agg(
-            F.expr("count_if(NOT is_new) AS old_count"),
-            F.expr("count_if(is_new) AS new_count"),
-            F.expr("avg(IF(NOT is_new, value, NULL)) AS old_mean"),
-            F.expr("avg(IF(is_new, value, NULL)) AS new_mean"),
-            F.expr(f"IF(count_if(is_new AND bin IS NOT NULL) > 0, {index}, NULL) AS psi"),
-        )
+    values = as_rows({"feature": f"'{name}'", "value": name, "bin": bin_of(name)} for name in features)
+    histogram = (
+        both.select("side", values)
+        .groupBy("feature", "side", "bin")
+        .agg(F.count("*").alias("days"), F.sum("value").alias("total"))
+    )
+
+    def days(side: str, among: str = "true") -> str:
+        return f"sum(IF(side = '{side}' AND {among}, days, 0))"
+
+    def share(side: str, number: int) -> str:
+        return f"(({days(side, f'bin = {number}')} + {BIN_SMOOTHING}D) / ({days(side)} + {BIN_SMOOTHING * len(bins)}D))"
+
+    shares = [(share("new", number), share("old", number)) for number in bins]
+    index = " + ".join(f"({after} - {before}) * ln({after} / {before})" for after, before in shares)
+    return histogram.groupBy("feature").agg(
+        *[F.expr(f"{days(side)} AS {side}_count") for side in SIDES],
+        *[F.expr(f"try_divide(sum(IF(side = '{side}', total, 0)), {days(side)}) AS {side}_mean") for side in SIDES],
+        F.expr(f"IF({days('new', 'bin IS NOT NULL')} > 0, {index}, NULL) AS psi"),
     )

@@ -63,7 +63,7 @@ def scaling_statistics(vectors: DataFrame, features: Sequence[str], by: Sequence
 def standardise_within_groups(vectors: DataFrame, features: Sequence[str]) -> DataFrame:
     """Scale rows that have been joined with their group's :func:`scaling_statistics`."""
     scaled = {
-        name: F.expr(f"IF(deviations[{index}] > 0, ({quoted(name)} - means[{index}]) / deviations[{index}], 0D)")
+        name: F.expr(f"coalesce(try_divide({quoted(name)} - get(means, {index}), get(deviations, {index})), 0D)")
         for index, name in enumerate(features)
     }
     return vectors.withColumns(scaled).drop("means", "deviations")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.aggregates import aggregates
-from wakeline.functions.geo import earth_centred_km, floor_to, on_globe
+from wakeline.functions.geo import distance_km, earth_centred_km, floor_to, on_globe
 from wakeline.functions.times import DAY, HOUR, WEEK, utc_day
 from wakeline.operators.chaining import StepLimits, chain_pieces, chains_as_pieces
 from wakeline.operators.cleaning import keyed_reports, with_finite_measures
@@ -31,6 +31,8 @@ SLACK_KM = 5.0
 SURE_STEP_SECONDS = 6 * HOUR
 SURE_STEP_KM = 100.0
 FEWEST_SURE_STEPS = 2
+# Longer steps must be possible at a speed that a vessel can keep up; at top speed, a week would reach anywhere.
+CRUISING_KNOTS = 20.0
 # An id that jumps to a track only once has sent a spell of false positions, which detection should still see.
 FEWEST_JUMPS_TO_HULL = 2
 
@@ -42,13 +44,15 @@ def split_shared_ids(reports: DataFrame, max_knots: float = TOP_SPEED_KNOTS) ->
     cannot be placed and get a null ``hull_no``.
     """
     sighted = with_finite_measures(keyed_reports(reports)).withColumn("piece", _sighting_id())
-    sightings = _suspect_sightings(sighted, materialise(impossible_jumps(reports, max_knots)))
+    suspect = sighted.join(broadcast_if_small(_suspect_ids(reports, max_knots)), "mmsi", "semi")
+    sightings = _sightings(suspect, StepLimits(max_knots, SLACK_KM))
 
-    sure, possible = StepLimits(max_knots, SLACK_KM, SURE_STEP_SECONDS, SURE_STEP_KM), StepLimits(max_knots, SLACK_KM)
+    sure = StepLimits(max_knots, SLACK_KM, SURE_STEP_SECONDS, SURE_STEP_KM)
+    cruising = StepLimits(min(max_knots, CRUISING_KNOTS), SURE_STEP_KM)
     totals = {name: F.sum(name) for name in ("points", "jumps", "sure_steps")}
     by_day = chain_pieces(sightings, DAY, sure)
-    by_week = chain_pieces(chains_as_pieces(by_day, {**totals, "sure_steps": F.count("*") - 1}), WEEK, possible)
-    overall = chain_pieces(chains_as_pieces(by_week, totals), math.inf, possible)
+    by_week = chain_pieces(chains_as_pieces(by_day, {**totals, "sure_steps": F.count("*") - 1}), WEEK, cruising)
+    overall = chain_pieces(chains_as_pieces(by_week, totals), math.inf, cruising)
 
     hulls = materialise(_hulls_of_shared_ids(chains_as_pieces(overall, totals)))
     placed = hulls
@@ -69,32 +73,35 @@ def hull_days(split_reports: DataFrame) -> DataFrame:
     return split_reports.groupBy("mmsi", "hull_no", utc_day().alias("day")).agg(*aggregates())
 
 
-def _sighting_place(time: str = "timestamp") -> dict[str, Column]:
+def _suspect_ids(reports: DataFrame, max_knots: float) -> DataFrame:
+    weekly = impossible_jumps(reports, max_knots).groupBy("mmsi", F.floor(F.col("to_timestamp") / WEEK)).count()
+    return weekly.where(F.col("count") >= SUSPECT_JUMPS_PER_WEEK).select("mmsi").distinct()
+
+
+def _sighting_place() -> dict[str, Column]:
     return {
-        "start": F.floor(F.col(time) / SIGHTING_SECONDS) * SIGHTING_SECONDS,
+        "start": F.floor(F.col("timestamp") / SIGHTING_SECONDS) * SIGHTING_SECONDS,
         "lat": floor_to("lat", SIGHTING_DEGREES),
         "lon": floor_to("lon", SIGHTING_DEGREES),
     }
 
 
-def _sighting_id(time: str = "timestamp") -> Column:
+def _sighting_id() -> Column:
     """Null without a real position. Exactly (0, 0) is what a receiver sends while it has no fix."""
-    return F.when(on_globe() & F.expr("lat != 0 OR lon != 0"), F.xxhash64(*_sighting_place(time).values()))
+    return F.when(on_globe() & F.expr("lat != 0 OR lon != 0"), F.xxhash64(*_sighting_place().values()))
 
 
-def _suspect_sightings(sighted: DataFrame, jumps: DataFrame) -> DataFrame:
-    """The sightings of ids that keep jumping, as pieces, with their ``points`` and the ``jumps`` that land there."""
-    weekly = jumps.groupBy("mmsi", F.floor(F.col("to_timestamp") / WEEK)).count()
-    suspects = weekly.where(F.col("count") >= SUSPECT_JUMPS_PER_WEEK).select("mmsi").distinct()
-    landings = jumps.groupBy("mmsi", _sighting_id("to_timestamp").alias("piece")).agg(F.count("*").alias("jumps"))
+def _sightings(sighted: DataFrame, possible: StepLimits) -> DataFrame:
+    """Sightings as pieces, with their ``points``; ``jumps`` is 1 if the id's sighting before is out of reach."""
+    in_week = Window.partitionBy("mmsi", F.floor(F.col("start") / WEEK)).orderBy("start", "piece")
+    is_jump = distance_km("before.lat", "before.lon", "lat", "lon") > possible.reach_km(F.expr("start - before.start"))
     return (
         sighted.where("piece IS NOT NULL")
-        .join(broadcast_if_small(suspects), "mmsi", "semi")
         .withColumns(_sighting_place())
         .groupBy("mmsi", "piece", *_sighting_place())
         .agg(F.count_distinct("timestamp").alias("points"))
-        .join(landings, ["mmsi", "piece"], "left")
-        .withColumn("origin", F.array(*earth_centred_km().values()))
+        .withColumn("before", F.lag(F.struct(*_sighting_place())).over(in_week))
+        .withColumns({"jumps": is_jump.cast("int"), "origin": F.array(*earth_centred_km().values())})
         .selectExpr("mmsi", "piece", "start", "start AS end", "origin", "origin AS destination", "points", "jumps")
     )
 

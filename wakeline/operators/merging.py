@@ -75,10 +75,13 @@ def mergeable_vessel_days(reports: DataFrame, from_feed: bool) -> DataFrame:
 
 
 def add_vessel_days(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The vessel-days that the reports behind both inputs would give together.
+    """The vessel-days that the reports behind both inputs would give together."""
+    untouched = stored.join(added, list(DAY_KEY), "anti")
+    return untouched.unionByName(_pool_vessel_days(stored.join(added, list(DAY_KEY), "semi"), added))
 
-    Deviations are pooled by the pairwise formula of Chan, Golub and LeVeque, which does not subtract large sums.
-    """
+
+def _pool_vessel_days(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Deviations are pooled by the pairwise formula of Chan, Golub and LeVeque, which does not subtract large sums."""
     counts = [name for name in MERGEABLE_DAY_TYPES if name.endswith("_count")]
     minima = ["first_timestamp_of_day", *(name for name in MERGEABLE_DAY_TYPES if name.startswith("min_"))]
     maxima = ["last_timestamp_of_day", *(name for name in MERGEABLE_DAY_TYPES if name.startswith("max_"))]

@@ -6,7 +6,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.csv_text import decimal_value, is_well_quoted, split_fields, starts_with_plain_fields
+from wakeline.functions.csv_text import (
+    decimal_value,
+    is_well_quoted,
+    leading_numbers,
+    split_fields,
+    starts_with_plain_fields,
+)
 from wakeline.functions.values import evaluated_once
 from wakeline.schema import NUMERIC_TYPES, POSITION_TYPES
 from wakeline.sources.raw_files import SPLIT
@@ -15,6 +21,7 @@ ACCEPTED_HEADERS = (",".join(NUMERIC_TYPES), ",".join(POSITION_TYPES))
 
 # Ids are often written as doubles, which stop holding every whole number here.
 ID_LIMIT = 2**53
+_IS_UNFIT_ID = f"abs(mmsi) >= {ID_LIMIT}D OR mmsi != rint(mmsi)"
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -160,21 +167,26 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def _with_values(split: DataFrame) -> DataFrame:
-    """Add the position columns read from ``fields``, and ``fault``, the first of them that breaks its rule."""
-    numbers = {name: decimal_value(F.get("fields", no), F.col("is_plain")) for no, name in enumerate(NUMERIC_TYPES)}
-    faults = " ".join(f"WHEN {_breaks_rule(name, no)} THEN '{name}'" for no, name in enumerate(NUMERIC_TYPES))
+    """Add the position columns read from ``fields``, and ``fault``, the first of them that breaks its rule.
+
+    A field that cannot be cast is read as infinity, which is a fault anyway. The expressions per field are kept this
+    short because the JVM does not compile generated methods beyond a certain size.
+    """
+    numbers, faults = {}, []
+    for place, name in enumerate(NUMERIC_TYPES):
+        field = f"get(fields, {place})"
+        numbers[name] = f"IF({field} = '', NULL, nanvl(coalesce(try_cast({field} AS double), double('inf')), NULL))"
+        is_unfit = _IS_UNFIT_ID if name == "mmsi" else f"abs({name}) = double('inf')"
+        faults.append(f"WHEN first_text = {place} OR {is_unfit} THEN '{name}'")
+    first_text = F.when(~F.col("is_plain"), leading_numbers(F.col("fields")))
     return (
-        split.select("*", evaluated_once(**numbers))
-        .selectExpr("*", f"CASE {faults} END AS fault", f"nullif(get(fields, {len(numbers)}), '') AS source")
+        split.select("*", evaluated_once(first_text=first_text, **numbers))
+        .select("*", evaluated_once(fault=f"CASE {' '.join(faults)} END"))
         .withColumn("mmsi", F.col("mmsi").try_cast("bigint"))
+        .withColumn("source", F.nullif(F.get("fields", len(numbers)), F.lit("")))
     )
 
 
-def _breaks_rule(name: str, index: int) -> str:
-    unfit = f"abs(mmsi) >= {ID_LIMIT}D OR mmsi != rint(mmsi)" if name == "mmsi" else f"abs({name}) = double('inf')"
-    return f"IF({name} IS NULL, get(fields, {index}) NOT IN ('', 'NaN'), {unfit})"
-
-
 def _fields(line: Column) -> Column:
     return F.when(is_well_quoted(line), split_fields(line))
 

@@ -15,7 +15,7 @@ from wakeline.functions.times import (
 )
 from wakeline.functions.values import NO_FISHING_DATA, VALID_MEASURE, as_rows, valid
 from wakeline.operators.cleaning import with_finite_measures
-from wakeline.schema import require_position_schema
+from wakeline.schema import BY_REPORT, require_position_schema
 
 VALID_VALUE = {"mmsi": "mmsi > 0", "timestamp": f"timestamp > 0 AND timestamp < {START_OF_YEAR_10000}", **VALID_MEASURE}
 
@@ -24,6 +24,15 @@ MOVEMENT = ("speed", "course", "lat", "lon")
 IS_INCOMPLETE = " OR ".join(f"{name} IS NULL" for name in MOVEMENT)
 IS_OUT_OF_RANGE = " OR ".join(f"NOT ({VALID_MEASURE[name]})" for name in MOVEMENT)
 
+# A day's counts, from the number of reports and of incomplete ones per vessel and instant.
+DAILY_COUNTS = {
+    "report_count": "sum(reports)",
+    "vessel_count": "count(DISTINCT mmsi)",
+    "missing_id_count": "sum(IF(mmsi IS NULL, reports, 0))",
+    "incomplete_count": "sum(incomplete)",
+    "repeat_count": "sum(IF(mmsi IS NULL, 0, reports - 1))",
+}
+
 # Each class takes the delays, in seconds, up to and including its limit.
 DELAY_CLASSES = {"minute": 60, "two_hours": 2 * HOUR, "day": DAY, "week": WEEK}
 
@@ -50,33 +59,29 @@ def column_quality(reports: DataFrame) -> DataFrame:
     return require_position_schema(reports).select(as_rows(profile(*rule) for rule in VALID_VALUE.items()))
 
 
-def daily_quality(reports: DataFrame) -> DataFrame:
-    """Volume, completeness and repeats per day, also for an empty day that follows one with reports.
-
-    ``volume_alert`` marks a day with under half the daily mean of the week before, ``completeness_alert`` one on
-    which over a tenth of the reports lack speed, course or position.
-    """
+def daily_counts(reports: DataFrame) -> DataFrame:
+    """Per day with reports: their number, their vessels, and those that lack an id, lack a measure or repeat."""
     per_instant = (
         with_finite_measures(reports.where(in_calendar()))
-        .groupBy("mmsi", "timestamp")
+        .groupBy(*BY_REPORT)
         .agg(F.expr("count(*) AS reports"), F.expr(f"count_if({IS_INCOMPLETE}) AS incomplete"))
     )
-    counts = {
-        "report_count": "sum(reports)",
-        "vessel_count": "count(DISTINCT mmsi)",
-        "missing_id_count": "sum(IF(mmsi IS NULL, reports, 0))",
-        "incomplete_count": "sum(incomplete)",
-        "repeat_count": "sum(IF(mmsi IS NULL, 0, reports - 1))",
-    }
-    per_day = per_instant.groupBy(utc_day().alias("day")).agg(
-        *[F.expr(f"{total} AS {name}") for name, total in counts.items()]
-    )
+    totals = [F.expr(total).alias(name) for name, total in DAILY_COUNTS.items()]
+    return per_instant.groupBy(utc_day().alias("day")).agg(*totals)
+
+
+def with_daily_alerts(counts: DataFrame) -> DataFrame:
+    """:func:`daily_counts` with alerts, and with a row of zeros for an empty day that follows one with reports.
+
+    ``volume_alert`` marks a day with under half the daily mean of the week before, ``completeness_alert`` one on
+    which over a tenth of the reports lack speed, course or position.
+    """
     # Handing each day to the seven after it gives both the trailing week and the empty days.
     return (
-        per_day.withColumn("age", F.expr("explode(sequence(0, 7))"))
+        counts.withColumn("age", F.expr("explode(sequence(0, 7))"))
         .groupBy(F.expr("date_add(day, age) AS day"))
         .agg(
-            *[F.expr(f"sum(IF(age = 0, {name}, 0)) AS {name}") for name in counts],
+            *[F.expr(f"sum(IF(age = 0, {name}, 0)) AS {name}") for name in DAILY_COUNTS],
             F.expr("sum(IF(age > 0, report_count, 0)) AS previous_week_count"),
             F.expr("min(age) AS days_since_reports"),
         )

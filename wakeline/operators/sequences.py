@@ -1,8 +1,9 @@
-"""Neighbours and runs along each vessel's timeline, without putting a vessel in one task.
+"""Neighbours and runs along each vessel's timeline, without putting a busy vessel in one task.
 
 A window over ``mmsi`` alone would send all points of the busiest vessel to a single task. Here windows cover one
-vessel and one block of time. Only the ends of the blocks are then ordered per vessel, and their number is bounded
-by the calendar, however often a vessel reports. All functions need one point per ``mmsi`` and ``timestamp``.
+vessel and one ``block`` of time, which :func:`in_blocks` assigns. Only the ends of the blocks are then ordered per
+vessel, and their number is bounded by the calendar, however often a vessel reports. All functions need one point
+per ``mmsi`` and ``timestamp``, and their results do not depend on where the blocks are cut.
 """
 
 import math
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from wakeline.functions.times import HOUR
+from wakeline.partitioning import busy_keys
 from wakeline.sources.scratch import materialise
 
 BLOCK_SECONDS = HOUR
 
-# The hash adds nothing to the key, but in first place it settles most comparisons of a window's sort.
-_BLOCK = ("block_hash", "mmsi", "block")
+_BLOCK = ("mmsi", "block")
 _RUN_MEASURES = {
     "start_timestamp": ("min", "timestamp"),
     "end_timestamp": ("max", "timestamp"),
@@ -26,14 +27,24 @@ _RUN_MEASURES = {
 }
 
 
-def with_previous(points: DataFrame, columns: Sequence[str], block_seconds: float = BLOCK_SECONDS) -> DataFrame:
+def in_blocks(points: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add ``block``: the hour for a vessel that sends much of ``reports``, else one for its whole history.
+
+    Vessels are counted on the reports behind the points, which takes a scan of one column and no second shuffle.
+    """
+    hour = F.floor(F.col("timestamp") / BLOCK_SECONDS)
+    marked = points.join(busy_keys(reports, "mmsi"), "mmsi", "left")
+    return marked.withColumn("block", F.when(F.col("is_busy"), hour).otherwise(0)).drop("is_busy")
+
+
+def with_previous(points: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct of the given columns of the vessel's point before; null for its first point."""
-    return _with_neighbour(points, columns, "previous", F.asc("timestamp"), block_seconds)
+    return _with_neighbour(points, columns, "previous", F.asc("timestamp"))
 
 
-def with_next(points: DataFrame, columns: Sequence[str], block_seconds: float = BLOCK_SECONDS) -> DataFrame:
+def with_next(points: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``next``, a struct of the given columns of the vessel's point after; null for its last point."""
-    return _with_neighbour(points, columns, "next", F.desc("timestamp"), block_seconds)
+    return _with_neighbour(points, columns, "next", F.desc("timestamp"))
 
 
 def runs(
@@ -41,7 +52,6 @@ def runs(
     state: Sequence[str],
     measures: Mapping[str, tuple[str, str]] | None = None,
     max_gap_seconds: float = math.inf,
-    block_seconds: float = BLOCK_SECONDS,
 ) -> DataFrame:
     """One row per maximal run of a vessel's points with equal ``state`` columns and no longer gap than given.
 
@@ -56,15 +66,13 @@ def runs(
     in_block = Window.partitionBy(*_BLOCK).orderBy("timestamp")
     point = (F.struct(*state), F.col("timestamp"))
     pieces = materialise(
-        _with_block(points, block_seconds)
-        .withColumn("opens_piece", ~_continues(point, point, in_block, max_gap_seconds))
+        points.withColumn("opens_piece", ~_continues(point, point, in_block, max_gap_seconds))
         .withColumn("piece_no", F.count_if("opens_piece").over(in_block))
         .groupBy(*_BLOCK, "piece_no", *state)
         .agg(*[F.expr(f"{function}({column}) AS {name}") for name, (function, column) in totals.items()])
-        .drop("block_hash")
     )
     return (
-        pieces.join(_number_blocks(pieces, state, max_gap_seconds), ["block", "mmsi"])
+        pieces.join(_number_blocks(pieces, state, max_gap_seconds), list(_BLOCK))
         .withColumn("run_no", F.expr("runs_before + piece_no"))
         .groupBy("mmsi", *state, "run_no", F.expr("run_no = run_count AS is_last_run"))
         .agg(*[F.expr(f"{function}({name}) AS {name}") for name, (function, _) in totals.items()])
@@ -106,18 +114,11 @@ def _continues(
     return F.coalesce((state == state_before) & (time - time_before <= max_gap_seconds), F.lit(False))
 
 
-def _with_block(points: DataFrame, block_seconds: float) -> DataFrame:
-    in_blocks = points.withColumn("block", F.floor(F.col("timestamp") / block_seconds))
-    return in_blocks.withColumn("block_hash", F.hash("block", "mmsi"))
-
-
-def _with_neighbour(
-    points: DataFrame, columns: Sequence[str], name: str, order: Column, block_seconds: float
-) -> DataFrame:
+def _with_neighbour(points: DataFrame, columns: Sequence[str], name: str, order: Column) -> DataFrame:
     """Points inside a block find their neighbour there; one that opens a block finds it among the block ends."""
     neighbour = F.lag(F.struct(*columns))
     in_block = Window.partitionBy(*_BLOCK).orderBy(order)
-    linked = _with_block(points, block_seconds).withColumns(
+    linked = points.withColumns(
         {"in_block": neighbour.over(in_block), "closes_block": F.isnull(F.lead("timestamp").over(in_block))}
     )
     inner = linked.where("in_block IS NOT NULL").withColumn(name, F.col("in_block"))
@@ -126,4 +127,4 @@ def _with_neighbour(
         .withColumn(name, neighbour.over(Window.partitionBy("mmsi").orderBy(order)))
         .where("in_block IS NULL")
     )
-    return inner.unionByName(opening).drop("block", "block_hash", "in_block", "closes_block")
+    return inner.unionByName(opening).drop("in_block", "closes_block")

@@ -7,7 +7,7 @@ from wakeline.functions.geo import KM_PER_NAUTICAL_MILE, distance_km, grid_cell,
 from wakeline.functions.times import HOUR, hours_between, utc_day, utc_month
 from wakeline.functions.values import valid
 from wakeline.operators.cleaning import best_reports, keyed_reports
-from wakeline.operators.sequences import runs, with_next, with_previous
+from wakeline.operators.sequences import in_blocks, runs, with_next, with_previous
 from wakeline.schema import BY_REPORT, CELL, REPORT_KEY
 
 SILENCE_HOURS = 12
@@ -31,7 +31,7 @@ def track_points(reports: DataFrame) -> DataFrame:
 
 def track_legs(reports: DataFrame) -> DataFrame:
     """Track points with the ``previous`` point and the ``distance_km`` from it."""
-    legs = with_previous(track_points(reports), ["timestamp", "lat", "lon"])
+    legs = with_previous(in_blocks(track_points(reports), reports), ["timestamp", "lat", "lon"])
     return legs.withColumn("distance_km", distance_km("previous.lat", "previous.lon", "lat", "lon"))
 
 
@@ -122,7 +122,7 @@ def daily_motion(reports: DataFrame) -> DataFrame:
 
 def cell_visits(reports: DataFrame, grid_size: float = 1.0) -> DataFrame:
     """Each stay of a vessel in a grid cell. Only a point in another cell ends a visit; silence does not."""
-    return runs(track_points(reports).withColumns(grid_cell(grid_size)), CELL).select(
+    return runs(in_blocks(track_points(reports), reports).withColumns(grid_cell(grid_size)), CELL).select(
         "mmsi",
         F.expr("run_no AS visit_no"),
         *CELL,
@@ -137,7 +137,7 @@ def fishing_events(reports: DataFrame, max_gap_hours: float = ACTIVITY_GAP_HOURS
     """Unbroken stretches of points labelled as fishing, with their mean label as a confidence."""
     points = keyed_reports(reports).groupBy(*BY_REPORT).agg(F.max(valid("is_fishing")).alias("label"))
     stretches = runs(
-        points.withColumn("fishing", F.expr("coalesce(label > 0, false)")),
+        in_blocks(points, reports).withColumn("fishing", F.expr("coalesce(label > 0, false)")),
         ["fishing"],
         {"label_sum": ("sum", "label")},
         max_gap_seconds=max_gap_hours * HOUR,
@@ -161,8 +161,8 @@ def loitering_events(
         .withColumn("loitering", (F.col("speed") < max_knots) & (F.col("distance") >= OFFSHORE_METRES))
     )
     measures = {"speed_sum": ("sum", "speed"), "min_distance_from_shore": ("min", "distance")}
-    spells = runs(points, ["loitering"], measures, max_gap_seconds=ACTIVITY_GAP_HOURS * HOUR).where("loitering")
-    events = _spans(spells, "speed_sum / point_count AS avg_speed", "min_distance_from_shore")
+    spells = runs(in_blocks(points, reports), ["loitering"], measures, max_gap_seconds=ACTIVITY_GAP_HOURS * HOUR)
+    events = _spans(spells.where("loitering"), "speed_sum / point_count AS avg_speed", "min_distance_from_shore")
     return events.where(F.col("duration_hours") >= min_hours)
 
 
@@ -176,7 +176,8 @@ def port_trips(reports: DataFrame, port_radius_metres: float = PORT_RADIUS_METRE
         .withColumn("at_sea", F.col("distance") > port_radius_metres)
     )
     # Runs alternate between port and sea, so any run beside a trip is a stay in port.
-    trips = runs(points, ["at_sea"], {"max_distance_from_port": ("max", "distance")}).where("at_sea")
+    farthest = {"max_distance_from_port": ("max", "distance")}
+    trips = runs(in_blocks(points, reports), ["at_sea"], farthest).where("at_sea")
     return _spans(trips, "max_distance_from_port", "run_no > 1 AS seen_leaving", "NOT is_last_run AS seen_returning")
 
 
@@ -186,7 +187,7 @@ def fishing_effort(reports: DataFrame, grid_size: float = 1.0, max_gap_hours: fl
     A point stands for the time until the vessel's next one, so frequent reporters weigh no more than others. A
     longer silence than ``max_gap_hours`` counts for nothing.
     """
-    points = with_next(best_reports(reports).where(on_globe()), ["timestamp"])
+    points = with_next(in_blocks(best_reports(reports).where(on_globe()), reports), ["timestamp"])
     heard_again = F.expr(f"next.timestamp - timestamp <= {max_gap_hours * HOUR}")
     return (
         points.withColumns(

@@ -3,6 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wakeline.sources.scratch import broadcast_if_small
+from wakeline.sources.storage import file_count
+
+# A key is busy from this part of the rows that an even split gives each task, and from this many rows in any case.
+BUSY_SHARE_OF_TASK = 0.25
+MOST_ROWS_OF_QUIET_KEY = 1_000_000
 
 ROWS_PER_TRAINING_TASK = 25_000
 MOST_TRAINING_TASKS = 50_000
@@ -25,7 +33,29 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows that lie in fewer files than there are cores; a large table is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if file_count(rows) < cores else rows
+
+
+def busy_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of the key that hold too many rows to be left in one task, marked ``is_busy`` and ready to join."""
+    fair_share = rows.agg(F.count("*")).scalar() / task_count(rows.sparkSession)
+    limit = F.least(fair_share * BUSY_SHARE_OF_TASK, F.lit(MOST_ROWS_OF_QUIET_KEY))
+    busy = rows.groupBy(key).count().where(F.col("count") > limit)
+    return broadcast_if_small(busy.select(key, F.lit(True).alias("is_busy")))
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_lot: int) -> DataFrame:
+    """An inner join in which no row of ``left`` meets much more than ``rows_per_lot`` rows in one task.
+
+    Spark splits a key only when its input is large in bytes, but many-to-many work grows with the product of both
+    sides. Crowded keys of ``right``, a stored table, are therefore cut into lots, and ``left`` is copied to each.
+    """
+    crowded = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_lot).alias("lots")).where("lots > 1")
+    crowded, lots = broadcast_if_small(crowded), F.coalesce("lots", F.lit(1))
+    copied = left.join(crowded, list(keys), "left").withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+    divided = right.join(crowded, list(keys), "left").withColumn("lot", F.pmod(F.xxhash64(*right.columns), lots))
+    by_lot = [*keys, "lot"]
+    return spread(copied.drop("lots"), *by_lot).join(divided.drop("lots"), by_lot).drop("lot")
 
 
 def in_repeatable_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from wakeline.plans.training import models_of
 from wakeline.schema import DAY_KEY
 from wakeline.sources.export import read_exported_days
 from wakeline.sources.publishing import publish_table, read_published_table
-from wakeline.sources.scratch import materialise
+from wakeline.sources.scratch import broadcast_if_small, materialise
 from wakeline.sources.storage import join_path
 
 SCORE_SCHEMA = "mmsi bigint, day date, position_count bigint, score double, model_name string"
@@ -96,7 +96,8 @@ def find_outliers_by_gear(
     vectors = materialise(feature_vectors(vessel_days(reports)).join(commonest_gear(reports), "mmsi"))
     forests = GroupForests.train(vectors, DAY_KEY, "gear", model_folder, settings)
     scores = materialise(forests.score(vectors, DAY_KEY))
-    return with_flags(scores.join(scores.groupBy("gear").agg(group_threshold(k)), "gear"), F.col("threshold"))
+    thresholds = broadcast_if_small(scores.groupBy("gear").agg(group_threshold(k)))
+    return with_flags(scores.join(thresholds, "gear"), F.col("threshold"))
 
 
 def _read_scores(forest: Forest, base_folder: str) -> DataFrame:

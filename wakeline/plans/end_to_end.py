@@ -50,7 +50,7 @@ def run_detection(
         stage()
         finished.append(name)
         publish_json(spark, {"inputs": inputs, "finished": finished}, progress_path)
-    return read_flags(spark, base_folder)
+    return read_flags(spark, base_folder).drop("model_name")
 
 
 def _describe_files(spark: SparkSession, folder: str) -> dict[str, int]:

@@ -16,7 +16,7 @@ from wakeline.schema import as_ddl, require_position_schema
 from wakeline.sources.export import publish_export, publish_manifest
 from wakeline.sources.publishing import publish_table, read_published_table
 from wakeline.sources.raw_files import read_raw_lines
-from wakeline.sources.scratch import materialise
+from wakeline.sources.scratch import materialise, scratch_scope
 from wakeline.sources.storage import join_path
 from wakeline.sources.tables import read_parquet
 
@@ -50,11 +50,15 @@ def run_vessel_day_etl(
     Every good line counts, so reports without a vessel or a usable time form groups with a null key. The text is
     parsed once. A failure raises and leaves the earlier export as it was.
     """
-    checked = materialise(check_lines(read_raw_lines(spark, input_path)).drop("header"))
-    rejected = quarantine(checked, join_path(output_folder, QUARANTINE))
-    reports = good_reports(checked)
-    written = publish_export(vessel_days(reports.drop("source"), keep_null_keys=True), output_folder, single_file)
-    loaded, set_aside = reports.count(), rejected.count()
+    good, bad = Observation(), Observation()
+    with scratch_scope(spark):
+        checked = check_lines(read_raw_lines(spark, input_path)).drop("header", "source")
+        checked = materialise(checked.observe(good, F.count_if(F.isnull("reason")).alias("lines")))
+        days = vessel_days(checked.where("reason IS NULL"), keep_null_keys=True)
+        rejected = rejected_lines(checked).observe(bad, F.count("*").alias("lines"))
+        publish_table(rejected, join_path(output_folder, QUARANTINE))
+        written = publish_export(days, output_folder, single_file)
+    loaded, set_aside = good.get["lines"], bad.get["lines"]
     log.info("published %d vessel-days from %d reports; %d lines set aside", written, loaded, set_aside)
     return RowCounts(loaded + set_aside, set_aside, written)
 

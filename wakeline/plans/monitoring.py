@@ -3,12 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wakeline.operators.quality import daily_quality
+from wakeline.operators.quality import daily_counts, with_daily_alerts
 from wakeline.plans.layout import QUALITY
-from wakeline.sources.partitioned_table import PartitionedTable
-from wakeline.sources.publishing import version_label
+from wakeline.sources.publishing import is_published, publish_table, read_published_table
 from wakeline.sources.scratch import materialise
 from wakeline.sources.storage import join_path
 
@@ -16,10 +14,16 @@ log = logging.getLogger(__name__)
 
 
 def update_quality_history(reports: DataFrame, base_folder: str) -> DataFrame:
-    """Replace the history's rows for the days that ``reports`` covers, keep all others, and return the history."""
-    days = materialise(daily_quality(reports).withColumn("year", F.year("day")))
-    history = PartitionedTable(reports.sparkSession, join_path(base_folder, QUALITY), days.schema, "year")
-    history.upsert(days, version_label(), keys=["day"])
-    if alerts := days.where("volume_alert OR completeness_alert").count():
+    """Replace the history's counts for the days that ``reports`` covers, keep all others, and return the history.
+
+    Alerts are drawn from the whole history, so a daily run needs only the reports of the days that have changed.
+    """
+    spark, folder, counts = reports.sparkSession, join_path(base_folder, QUALITY), daily_counts(reports)
+    if is_published(spark, folder):
+        counts = materialise(counts)
+        earlier = read_published_table(spark, folder, counts.schema).where("report_count > 0")
+        counts = earlier.join(counts, "day", "anti").unionByName(counts)
+    history = publish_table(with_daily_alerts(counts), folder)
+    if alerts := history.where("volume_alert OR completeness_alert").count():
         log.warning("%d days raise a volume or completeness alert", alerts)
-    return history.read().drop("year")
+    return history

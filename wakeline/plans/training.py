@@ -13,7 +13,7 @@ from wakeline.operators.sampling import COPY_KEY, number_copies
 from wakeline.plans.layout import AGGREGATED, MODELS
 from wakeline.schema import DAY_KEY
 from wakeline.sources.export import FROM_HEADER, inspect_exports, keyed_days, open_export
-from wakeline.sources.scratch import materialise
+from wakeline.sources.scratch import materialise, scratch_scope
 from wakeline.sources.storage import join_path
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,8 @@ def run_training(
         rows, keys = keyed_days(export.rows), DAY_KEY
     else:
         rows, keys = number_copies(export.rows), COPY_KEY
-    vectors = materialise(feature_vectors(rows, keys, export.features))
-    trained = Forest.train(vectors, keys, registry.new_model_folder(), settings, standardise)
+    with scratch_scope(spark):
+        vectors = materialise(feature_vectors(rows, keys, export.features))
+        trained = Forest.train(vectors, keys, registry.new_model_folder(), settings, standardise)
     log.info("trained %s on %d vessel-days", trained.name, trained.training_rows)
     return registry.deploy(trained.folder, input_data_source=export.data_path, etl_metadata_source=export.column_source)

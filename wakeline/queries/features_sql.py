@@ -20,7 +20,8 @@ feature_values AS ({_one_row_per_feature("vessel_days")}),
 spreads AS (
     SELECT feature, avg(value) AS mean, CASE WHEN min(value) < max(value) THEN stddev_samp(value) END AS deviation
     FROM feature_values GROUP BY feature),
-scaled AS (SELECT *, coalesce((value - mean) / deviation, 0) AS z_score FROM feature_values JOIN spreads USING (feature))"""
+scaled AS (
+    SELECT *, coalesce((value - mean) / deviation, 0) AS z_score FROM feature_values JOIN spreads USING (feature))"""
 
 FEATURE_VECTORS = f"WITH {VESSEL_DAYS} SELECT mmsi, day, {_FILLED} FROM vessel_days"
 

@@ -54,7 +54,7 @@ def vessel_day_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_files_to_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vessel-day of the raw files with its score and flag, after a run of the whole flow."""
-    return run_detection(spark, _deployment_with_uploads(spark, tables_dir)).drop("model_name")
+    return run_detection(spark, _deployment_with_uploads(spark, tables_dir))
 
 
 def check_training_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:

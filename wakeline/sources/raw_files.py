@@ -17,7 +17,7 @@ from wakeline.errors import InputError
 from wakeline.functions.csv_text import has_content, without_carriage_return
 from wakeline.partitioning import spread
 from wakeline.sources.scratch import broadcast_if_small
-from wakeline.sources.storage import Storage
+from wakeline.sources.storage import Storage, file_count
 
 SPLIT = ("location", "split_start")
 LINES_PER_CHUNK = 250_000
@@ -32,7 +32,7 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     if not Storage(spark).exists(path):
         raise InputError(f"input not found: {path}")
     lines = scan_lines(spark.read, path)
-    if not lines.inputFiles():
+    if not file_count(lines):
         raise InputError(f"no files under {path}")
     return with_file_headers(lines, path)
 

@@ -58,7 +58,7 @@ def _application_root(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     key = (context.applicationId, shared)
     if key not in _roots:
-        if not shared and context.master.partition("[")[0] != "local":
+        if not shared and not context.master.startswith("local"):
             raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = join_path(shared or tempfile.gettempdir(), f"wakeline-{uuid4().hex}")
         Storage(spark).make_application_folder(root)

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -13,6 +13,11 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def file_count(rows: DataFrame) -> int:
+    """The number of files that the rows are read from, without fetching their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 class Storage:
     """The Hadoop file system calls that DataFrame readers and writers do not offer."""
 

@@ -69,7 +69,7 @@ class AdaptiveForest:
         days = F.lit(list(day_sizes))
         day_size = F.map_from_arrays(days, F.lit(list(day_sizes.values())))[F.col("forest")]
         drawn = draw_samples(rows, DAY_KEY, day_size, self._daily_draw).withColumn("learned_on", F.col("day"))
-        pool = self._samples_before(batch).unionByName(drawn.select(*self._sample_types))
+        pool = materialise(self._samples_before(batch).unionByName(drawn.select(*self._sample_types)))
 
         on_eve = pool.withColumn("forest", F.explode(days)).where("learned_on IS NULL OR learned_on < date(forest)")
         scored = score_in_shards(rows, DAY_KEY, features, grow_trees(self._newest(on_eve), features, settings))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline.functions.geo import grid_cell, on_globe
 from wakeline.schema import BY_REPORT, CELL, FEED_TYPES, MEASURES, REPORT_KEY, as_ddl
 from wakeline.sources.publishing import append_once, read_stored
-from wakeline.sources.scratch import materialise
+from wakeline.sources.scratch import broadcast_if_small, materialise
 from wakeline.streaming.feed import on_time_reports
 from wakeline.streaming.running import for_each_batch
 
@@ -66,8 +66,11 @@ def start_new_cell_alerts(
     """Append an alert the first time a vessel of :func:`visited_cells` reports from a cell not among its own."""
     known = visited.where("cell_no = 1").select("mmsi", "known_cells")
 
-    def alert(entered: DataFrame, batch: int) -> None:
-        append_once(entered.join(visited, ["mmsi", *CELL], "anti").join(known, "mmsi"), folder, batch)
+    def alert(newly_entered: DataFrame, batch: int) -> None:
+        # The batch is brought to the archive's cells, so that those are scanned but not shuffled every time.
+        entered = broadcast_if_small(newly_entered)
+        familiar = visited.join(entered, ["mmsi", *CELL], "semi")
+        append_once(known.join(entered, "mmsi").join(familiar, ["mmsi", *CELL], "anti"), folder, batch)
 
     cells = first_sightings(_in_cells(feed), ["mmsi", *CELL], F.expr("min(received_at) AS first_received_at"))
     return [for_each_batch(cells, alert, folder, interval, "update")]

@@ -27,17 +27,18 @@ def replay_log(log: DataFrame, start: StartJob, waves: int = WAVES) -> None:
     wave = F.expr(" + ".join(["0", *(f"int(arrival > {cut!r}D)" for cut in cuts)]))
     staged = scratch_folder(log.sparkSession, "waves")
     arrivals.withColumn("wave", wave).drop("arrival").write.partitionBy("wave").parquet(staged)
-    _land_waves(log.sparkSession, staged, start)
+    land_waves(log.sparkSession, staged, start)
 
 
 def replay_uploads(lines: DataFrame, start: StartJob, waves: int = WAVES) -> None:
     """Land archived uploads as CSV files, each whole; ``start`` gets the watched folder."""
     staged = scratch_folder(lines.sparkSession, "waves")
     restore_uploads(lines.withColumn("wave", F.expr(f"pmod(xxhash64(file_path), {waves})")), staged, ["wave"])
-    _land_waves(lines.sparkSession, staged, start)
+    land_waves(lines.sparkSession, staged, start)
 
 
-def _land_waves(spark: SparkSession, staged: str, start: StartJob) -> None:
+def land_waves(spark: SparkSession, staged: str, start: StartJob) -> None:
+    """Move the ``wave=<number>`` folders under ``staged`` into a new inbox in order, running the job after each."""
     storage, inbox = Storage(spark), scratch_folder(spark, "inbox")
     for wave in sorted(int(name.removeprefix("wave=")) for name in storage.names(staged)):
         storage.move(join_path(staged, f"wave={wave}"), join_path(inbox, f"wave-{wave}"))

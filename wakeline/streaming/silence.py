@@ -37,7 +37,8 @@ def start_silence_alerts(
         slots = reports.groupBy("mmsi", F.expr(f"floor(timestamp / {limit}) AS slot")).agg(
             F.expr("min(timestamp) AS heard_from"), F.expr("max(timestamp) AS silent_since")
         )
-        heard = slots.drop("slot").unionByName(table.read_partitions([LIVE]).select("mmsi", "heard_from", "silent_since"))
+        live = table.read_partitions([LIVE]).select("mmsi", "heard_from", "silent_since")
+        heard = live.unionByName(slots.drop("slot"))
         (clock,) = heard.agg(F.max("silent_since")).first()
         if clock is None:
             return
