@@ -1,13 +1,16 @@
 """The commands, run as an operator would run them."""
 
 import json
+import re
 from datetime import date
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from tests.support import DAY, FEED, POSITIONS, csv_lines, delivery, fleet, report, write_parquet, write_text
 from wakeline import cli
+from wakeline.queries.catalog import all_queries
 from wakeline.sources.export import DATA_FILE, EXPORT_TYPES
 from wakeline.streaming.jobs import STREAM_JOBS
 
@@ -42,6 +45,15 @@ def test_etl_can_write_one_plain_file(run, base, tmp_path):
     assert (list(exported), len(exported)) == (list(EXPORT_TYPES), 61)
 
 
+def test_a_file_of_another_layout_is_refused_but_can_be_recovered(run, tmp_path, caplog):
+    write_text(tmp_path / "trollers.csv", *(";".join(line.split(",")[::-1]) for line in csv_lines(REPORTS)))
+    assert run("clean", tmp_path / "trollers.csv", tmp_path) == 1
+    assert "must start with the header" in caplog.text
+    assert run("recover", tmp_path / "trollers.csv", tmp_path / "saved.parquet") == 0
+    saved = pd.read_parquet(tmp_path / "saved.parquet")
+    assert (sorted(saved.speed), set(saved.gear)) == (sorted(values["speed"] for values in REPORTS), {"trollers"})
+
+
 def test_explore_prints_the_grains_and_writes_their_previews(run, base, tmp_path, capsys):
     assert run("explore", base / "raw" / "trawlers.csv", tmp_path, "--grid-size", 0.5, "--sample-size", 100) == 0
     assert "vessel_cell" in capsys.readouterr().out
@@ -84,6 +96,13 @@ def test_a_query_is_written_where_asked(run, odd_tables, tmp_path):
     assert len(pd.read_parquet(tmp_path / "report")) == 9
 
 
+def test_every_query_and_stream_job_is_documented():
+    root = Path(__file__).parents[1]
+    listed = re.findall(r"^\| `([a-z_]+)` \| [A-Z]", (root / "docs" / "queries.md").read_text(), re.MULTILINE)
+    assert listed == list(all_queries())
+    assert all(f"`{job}`" in (root / "README.md").read_text() for job in STREAM_JOBS)
+
+
 def test_failures_are_reported_with_their_reason(run, base, tmp_path, caplog):
     failures = {
         "input not found": ["etl", tmp_path / "absent", tmp_path],

@@ -154,8 +154,8 @@ def test_monthly_retraining_keeps_finished_models_and_ignores_later_months(spark
     assert_same_rows(judged.where("day < '2024-05-01'"), april, tolerance=0)
     march, *later = registry.records().orderBy("model_month").collect()
     assert [record.model_month for record in later] == [date(2024, 4, 1), date(2024, 5, 1)]
-    own_scores = Forest.load(spark, registry.folder_of(march.model_name)).score(vectors, DAY_KEY).where("month(day) = 3")
-    assert march.threshold == pytest.approx(ScoreSpread.of(own_scores).threshold())
+    scores = Forest.load(spark, registry.folder_of(march.model_name)).score(vectors, DAY_KEY)
+    assert march.threshold == pytest.approx(ScoreSpread.of(scores.where("month(day) = 3")).threshold())
 
 
 @pytest.mark.parametrize("label", ["int(mmsi = 99)", "0"])

@@ -12,6 +12,7 @@ from wakeline.sources.raw_files import read_raw_lines
 # The JVM interprets longer methods instead of compiling them, which makes a scan several times slower.
 LONGEST_COMPILED_METHOD = 8000
 
+REPORT_SCAN = "FileScan .*ais_(?:positions|feed)"
 ROLLUPS = ["vessel_rollup", "vessel_date_rollup", "vessel_cell_rollup", "feature_vectors"]
 ALONG_TRACKS = ["dedupe_positions", "transmission_gaps", "impossible_jumps", "daily_distance", "fishing_effort_grid"]
 
@@ -34,7 +35,7 @@ def test_a_rollup_is_one_pruned_scan_and_one_shuffle(plan, name):
 @pytest.mark.parametrize("name", [*ROLLUPS, *ALONG_TRACKS, "cell_traffic", "gear_month_profile", "feed_delay_profile"])
 def test_reports_are_reduced_in_the_jvm_before_their_first_shuffle(plan, name):
     text = plan(name)
-    above_each_scan = [part.rpartition("Exchange")[2] for part in text.split("FileScan")[:-1]]
+    above_each_scan = [part.rpartition("Exchange")[2] for part in re.split(REPORT_SCAN, text)[:-1]]
     assert above_each_scan and all("Aggregate" in stage for stage in above_each_scan)
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", text)
 

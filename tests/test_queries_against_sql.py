@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with DuckDB, on a fleet and on tables full of odd values."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
@@ -21,29 +23,45 @@ TRUE_COUNTS = {
 }
 
 
-@pytest.fixture(params=["fleet_tables", "odd_tables"])
+@pytest.fixture(scope="module", params=["fleet_tables", "odd_tables"])
 def tables_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result(spark, tables_dir, request):
+    """The selected queries' results. A few run at once, since one alone leaves most cores idle on small tables."""
+
+    def run(name: str):
+        return all_queries()[name](spark, tables_dir).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        running = {name: pool.submit(run, name) for name in dict.fromkeys(case["name"] for case in cases)}
+        yield lambda name: running[name].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, tables_dir, name):
+def test_query_equals_its_statement(result, tables_dir, name):
     expected = run_sql(STATEMENTS[name], tables_dir)
     assert len(expected), "an empty result would prove nothing"
-    assert_same_rows(all_queries()[name](spark, tables_dir), expected, tolerance=1e-7)
+    assert_same_rows(result(name), expected, tolerance=1e-7)
 
 
 @pytest.mark.parametrize("name", TRUE_COUNTS)
-def test_estimates_are_exact_while_sets_are_small(spark, tables_dir, name):
-    assert_same_rows(all_queries()[name](spark, tables_dir), run_sql(TRUE_COUNTS[name], tables_dir))
+def test_estimates_are_exact_while_sets_are_small(result, tables_dir, name):
+    assert_same_rows(result(name), run_sql(TRUE_COUNTS[name], tables_dir))
 
 
-def test_quantiles_are_values_of_nearly_the_right_rank(spark, tables_dir):
+@pytest.mark.parametrize("name", ["feature_quantiles"])
+def test_quantiles_are_values_of_nearly_the_right_rank(result, tables_dir, name):
     vectors = run_sql(features_sql.FEATURE_VECTORS, tables_dir)
-    found = all_queries()["feature_quantiles"](spark, tables_dir).collect()
-    assert {row.feature: row.row_count for row in found} == dict.fromkeys(vectors.column_names[2:], len(vectors))
-    for row in found:
-        values = np.sort(vectors[row.feature])
-        for name, share in QUANTILES.items():
-            ranks = np.flatnonzero(np.isclose(values, row[name], rtol=1e-12)) + 1
+    found = {row["feature"]: row for row in result(name).to_pylist()}
+    assert list(found) == vectors.column_names[2:]
+    for feature, row in found.items():
+        values = np.sort(vectors[feature])
+        assert row["row_count"] == len(values)
+        for column, share in QUANTILES.items():
+            ranks = np.flatnonzero(np.isclose(values, row[column], rtol=1e-12)) + 1
             assert np.abs(ranks - share * len(values)).min() <= 0.001 * len(values) + 1

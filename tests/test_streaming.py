@@ -154,7 +154,12 @@ def test_requests_are_answered_once_in_any_order_and_bad_ones_stop_nothing(spark
     for landed in ([good, good], [good, *bad]):
         await_all(serving.start_serving(forest, inbox.land(*landed, schema=REQUESTS), output))
     *refused, answered = serving.read_responses(spark, output).orderBy("request_id").collect()
-    assert [(row.status, row.line_count) for row in refused] == [("malformed", 1), ("malformed", 2), *[("empty", 0)] * 2]
+    assert [(row.status, row.line_count) for row in refused] == [
+        ("malformed", 1),
+        ("malformed", 2),
+        ("empty", 0),
+        ("empty", 0),
+    ]
     of_zeros, of_blanks, of_extreme = (entry["score"] for entry in json.loads(answered.response)["scores"])
     assert of_zeros == of_blanks < of_extreme
 

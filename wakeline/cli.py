@@ -66,6 +66,11 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
     etl.run_vessel_day_etl(spark, options.uploads, options.output, options.single_file)
 
 
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save the reports of files that were rejected for their layout, as Parquet."""
+    log.info("recovered %d reports", etl.run_recovery(spark, options.uploads, options.output).count())
+
+
 def _explore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare the vessel, vessel-date and vessel-cell grains, and write a preview of each."""
     run_grain_comparison(spark, options.input, options.output, options.grid_size, options.sample_size).show()
@@ -145,6 +150,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "etl": (_etl, ["uploads", "output", "--single-file"]),
+    "recover": (_recover, ["uploads", "output"]),
     "explore": (_explore, ["input", "output", "--grid-size", "--sample-size"]),
     "clean": (_clean, ["input", "base"]),
     "monitor": (_monitor, ["input", "base"]),

@@ -16,11 +16,9 @@ from wakeline.operators.rollups import commonest_gear
 from wakeline.operators.sampling import DEFAULT_SEED
 from wakeline.operators.tracks import PORT_RADIUS_METRES
 from wakeline.partitioning import in_repeatable_order
-from wakeline.schema import REPORT_KEY
+from wakeline.schema import REPORT_KEY, UNKNOWN_GEAR
 from wakeline.sources.scratch import broadcast_if_small, materialise
 
-UNKNOWN_GEAR = "unknown"
-
 # Reports are described to the fishing model in steps of this speed, up to the top one.
 SPEED_STEP_KNOTS = 0.5
 TOP_BAND_KNOTS = 20

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.values import as_rows
@@ -91,12 +91,9 @@ def feature_drift(old: DataFrame, new: DataFrame, scaling: Scaling) -> DataFrame
     """Per feature, the population stability index of ``new`` vectors against the ``old`` ones behind ``scaling``."""
     features, bins = list(scaling.means), range(len(DRIFT_EDGES) + 1)
 
-    def bin_of(name: str) -> str:
-        mean, deviation = scaling.means[name], scaling.deviations[name]
-        if not deviation:
-            return "int(NULL)"
-        below = (f"WHEN {name} < {mean + k * deviation!r}D THEN {number}" for number, k in enumerate(DRIFT_EDGES))
-        return f"CASE {' '.join(below)} ELSE {len(DRIFT_EDGES)} END"
+    def with_scale(name: str) -> dict[str, Column]:
+        mean, deviation = F.lit(scaling.means[name]), F.lit(scaling.deviations[name] or None).cast("double")
+        return {"feature": F.lit(name), "value": F.col(name), "mean": mean, "deviation": deviation}
 
     # The row that is on neither side keeps all features in the result when both sides are empty.
     both = (
@@ -104,10 +101,10 @@ def feature_drift(old: DataFrame, new: DataFrame, scaling: Scaling) -> DataFrame
         .unionByName(new.withColumn("side", F.lit("new")))
         .unionByName(old.sparkSession.sql("SELECT 'neither' AS side"), allowMissingColumns=True)
     )
-    values = as_rows({"feature": f"'{name}'", "value": name, "bin": bin_of(name)} for name in features)
+    bin_no = F.expr(" + ".join(f"int(value >= mean + {k}D * deviation)" for k in DRIFT_EDGES))
     histogram = (
-        both.select("side", values)
-        .groupBy("feature", "side", "bin")
+        both.select("side", as_rows(map(with_scale, features)))
+        .groupBy("feature", "side", bin_no.alias("bin"))
         .agg(F.count("*").alias("days"), F.sum("value").alias("total"))
     )
 

@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 from wakeline.errors import InputError
 from wakeline.functions.aggregates import VESSEL_DAY_TYPES
 from wakeline.operators.cleaning import clean_positions
-from wakeline.operators.parsing import check_lines, good_reports, rejected_lines, with_gear
+from wakeline.operators.parsing import (
+    ACCEPTED_HEADERS,
+    check_lines,
+    good_reports,
+    recover_reports,
+    rejected_lines,
+    with_gear,
+)
 from wakeline.operators.rollups import vessel_days
 from wakeline.plans.layout import PROCESSED, QUARANTINE
-from wakeline.schema import as_ddl, require_position_schema
+from wakeline.schema import UNKNOWN_GEAR, as_ddl, require_position_schema
 from wakeline.sources.export import publish_export, publish_manifest
 from wakeline.sources.publishing import publish_table, read_published_table
 from wakeline.sources.raw_files import read_raw_lines
@@ -36,10 +43,26 @@ class RowCounts:
 
 
 def load_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Reports from Parquet if the path ends in ``.parquet``, otherwise the good lines of a CSV file or folder."""
+    """Reports with their ``gear``: from Parquet if the path ends in ``.parquet``, otherwise from CSV files.
+
+    Lines that do not load are counted in a warning; :func:`run_vessel_day_etl` is the job that keeps them.
+    """
     if path.rstrip("/").endswith(".parquet"):
-        return require_position_schema(read_parquet(spark, path))
-    return materialise(with_gear(good_reports(check_lines(read_raw_lines(spark, path)))).drop("file_path"))
+        reports = require_position_schema(read_parquet(spark, path))
+        return reports if "gear" in reports.columns else reports.withColumn("gear", F.lit(UNKNOWN_GEAR))
+    lines, counts = Observation(), ["count_if(reason IS NULL) AS good", "count_if(reason != 'repeated_header') AS bad"]
+    checked = check_lines(read_raw_lines(spark, path)).observe(lines, *map(F.expr, counts))
+    reports = materialise(with_gear(good_reports(checked)).drop("file_path"))
+    if not lines.get["good"]:
+        raise InputError(f"no line under {path} loads; a file must start with the header {ACCEPTED_HEADERS[0]}")
+    if lines.get["bad"]:
+        log.warning("%d lines under %s do not load and are left out", lines.get["bad"], path)
+    return reports
+
+
+def run_recovery(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
+    """Publish the reports that can be saved from rejected uploads as a Parquet table, and return it."""
+    return publish_table(with_gear(recover_reports(read_raw_lines(spark, input_path))), output_folder)
 
 
 def run_vessel_day_etl(
@@ -50,15 +73,14 @@ def run_vessel_day_etl(
     Every good line counts, so reports without a vessel or a usable time form groups with a null key. The text is
     parsed once. A failure raises and leaves the earlier export as it was.
     """
-    good, bad = Observation(), Observation()
+    good = Observation()
     with scratch_scope(spark):
         checked = check_lines(read_raw_lines(spark, input_path)).drop("header", "source")
         checked = materialise(checked.observe(good, F.count_if(F.isnull("reason")).alias("lines")))
+        set_aside = quarantine(checked, join_path(output_folder, QUARANTINE)).count()
         days = vessel_days(checked.where("reason IS NULL"), keep_null_keys=True)
-        rejected = rejected_lines(checked).observe(bad, F.count("*").alias("lines"))
-        publish_table(rejected, join_path(output_folder, QUARANTINE))
         written = publish_export(days, output_folder, single_file)
-    loaded, set_aside = good.get["lines"], bad.get["lines"]
+    loaded = good.get["lines"]
     log.info("published %d vessel-days from %d reports; %d lines set aside", written, loaded, set_aside)
     return RowCounts(loaded + set_aside, set_aside, written)
 

@@ -71,7 +71,7 @@ def _name_models(by_month: DataFrame, features: Sequence[str], settings: tuple)
     content = ", ".join([*map(str, settings), *DAY_KEY, *(f"float({name})" for name in features)])
     return (
         by_month.groupBy("model_month")
-        .agg(F.count("*").alias("training_rows"), F.expr(f"lower(hex(bit_xor(xxhash64({content})))) AS digest"))
+        .agg(F.count("*").alias("training_rows"), F.expr(f"hex(bit_xor(xxhash64({content}))) AS digest"))
         .where(F.col("training_rows") >= FEWEST_TRAINING_DAYS)
         .withColumn("forest", F.expr("concat_ws('-', 'forest', left(string(model_month), 7), digest)"))
         .drop("digest")

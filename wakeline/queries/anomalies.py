@@ -70,71 +70,74 @@ def train_anomaly_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tree_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vessel-days that each tree of the archive's forest is grown on."""
+    """The vessel-days that each tree is grown on: 256 for each of 100 trees, drawn uniformly and repeatably."""
     keys = materialise(rollups.vessel_days(tables.positions(spark, tables_dir)).select(*DAY_KEY))
     samples = draw_samples(keys.withColumn("forest", F.lit("archive")), DAY_KEY, F.lit(keys.count()), ForestSettings())
     return samples.select("tree", *DAY_KEY)
 
 
 def forest_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive's forest as a table of nodes."""
+    """The archive's forest as a table of nodes, to audit it or move it elsewhere.
+
+    A path starts at the root ``T``; rows at or below a cut go to ``L`` and the others to ``R``.
+    """
     return ArchiveRun(spark, tables_dir).forest.describe_nodes()
 
 
 def forest_feature_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often the archive's forest cuts on each feature."""
+    """How often the archive's forest cuts on each feature, which shows the ones it all but ignores."""
     return ArchiveRun(spark, tables_dir).forest.describe_cuts()
 
 
 def score_vessel_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every vessel-day's anomaly score, as stored."""
+    """Every vessel-day's score under the saved forest; the more isolated a day, the higher."""
     return ArchiveRun(spark, tables_dir).scores.drop("model_name")
 
 
 def flag_anomalous_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vessel-days published as anomalies."""
+    """The days published as anomalies: those scoring over three deviations above the mean."""
     run = ArchiveRun(spark, tables_dir)
     return detection.publish_anomalies(run.flags, run.days, run.base_folder)
 
 
 def anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagged days on consecutive dates joined into episodes."""
+    """Flagged days on consecutive dates joined into episodes, so that one incident is looked into once."""
     return anomalies.episodes(ArchiveRun(spark, tables_dir).flags)
 
 
 def rank_anomalous_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All vessels, the most unusual first."""
+    """All vessels, ranked by how often and how strongly their days are flagged."""
     return anomalies.rank_vessels(ArchiveRun(spark, tables_dir).flags)
 
 
 def top_anomaly_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reports behind the hundred highest-scoring vessel-days."""
+    """The raw reports behind the hundred highest-scoring vessel-days, for an analyst to inspect."""
     run = ArchiveRun(spark, tables_dir)
     return anomalies.top_day_reports(run.scores, run.reports)
 
 
 def explain_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each flagged vessel-day, how much each feature contributes to its score."""
+    """Why each flagged day stands out: its score with one feature at a time set to the fleet's mean."""
     run = ArchiveRun(spark, tables_dir)
     flagged = run.vectors.join(run.flags.where("is_anomaly").select(*DAY_KEY, "score"), list(DAY_KEY))
     return anomalies.explain_days(materialise(flagged), Scaling.fit(run.vectors).means, run.forest.score)
 
 
 def anomaly_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The share of flagged vessel-days in each one-degree cell."""
+    """Where anomalies gather: the share of flagged vessel-days among those visiting each one-degree cell."""
     run = ArchiveRun(spark, tables_dir)
     return anomalies.hotspots(run.flags, run.reports)
 
 
 def score_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outliers among whole vessels."""
+    """Outliers among whole vessels, by a forest trained on the per-vessel rollup."""
     vectors = feature_vectors(rollups.vessels(tables.positions(spark, tables_dir)), ["mmsi"])
     flags = detection.find_outliers(vectors, ["mmsi"], scratch_folder(spark, "vessel-forest"))
     return flags.selectExpr("mmsi", "bigint(position_count) AS position_count", *VERDICT)
 
 
 def score_vessel_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outliers among vessel-cells, on standardised features."""
+    """Unusual behaviour by place, by a forest trained on the standardised vessel-cell rollup."""
     cells = rollups.vessel_cells(tables.positions(spark, tables_dir)).withColumn("reports", F.col("position_count"))
     keys = ["mmsi", *CELL, "reports"]
     vectors = feature_vectors(cells, keys, CELL_FEATURES)
@@ -143,7 +146,7 @@ def score_vessel_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_standardised_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outliers among vessel-days when all features weigh alike."""
+    """Outliers among vessel-days when odd speeds and courses weigh as much as distances."""
     vectors = feature_vectors(rollups.vessel_days(tables.positions(spark, tables_dir)))
     flags = detection.find_outliers(vectors, DAY_KEY, scratch_folder(spark, "standardised-forest"), standardise=True)
     length = f"sqrt({' + '.join(f'{name} * {name}' for name in DAY_FEATURES)})"
@@ -151,7 +154,7 @@ def score_standardised_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_days_with_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outliers among vessel-days when the forest also sees the track, which exposes false positions and speeds."""
+    """Outliers among vessel-days when the forest also sees the track, which exposes false positions."""
     reports = tables.positions(spark, tables_dir)
     vectors = feature_vectors(with_motion_features(rollups.vessel_days(reports), tracks.daily_motion(reports)))
     flags = detection.find_outliers(vectors, DAY_KEY, scratch_folder(spark, "motion-forest"), standardise=True)
@@ -159,29 +162,35 @@ def score_days_with_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_days_by_gear(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outliers among the vessel-days of each gear."""
+    """Each vessel-day judged among vessels of the same gear, with a forest and a threshold per gear.
+
+    A vessel belongs to the gear that most of its reports were filed under.
+    """
     flags = detection.find_outliers_by_gear(tables.positions(spark, tables_dir), scratch_folder(spark, "gear-forests"))
     return flags.selectExpr(*DAY_KEY, "gear", "training_rows AS gear_days", "score", "is_anomaly")
 
 
 def evaluate_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The forest's metrics on labelled days."""
+    """The forest's accuracy, precision, recall, F-score and ROC AUC on the days that analysts labelled."""
     return evaluation.evaluate_flags(ArchiveRun(spark, tables_dir).flags, _labels(spark, tables_dir))
 
 
 def tune_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ROC AUC of twelve forest settings."""
+    """The ROC AUC of twelve combinations of tree count, sample size and scaling; the best model is saved."""
     run = ArchiveRun(spark, tables_dir)
     return run_tuning(run.vectors, _labels(spark, tables_dir), run.model_folder)
 
 
 def tune_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Candidate thresholds, chosen on some vessels and tested on the others."""
+    """Eleven candidate thresholds, one chosen by its F-score on most vessels and tested on the others."""
     return evaluation.tune_threshold(ArchiveRun(spark, tables_dir).scores, _labels(spark, tables_dir))
 
 
 def monthly_retraining(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each vessel-day as judged by the model of the month before."""
+    """Each vessel-day as judged by a model that has seen only the month before.
+
+    A month needs 30 vessel-days to get a model; days after a month without one are not scored.
+    """
     run = ArchiveRun(spark, tables_dir)
     return run_monthly_retraining(run.vectors, tables.positions_path(tables_dir), run.registry)
 

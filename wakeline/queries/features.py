@@ -12,12 +12,15 @@ from wakeline.sources.storage import join_path
 
 
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 18 features of every vessel-day, with gaps filled."""
+    """The 18 model features of every vessel-day: its aggregates without the times, with 0 for a gap."""
     return features.feature_vectors(vessel_days(tables.positions(spark, tables_dir)))
 
 
 def standardised_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The features scaled to mean 0 and deviation 1, by a scaling that is saved for later data."""
+    """The features at mean 0 and deviation 1, so that metres and seconds do not drown speed and course.
+
+    A constant feature becomes 0. The scaling is saved, so that later data can be scaled alike.
+    """
     vectors, scaling = _vectors_and_scaling(spark, tables_dir)
     path = join_path(scratch_folder(spark, "models"), "scaling.json")
     scaling.save(spark, path)
@@ -25,40 +28,46 @@ def standardised_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each feature's filled gaps, spread and share of the total range."""
+    """Each feature's filled gaps and spread, and how much it would dominate an unscaled forest."""
     return feature_profiles.feature_statistics(vessel_days(tables.positions(spark, tables_dir)))
 
 
 def feature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each feature's normal range, as approximate quantiles."""
+    """Each feature's normal range, as five approximate quantiles over all vessel-days."""
     return feature_profiles.feature_quantiles(feature_vectors(spark, tables_dir))
 
 
 def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The correlation of every two features."""
+    """The correlation of every two features, to find those that count several times in the forest."""
     return feature_profiles.feature_correlations(*_vectors_and_scaling(spark, tables_dir))
 
 
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far each feature's distribution in the feed has moved from that in the archive."""
+    """How far each feature's distribution in the feed has moved from the archive's: the cue to retrain.
+
+    ``psi`` is the population stability index over eight bins that the archive's mean and deviation define.
+    """
     old, scaling = _vectors_and_scaling(spark, tables_dir)
     new = features.feature_vectors(vessel_days(tables.feed(spark, tables_dir)))
     return feature_profiles.feature_drift(old, new, scaling)
 
 
 def sigma_rule_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every feature value more than three deviations from the fleet's mean."""
+    """Every feature value more than three deviations from the fleet's mean: a detector anyone can follow."""
     return deviation_rules.deviating_features(*_vectors_and_scaling(spark, tables_dir))
 
 
 def sigma_rule_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The deviation rule's metrics on labelled days, at five cutoffs."""
+    """The deviation rule's metrics on labelled days at five cutoffs: the mark for the forest to beat."""
     scores = deviation_rules.largest_deviation(*_vectors_and_scaling(spark, tables_dir))
     return evaluate_cutoffs(scores, day_labels(tables.day_reviews(spark, tables_dir)))
 
 
 def vessel_baseline_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each day's speed against the vessel's own recent habit."""
+    """Each day's speed against the vessel's own last 30 days, which shows what the fleet's norm hides.
+
+    A day is judged only if at least seven of those days have a speed.
+    """
     return deviation_rules.baseline_deviation(vessel_days(tables.positions(spark, tables_dir)))
 
 

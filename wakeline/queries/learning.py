@@ -9,15 +9,21 @@ from wakeline.sources import tables
 
 
 def vessel_day_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each vessel-day's kind of behaviour, out of eight, and its distance from that kind."""
+    """Each vessel-day's kind of behaviour, out of eight, and how far it lies from that kind."""
     return cluster_days(standardised_features(spark, tables_dir))
 
 
 def fishing_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The probability that a vessel is fishing, for labelled and unlabelled reports alike."""
+    """The probability that a vessel is fishing, learned from labelled reports for those without a label.
+
+    One vessel in five is held out of training, so the ``test`` rows measure the model.
+    """
     return fishing_probabilities(tables.positions(spark, tables_dir))
 
 
 def gear_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The gear that each vessel's movement suggests."""
+    """The gear that each vessel's movement suggests, as a proposal for those filed as unknown.
+
+    One vessel in five is held out of training, so the ``test`` rows measure the model.
+    """
     return predict_gears(tables.positions(spark, tables_dir))

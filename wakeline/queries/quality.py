@@ -10,31 +10,49 @@ from wakeline.sources.scratch import scratch_folder
 
 
 def clean_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The processed position table, as stored."""
+    """The processed position table: uniform missing values, with event time, day and cell added.
+
+    Only reports without a vessel or a usable time are dropped; repeats and implausible values stay.
+    """
     stored, _ = store_clean_positions(tables.positions(spark, tables_dir), scratch_folder(spark, "deployment"))
     return stored
 
 
 def dedupe_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One report per vessel and instant, with the repeats and conflicts behind it."""
+    """One report per vessel and instant, with the repeats and conflicts that inflate the rollups.
+
+    The most complete report is kept whole. A ``version_count`` above 1 means that the reports disagreed.
+    """
     return cleaning.deduplicate(tables.positions(spark, tables_dir))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing, non-finite, out-of-range and valid values per numeric column."""
+    """Per numeric column of the archive, its missing, non-finite, out-of-range and valid values.
+
+    Each value falls in one class, so the counts add up to the rows. The no-data fishing mark has a class of its own.
+    """
     return quality.column_quality(tables.positions(spark, tables_dir))
 
 
 def daily_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quality history: one row per day with its alerts."""
+    """The quality history: one row per day, with alerts when reports dry up or arrive incomplete.
+
+    A day without reports appears too if the day before had some, so that an outage cannot go unnoticed.
+    """
     return update_quality_history(tables.positions(spark, tables_dir), scratch_folder(spark, "deployment"))
 
 
 def label_coverage_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fishing labels and disagreement per labelling batch."""
+    """Per labelling batch, how many reports carry a fishing label and how often voters disagreed.
+
+    Batch names are compared exactly, which brings variants in spelling to light.
+    """
     return quality.label_coverage(tables.positions(spark, tables_dir))
 
 
 def feed_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How late deliveries arrive, per day."""
+    """How late deliveries arrive on each day, to choose how long live detection should wait.
+
+    Classes run from ``minute`` to ``older``; ``early`` and ``no_time`` hold the reports of bad clocks.
+    """
     return quality.delay_profile(tables.feed(spark, tables_dir))

@@ -18,23 +18,32 @@ SPOT_CHECK_ROWS = 500
 
 
 def vessel_day_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vessel-day table of the whole archive, as stored."""
+    """The stored table of twenty aggregates per vessel and UTC day, on which detection is built.
+
+    Repeats and implausible values count, missing values are skipped, and a deviation needs two values.
+    """
     stored, _ = store_vessel_days(tables.positions(spark, tables_dir), scratch_folder(spark, "aggregated"))
     return stored
 
 
 def vessel_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each vessel's whole history in one row."""
+    """Each vessel's whole history in one row: reports, speed, course and extent.
+
+    Reports without a time count too.
+    """
     return rollups.vessels(tables.positions(spark, tables_dir))
 
 
 def vessel_date_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Six light measures per vessel and date."""
+    """Six light measures per vessel and UTC date, for exploration."""
     return rollups.vessel_dates(tables.positions(spark, tables_dir))
 
 
 def vessel_cell_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each vessel per one-degree cell."""
+    """Each vessel per one-degree cell, with the hours between its first and last report there.
+
+    Those hours include any time spent elsewhere; ``cell_visits`` gives the true dwell time.
+    """
     return rollups.vessel_cells(tables.positions(spark, tables_dir))
 
 
@@ -44,27 +53,36 @@ def vessel_half_degree_rollup(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def vessel_day_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily measures with circular means and without the no-data fishing mark."""
+    """Daily measures with course and longitude as angles, and without the no-data fishing mark.
+
+    Courses 359 and 1 average to 0, and longitudes 179 and -179 span 2 degrees. Angles that cancel out have no mean.
+    """
     return corrected_vessel_days(tables.positions(spark, tables_dir))
 
 
 def gear_month_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typical behaviour per gear and month, with subtotals."""
+    """What is normal for each gear and month, with subtotals per gear, per month and overall.
+
+    ``level`` tells the kinds of row apart. A vessel filed under two gears counts once in rows that span both.
+    """
     return rollups.gear_month_profile(tables.positions(spark, tables_dir))
 
 
 def cell_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fleet traffic per one-degree cell, with its dominant vessel."""
+    """Fleet traffic per one-degree cell, and the share of it that the cell's busiest vessel sends."""
     return rollups.cell_traffic(tables.positions(spark, tables_dir))
 
 
 def grain_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The result of the exploration job: how many rows each of the three grains keeps."""
+    """How many rows remain per vessel, per vessel and date, and per vessel and cell, to choose a grain.
+
+    Each grain leaves out only the reports that lack one of its own keys. The job also writes a preview of each.
+    """
     return run_grain_comparison(spark, tables.positions_path(tables_dir), scratch_folder(spark, "previews"))
 
 
 def grain_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three preview files side by side, numbered in key order."""
+    """The five rows with the lowest keys of each grain, as read back from the three preview files."""
     previews = write_previews(tables.positions(spark, tables_dir), scratch_folder(spark, "previews"))
     named = [rows.withColumn("grain", F.lit(grain)) for grain, rows in previews.items()]
     keys = ["mmsi", "date", *CELL]
@@ -74,25 +92,29 @@ def grain_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grid_size_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vessel-cell grain at five grid sizes."""
+    """The vessel-cell grain at five grid sizes, to find one whose groups are not mostly single reports."""
     return grains.compare_grid_sizes(tables.positions(spark, tables_dir))
 
 
 def approx_grain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated sizes of the grains per gear."""
+    """Estimated vessels, vessel-days, vessel-cells and cells per gear, before paying for the rollups.
+
+    The row with a null gear covers all gears. Counts are exact up to 16,384 and have a standard error of 0.8%
+    beyond.
+    """
     return grains.estimate_grain_counts(tables.positions(spark, tables_dir))
 
 
 def rolling_active_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The estimated reporting fleet per day and over the trailing 7 and 30 days."""
+    """The estimated size of the reporting fleet on each day and over the trailing 7 and 30 days."""
     return grains.rolling_active_vessels(tables.positions(spark, tables_dir))
 
 
 def sample_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A repeatable uniform sample of a million reports, for exploration."""
+    """A repeatable uniform sample of exactly a million reports for exploration, or all if there are fewer."""
     return exact_sample(tables.positions(spark, tables_dir))
 
 
 def spot_check_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A repeatable uniform sample that is small enough to check by eye."""
+    """A repeatable uniform sample of 500 reports, few enough to check by eye."""
     return exact_sample(tables.positions(spark, tables_dir), SPOT_CHECK_ROWS)

@@ -18,43 +18,52 @@ FeedJob = Callable[[DataFrame, str], Sequence[StreamingQuery]]
 
 
 def upsert_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The position table after the whole feed has been merged into the archive."""
+    """The position table after new, resent and corrected reports have been merged into the archive.
+
+    The delivery received last wins, nulls and all. ``origin`` is ``archive``, ``inserted`` or ``replaced``.
+    """
     return _merge_feed(spark, tables_dir, PositionStore(spark, scratch_folder(spark, "positions")))
 
 
 def upsert_vessel_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vessel-day table after the whole feed has been added to the archive."""
+    """The vessel-day table after the feed has been added to it batch by batch, without a rebuild.
+
+    Every delivery counts under the day of its own timestamp, however late; ``feed_count`` says how many did.
+    """
     return _merge_feed(spark, tables_dir, VesselDayStore(spark, scratch_folder(spark, "vessel-days")))
 
 
 def stream_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger of uploads loaded as they landed."""
+    """The ledger of uploads that were loaded as they landed, each exactly once."""
     folder = scratch_folder(spark, "loaded")
     replay_uploads(tables.upload_lines(spark, tables_dir), lambda inbox: uploads.start_loading(spark, inbox, folder))
     return uploads.read_ledger(spark, folder)
 
 
 def serve_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive model's response to every logged scoring request."""
+    """The deployed model's answer to each CSV scoring request: JSON scores, or why there are none.
+
+    ``status`` is ``ok``, ``empty`` or ``malformed``; one bad line refuses the whole request.
+    """
     forest, folder = ArchiveRun(spark, tables_dir).forest, scratch_folder(spark, "responses")
     replay_log(tables.score_requests(spark, tables_dir), lambda inbox: serving.start_serving(forest, inbox, folder))
     return serving.read_responses(spark, folder).drop("received_micros")
 
 
 def stream_vessel_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed's closed vessel-days."""
+    """The feed's vessel-days, each emitted once when its day has closed, from on-time deliveries only."""
     return vessel_days.read_rollup(spark, _run_on_feed(spark, tables_dir, vessel_days.start_rollup))
 
 
 def stream_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed's closed vessel-days as scored and flagged by the archive's model."""
+    """Live detection: each closed vessel-day scored and flagged by the archive's model and threshold."""
     forest = ArchiveRun(spark, tables_dir).calibrated_forest()
     folder = _run_on_feed(spark, tables_dir, lambda feed, output: vessel_days.start_scoring(feed, forest, output))
     return vessel_days.read_scored(spark, folder).drop("model_name")
 
 
 def stream_adaptive_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed's closed vessel-days as scored and flagged by a forest that learns from each day after it."""
+    """Live detection by a forest that first scores each closed day and then learns from it."""
     run = ArchiveRun(spark, tables_dir)
     adaptive = AdaptiveForest(run.calibrated_forest(), scratch_folder(spark, "adaptive"))
     adaptive.start_from(run.vectors)
@@ -63,30 +72,30 @@ def stream_adaptive_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed's quality per hour of arrival."""
+    """The feed's quality per hour of arrival, with an alert when over a tenth of it is unusable."""
     folder = _run_on_feed(spark, tables_dir, current_tables.start_quality_monitor)
     return current_tables.read_hourly_quality(spark, folder)
 
 
 def stream_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each vessel's last known position."""
+    """Each vessel's last known position; an older report that arrives later never replaces it."""
     folder = _run_on_feed(spark, tables_dir, current_tables.start_latest_positions)
     return current_tables.read_latest_positions(spark, folder)
 
 
 def stream_active_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The live traffic map per day and cell."""
+    """The live traffic map: on-time reports and estimated distinct vessels per day and cell."""
     return current_tables.read_traffic_map(spark, _run_on_feed(spark, tables_dir, current_tables.start_traffic_map))
 
 
 def stream_first_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed's on-time reports without resends."""
+    """The feed without resends: the first on-time delivery for each vessel and instant."""
     folder = _run_on_feed(spark, tables_dir, first_sightings.start_first_deliveries)
     return first_sightings.read_first_deliveries(spark, folder)
 
 
 def stream_new_cell_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Known vessels that reported from a cell they never visited in the archive."""
+    """One alert for each cell that a known vessel reports from but never visited in the archive."""
     visited = first_sightings.visited_cells(tables.positions(spark, tables_dir))
     folder = _run_on_feed(
         spark, tables_dir, lambda feed, output: first_sightings.start_new_cell_alerts(feed, visited, output)
@@ -95,7 +104,7 @@ def stream_new_cell_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silences of over twelve hours in the feed, ended or lasting."""
+    """Silences of over twelve hours in the feed, including those of vessels that never came back."""
     return silence.read_silence_alerts(spark, _run_on_feed(spark, tables_dir, silence.start_silence_alerts))
 
 

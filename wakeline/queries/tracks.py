@@ -8,22 +8,25 @@ from wakeline.sources import tables
 
 
 def transmission_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silences of over twelve hours, with both their ends."""
+    """Silences of over twelve hours, with where the vessel vanished and where it came back."""
     return tracks.transmission_gaps(tables.positions(spark, tables_dir))
 
 
 def impossible_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Legs that no vessel could sail."""
+    """Legs of over a kilometre at over 50 knots: bad fixes, false positions or two hulls under one id.
+
+    No point is removed, so a single stray fix shows as two jumps.
+    """
     return tracks.impossible_jumps(tables.positions(spark, tables_dir))
 
 
 def daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far and how straight each vessel sailed each day."""
+    """How far each vessel sailed each day and how straight its path was, which a plain rollup cannot see."""
     return tracks.daily_distance(tables.positions(spark, tables_dir))
 
 
 def daily_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The mean and top speed that each vessel-day's positions imply."""
+    """The mean and top speed that each vessel-day's positions imply, to set against the reported speeds."""
     return tracks.daily_motion(tables.positions(spark, tables_dir))
 
 
@@ -33,32 +36,44 @@ def loitering_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each separate visit of a vessel to a one-degree cell."""
+    """Each separate visit of a vessel to a one-degree cell, so that dwell time leaves out time elsewhere."""
     return tracks.cell_visits(tables.positions(spark, tables_dir))
 
 
 def fishing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stretches of fishing with a start, an end and a confidence."""
+    """Stretches of reports labelled as fishing, with a start, an end and their mean label as confidence.
+
+    Any other report, or a silence of over six hours, ends an event.
+    """
     return tracks.fishing_events(tables.positions(spark, tables_dir))
 
 
 def fishing_effort_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hours present and hours fishing per month, gear and cell."""
+    """Hours present and hours fishing per month, gear and cell, however often a vessel transmits."""
     return tracks.fishing_effort(tables.positions(spark, tables_dir))
 
 
 def port_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each vessel's trips away from port."""
+    """Each vessel's trips beyond three kilometres from port, to find unusually long or distant voyages.
+
+    ``seen_leaving`` and ``seen_returning`` tell whole trips from those that the archive cuts off.
+    """
     return tracks.port_trips(tables.positions(spark, tables_dir))
 
 
 def vessel_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of vessels that met at sea, per day."""
+    """Per day, pairs of vessels that reported within 500 metres and ten minutes of each other at sea.
+
+    At sea means over ten kilometres from port. The times are those of the vessel with the lower id.
+    """
     return encounters(tables.positions(spark, tables_dir))
 
 
 def fishing_grounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fished quarter-degree cells joined into connected grounds."""
+    """Fished quarter-degree cells joined into connected grounds, so that isolated fishing stands out.
+
+    A cell needs three fishing points. Cells connect along edges and corners, also across longitude 180.
+    """
     return grounds.fishing_grounds(tables.positions(spark, tables_dir))
 
 

@@ -15,50 +15,80 @@ from wakeline.sources.storage import join_path
 
 
 def read_position_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The good lines of all files with an accepted header, as one typed position table."""
+    """The good lines of all uploads as one typed position table.
+
+    A file counts only if its header is exactly the standard one, with or without ``source``. A line needs the
+    header's field count and nine numeric fields that are finite, empty or NaN; the last two become null. Repeats
+    stay.
+    """
     raw = join_path(_deployment_with_uploads(spark, tables_dir), RAW)
     return parsing.good_reports(parsing.check_lines(read_raw_lines(spark, raw)))
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line that cannot be loaded, with the reason, as stored in the quarantine folder."""
+    """Every line that cannot be loaded, with the reason, so that it can be repaired and sent again.
+
+    Reasons are tried in the order ``file_rejected``, ``repeated_header``, ``bad_shape``, ``bad_value``. Blank lines
+    and the header of an accepted file are not listed.
+    """
     base = _deployment_with_uploads(spark, tables_dir)
     checked = parsing.check_lines(read_raw_lines(spark, join_path(base, RAW)))
     return etl.quarantine(checked, join_path(base, QUARANTINE))
 
 
 def recover_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reports that can be saved from rejected files by reading their columns by name."""
+    """The reports that can be saved from rejected files by reading their columns by name.
+
+    This covers reordered columns, extra columns and semicolons, as long as the header names each numeric column
+    once.
+    """
     raw = join_path(_deployment_with_uploads(spark, tables_dir), RAW)
     return parsing.recover_reports(read_raw_lines(spark, raw))
 
 
 def raw_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per uploaded file, whether its header is usable and how much of it would load."""
+    """Per uploaded file, whether its header is usable and how much of it would load.
+
+    ``status`` is ``accepted``, ``reordered``, ``unknown_header``, or ``empty`` for a file without any text.
+    """
     raw = join_path(_deployment_with_uploads(spark, tables_dir), RAW)
     return parsing.audit_files(parsing.check_lines(read_raw_lines(spark, raw)), list_raw_files(spark, raw))
 
 
 def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each file's column types as its values show them, to spot drift from the declared schema."""
+    """Per file and column, the type that its values show, to spot drift from the declared schema.
+
+    Rejected files are included. ``text_count`` tells a column of text from a numeric one with a few bad values.
+    """
     raw = join_path(_deployment_with_uploads(spark, tables_dir), RAW)
     return parsing.infer_column_types(read_raw_lines(spark, raw))
 
 
 def vessel_day_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vessel-day export that the main job publishes from the raw files."""
+    """The export that the main job publishes: twenty aggregates per vessel and UTC day of the uploads.
+
+    The day is ``date_float_ts``, its midnight in Unix seconds. Every good line counts, so those without a vessel or
+    a usable time form rows with a null key.
+    """
     base = _deployment_with_uploads(spark, tables_dir)
     etl.run_vessel_day_etl(spark, join_path(base, RAW), join_path(base, AGGREGATED))
     return read_export(spark, join_path(base, AGGREGATED))
 
 
 def raw_files_to_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every vessel-day of the raw files with its score and flag, after a run of the whole flow."""
+    """Every vessel-day of the uploads with its score and flag, after a run of the whole flow.
+
+    The run exports, trains, scores and publishes the flagged days. Rows with a null key take no part in the model.
+    """
     return run_detection(spark, _deployment_with_uploads(spark, tables_dir))
 
 
 def check_training_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per earlier export, whether training could use it and with which features."""
+    """Per earlier export, whether training could use it and with which features.
+
+    The manifest gives the columns if it is sound, and the CSV header otherwise. ``status`` is ``ready``,
+    ``no_data``, ``no_columns`` or ``no_features``.
+    """
     return check_exports(tables.export_folders(spark, tables_dir))
 
 

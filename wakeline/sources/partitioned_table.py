@@ -60,7 +60,11 @@ class PartitionedTable:
         self._finish_pending()
 
     def merge(self, changes: DataFrame, batch: int | str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` touches by ``combine(their stored rows, changes)``."""
+        """Replace the partitions that ``changes`` touches by ``combine(their stored rows, changes)``.
+
+        The changes are computed even for a batch that was applied before, as a stateful stream commits its state
+        only when its batch is consumed. Only the names of the touched partitions are collected.
+        """
         changes = materialise(changes)
         touched = [value for (value,) in changes.selectExpr(f"string({self.partition_column})").distinct().collect()]
         if touched and not self.has_applied(batch):
@@ -73,10 +77,9 @@ class PartitionedTable:
     def _finish_pending(self) -> None:
         for batch in self._storage.names(join_path(self.folder, PENDING)):
             pending = join_path(self.folder, PENDING, batch)
-            stored = set(self._storage.names(self.folder))
             for partition in self._storage.names(pending):
                 current = join_path(self.folder, partition)
-                if partition in stored:
+                if self._storage.exists(current):
                     self._storage.move(current, join_path(self.folder, REPLACED, batch, partition))
                 self._storage.move(join_path(pending, partition), current)
             self._storage.move(pending, join_path(self.folder, APPLIED, batch))

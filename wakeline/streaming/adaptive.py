@@ -48,10 +48,10 @@ class AdaptiveForest:
         }
 
     def start_from(self, training_vectors: DataFrame) -> None:
-        """Store the samples that the deployed forest drew from its training rows, unless learning has begun."""
+        """Draw the first samples, unless learning has begun. The deployed forest's own rows give its own samples."""
         if not self._stored_batches():
             rows = self.deployed.scaled(training_vectors).withColumn("forest", F.lit(self.deployed.name))
-            samples = draw_samples(rows, DAY_KEY, F.lit(self.deployed.training_rows), self.deployed.settings)
+            samples = draw_samples(rows, DAY_KEY, F.lit(training_vectors.count()), self.deployed.settings)
             self._store_samples(samples.withColumn("learned_on", F.expr("date(NULL)")), BEFORE_FIRST_BATCH)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
