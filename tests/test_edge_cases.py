@@ -35,9 +35,11 @@ ROWS_FROM_EMPTY_TABLES = {
     "feature_drift": 18,
     "sigma_rule_evaluation": 5,
     "daily_quality_monitor": 0,
+    "vessel_encounters": 0,
     "fishing_grounds": 0,
     "split_shared_ids": 0,
     "vessel_day_clusters": 0,
+    "score_vessels": 0,
     "score_days_by_gear": 0,
     "monthly_retraining": 0,
     "upsert_vessel_days": 0,

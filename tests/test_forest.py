@@ -77,6 +77,12 @@ def test_the_model_does_not_depend_on_row_order_or_on_failed_tasks(forest, vecto
     assert_same_rows(again.describe_nodes(), forest.describe_nodes(), tolerance=0)
 
 
+def test_rounding_noise_does_not_split_equal_rows(spark, tmp_path):
+    rows = spark.range(20).selectExpr("id", "IF(id % 2 = 0, 0.1D + 0.2D, 0.3D) AS a")
+    nodes = Forest.train(rows, KEYS, str(tmp_path / "equal"), SMALL_FOREST).describe_nodes()
+    assert nodes.select("node_path", "mass").distinct().collect() == [("T", 20)]
+
+
 def test_another_session_loads_the_model_and_scores_alike(spark, forest, vectors, scores):
     session = spark.newSession()
     loaded = Forest.load(session, forest.folder).score(session.createDataFrame(vectors.toArrow()), KEYS)

@@ -10,7 +10,7 @@ from wakeline.errors import InputError
 from wakeline.operators.parsing import audit_files, check_lines, good_reports, rejected_lines
 from wakeline.plans.etl import load_reports
 from wakeline.queries import uploads_sql
-from wakeline.sources import tables
+from wakeline.sources import raw_files, tables
 from wakeline.sources.raw_files import list_raw_files, read_raw_lines, restore_uploads
 
 
@@ -35,12 +35,21 @@ def test_a_large_file_is_read_in_splits_under_its_one_header(spark, tmp_path):
     write_text(tmp_path / "headless.csv", GOOD_LINE, *[HEADER] * 200)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         checked = check_lines(read_raw_lines(spark, str(tmp_path)))
-        assert checked.select("location", "split_start").distinct().count() > 8
+        assert checked.rdd.getNumPartitions() > 8
         assert good_reports(checked).count() == 200
         reasons = rejected_lines(checked).groupBy("reason").count().collect()
     assert dict(reasons) == {"repeated_header": 200, "file_rejected": 201}
 
 
+def test_no_line_is_lost_when_splits_change_between_finding_headers_and_parsing(spark, tmp_path, monkeypatch):
+    # Spark sizes splits by the cores it has, so losing an executor between the two scans has this effect.
+    monkeypatch.setattr(raw_files, "SECTION_BYTES", 3000)
+    write_text(tmp_path / "large.csv", HEADER, *[GOOD_LINE, HEADER] * 200)
+    checked = check_lines(read_raw_lines(spark, str(tmp_path)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1700"}):
+        assert (good_reports(checked).count(), rejected_lines(checked).count()) == (200, 200)
+
+
 def test_chunk_boundaries_change_no_verdict(spark, odd_tables, tmp_path):
     restore_uploads(tables.upload_lines(spark, odd_tables), str(tmp_path / "raw"), lines_per_chunk=7)
     checked = check_lines(read_raw_lines(spark, str(tmp_path / "raw")))

@@ -1,6 +1,7 @@
 """What streaming jobs show between batches, and that a crash neither loses nor repeats a row."""
 
 import json
+import os
 from datetime import date
 from itertools import count
 
@@ -17,11 +18,13 @@ from tests.support import (
     SMALL_FOREST,
     arrival,
     assert_same_rows,
+    csv_lines,
     delivery,
     fleet,
     frame,
     run_sql,
     write_parquet,
+    write_text,
 )
 from wakeline.forest.model import Forest
 from wakeline.operators.features import feature_vectors
@@ -32,8 +35,9 @@ from wakeline.schema import DAY_KEY
 from wakeline.sources import tables
 from wakeline.sources.scratch import materialise
 from wakeline.sources.storage import Storage
-from wakeline.streaming import replay, serving, silence
+from wakeline.streaming import replay, serving, silence, uploads
 from wakeline.streaming.adaptive import AdaptiveForest
+from wakeline.streaming.current_tables import read_latest_positions, start_latest_positions
 from wakeline.streaming.feed import read_feed
 from wakeline.streaming.running import await_all
 from wakeline.streaming.upserts import PositionStore
@@ -47,7 +51,8 @@ class Inbox:
         self.spark, self.folder, self._numbers = spark, folder, count()
 
     def land(self, *rows: dict, schema: pa.Schema = FEED) -> str:
-        write_parquet(self.folder / f"{next(self._numbers)}.parquet", rows, schema)
+        write_parquet(self.folder / ".landing", rows, schema)
+        (self.folder / ".landing").rename(self.folder / f"{next(self._numbers)}.parquet")
         return str(self.folder)
 
     def feed_with(self, *deliveries: dict):
@@ -114,6 +119,38 @@ def test_a_crash_between_storing_a_batch_and_committing_it(spark, odd_tables, mo
     assert crashes
 
 
+@pytest.mark.parametrize("waves", [1, 9])
+def test_results_do_not_depend_on_how_the_feed_is_cut_into_batches(spark, odd_tables, tmp_path, waves):
+    def start(folder: str):
+        feed = read_feed(spark, folder)
+        return [*start_rollup(feed, days), *silence.start_silence_alerts(feed, alerts)]
+
+    days, alerts = str(tmp_path / "days"), str(tmp_path / "alerts")
+    replay.replay_log(tables.feed(spark, odd_tables), start, waves)
+    assert_same_rows(read_rollup(spark, days), run_sql(streams_sql.STREAM_VESSEL_DAYS, odd_tables), tolerance=1e-7)
+    assert_same_rows(silence.read_silence_alerts(spark, alerts), run_sql(streams_sql.STREAM_SILENCE_ALERTS, odd_tables))
+
+
+def test_a_job_with_an_interval_keeps_taking_what_lands(spark, inbox, output):
+    (query,) = start_latest_positions(inbox.feed_with(delivery(1, at=HOUR, lat=11.0)), output, interval="1 second")
+    try:
+        query.processAllAvailable()
+        inbox.land(delivery(2, delay=DAY, lat=12.0))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert read_latest_positions(spark, output).select("lat", "usable_count").collect() == [(11.0, 2)]
+
+
+def test_an_upload_is_loaded_however_old_its_file_is(spark, tmp_path, output):
+    for name, age in [("recent.csv", 0), ("found_again.csv", 400 * DAY)]:
+        write_text(tmp_path / "raw" / name, *csv_lines(fleet(1, 1)))
+        os.utime(tmp_path / "raw" / name, (MIDNIGHT - age, MIDNIGHT - age))
+        await_all(uploads.start_loading(spark, str(tmp_path / "raw"), output))
+    ledger = uploads.read_ledger(spark, output).select("file_path", "loaded_rows").collect()
+    assert dict(ledger) == {"raw/recent.csv": 3, "raw/found_again.csv": 3}
+
+
 def test_a_day_closes_two_hours_after_its_end_whatever_wrong_clocks_say(spark, inbox, output):
     from_the_future, too_late = delivery(3, at=400 * DAY, delay=-399 * DAY), delivery(6, at=HOUR, delay=2 * DAY)
     await_all(start_rollup(inbox.feed_with(delivery(1), from_the_future, delivery(2, 2, DAY + 7199.5)), output))

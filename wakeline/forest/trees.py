@@ -26,6 +26,8 @@ SCORING_COLUMNS = ("tree", "node", "depth", "mass", "cut_dimension", "cut_value"
 # Values are clipped to these bounds so that sums of ranges stay finite in double and in single precision.
 _DOUBLE_BOUND = 1e300
 _SINGLE_BOUND = 1e30
+# Of the 53 significant bits of a double.
+_KEPT_BITS = 42
 # Rows scored at once; their working arrays then stay in the processor's cache.
 _ROWS_PER_STEP = 4096
 
@@ -43,9 +45,13 @@ class _Level(NamedTuple):
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long Arrow lists as the rows of a matrix."""
+    """Equally long Arrow lists as the rows of a matrix, rounded to about twelve significant digits.
+
+    Means differ in their last digits with the order of their rows, which must not decide whether points are equal.
+    """
     lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    fraction, exponent = np.frexp(np.clip(lists.flatten().to_numpy(), -_DOUBLE_BOUND, _DOUBLE_BOUND))
+    return np.ldexp(np.rint(np.ldexp(fraction, _KEPT_BITS)), exponent - _KEPT_BITS).reshape(len(lists), -1)
 
 
 def grow_tree(points: np.ndarray, random: np.random.Generator) -> pa.Table:

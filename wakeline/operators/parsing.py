@@ -15,7 +15,7 @@ from wakeline.functions.csv_text import (
 )
 from wakeline.functions.values import evaluated_once
 from wakeline.schema import NUMERIC_TYPES, POSITION_TYPES
-from wakeline.sources.raw_files import SPLIT
+from wakeline.sources.raw_files import SECTION
 
 ACCEPTED_HEADERS = (",".join(NUMERIC_TYPES), ",".join(POSITION_TYPES))
 
@@ -64,12 +64,12 @@ def with_gear(reports: DataFrame) -> DataFrame:
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """Every line that does not load, verbatim, with the reason and the first column at fault."""
-    # A file's header and its repeats are the same text, so any one of them in the first split stands for it.
-    copy_no = F.row_number().over(Window.partitionBy(*SPLIT, "reason").orderBy("bad_column"))
+    # A file's header and its repeats are the same text, so any one of them in the first section stands for it.
+    copy_no = F.row_number().over(Window.partitionBy(*SECTION, "reason").orderBy("bad_column"))
     return (
         checked.where("reason IS NOT NULL")
         .withColumn("copy_no", copy_no)
-        .where("NOT (reason = 'repeated_header' AND in_first_split AND copy_no = 1)")
+        .where("NOT (reason = 'repeated_header' AND in_first_section AND copy_no = 1)")
         .select("file_path", "line_text", "reason", "bad_column")
     )
 

@@ -84,6 +84,8 @@ def find_outliers(
 ) -> DataFrame:
     """Train a forest on the rows of any rollup, save it, and return them as the saved model sees and flags them."""
     stored = materialise(vectors)
+    if stored.isEmpty():
+        return with_flags(stored.withColumn("score", F.lit(0.0)), None)
     Forest.train(stored, keys, model_folder, settings, standardise)
     forest = Forest.load(vectors.sparkSession, model_folder)
     return calibrate(materialise(forest.score(stored, keys)), forest)

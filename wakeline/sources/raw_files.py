@@ -15,12 +15,16 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wakeline.errors import InputError
 from wakeline.functions.csv_text import has_content, without_carriage_return
-from wakeline.partitioning import spread
+from wakeline.partitioning import BUSY_SHARE_OF_TASK, spread, task_count
 from wakeline.sources.scratch import broadcast_if_small
 from wakeline.sources.storage import Storage, file_count
 
-SPLIT = ("location", "split_start")
-LINES_PER_CHUNK = 250_000
+# A section is the splits of a file that start within one stretch of this many bytes.
+SECTION = ("location", "section")
+SECTION_BYTES = 64 * 2**20
+
+FEWEST_CHUNK_LINES = 2_000
+MOST_CHUNK_LINES = 2_000_000
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _SCHEME = r"\A[^/]*:/*"
@@ -44,46 +48,58 @@ def list_raw_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``line_text`` of every line that is not blank, and the split it came from.
+    """``line_text`` of every line that is not blank, and the file and split it came from.
 
     Only line feeds end a line. The text source itself drops the byte-order mark that opens a file.
     """
     text = reader.schema("value string").text(path, lineSep="\n", recursiveFileLookup=True)
     return text.select(
         F.expr("_metadata.file_path AS location"),
+        F.expr("_metadata.file_size AS file_size"),
         F.expr("_metadata.file_block_start AS split_start"),
         without_carriage_return(F.col("value")).alias("line_text"),
     ).where(has_content(F.col("line_text")))
 
 
 def with_file_headers(lines: DataFrame, path: str) -> DataFrame:
-    """Add ``file_path``, ``header`` (the file's first line) and ``in_first_split`` to scanned lines.
+    """Scanned lines with their ``file_path``, its ``header`` (first line), their section and ``in_first_section``.
 
     ``file_path`` starts with the last part of ``path``, as in ``raw/upload_00001/trawlers.csv``. The facts are
-    joined on per split, so the join stays even when it is too large to broadcast and one file dominates.
+    joined on per section, so the join stays even when it is too large to broadcast and one file dominates. Splits
+    would not do as the key: Spark cuts them anew for each scan, by the cores that it has at the time.
     """
     chunk = F.regexp_extract("location", _CHUNK_LOCATION, 2).try_cast("bigint")
-    in_file_order = Window.partitionBy("file_path").orderBy(chunk, *SPLIT)
-    splits = (
+    in_file_order = Window.partitionBy("file_path").orderBy(chunk, "location", "split_start")
+    section = F.expr(f"split_start div {SECTION_BYTES}")
+    opening = F.first(F.struct("first_line", "location", section.alias("section"))).over(in_file_order)
+    sections = (
         _first_lines(lines)
         .withColumn("file_path", _file_path(lines.sparkSession, path))
-        .select(
-            *SPLIT,
+        .select("file_path", "location", "file_size", opening.alias("opening"))
+        .distinct()
+        .withColumn("section", F.expr(f"explode(sequence(0, file_size div {SECTION_BYTES}))"))
+        .selectExpr(
+            *SECTION,
             "file_path",
-            F.first("first_line").over(in_file_order).alias("header"),
-            (F.row_number().over(in_file_order) == 1).alias("in_first_split"),
+            "opening.first_line AS header",
+            "location = opening.location AND section = opening.section AS in_first_section",
         )
     )
-    return lines.join(broadcast_if_small(splits), list(SPLIT))
+    in_sections = lines.select("location", section.alias("section"), "line_text")
+    return in_sections.join(broadcast_if_small(sections), list(SECTION))
 
 
 def restore_uploads(
-    lines: DataFrame, folder: str, subfolders: Sequence[str] = (), lines_per_chunk: int = LINES_PER_CHUNK
+    lines: DataFrame, folder: str, subfolders: Sequence[str] = (), lines_per_chunk: int | None = None
 ) -> None:
     """Write archived lines (``file_path``, ``line_no``, ``line_text``) back out as chunked CSV uploads.
 
-    ``subfolders`` names further columns by which the uploads are divided into folders.
+    ``subfolders`` names further columns by which the uploads are divided into folders. By default a chunk is a
+    part of one task's share of all lines, so that the largest upload takes no longer to write than the rest.
     """
+    if lines_per_chunk is None:
+        share = int(lines.count() / task_count(lines.sparkSession) * BUSY_SHARE_OF_TASK)
+        lines_per_chunk = min(max(share, FEWEST_CHUNK_LINES), MOST_CHUNK_LINES)
     layout = [*subfolders, "upload", "chunk"]
     text = F.col("line_text")
     # A blank line keeps a byte-order mark in the middle of a file from opening a chunk and being dropped.
@@ -105,9 +121,9 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     """
     return (
         lines.withColumn("position", F.monotonically_increasing_id())
-        .groupBy(*SPLIT)
+        .groupBy("location", "file_size", "split_start")
         .agg(F.min_by("line_text", "position").alias("first_line"), F.collect_set("split_start").alias("offset"))
-        .selectExpr("location", "offset[0] AS split_start", "first_line")
+        .selectExpr("location", "file_size", "offset[0] AS split_start", "first_line")
     )
 
 

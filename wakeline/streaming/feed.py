@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.times import HOUR, delivery_delay
 from wakeline.operators.cleaning import with_finite_measures
 from wakeline.schema import FEED_TYPES, as_ddl
+from wakeline.streaming.running import watch_files
 
 ON_TIME_SECONDS = 2 * HOUR
 
@@ -20,7 +21,7 @@ def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def watch_parquet(spark: SparkSession, inbox: str, types: dict[str, str]) -> DataFrame:
-    return spark.readStream.schema(as_ddl(types)).parquet(inbox, recursiveFileLookup=True)
+    return watch_files(spark).schema(as_ddl(types)).parquet(inbox, recursiveFileLookup=True)
 
 
 def is_on_time() -> Column:

@@ -23,7 +23,7 @@ StartJob = Callable[[str], Sequence[StreamingQuery]]
 def replay_log(log: DataFrame, start: StartJob, waves: int = WAVES) -> None:
     """Land rows in order of ``received_at``, never splitting an instant; ``start`` gets the watched folder."""
     arrivals = log.withColumn("arrival", F.expr("double(unix_micros(received_at))"))
-    cuts = arrivals.approxQuantile("arrival", [wave / waves for wave in range(1, waves)], 0.01)
+    cuts = arrivals.approxQuantile("arrival", [wave / waves for wave in range(waves)], 0.01)[1:]
     wave = F.expr(" + ".join(["0", *(f"int(arrival > {cut!r}D)" for cut in cuts)]))
     staged = scratch_folder(log.sparkSession, "waves")
     arrivals.withColumn("wave", wave).drop("arrival").write.partitionBy("wave").parquet(staged)

@@ -6,8 +6,8 @@ A query's checkpoint lies inside the folder that it writes, so the two cannot be
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from wakeline.sources.scratch import scratch_scope
 from wakeline.sources.storage import join_path
@@ -15,6 +15,11 @@ from wakeline.sources.storage import join_path
 CHECKPOINT = "_checkpoint"
 
 
+def watch_files(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark would pass over one dated a week before the newest."""
+    return spark.readStream.option("maxFileAge", "100000d")
+
+
 def append_to_files(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
     """Append a stream to a Parquet table exactly once."""
     return _start(rows.writeStream.format("parquet").option("path", folder), folder, interval)

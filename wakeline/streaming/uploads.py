@@ -11,7 +11,7 @@ from wakeline.sources.publishing import append_once, read_stored
 from wakeline.sources.raw_files import scan_lines, with_file_headers
 from wakeline.sources.scratch import materialise
 from wakeline.sources.storage import join_path
-from wakeline.streaming.running import for_each_batch
+from wakeline.streaming.running import for_each_batch, watch_files
 
 LOADED = "positions"
 
@@ -27,7 +27,7 @@ def start_loading(spark: SparkSession, inbox: str, folder: str, interval: str |
         append_once(good_reports(checked), join_path(folder, LOADED), batch)
         append_once(rejected_lines(checked), join_path(folder, QUARANTINE), batch)
 
-    return [for_each_batch(scan_lines(spark.readStream, inbox), load, folder, interval)]
+    return [for_each_batch(scan_lines(watch_files(spark), inbox), load, folder, interval)]
 
 
 def read_loaded(spark: SparkSession, folder: str) -> DataFrame:
