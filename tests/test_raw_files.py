@@ -50,8 +50,10 @@ def test_no_line_is_lost_when_splits_change_between_finding_headers_and_parsing(
         assert (good_reports(checked).count(), rejected_lines(checked).count()) == (200, 200)
 
 
-def test_chunk_boundaries_change_no_verdict(spark, odd_tables, tmp_path):
-    restore_uploads(tables.upload_lines(spark, odd_tables), str(tmp_path / "raw"), lines_per_chunk=7)
+@pytest.mark.parametrize("line_no", ["line_no", "1000000 * line_no * line_no - 5000000"])
+def test_chunk_boundaries_and_gaps_in_line_numbers_change_no_verdict(spark, odd_tables, tmp_path, line_no):
+    lines = tables.upload_lines(spark, odd_tables).selectExpr("file_path", f"{line_no} AS line_no", "line_text")
+    restore_uploads(lines, str(tmp_path / "raw"), lines_per_chunk=1)
     checked = check_lines(read_raw_lines(spark, str(tmp_path / "raw")))
     assert_same_rows(rejected_lines(checked), run_sql(uploads_sql.QUARANTINE_BAD_LINES, odd_tables))
 

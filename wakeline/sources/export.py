@@ -82,12 +82,10 @@ def open_export(spark: SparkSession, folder: str) -> Export:
     """Validate the export in ``folder`` by the rules of :func:`inspect_exports` and open it for training."""
     data_path, manifest_path = _existing_data_path(spark, folder), join_path(folder, MANIFEST_FILE)
     manifest = Storage(spark).read_text(manifest_path) if is_published(spark, manifest_path) else None
-    first_line = spark.read.text(data_path).limit(1)
-    found = inspect_exports(
-        first_line.select(F.lit(manifest).cast("string").alias("manifest_text"), F.expr("value AS csv_header"))
-    ).first()
-    if found is None or found.status != "ready":
-        raise InputError(f"cannot train on {data_path}: {found.status if found else 'no_columns'}")
+    texts = {"manifest_text": F.lit(manifest).cast("string"), "csv_header": F.lit(_header_of(spark, data_path))}
+    found = inspect_exports(spark.range(0, 1, numPartitions=1).withColumns(texts)).first()
+    if found.status != "ready":
+        raise InputError(f"cannot train on {data_path}: {found.status}")
     if found.column_source == FROM_HEADER:
         log.warning("%s is missing, broken or empty; using the CSV header", manifest_path)
     absent = [name for name in found.features if name not in found.header_columns]
@@ -129,6 +127,12 @@ def inspect_exports(exports: DataFrame) -> DataFrame:
     )
 
 
+def _header_of(spark: SparkSession, data_path: str) -> str:
+    """The line that opens one of the export's files, or an empty one if there is none."""
+    line = spark.read.text(data_path).where("_metadata.file_block_start = 0").first()
+    return line.value if line else ""
+
+
 def _existing_data_path(spark: SparkSession, folder: str) -> str:
     path = join_path(folder, DATA_FILE)
     if not is_published(spark, path):

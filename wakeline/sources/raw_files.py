@@ -9,7 +9,7 @@ import re
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -28,7 +28,7 @@ MOST_CHUNK_LINES = 2_000_000
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _SCHEME = r"\A[^/]*:/*"
-_CHUNK_LOCATION = r"/upload=([^/]+)/chunk=(-?[0-9]+)/[^/]+\z"
+_CHUNK_LOCATION = r"/upload=([^/]+)/chunk=([0-9]+)/[^/]+\z"
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -97,16 +97,12 @@ def restore_uploads(
     ``subfolders`` names further columns by which the uploads are divided into folders. By default a chunk is a
     part of one task's share of all lines, so that the largest upload takes no longer to write than the rest.
     """
-    if lines_per_chunk is None:
-        share = int(lines.count() / task_count(lines.sparkSession) * BUSY_SHARE_OF_TASK)
-        lines_per_chunk = min(max(share, FEWEST_CHUNK_LINES), MOST_CHUNK_LINES)
     layout = [*subfolders, "upload", "chunk"]
     text = F.col("line_text")
     # A blank line keeps a byte-order mark in the middle of a file from opening a chunk and being dropped.
     inner_mark = (F.col("chunk") > 0) & text.startswith(_BYTE_ORDER_MARK)
-    chunks = lines.withColumns({"upload": F.col("file_path"), "chunk": F.expr(f"(line_no - 1) div {lines_per_chunk}")})
     (
-        spread(chunks, *layout)
+        spread(_in_chunks(lines, lines_per_chunk).withColumnRenamed("file_path", "upload"), *layout)
         .sortWithinPartitions(*layout, "line_no")
         .select(*layout, F.when(inner_mark, F.concat(F.lit("\n"), text)).otherwise(text).alias("value"))
         .write.partitionBy(*layout)
@@ -114,6 +110,20 @@ def restore_uploads(
     )
 
 
+def _in_chunks(lines: DataFrame, lines_per_chunk: int | None) -> DataFrame:
+    """Add ``chunk``, from 0, by cutting each file's range of line numbers evenly, wherever that starts."""
+    total = Observation()
+    extents = broadcast_if_small(
+        lines.groupBy("file_path")
+        .agg(F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no"), F.count("*").alias("lines"))
+        .observe(total, F.sum("lines").alias("lines"))
+    )
+    share = (total.get["lines"] or 0) / task_count(lines.sparkSession) * BUSY_SHARE_OF_TASK
+    chunks = F.ceil(F.col("lines") / (lines_per_chunk or min(max(share, FEWEST_CHUNK_LINES), MOST_CHUNK_LINES)))
+    progress = F.expr("(double(line_no) - first_no) / (double(last_no) - first_no + 1)")
+    return lines.join(extents, "file_path").withColumn("chunk", F.floor(progress * chunks))
+
+
 def _first_lines(lines: DataFrame) -> DataFrame:
     """The ``first_line`` of each split. One task reads a split from its start, so rising ids give its order.
 
