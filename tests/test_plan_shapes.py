@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import HEADER, plan_of, settings, write_text
-from wakeline.operators.parsing import check_lines, good_reports
+from wakeline.operators.parsing import check_lines, good_reports, rejected_lines, roll_up_lines
 from wakeline.queries.catalog import all_queries
 from wakeline.sources.raw_files import read_raw_lines
 
@@ -44,8 +44,8 @@ def test_the_code_generated_for_parsing_stays_short_enough_to_be_compiled(spark,
     write_text(tmp_path / "trawlers.csv", HEADER)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         checked = check_lines(read_raw_lines(spark, str(tmp_path)))
-        checked.explain("codegen")
-        good_reports(checked).explain("codegen")
+        for use in (good_reports, rejected_lines, roll_up_lines):
+            use(checked).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LONGEST_COMPILED_METHOD
 
 

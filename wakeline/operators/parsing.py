@@ -6,6 +6,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.aggregates import aggregates
 from wakeline.functions.csv_text import (
     decimal_value,
     is_well_quoted,
@@ -13,6 +14,7 @@ from wakeline.functions.csv_text import (
     split_fields,
     starts_with_plain_fields,
 )
+from wakeline.functions.times import utc_day
 from wakeline.functions.values import evaluated_once
 from wakeline.schema import NUMERIC_TYPES, POSITION_TYPES
 from wakeline.sources.raw_files import SECTION
@@ -74,6 +76,20 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     )
 
 
+def roll_up_lines(checked: DataFrame) -> DataFrame:
+    """The vessel-days of the good lines, with their number of ``lines``, and a row for every other line.
+
+    Such a row has all that :func:`rejected_lines` needs in the struct ``rejected``, which is null for vessel-days.
+    One pass over the text thus yields both results, and the parsed reports are never stored. ``source`` is dropped.
+    """
+    details = F.struct("line_id", *SECTION, "in_first_section", "file_path", "line_text", "reason", "bad_column")
+    return (
+        checked.withColumn("line_id", F.monotonically_increasing_id())
+        .groupBy("mmsi", utc_day().alias("day"), F.when(F.isnotnull("reason"), details).alias("rejected"))
+        .agg(*aggregates(), F.count("*").alias("lines"))
+    )
+
+
 def recover_reports(lines: DataFrame) -> DataFrame:
     """The good reports of rejected files whose header still says where each numeric column is.
 

@@ -15,6 +15,7 @@ from wakeline.operators.parsing import (
     good_reports,
     recover_reports,
     rejected_lines,
+    roll_up_lines,
     with_gear,
 )
 from wakeline.operators.rollups import vessel_days
@@ -70,17 +71,17 @@ def run_vessel_day_etl(
 ) -> RowCounts:
     """Roll raw CSV uploads up into the vessel-day export, with lines that do not load set aside beside it.
 
-    Every good line counts, so reports without a vessel or a usable time form groups with a null key. The text is
-    parsed once. A failure raises and leaves the earlier export as it was.
+    Every good line counts, so reports without a vessel or a usable time form groups with a null key. A failure
+    raises and leaves the earlier export as it was.
     """
-    good = Observation()
+    totals = Observation()
     with scratch_scope(spark):
-        checked = check_lines(read_raw_lines(spark, input_path)).drop("header", "source")
-        checked = materialise(checked.observe(good, F.count_if(F.isnull("reason")).alias("lines")))
-        set_aside = quarantine(checked, join_path(output_folder, QUARANTINE)).count()
-        days = vessel_days(checked.where("reason IS NULL"), keep_null_keys=True)
-        written = publish_export(days, output_folder, single_file)
-    loaded = good.get["lines"]
+        groups = roll_up_lines(check_lines(read_raw_lines(spark, input_path)))
+        groups = materialise(groups.observe(totals, F.expr("sum(IF(rejected IS NULL, lines, 0)) AS loaded")))
+        rejected = groups.where("rejected IS NOT NULL").select("rejected.*")
+        set_aside = quarantine(rejected, join_path(output_folder, QUARANTINE)).count()
+        written = publish_export(groups.where("rejected IS NULL"), output_folder, single_file)
+    loaded = totals.get["loaded"]
     log.info("published %d vessel-days from %d reports; %d lines set aside", written, loaded, set_aside)
     return RowCounts(loaded + set_aside, set_aside, written)
 
