@@ -100,7 +100,9 @@ def test_hulls_are_told_apart_from_stray_fixes_and_false_positions(spark):
         report(1, 3 * DAY, lat=None, source="no position"),
         *voyage(2, "honest", range(40), 10.0, 20.0),
         *voyage(2, "false positions", range(40, 50), 25.0, 20.0),
-        *voyage(2, "honest", range(50, 90), 10.0, 20.0),
+        *voyage(2, "honest", range(50, 400), 10.0, 20.0),
+        *voyage(2, "false positions", range(400, 410), 25.0, 20.0),
+        *voyage(2, "honest", range(410, 420), 10.0, 20.0),
         *[report(2, (hour + 0.5) * HOUR, lat=0.0, lon=0.0, source="no fix") for hour in range(5)],
     ]
     split = split_shared_ids(frame(spark, reports)).toArrow()

@@ -2,8 +2,8 @@
 
 Ids that keep jumping are found first, and only their reports are tracked. Reports are reduced to sightings, which
 are chained in three steps: into close-knit stretches within a day, those into tracks within a week, and those
-into whole tracks. A task thus holds at most one day's sightings of an id, about one per hull and minute, however
-often the hulls report.
+into whole tracks. The largest group to chain is thus one day's sightings of an id, about one per hull and minute,
+however often the hulls report.
 """
 
 import math
@@ -33,8 +33,8 @@ SURE_STEP_KM = 100.0
 FEWEST_SURE_STEPS = 2
 # Longer steps must be possible at a speed that a vessel can keep up; at top speed, a week would reach anywhere.
 CRUISING_KNOTS = 20.0
-# An id that jumps to a track only once has sent a spell of false positions, which detection should still see.
-FEWEST_JUMPS_TO_HULL = 2
+# A lone jump to a track within a week is a spell of false positions, which detection should still see.
+WEEKLY_JUMPS_TO_HULL = 2
 
 
 def split_shared_ids(reports: DataFrame, max_knots: float = TOP_SPEED_KNOTS) -> DataFrame:
@@ -54,7 +54,7 @@ def split_shared_ids(reports: DataFrame, max_knots: float = TOP_SPEED_KNOTS) ->
     by_week = chain_pieces(chains_as_pieces(by_day, {**totals, "sure_steps": F.count("*") - 1}), WEEK, cruising)
     overall = chain_pieces(chains_as_pieces(by_week, totals), math.inf, cruising)
 
-    hulls = materialise(_hulls_of_shared_ids(chains_as_pieces(overall, totals)))
+    hulls = materialise(_hulls_of_shared_ids(chains_as_pieces(overall, {**totals, "jumps": F.max("jumps")})))
     placed = hulls
     for chained in (overall, by_week, by_day):
         chains = placed.select("mmsi", F.col("piece").alias("chain"), "hull_no")
@@ -113,7 +113,7 @@ def _hulls_of_shared_ids(tracks: DataFrame) -> DataFrame:
     return (
         tracks.where(F.col("sure_steps") >= FEWEST_SURE_STEPS)
         .withColumn("is_busiest", by_activity == 1)
-        .where(F.col("is_busiest") | (F.col("jumps") >= FEWEST_JUMPS_TO_HULL))
+        .where(F.col("is_busiest") | (F.col("jumps") >= WEEKLY_JUMPS_TO_HULL))
         .select("mmsi", "piece", by_activity.alias("hull_no"))
         .withColumn("hull_count", F.max("hull_no").over(vessel))
         .where("hull_count > 1")
