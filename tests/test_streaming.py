@@ -23,6 +23,7 @@ from tests.support import (
     fleet,
     frame,
     run_sql,
+    settings,
     write_parquet,
     write_text,
 )
@@ -121,8 +122,7 @@ def test_a_crash_between_storing_a_batch_and_committing_it(spark, odd_tables, mo
 
 @pytest.mark.parametrize("waves", [1, 9])
 def test_results_do_not_depend_on_how_the_feed_is_cut_into_batches(spark, odd_tables, tmp_path, waves):
-    def start(folder: str):
-        feed = read_feed(spark, folder)
+    def start(feed):
         return [*start_rollup(feed, days), *silence.start_silence_alerts(feed, alerts)]
 
     days, alerts = str(tmp_path / "days"), str(tmp_path / "alerts")
@@ -131,6 +131,15 @@ def test_results_do_not_depend_on_how_the_feed_is_cut_into_batches(spark, odd_ta
     assert_same_rows(silence.read_silence_alerts(spark, alerts), run_sql(streams_sql.STREAM_SILENCE_ALERTS, odd_tables))
 
 
+def test_a_short_log_gets_few_state_partitions_and_the_session_stays_as_it_was(spark, odd_tables, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        replay.replay_log(tables.feed(spark, odd_tables), lambda feed: start_latest_positions(feed, str(tmp_path)))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    expected = run_sql(streams_sql.STREAM_LATEST_POSITION, odd_tables)
+    assert_same_rows(read_latest_positions(spark, str(tmp_path)), expected)
+
+
 def test_a_job_with_an_interval_keeps_taking_what_lands(spark, inbox, output):
     (query,) = start_latest_positions(inbox.feed_with(delivery(1, at=HOUR, lat=11.0)), output, interval="1 second")
     try:
@@ -189,7 +198,8 @@ def test_requests_are_answered_once_in_any_order_and_bad_ones_stop_nothing(spark
     good = request(5, f"{zeros}\r\n  \n{blanks}\n1e308{blanks}")
     bad = [request(1, f"1e999{blanks}"), request(2, f"{zeros}\nNaN{blanks}"), request(3, None), request(4, "\r\n ")]
     for landed in ([good, good], [good, *bad]):
-        await_all(serving.start_serving(forest, inbox.land(*landed, schema=REQUESTS), output))
+        requests = serving.read_requests(spark, inbox.land(*landed, schema=REQUESTS))
+        await_all(serving.start_serving(requests, forest, output))
     *refused, answered = serving.read_responses(spark, output).orderBy("request_id").collect()
     assert [(row.status, row.line_count) for row in refused] == [
         ("malformed", 1),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from wakeline.sources.scratch import broadcast_if_small
 from wakeline.sources.storage import file_count
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # A key is busy from this part of the rows that an even split gives each task, and from this many rows in any case.
 BUSY_SHARE_OF_TASK = 0.25
 MOST_ROWS_OF_QUIET_KEY = 1_000_000
@@ -18,7 +20,7 @@ MOST_TRAINING_TASKS = 50_000
 
 def task_count(spark: SparkSession) -> int:
     """As many tasks as the cluster has cores or gives a shuffle, whichever is more."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

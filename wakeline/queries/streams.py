@@ -10,7 +10,6 @@ from wakeline.sources import tables
 from wakeline.sources.scratch import scratch_folder
 from wakeline.streaming import current_tables, first_sightings, serving, silence, uploads, vessel_days
 from wakeline.streaming.adaptive import AdaptiveForest
-from wakeline.streaming.feed import read_feed
 from wakeline.streaming.replay import replay_log, replay_uploads
 from wakeline.streaming.upserts import FeedStore, PositionStore, VesselDayStore
 
@@ -46,7 +45,8 @@ def serve_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``status`` is ``ok``, ``empty`` or ``malformed``; one bad line refuses the whole request.
     """
     forest, folder = ArchiveRun(spark, tables_dir).forest, scratch_folder(spark, "responses")
-    replay_log(tables.score_requests(spark, tables_dir), lambda inbox: serving.start_serving(forest, inbox, folder))
+    logged = tables.score_requests(spark, tables_dir)
+    replay_log(logged, lambda requests: serving.start_serving(requests, forest, folder), read=serving.read_requests)
     return serving.read_responses(spark, folder).drop("received_micros")
 
 
@@ -67,7 +67,7 @@ def stream_adaptive_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = ArchiveRun(spark, tables_dir)
     adaptive = AdaptiveForest(run.calibrated_forest(), scratch_folder(spark, "adaptive"))
     adaptive.start_from(run.vectors)
-    replay_log(tables.feed(spark, tables_dir), lambda inbox: adaptive.start(read_feed(spark, inbox)))
+    replay_log(tables.feed(spark, tables_dir), adaptive.start)
     return adaptive.read_scores()
 
 
@@ -111,11 +111,11 @@ def stream_silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _run_on_feed(spark: SparkSession, tables_dir: str, start: FeedJob) -> str:
     """Replay the feed through a job and return the folder it wrote."""
     folder = scratch_folder(spark, "stream")
-    replay_log(tables.feed(spark, tables_dir), lambda inbox: start(read_feed(spark, inbox), folder))
+    replay_log(tables.feed(spark, tables_dir), lambda feed: start(feed, folder))
     return folder
 
 
 def _merge_feed(spark: SparkSession, tables_dir: str, store: FeedStore) -> DataFrame:
     store.start_from(tables.positions(spark, tables_dir))
-    replay_log(tables.feed(spark, tables_dir), lambda inbox: store.start(read_feed(spark, inbox)))
+    replay_log(tables.feed(spark, tables_dir), store.start)
     return store.read()

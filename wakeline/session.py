@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from wakeline.partitioning import SHUFFLE_PARTITIONS
+
 # Results do not depend on any of these, so the library also runs in a session made elsewhere.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -14,6 +16,12 @@ SETTINGS = {
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session or a new one. Without ``master``, that of ``spark-submit`` applies."""
+    """The running session or a new one. Without ``master``, that of ``spark-submit`` applies.
+
+    On a single machine a shuffle gets one partition per core, unless their number has been set.
+    """
     builder = SparkSession.builder.appName("wakeline").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -67,7 +67,8 @@ def _load_uploads(setup: StreamSetup) -> list[StreamingQuery]:
 
 
 def _serve(setup: StreamSetup) -> list[StreamingQuery]:
-    return serving.start_serving(setup.forest(), setup.inbox, setup.folder, setup.interval)
+    requests = serving.read_requests(setup.spark, setup.inbox)
+    return serving.start_serving(requests, setup.forest(), setup.folder, setup.interval)
 
 
 def _score(setup: StreamSetup) -> list[StreamingQuery]:

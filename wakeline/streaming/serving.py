@@ -16,8 +16,13 @@ from wakeline.streaming.running import for_each_batch
 RESPONSE_SCHEMA = "request_id bigint, received_micros bigint, status string, line_count int, response string"
 
 
-def start_serving(forest: Forest, inbox: str, folder: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Answer each request that lands under ``inbox`` once, in whatever order and however often it comes.
+def read_requests(spark: SparkSession, inbox: str) -> DataFrame:
+    """Requests as they land anywhere under ``inbox``."""
+    return watch_parquet(spark, inbox, REQUEST_TYPES)
+
+
+def start_serving(stream: DataFrame, forest: Forest, folder: str, interval: str | None = None) -> list[StreamingQuery]:
+    """Answer each request of the stream once, in whatever order and however often it comes.
 
     The responses themselves record what has been answered, so no state grows. A repeat has the ``received_at`` of
     its original, which lets Parquet statistics skip all responses outside a batch's span of time.
@@ -31,7 +36,7 @@ def start_serving(forest: Forest, inbox: str, folder: str, interval: str | None
         new = requests.distinct().join(answered, "request_id", "anti")
         append_once(answer(new, forest), folder, batch)
 
-    return [for_each_batch(watch_parquet(forest.spark, inbox, REQUEST_TYPES), respond, folder, interval)]
+    return [for_each_batch(stream, respond, folder, interval)]
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
