@@ -25,6 +25,8 @@ FOREST_LIMIT_BYTES = 512 * 2**20
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """The size of a forest and its seed. The defaults are those of the deployed vessel-day model."""
+
     num_trees: int = 100
     num_samples_per_tree: int = 256
     seed: int = DEFAULT_SEED

@@ -1,6 +1,6 @@
 """Rules for folding a batch of deliveries into stored positions and stored vessel-days."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.aggregates import VESSEL_DAY_TYPES, aggregates
@@ -76,43 +76,32 @@ def mergeable_vessel_days(reports: DataFrame, from_feed: bool) -> DataFrame:
 
 def add_vessel_days(stored: DataFrame, added: DataFrame) -> DataFrame:
     """The vessel-days that the reports behind both inputs would give together."""
-    untouched = stored.join(added, list(DAY_KEY), "anti")
-    return untouched.unionByName(_pool_vessel_days(stored.join(added, list(DAY_KEY), "semi"), added))
-
-
-def _pool_vessel_days(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """Deviations are pooled by the pairwise formula of Chan, Golub and LeVeque, which does not subtract large sums."""
+    untouched, touched = (stored.join(added, list(DAY_KEY), kind) for kind in ("anti", "semi"))
     counts = [name for name in MERGEABLE_DAY_TYPES if name.endswith("_count")]
     minima = ["first_timestamp_of_day", *(name for name in MERGEABLE_DAY_TYPES if name.startswith("min_"))]
     maxima = ["last_timestamp_of_day", *(name for name in MERGEABLE_DAY_TYPES if name.startswith("max_"))]
-    merged = (
-        stored.alias("a")
-        .join(added.alias("b"), list(DAY_KEY), "full")
-        .selectExpr(
-            *DAY_KEY,
-            *[f"coalesce(a.{name}, 0) + coalesce(b.{name}, 0) AS {name}" for name in counts],
-            *[f"least(a.{name}, b.{name}) AS {name}" for name in minima],
-            *[f"greatest(a.{name}, b.{name}) AS {name}" for name in maxima],
-            *[_pooled_mean(measure) for measure in MEASURES],
-            *[_pooled_deviation(measure) for measure in ("speed", "course")],
-        )
-    )
-    return merged.selectExpr(
-        "*",
-        "last_timestamp_of_day - first_timestamp_of_day AS time_span_seconds_in_day",
-        "max_course - min_course AS course_range",
-    ).select(*MERGEABLE_DAY_TYPES)
-
-
-def _pooled_mean(measure: str) -> str:
-    mean, count = MEAN_OF[measure], f"{measure}_count"
-    pooled = f"a.{mean} + (b.{mean} - a.{mean}) * try_divide(b.{count}, a.{count} + b.{count})"
-    return f"coalesce({pooled}, a.{mean}, b.{mean}) AS {mean}"
-
-
-def _pooled_deviation(measure: str) -> str:
-    mean, count, deviation = MEAN_OF[measure], f"{measure}_count", f"{measure}_std"
-    within = " + ".join(f"coalesce(pow({side}.{deviation}, 2), 0) * ({side}.{count} - 1)" for side in "ab")
-    between = f"pow(b.{mean} - a.{mean}, 2) * a.{count} * try_divide(b.{count}, a.{count} + b.{count})"
-    pooled = f"sqrt(try_divide({within} + {between}, a.{count} + b.{count} - 1))"
-    return f"coalesce({pooled}, a.{deviation}, b.{deviation}) AS {deviation}"
+    pooled = {
+        **{name: F.sum(name) for name in counts},
+        **{name: F.min(name) for name in minima},
+        **{name: F.max(name) for name in maxima},
+        **{MEAN_OF[measure]: _pooled_mean(measure) for measure in MEASURES},
+        **{f"{measure}_std": _pooled_deviation(measure) for measure in ("speed", "course")},
+        "time_span_seconds_in_day": F.max("last_timestamp_of_day") - F.min("first_timestamp_of_day"),
+        "course_range": F.max("max_course") - F.min("min_course"),
+    }
+    merged = touched.unionByName(added).groupBy(*DAY_KEY).agg(*[value.alias(name) for name, value in pooled.items()])
+    return untouched.unionByName(merged)
+
+
+def _pooled_mean(measure: str) -> Column:
+    count = F.col(f"{measure}_count")
+    return F.try_divide(F.sum(F.col(MEAN_OF[measure]) * count), F.sum(count))
+
+
+def _pooled_deviation(measure: str) -> Column:
+    """Over one or two rows, by the pairwise formula of Chan, Golub and LeVeque, which subtracts no large sums."""
+    mean, count = F.col(MEAN_OF[measure]), F.col(f"{measure}_count")
+    total, larger = F.sum(count), F.max(count)
+    within = F.sum(F.coalesce(F.col(f"{measure}_std") ** 2 * (count - 1), F.lit(0.0)))
+    between = (F.max(mean) - F.min(mean)) ** 2 * larger * (total - larger) / total
+    return F.when(total > 1, F.sqrt((within + between) / (total - 1)))

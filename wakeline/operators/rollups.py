@@ -14,6 +14,7 @@ from wakeline.functions.values import valid
 from wakeline.operators.cleaning import keyed_reports, usable_reports, with_finite_measures
 from wakeline.schema import CELL, DAY_KEY
 
+# The columns of the three exploration grains after their keys: all have the common ones.
 COMMON_MEASURES = ("position_count", "avg_speed", "speed_std", "avg_course")
 DATE_MEASURES = (*COMMON_MEASURES, "avg_lat", "avg_lon")
 VESSEL_MEASURES = (

@@ -10,8 +10,10 @@ from wakeline.partitioning import spread
 from wakeline.schema import quoted
 from wakeline.sources.scratch import broadcast_if_small, materialise
 
+# The seed of every random choice unless one is given, and the usual size of a sample for exploration.
 DEFAULT_SEED = 42
 EXPLORATION_ROWS = 1_000_000
+
 COPIES_PER_TASK = 100_000
 
 # Two 64-bit hashes name a row's content; one alone would collide among trillions of rows.

@@ -31,6 +31,7 @@ TRAFFIC_SCHEMA = "day date, grid_lat double, grid_lon double, report_count bigin
 
 # An hour's counts are tiny, so they stay open long enough to absorb a backlog of files that lands out of order.
 QUALITY_STATE_KEPT = "30 days"
+# The table of latest positions has one row per vessel, and nearly every batch touches all of its few partitions.
 VESSEL_BUCKETS = 4
 
 
