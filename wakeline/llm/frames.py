@@ -52,6 +52,16 @@ def with_group_total(
     )
 
 
+def hash_sample(rows: DataFrame, size: int, key: Column) -> DataFrame:
+    """The ``size`` rows of a stored table whose unique ``key`` has the lowest hash, or all if there are no more.
+
+    Rows whose hash is all but certainly too high are dropped first, so the ranking sees about twice ``size`` rows.
+    """
+    draw = F.xxhash64(key)
+    share = min(1.0, (2 * size + 100) / max(rows.count(), 1))
+    return materialise(rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, key).limit(size))
+
+
 def packed_row() -> Column:
     """All columns of the input in one struct ``row``, where their names cannot clash with working columns."""
     return F.struct("*").alias("row")

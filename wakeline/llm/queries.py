@@ -6,15 +6,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm import corpus
+from wakeline.llm.decontamination import flag_contaminated
+from wakeline.llm.embedding_dedup import RangeSettings, embedding_groups
 from wakeline.llm.jaccard_join import JoinSettings, jaccard_groups
+from wakeline.llm.labelled import Holdout
+from wakeline.llm.mixing import PLAN_COLUMNS, MixSettings, plan_mix, repeating_weights
 from wakeline.llm.personal_data import RECOGNISERS, find_personal_data
+from wakeline.llm.quality import QualityClassifier
 from wakeline.llm.secret_scan import RULE_KINDS, find_secrets
+from wakeline.llm.sharding import assign_shards, equal_text_links
 from wakeline.llm.token_store import read_token_store, write_token_store
+from wakeline.llm.toxicity import ToxicityClassifier
 from wakeline.sources.scratch import scratch_folder
 
 SECRET_VOCABULARY = "byte_bpe_50k.tiktoken"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+SHARDS = 40
+SCORE_THRESHOLD = 0.3
+QUALITY_HOLDOUT = Holdout(folds=5, remainder=0)
+TOXICITY_HOLDOUT = Holdout(folds=4, remainder=2)
+SOURCE_WEIGHTS = (5, 2, 1)
+TRAINING_MIX = MixSettings(share=1.5, max_passes=2)
 
 
 def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,12 +46,64 @@ def token_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_tokens(corpus.documents(spark, tables_dir)).drop("ids")
 
 
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its slot in one of 40 shards of equal row counts, which keep equal texts together.
+
+    ``size`` is the record's bytes with a 16-byte header. ``grown_shard`` is null, because shards that are balanced by
+    rows promise nothing about where a document goes if one is added.
+    """
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    records = corpus.documents(spark, tables_dir).select(
+        "doc_id",
+        (F.length(content).cast("long") + 16).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        equal_text_links().alias("links"),
+    )
+    assigned = assign_shards(records, SHARDS, F.col("links"))
+    return assigned.drop("links").withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its quality by a classifier that has not seen the labels of a fifth of the documents."""
+    docs, labels = corpus.documents(spark, tables_dir), corpus.labels(spark, tables_dir)
+    classifier = QualityClassifier.train(docs, labels.where(~QUALITY_HOLDOUT.contains_row()))
+    return _score_report(classifier.score(docs), QUALITY_HOLDOUT)
+
+
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: counts and a digest of the certain kinds of personal data, and the spans of all kinds."""
     certain = [recogniser.kind for recogniser in RECOGNISERS if recogniser.certain]
     return _span_report(find_personal_data(corpus.documents(spark, tables_dir)), "personal_data", certain)
 
 
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, and where the closest one is."""
+    return flag_contaminated(corpus.documents(spark, tables_dir), corpus.benchmark(spark, tables_dir))
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its group of near duplicates, at a cosine of 0.9."""
+    return embedding_groups(corpus.embeddings(spark, tables_dir), RangeSettings(min_cosine=0.9))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the words it gives to a mix of one and a half times the corpus, with sources weighing 5, 2, 1."""
+    docs = corpus.documents(spark, tables_dir).select("doc_id", "source", "text")
+    return plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS), TRAINING_MIX).select("doc_id", *PLAN_COLUMNS)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its toxicity by a classifier that has not seen the labels of a quarter of the documents."""
+    docs = corpus.documents(spark, tables_dir)
+    return _score_report(toxicity_classifier(docs, corpus.labels(spark, tables_dir)).score(docs), TOXICITY_HOLDOUT)
+
+
+def toxicity_classifier(docs: DataFrame, labels: DataFrame) -> ToxicityClassifier:
+    """The production classifier, which leaves its holdout for evaluation."""
+    return ToxicityClassifier.train(docs, labels.where(~TOXICITY_HOLDOUT.contains_row()))
+
+
 def stored_tokens(docs: DataFrame) -> DataFrame:
     """Write the documents to a token store in the shared scratch space, and read them back with their checksums."""
     folder = scratch_folder(docs.sparkSession, "tokens")
@@ -46,6 +111,11 @@ def stored_tokens(docs: DataFrame) -> DataFrame:
     return read_token_store(docs.sparkSession, folder).withColumn("ids_crc32", F.crc32("ids"))
 
 
+def _score_report(scored: DataFrame, holdout: Holdout) -> DataFrame:
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
+    return scored.select("doc_id", holdout.contains_row().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _span_report(found: DataFrame, spans: str, base_kinds: Sequence[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))
