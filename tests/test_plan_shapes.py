@@ -7,7 +7,9 @@ import pytest
 from tests.support import HEADER, plan_of, settings, write_text
 from wakeline.operators.parsing import check_lines, good_reports, rejected_lines, roll_up_lines
 from wakeline.queries.catalog import all_queries
+from wakeline.sources import raw_files
 from wakeline.sources.raw_files import read_raw_lines
+from wakeline.sources.scratch import broadcast_if_small
 
 # The JVM interprets longer methods instead of compiling them, which makes a scan several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -49,5 +51,19 @@ def test_the_code_generated_for_parsing_stays_short_enough_to_be_compiled(spark,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LONGEST_COMPILED_METHOD
 
 
+def test_accepted_files_reach_the_partial_aggregate_without_a_join_even_if_nothing_is_broadcast(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(raw_files, "broadcast_if_small", lambda rows: broadcast_if_small(rows, 0))
+    for name, header in {"nine": HEADER, "ten": f"{HEADER},source", "rejected": "lat,lon"}.items():
+        write_text(tmp_path / f"{name}.csv", header)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        text = plan_of(roll_up_lines(check_lines(read_raw_lines(spark, str(tmp_path)))))
+    below_aggregate = text.rpartition("Aggregate")[2]
+    of_accepted_files = below_aggregate[: max(map(below_aggregate.index, ("nine.csv", "ten.csv")))]
+    assert text.count("FileScan text") == 3 and "SortMergeJoin" in text
+    assert not re.search("Exchange|Join|Sort", of_accepted_files)
+
+
 def test_encounters_are_found_by_joins_on_keys(plan):
     assert not re.search("Cartesian|NestedLoop", plan("vessel_encounters"))

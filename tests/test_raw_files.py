@@ -1,16 +1,19 @@
 """Reading uploads as they really lie on disk. All lines, the corrupt ones too, are made up for these tests."""
 
 import gzip
+import random
+import zlib
 
 import pytest
 
 from tests.odd_tables import GOOD_LINE
-from tests.support import HEADER, assert_same_rows, run_sql, settings, write_text
+from tests.support import HEADER, assert_same_rows, run_sql, settings, write_parquet, write_text
 from wakeline.errors import InputError
+from wakeline.operators import parsing
 from wakeline.operators.parsing import audit_files, check_lines, good_reports, rejected_lines
-from wakeline.plans.etl import load_reports
-from wakeline.queries import uploads_sql
-from wakeline.sources import raw_files, tables
+from wakeline.plans.etl import load_reports, run_vessel_day_etl
+from wakeline.queries import streams, uploads, uploads_sql
+from wakeline.sources import tables
 from wakeline.sources.raw_files import list_raw_files, read_raw_lines, restore_uploads
 
 
@@ -41,9 +44,8 @@ def test_a_large_file_is_read_in_splits_under_its_one_header(spark, tmp_path):
     assert dict(reasons) == {"repeated_header": 200, "file_rejected": 201}
 
 
-def test_no_line_is_lost_when_splits_change_between_finding_headers_and_parsing(spark, tmp_path, monkeypatch):
-    # Spark sizes splits by the cores it has, so losing an executor between the two scans has this effect.
-    monkeypatch.setattr(raw_files, "SECTION_BYTES", 3000)
+def test_no_line_is_lost_when_splits_change_between_finding_headers_and_parsing(spark, tmp_path):
+    # Spark sizes splits by the cores it has, so losing an executor in between has this effect.
     write_text(tmp_path / "large.csv", HEADER, *[GOOD_LINE, HEADER] * 200)
     checked = check_lines(read_raw_lines(spark, str(tmp_path)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1700"}):
@@ -63,3 +65,53 @@ def test_a_missing_or_empty_folder_is_refused(spark, tmp_path):
         read_raw_lines(spark, str(tmp_path / "absent"))
     with pytest.raises(InputError, match="no files"):
         read_raw_lines(spark, str(tmp_path))
+
+
+def test_names_with_wildcards_mean_just_their_own_file(spark, tmp_path):
+    names = ["a*.csv", "ab.csv", "[x]{y,z}?.csv", "back\\slash #1 é.csv"]
+    for name in names:
+        write_text(tmp_path / "raw" / name, HEADER, GOOD_LINE)
+    loaded = good_reports(check_lines(read_raw_lines(spark, str(tmp_path / "raw")))).collect()
+    assert sorted(row.file_path for row in loaded) == sorted(f"raw/{name}" for name in names)
+
+
+def test_finding_headers_reads_only_the_start_of_a_file(spark, tmp_path):
+    # The archive is cut off on purpose, so reading it to its end would fail.
+    whole = gzip.compress(f"\ufeff\r\n{HEADER}\r\n{random.Random(0).randbytes(2**20).hex()}".encode())
+    (tmp_path / "cut.csv.gz").write_bytes(whole[: len(whole) // 2])
+    assert read_raw_lines(spark, str(tmp_path)).select("header").first() == (HEADER,)
+
+
+def test_a_file_that_only_spark_can_open_is_scanned_for_its_header(spark, tmp_path):
+    (tmp_path / "trawlers.csv.deflate").write_bytes(zlib.compress(f" \n{HEADER}\n{GOOD_LINE}".encode()))
+    (tmp_path / "blank.csv.deflate").write_bytes(zlib.compress(b" \n"))
+    write_text(tmp_path / "trollers.csv", HEADER, GOOD_LINE)
+    assert sorted(row.gear for row in load_reports(spark, str(tmp_path)).collect()) == ["trawlers", "trollers"]
+
+
+def test_any_archived_path_comes_back_unchanged_with_all_its_rows(spark, tmp_path):
+    paths = ["", " ", "raw/a.csv._COPYING_", "raw/" + "long/" * 1000 + "a.csv", "_a", "~é\n%2F*"]
+    paths += ["__HIVE_DEFAULT_PARTITION__"]
+    texts = enumerate([HEADER, GOOD_LINE, GOOD_LINE], start=1)
+    lines = [{"file_path": path, "line_no": no, "line_text": text} for no, text in texts for path in paths]
+    write_parquet(tmp_path / "ais_csv_lines.parquet", [*lines, {"file_path": "?", "line_no": 1, "line_text": ""}])
+    loaded = uploads.read_position_files(spark, str(tmp_path)).groupBy("file_path").count()
+    streamed = streams.stream_raw_files(spark, str(tmp_path)).select("file_path", "loaded_rows")
+    assert dict(loaded.collect()) == dict(streamed.collect()) == dict.fromkeys(paths, 2)
+    audit = uploads.raw_file_audit(spark, str(tmp_path)).select("file_path", "status")
+    assert dict(audit.collect()) == dict.fromkeys(paths, "accepted") | {"?": "empty"}
+
+
+def test_every_repeat_of_a_bad_line_is_quarantined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parsing, "REPEATS_PER_LOT", 4)
+    write_text(tmp_path / "raw" / "a.csv", *[HEADER] * 9, GOOD_LINE, *["junk"] * 10)
+    assert run_vessel_day_etl(spark, str(tmp_path / "raw"), str(tmp_path / "out")).left_out == 18
+
+
+def test_a_refused_run_leaves_the_quarantine_as_it_was(spark, tmp_path):
+    write_text(tmp_path / "first" / "a.csv", HEADER, GOOD_LINE, "earlier junk")
+    write_text(tmp_path / "second" / "a.csv", HEADER, "later junk")
+    run_vessel_day_etl(spark, str(tmp_path / "first"), str(tmp_path / "out"))
+    with pytest.raises(InputError, match="no vessel-days"):
+        run_vessel_day_etl(spark, str(tmp_path / "second"), str(tmp_path / "out"))
+    assert [row.line_text for row in spark.read.parquet(str(tmp_path / "out/quarantine")).collect()] == ["earlier junk"]

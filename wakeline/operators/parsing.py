@@ -3,7 +3,7 @@
 ``lines`` come from :mod:`wakeline.sources.raw_files`, and ``checked`` lines from :func:`check_lines`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.aggregates import aggregates
@@ -16,10 +16,10 @@ from wakeline.functions.csv_text import (
 )
 from wakeline.functions.times import utc_day
 from wakeline.functions.values import evaluated_once
-from wakeline.schema import NUMERIC_TYPES, POSITION_TYPES
-from wakeline.sources.raw_files import SECTION
+from wakeline.schema import ACCEPTED_HEADERS, NUMERIC_TYPES, POSITION_TYPES
 
-ACCEPTED_HEADERS = (",".join(NUMERIC_TYPES), ",".join(POSITION_TYPES))
+# Repeats of a rejected line are written out in lots of this many, so that no array has to hold them all.
+REPEATS_PER_LOT = 10_000
 
 # Ids are often written as doubles, which stop holding every whole number here.
 ID_LIMIT = 2**53
@@ -64,30 +64,33 @@ def with_gear(reports: DataFrame) -> DataFrame:
     return reports.withColumn("gear", F.expr("substring_index(substring_index(file_path, '/', -1), '.', 1)"))
 
 
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """Every line that does not load, verbatim, with the reason and the first column at fault."""
-    # A file's header and its repeats are the same text, so any one of them in the first section stands for it.
-    copy_no = F.row_number().over(Window.partitionBy(*SECTION, "reason").orderBy("bad_column"))
+def rejected_lines(checked: DataFrame, repeats: str = "1") -> DataFrame:
+    """Every line that does not load, verbatim, with the reason and the first column at fault.
+
+    ``repeats`` tells how many lines a row stands for. Equal lines are counted before they are shuffled, and as a
+    file's header and its repeats are the same text, the header is left out by counting one less.
+    """
+    details = ["file_path", "line_text", "reason", "bad_column"]
     return (
         checked.where("reason IS NOT NULL")
-        .withColumn("copy_no", copy_no)
-        .where("NOT (reason = 'repeated_header' AND in_first_section AND copy_no = 1)")
-        .select("file_path", "line_text", "reason", "bad_column")
+        .groupBy(*details)
+        .agg(F.expr(f"sum({repeats}) - int(reason = 'repeated_header') AS repeats"))
+        .where("repeats > 0")
+        .withColumn("first", F.expr(f"explode(sequence(1, repeats, {REPEATS_PER_LOT}))"))
+        .select(*details, F.expr(f"explode(sequence(first, least(repeats, first + {REPEATS_PER_LOT} - 1)))"))
+        .select(*details)
     )
 
 
 def roll_up_lines(checked: DataFrame) -> DataFrame:
-    """The vessel-days of the good lines, with their number of ``lines``, and a row for every other line.
+    """The vessel-days of the good lines, and a row for every other distinct line, each with its number of ``lines``.
 
     Such a row has all that :func:`rejected_lines` needs in the struct ``rejected``, which is null for vessel-days.
     One pass over the text thus yields both results, and the parsed reports are never stored. ``source`` is dropped.
     """
-    details = F.struct("line_id", *SECTION, "in_first_section", "file_path", "line_text", "reason", "bad_column")
-    return (
-        checked.withColumn("line_id", F.monotonically_increasing_id())
-        .groupBy("mmsi", utc_day().alias("day"), F.when(F.isnotnull("reason"), details).alias("rejected"))
-        .agg(*aggregates(), F.count("*").alias("lines"))
-    )
+    rejected = F.when(F.isnotnull("reason"), F.struct("file_path", "line_text", "reason", "bad_column"))
+    groups = checked.groupBy("mmsi", utc_day().alias("day"), rejected.alias("rejected"))
+    return groups.agg(*aggregates(), F.count("*").alias("lines"))
 
 
 def recover_reports(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from wakeline.errors import InputError
 from wakeline.functions.aggregates import VESSEL_DAY_TYPES
 from wakeline.operators.cleaning import clean_positions
 from wakeline.operators.parsing import (
-    ACCEPTED_HEADERS,
     check_lines,
     good_reports,
     recover_reports,
@@ -20,9 +19,10 @@ from wakeline.operators.parsing import (
 )
 from wakeline.operators.rollups import vessel_days
 from wakeline.plans.layout import PROCESSED, QUARANTINE
-from wakeline.schema import UNKNOWN_GEAR, as_ddl, require_position_schema
+from wakeline.schema import ACCEPTED_HEADERS, UNKNOWN_GEAR, as_ddl, require_position_schema
 from wakeline.sources.export import publish_export, publish_manifest
-from wakeline.sources.publishing import publish_table, read_published_table
+from wakeline.sources.partitioned_table import PartitionedTable
+from wakeline.sources.publishing import publish_table, read_published_table, replacing
 from wakeline.sources.raw_files import read_raw_lines
 from wakeline.sources.scratch import materialise, scratch_scope
 from wakeline.sources.storage import join_path
@@ -71,16 +71,18 @@ def run_vessel_day_etl(
 ) -> RowCounts:
     """Roll raw CSV uploads up into the vessel-day export, with lines that do not load set aside beside it.
 
-    Every good line counts, so reports without a vessel or a usable time form groups with a null key. A failure
-    raises and leaves the earlier export as it was.
+    Every good line counts, so reports without a vessel or a usable time form groups with a null key. Both outputs
+    are written in full before either is put in place, so a failure raises and leaves the earlier ones as they were.
     """
     totals = Observation()
     with scratch_scope(spark):
         groups = roll_up_lines(check_lines(read_raw_lines(spark, input_path)))
         groups = materialise(groups.observe(totals, F.expr("sum(IF(rejected IS NULL, lines, 0)) AS loaded")))
-        rejected = groups.where("rejected IS NOT NULL").select("rejected.*")
-        set_aside = quarantine(rejected, join_path(output_folder, QUARANTINE)).count()
-        written = publish_export(groups.where("rejected IS NULL"), output_folder, single_file)
+        rejected = rejected_lines(groups.where("rejected IS NOT NULL").select("rejected.*", "lines"), "lines")
+        with replacing(spark, join_path(output_folder, QUARANTINE)) as staged:
+            rejected.write.parquet(staged)
+            set_aside = spark.read.schema(rejected.schema).parquet(staged).count()
+            written = publish_export(groups.where("rejected IS NULL"), output_folder, single_file)
     loaded = totals.get["loaded"]
     log.info("published %d vessel-days from %d reports; %d lines set aside", written, loaded, set_aside)
     return RowCounts(loaded + set_aside, set_aside, written)
@@ -106,7 +108,10 @@ def store_vessel_days(reports: DataFrame, folder: str) -> tuple[DataFrame, RowCo
 
 
 def read_vessel_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of :func:`store_vessel_days`."""
+    """The table of :func:`store_vessel_days`, or one that the live feed is merged into."""
+    merged = PartitionedTable(spark, folder, as_ddl(VESSEL_DAY_TYPES), "day")
+    if merged.applied_batches():
+        return merged.read()
     return read_published_table(spark, join_path(folder, VESSEL_DAY_TABLE), as_ddl(VESSEL_DAY_TYPES))
 
 

@@ -28,6 +28,9 @@ def as_ddl(types: dict[str, str]) -> str:
     """The schema string for a mapping of column names to types."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
 
+# The first line of a CSV upload that can be loaded.
+ACCEPTED_HEADERS = (",".join(NUMERIC_TYPES), ",".join(POSITION_TYPES))
+
 
 def quoted(name: str) -> str:
     """A column name made safe for use in a SQL expression."""

@@ -1,92 +1,74 @@
 """The lines of a folder of raw CSV uploads, each together with its file's name and header.
 
 An upload is either a plain file or, so that no single writer has to produce a huge file, a series of chunks under
-``upload=<escaped name>/chunk=<number>/`` of which only the first holds the header. Large files are read in splits
-by many tasks like any other text; no step gathers a whole file.
+``upload=<escaped name>/chunk=<number>/`` of which only the first holds the header. An upload whose name would not do
+as a folder's lies under ``upload=~<digest>/``, and its chunk -1 holds the name.
+
+Headers are found from the start of each file. Files with an accepted header are then scanned together, with that
+header as a literal, so their text is read once, in splits, and reaches the parser without a join or a shuffle.
 """
 
-import re
 from collections.abc import Sequence
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from wakeline.errors import InputError
 from wakeline.functions.csv_text import has_content, without_carriage_return
 from wakeline.partitioning import BUSY_SHARE_OF_TASK, spread, task_count
-from wakeline.sources.scratch import broadcast_if_small
-from wakeline.sources.storage import Storage, file_count
+from wakeline.schema import ACCEPTED_HEADERS
+from wakeline.sources.file_starts import peek_at_files
+from wakeline.sources.scratch import broadcast_if_small, materialise
+from wakeline.sources.storage import Storage, file_count, input_files, load_files
 
-# A section is the splits of a file that start within one stretch of this many bytes.
-SECTION = ("location", "section")
-SECTION_BYTES = 64 * 2**20
+LINE_SCHEMA = "file_path string, header string, line_text string"
 
 FEWEST_CHUNK_LINES = 2_000
 MOST_CHUNK_LINES = 2_000_000
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_SCHEME = r"\A[^/]*:/*"
-_CHUNK_LOCATION = r"/upload=([^/]+)/chunk=([0-9]+)/[^/]+\z"
+_CHUNK_LOCATION = r"\A(.*/upload=[^/]+)/chunk=(-?[0-9]+)/[^/]+\z"
+_NAME_CHUNK = -1
+# Escaping at most triples such a name, which keeps it within what file systems allow. "._" marks unfinished copies.
+_FOLDER_SAFE_NAME = r"\A(?!.*\._)[A-Za-z0-9_./-]{1,80}\z"
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a CSV file, or of all files under a folder, with the columns of :func:`with_file_headers`."""
-    if not Storage(spark).exists(path):
-        raise InputError(f"input not found: {path}")
-    lines = scan_lines(spark.read, path)
-    if not file_count(lines):
-        raise InputError(f"no files under {path}")
-    return with_file_headers(lines, path)
+    """The lines of a CSV file, or of all files under a folder, with the columns of :func:`lines_of`."""
+    return lines_of(_files_under(spark, path), path)
 
 
 def list_raw_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_path`` of every upload under ``path``, also of those without a line."""
-    locations = pa.table({"location": pa.array(scan_lines(spark.read, path).inputFiles(), pa.string())})
-    return spark.createDataFrame(locations).select(_file_path(spark, path).alias("file_path")).distinct()
+    return _described(_files_under(spark, path), path).select("file_path").distinct()
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``line_text`` of every line that is not blank, and the file and split it came from.
+def lines_of(files: DataFrame, path: str) -> DataFrame:
+    """``line_text`` of every line that is not blank, with its ``file_path`` and that file's ``header`` (first line).
 
-    Only line feeds end a line. The text source itself drops the byte-order mark that opens a file.
+    ``files`` has the ``location`` of files under ``path``. ``file_path`` starts with the last part of ``path``, as in
+    ``raw/upload_00001/trawlers.csv``. Only line feeds end a line, and a byte-order mark that opens a file is dropped.
+    Rejected and oddly named files are the only ones whose lines are joined with these facts.
     """
-    text = reader.schema("value string").text(path, lineSep="\n", recursiveFileLookup=True)
-    return text.select(
-        F.expr("_metadata.file_path AS location"),
-        F.expr("_metadata.file_size AS file_size"),
-        F.expr("_metadata.file_block_start AS split_start"),
-        without_carriage_return(F.col("value")).alias("line_text"),
-    ).where(has_content(F.col("line_text")))
-
-
-def with_file_headers(lines: DataFrame, path: str) -> DataFrame:
-    """Scanned lines with their ``file_path``, its ``header`` (first line), their section and ``in_first_section``.
-
-    ``file_path`` starts with the last part of ``path``, as in ``raw/upload_00001/trawlers.csv``. The facts are
-    joined on per section, so the join stays even when it is too large to broadcast and one file dominates. Splits
-    would not do as the key: Spark cuts them anew for each scan, by the cores that it has at the time.
-    """
-    chunk = F.regexp_extract("location", _CHUNK_LOCATION, 2).try_cast("bigint")
-    in_file_order = Window.partitionBy("file_path").orderBy(chunk, "location", "split_start")
-    section = F.expr(f"split_start div {SECTION_BYTES}")
-    opening = F.first(F.struct("first_line", "location", section.alias("section"))).over(in_file_order)
-    sections = (
-        _first_lines(lines)
-        .withColumn("file_path", _file_path(lines.sparkSession, path))
-        .select("file_path", "location", "file_size", opening.alias("opening"))
-        .distinct()
-        .withColumn("section", F.expr(f"explode(sequence(0, file_size div {SECTION_BYTES}))"))
-        .selectExpr(
-            *SECTION,
-            "file_path",
-            "opening.first_line AS header",
-            "location = opening.location AND section = opening.section AS in_first_section",
-        )
-    )
-    in_sections = lines.select("location", section.alias("section"), "line_text")
-    return in_sections.join(broadcast_if_small(sections), list(SECTION))
+    spark, seen = files.sparkSession, Observation()
+    is_direct = F.col("header").isin(*ACCEPTED_HEADERS) & ~F.col("has_name_chunk")
+    known_header = F.when(is_direct, F.col("header"))
+    layout = F.struct(known_header.alias("header"), (is_direct & F.col("is_chunk")).alias("is_chunk"))
+    described = _described(files, path).where("has_lines").withColumn("layout", layout)
+    described = materialise(described.observe(seen, F.collect_set("layout").alias("layouts")))
+
+    def scan(header: str | None, is_chunk: bool) -> DataFrame:
+        own = described.where(F.col("layout.header").eqNullSafe(header) & (F.col("layout.is_chunk") == is_chunk))
+        if header is None:
+            lines = _scan(own).join(broadcast_if_small(own.select("location", "file_path", "header")), "location")
+        else:
+            name = _name_of_chunk() if is_chunk else _name_of_file(spark, path)
+            lines = _scan(own).withColumns({"file_path": name, "header": F.lit(header)})
+        return lines.select("file_path", "header", "line_text")
+
+    scans = [scan(*own) for own in sorted(map(tuple, seen.get["layouts"]), key=repr)]
+    return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], LINE_SCHEMA)
 
 
 def restore_uploads(
@@ -101,8 +83,13 @@ def restore_uploads(
     text = F.col("line_text")
     # A blank line keeps a byte-order mark in the middle of a file from opening a chunk and being dropped.
     inner_mark = (F.col("chunk") > 0) & text.startswith(_BYTE_ORDER_MARK)
+    name, is_safe = F.col("file_path"), F.col("file_path").rlike(_FOLDER_SAFE_NAME)
+    chunks = _in_chunks(lines, lines_per_chunk)
+    names = chunks.where(~is_safe & (F.col("line_no") == F.col("first_no")))
+    names = names.withColumns({"chunk": F.lit(_NAME_CHUNK), "line_text": F.concat(F.lit("~"), F.hex(name))})
+    upload = F.when(is_safe, name).otherwise(F.concat(F.lit("~"), F.sha2(name, 256)))
     (
-        spread(_in_chunks(lines, lines_per_chunk).withColumnRenamed("file_path", "upload"), *layout)
+        spread(chunks.unionByName(names).withColumn("upload", upload), *layout)
         .sortWithinPartitions(*layout, "line_no")
         .select(*layout, F.when(inner_mark, F.concat(F.lit("\n"), text)).otherwise(text).alias("value"))
         .write.partitionBy(*layout)
@@ -124,26 +111,77 @@ def _in_chunks(lines: DataFrame, lines_per_chunk: int | None) -> DataFrame:
     return lines.join(extents, "file_path").withColumn("chunk", F.floor(progress * chunks))
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """The ``first_line`` of each split. One task reads a split from its start, so rising ids give its order.
+def _text_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.format("text").schema("value string").options(lineSep="\n", recursiveFileLookup=True)
 
-    Spark would sort all lines to aggregate a string. Carrying the offset in a set makes it hash the splits instead.
-    """
-    return (
-        lines.withColumn("position", F.monotonically_increasing_id())
-        .groupBy("location", "file_size", "split_start")
-        .agg(F.min_by("line_text", "position").alias("first_line"), F.collect_set("split_start").alias("offset"))
-        .selectExpr("location", "file_size", "offset[0] AS split_start", "first_line")
+
+def _files_under(spark: SparkSession, path: str) -> DataFrame:
+    if not Storage(spark).exists(path):
+        raise InputError(f"input not found: {path}")
+    text = _text_reader(spark).load(path)
+    if not file_count(text):
+        raise InputError(f"no files under {path}")
+    return input_files(text)
+
+
+def _scan(files: DataFrame) -> DataFrame:
+    """The lines of the files that are not blank, and the file and split that each came from."""
+    text = load_files(_text_reader(files.sparkSession), files.select(_unescaped(F.col("location")).alias("path")))
+    return text.select(
+        F.expr("_metadata.file_path AS location"),
+        F.expr("_metadata.file_block_start AS split_start"),
+        without_carriage_return(F.col("value")).alias("line_text"),
+    ).where(has_content(F.col("line_text")))
+
+
+def _described(files: DataFrame, path: str) -> DataFrame:
+    """Per ``location``: its upload's ``file_path`` and ``header``, and how that upload is laid out."""
+    folder, number = (F.nullif(F.regexp_extract("location", _CHUNK_LOCATION, part), F.lit("")) for part in (1, 2))
+    chunk, first_line = number.try_cast("bigint"), F.col("first_line")
+    upload, is_name = Window.partitionBy(F.coalesce(folder, "location")), chunk.eqNullSafe(_NAME_CHUNK)
+    has_lines = first_line.isNotNull() & ~is_name
+    stored_name = F.max(F.when(is_name, F.unhex(F.substr(first_line, F.lit(2))).cast("string"))).over(upload)
+    own_name = F.when(chunk.isNotNull(), _name_of_chunk()).otherwise(_name_of_file(files.sparkSession, path))
+    opening = F.min(F.when(has_lines, F.struct(chunk, "location", "first_line"))).over(upload)
+    return _first_lines(files).select(
+        "location",
+        F.coalesce(stored_name, own_name).alias("file_path"),
+        opening["first_line"].alias("header"),
+        has_lines.alias("has_lines"),
+        chunk.isNotNull().alias("is_chunk"),
+        stored_name.isNotNull().alias("has_name_chunk"),
+    )
+
+
+def _first_lines(files: DataFrame) -> DataFrame:
+    """The ``first_line`` of each ``location``. Files that tasks cannot open themselves are scanned for it."""
+    counts = Observation()
+    peeked = materialise(peek_at_files(files).observe(counts, F.expr("count_if(NOT was_opened) AS unopened")))
+    if not counts.get["unopened"]:
+        return peeked
+    # One task reads a split from its start, so rising ids give its order. Spark would sort all lines to aggregate a
+    # string; carrying the offset in a set makes it hash the splits instead.
+    scanned = (
+        _scan(peeked.where("NOT was_opened"))
+        .withColumn("position", F.monotonically_increasing_id())
+        .groupBy("location", "split_start")
+        .agg(F.min_by("line_text", "position").alias("line_text"), F.collect_set("split_start").alias("offset"))
+        .groupBy("location")
+        .agg(F.expr("min_by(line_text, offset[0]) AS scanned_line"))
     )
+    return peeked.join(scanned, "location", "left").withColumn("first_line", F.coalesce("first_line", "scanned_line"))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
-def _file_path(spark: SparkSession, path: str) -> Column:
-    """The name of the upload that the URI in ``location`` belongs to."""
+def _name_of_file(spark: SparkSession, path: str) -> Column:
+    parent = Storage(spark).qualified(path).rpartition("/")[0]
+    return F.substr(_unescaped(F.col("location")), F.lit(len(parent) + 2))
 
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    parent = re.sub(_SCHEME, "", Storage(spark).qualified(path).rpartition("/")[0] + "/")
-    location = F.regexp_replace(unescaped(F.col("location")), _SCHEME, "")
-    upload = F.regexp_extract(location, _CHUNK_LOCATION, 1)
-    return F.when(upload != "", unescaped(upload)).otherwise(F.substr(location, F.lit(len(parent) + 1)))
+def _name_of_chunk() -> Column:
+    """A name is escaped once as a folder and again in the URI. Most hold no escapes but those of slashes."""
+    name = F.expr("replace(substring_index(substring_index(location, '/upload=', -1), '/', 1), '%252F', '/')")
+    return F.when(name.contains("%"), _unescaped(_unescaped(name))).otherwise(name)

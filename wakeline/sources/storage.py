@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -18,6 +18,25 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``location`` of every file that the rows are read from, empty ones too. The list stays in the JVM."""
+    spark = rows.sparkSession
+    locations = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    listed = DataFrame(spark._jsparkSession.createDataset(locations, _string_encoder(spark)).toDF(), spark)
+    return listed.selectExpr("regexp_replace(value, '^([^/]*:)///', '$1/') AS location")
+
+
+def load_files(reader: DataFrameReader, paths: DataFrame) -> DataFrame:
+    """What the reader reads from the files named in the column ``path``. The list stays in the JVM."""
+    spark = paths.sparkSession
+    no_wildcards = paths.selectExpr(r"regexp_replace(path, r'[*?\[\]{}\\]', r'\\$0')")
+    return DataFrame(reader._jreader.load(getattr(no_wildcards._jdf, "as")(_string_encoder(spark)).collect()), spark)
+
+
+def _string_encoder(spark: SparkSession) -> Any:
+    return getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+
+
 class Storage:
     """The Hadoop file system calls that DataFrame readers and writers do not offer."""
 

@@ -8,26 +8,29 @@ from wakeline.operators.parsing import check_lines, good_reports, rejected_lines
 from wakeline.plans.layout import QUARANTINE
 from wakeline.schema import POSITION_TYPES, as_ddl
 from wakeline.sources.publishing import append_once, read_stored
-from wakeline.sources.raw_files import scan_lines, with_file_headers
+from wakeline.sources.raw_files import lines_of
 from wakeline.sources.scratch import materialise
 from wakeline.sources.storage import join_path
 from wakeline.streaming.running import for_each_batch, watch_files
 
 LOADED = "positions"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def start_loading(spark: SparkSession, inbox: str, folder: str, interval: str | None = None) -> list[StreamingQuery]:
     """Append each new file's good rows to ``positions/`` and its other lines to ``quarantine/``.
 
-    An upload must land whole, by a rename or an atomic put.
+    An upload must land whole, by a rename or an atomic put. The stream carries only the names of the new files, and
+    each batch reads them as the batch job does.
     """
 
-    def load(lines: DataFrame, batch: int) -> None:
-        checked = materialise(check_lines(with_file_headers(lines, inbox)).drop("header"))
+    def load(files: DataFrame, batch: int) -> None:
+        checked = materialise(check_lines(lines_of(files, inbox)).drop("header"))
         append_once(good_reports(checked), join_path(folder, LOADED), batch)
         append_once(rejected_lines(checked), join_path(folder, QUARANTINE), batch)
 
-    return [for_each_batch(scan_lines(watch_files(spark), inbox), load, folder, interval)]
+    landed = watch_files(spark).load(inbox, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
+    return [for_each_batch(landed.selectExpr("_metadata.file_path AS location"), load, folder, interval)]
 
 
 def read_loaded(spark: SparkSession, folder: str) -> DataFrame:
