@@ -2,11 +2,15 @@
 
 import json
 import os
+import re
 from datetime import date
 from itertools import count
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -36,9 +40,14 @@ from wakeline.schema import DAY_KEY
 from wakeline.sources import tables
 from wakeline.sources.scratch import materialise
 from wakeline.sources.storage import Storage
-from wakeline.streaming import replay, serving, silence, uploads
+from wakeline.streaming import first_sightings, replay, running, serving, silence, uploads
 from wakeline.streaming.adaptive import AdaptiveForest
-from wakeline.streaming.current_tables import read_latest_positions, start_latest_positions
+from wakeline.streaming.current_tables import (
+    read_hourly_quality,
+    read_latest_positions,
+    start_latest_positions,
+    start_quality_monitor,
+)
 from wakeline.streaming.feed import read_feed
 from wakeline.streaming.running import await_all
 from wakeline.streaming.upserts import PositionStore
@@ -82,25 +91,15 @@ def forest(training_vectors, tmp_path_factory):
     return trained
 
 
-@pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        pytest.param(streams.stream_raw_files, streams_sql.STREAM_RAW_FILES, id="uploads"),
-        pytest.param(streams.stream_first_deliveries, streams_sql.STREAM_FIRST_DELIVERIES, id="first deliveries"),
-        pytest.param(streams.stream_new_cell_alerts, streams_sql.STREAM_NEW_CELL_ALERTS, id="new cells"),
-        pytest.param(streams.stream_latest_position, streams_sql.STREAM_LATEST_POSITION, id="latest positions"),
-        pytest.param(streams.stream_quality_monitor, streams_sql.STREAM_QUALITY_MONITOR, id="quality"),
-        pytest.param(streams.stream_silence_alerts, streams_sql.STREAM_SILENCE_ALERTS, id="silences"),
-        pytest.param(streams.upsert_vessel_days, streams_sql.UPSERT_VESSEL_DAYS, id="vessel-days"),
-    ],
-)
-def test_a_crash_between_storing_a_batch_and_committing_it(spark, odd_tables, monkeypatch, query, statement):
-    move, land_waves, crashes = Storage.move, replay.land_waves, []
+@pytest.fixture
+def crashes(monkeypatch) -> list[str]:
+    """Makes a replay stop once, when a later batch has stored its first folder but is not committed, and resume."""
+    move, land_waves, stopped_at = Storage.move, replay.land_waves, []
 
     def move_then_crash(storage: Storage, source: str, target: str) -> None:
         move(storage, source, target)
-        if target.endswith(("/batch=2", "/_applied/2")) and not crashes:
-            crashes.append(target)
+        if re.search("/(batch=|_applied/)[2-9]$", target) and not stopped_at:
+            stopped_at.append(target)
             raise RuntimeError("stopped by the test")
 
     def land_with_restart(session, staged: str, start) -> None:
@@ -116,10 +115,66 @@ def test_a_crash_between_storing_a_batch_and_committing_it(spark, odd_tables, mo
 
     monkeypatch.setattr(Storage, "move", move_then_crash)
     monkeypatch.setattr(replay, "land_waves", land_with_restart)
+    return stopped_at
+
+
+def stored_rows(folder: str) -> int:
+    """The rows in all Parquet files under the folder, replaced versions included."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        pytest.param(streams.stream_raw_files, streams_sql.STREAM_RAW_FILES, id="uploads"),
+        pytest.param(streams.stream_first_deliveries, streams_sql.STREAM_FIRST_DELIVERIES, id="first deliveries"),
+        pytest.param(streams.stream_new_cell_alerts, streams_sql.STREAM_NEW_CELL_ALERTS, id="new cells"),
+        pytest.param(streams.stream_latest_position, streams_sql.STREAM_LATEST_POSITION, id="latest positions"),
+        pytest.param(streams.stream_quality_monitor, streams_sql.STREAM_QUALITY_MONITOR, id="quality"),
+        pytest.param(streams.stream_silence_alerts, streams_sql.STREAM_SILENCE_ALERTS, id="silences"),
+        pytest.param(streams.upsert_vessel_days, streams_sql.UPSERT_VESSEL_DAYS, id="vessel-days"),
+        pytest.param(streams.upsert_positions, streams_sql.UPSERT_POSITIONS, id="positions"),
+    ],
+)
+def test_a_crash_between_storing_a_batch_and_committing_it(spark, odd_tables, crashes, query, statement):
     assert_same_rows(query(spark, odd_tables), run_sql(statement, odd_tables), tolerance=1e-7)
     assert crashes
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_vessel_days,
+        streams.stream_anomaly_scores,
+        streams.stream_active_vessels,
+        streams.serve_score_requests,
+    ],
+)
+def test_a_batch_that_was_stored_but_never_committed_is_run_again_without_effect(spark, odd_tables, monkeypatch, query):
+    land_waves, start_query, checkpoints, lost = replay.land_waves, running._start, set(), []
+
+    def start_and_note(writer, folder: str, interval: str | None):
+        checkpoints.add(Path(urlsplit(folder).path, running.CHECKPOINT))
+        return start_query(writer, folder, interval)
+
+    def land_and_lose_commits(session, staged: str, start) -> None:
+        def start_twice(folder: str):
+            await_all(start(folder))
+            for checkpoint in checkpoints:
+                lost.append(max(checkpoint.glob("commits/[0-9]*"), key=lambda commit: int(commit.name)))
+                lost[-1].unlink()
+                lost[-1].with_name(f".{lost[-1].name}.crc").unlink(missing_ok=True)
+            return start(folder)
+
+        land_waves(session, staged, start_twice)
+
+    undisturbed = query(spark, odd_tables).toArrow()
+    monkeypatch.setattr(running, "_start", start_and_note)
+    monkeypatch.setattr(replay, "land_waves", land_and_lose_commits)
+    assert_same_rows(query(spark, odd_tables), undisturbed, tolerance=1e-7)
+    assert lost and len(undisturbed)
+
+
 @pytest.mark.parametrize("waves", [1, 9])
 def test_results_do_not_depend_on_how_the_feed_is_cut_into_batches(spark, odd_tables, tmp_path, waves):
     def start(feed):
@@ -131,15 +186,65 @@ def test_results_do_not_depend_on_how_the_feed_is_cut_into_batches(spark, odd_ta
     assert_same_rows(silence.read_silence_alerts(spark, alerts), run_sql(streams_sql.STREAM_SILENCE_ALERTS, odd_tables))
 
 
-def test_a_short_log_gets_few_state_partitions_and_the_session_stays_as_it_was(spark, odd_tables, tmp_path):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+def test_a_replay_keeps_the_state_partitions_that_the_session_asks_for(spark, odd_tables, tmp_path):
+    partitions = spark.sparkContext.defaultParallelism + 3
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         replay.replay_log(tables.feed(spark, odd_tables), lambda feed: start_latest_positions(feed, str(tmp_path)))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
-    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == partitions
     expected = run_sql(streams_sql.STREAM_LATEST_POSITION, odd_tables)
     assert_same_rows(read_latest_positions(spark, str(tmp_path)), expected)
 
 
+def test_the_quality_monitor_counts_deliveries_that_land_after_one_from_far_ahead(spark, inbox, output):
+    for landed in ([delivery(1, at=60 * DAY)], [delivery(2)], [delivery(3), delivery(4, None)], [delivery(5, at=HOUR)]):
+        await_all(start_quality_monitor(inbox.feed_with(*landed), output))
+    hours = read_hourly_quality(spark, output).orderBy("hour_start").select("delivery_count", "bad_count", "alert")
+    assert hours.collect() == [(3, 1, True), (1, 0, False), (1, 0, False)]
+
+
+def test_twenty_updates_write_twenty_latest_positions(spark, inbox, output):
+    await_all(start_latest_positions(inbox.feed_with(*(delivery(n, n) for n in range(500))), output))
+    await_all(start_latest_positions(inbox.feed_with(*(delivery(500 + n, n, HOUR) for n in range(20))), output))
+    assert stored_rows(output) == 500 + 20
+    assert dict(read_latest_positions(spark, output).groupBy("usable_count").count().collect()) == {1: 480, 2: 20}
+
+
+def test_twenty_updates_write_twenty_positions_until_they_are_compacted(spark, output):
+    store = PositionStore(spark, output)
+    store.start_from(frame(spark, fleet(100, 2)))
+    store.apply(frame(spark, [delivery(n, n, 3 * HOUR) for n in range(1, 21)], FEED), 0)
+    assert stored_rows(output) == 600 + 20
+    before, untouched = store.read().toArrow(), set(Path(output, "day=2024-03-11").iterdir())
+    store.changes.compact()
+    assert_same_rows(store.read(), before)
+    assert spark.read.parquet(output).where("origin = 'replaced'").count() == 20
+    assert set(Path(output, "day=2024-03-11").iterdir()) == untouched
+
+
+def test_the_state_of_new_cell_alerts_holds_only_alerts(spark, inbox, output):
+    visited = first_sightings.visited_cells(frame(spark, fleet(30, 1)))
+    familiar, unknown = [delivery(n, n) for n in range(1, 31)], [delivery(100 + n, 100 + n) for n in range(30)]
+    feed = inbox.feed_with(*familiar, *unknown, delivery(200, 1, lat=50.0), delivery(201, 1, HOUR, lat=50.5))
+    (query,) = first_sightings.start_new_cell_alerts(feed, visited, output)
+    await_all([query])
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert first_sightings.read_new_cell_alerts(spark, output).drop("first_received_at").collect() == [(1, 50, 20, 1)]
+
+
+def test_serving_opens_only_the_responses_of_its_own_days(spark, forest, inbox, output):
+    def serve(number: int) -> None:
+        request = {"request_id": number, "received_at": arrival(number * DAY), "payload": "," * 17}
+        requests = serving.read_requests(spark, inbox.land(request, schema=REQUESTS))
+        await_all(serving.start_serving(requests, forest, output))
+
+    serve(0)
+    # The first day's responses are corrupted on purpose.
+    for path in Path(output).glob("received_day=*/*/*.parquet"):
+        path.write_bytes(b"junk")
+    serve(1)
+    assert pd.read_parquet(f"{output}/received_day=2024-03-11").status.tolist() == ["ok"]
+
+
 def test_a_job_with_an_interval_keeps_taking_what_lands(spark, inbox, output):
     (query,) = start_latest_positions(inbox.feed_with(delivery(1, at=HOUR, lat=11.0)), output, interval="1 second")
     try:
@@ -211,8 +316,9 @@ def test_requests_are_answered_once_in_any_order_and_bad_ones_stop_nothing(spark
     assert of_zeros == of_blanks < of_extreme
 
 
-def test_position_batches_may_come_in_any_order_and_more_than_once(spark, odd_tables, output):
-    store, feed = PositionStore(spark, output), tables.feed(spark, odd_tables)
+@pytest.mark.parametrize("batches_per_compaction", [2, 100])
+def test_position_batches_may_come_in_any_order_and_more_than_once(spark, odd_tables, output, batches_per_compaction):
+    store, feed = PositionStore(spark, output, batches_per_compaction), tables.feed(spark, odd_tables)
     store.start_from(tables.positions(spark, odd_tables))
     earlier, later = feed.where("received_at < '2024-03-13'"), feed.where("received_at >= '2024-03-13'")
     for batch, deliveries in enumerate([later, earlier, earlier]):
@@ -239,6 +345,9 @@ def test_the_adaptive_forest_gets_used_to_a_lasting_change_however_days_are_batc
     flagged = at_once.read_scores().toPandas().groupby("day").is_anomaly.sum()
     assert flagged.iloc[0] == 20 and flagged.iloc[-1] <= 2
 
+    first_threshold, *renewed = at_once.read_scores().toPandas().groupby("day").threshold.max()
+    assert first_threshold == forest.load_threshold() and len({first_threshold, *renewed}) == 3
+
     samples = at_once.current_samples().toPandas()
     assert set(samples.groupby("tree").size()) == {32}
     assert set(samples.learned_on) == {date(2024, 3, 11), date(2024, 3, 12)}

@@ -47,7 +47,7 @@ def serve_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     forest, folder = ArchiveRun(spark, tables_dir).forest, scratch_folder(spark, "responses")
     logged = tables.score_requests(spark, tables_dir)
     replay_log(logged, lambda requests: serving.start_serving(requests, forest, folder), read=serving.read_requests)
-    return serving.read_responses(spark, folder).drop("received_micros")
+    return serving.read_responses(spark, folder).drop("received_day")
 
 
 def stream_vessel_days(spark: SparkSession, tables_dir: str) -> DataFrame:

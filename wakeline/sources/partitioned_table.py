@@ -1,16 +1,20 @@
-"""A partitioned Parquet table that is kept current batch by batch."""
+"""Partitioned Parquet tables that are kept current batch by batch."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wakeline.sources.publishing import REPLACED, STAGING, read_stored, version_label
+from wakeline.sources.publishing import REPLACED, STAGING, append_once, read_stored, version_label
 from wakeline.sources.scratch import materialise
 from wakeline.sources.storage import Storage, join_path
 
 PENDING = "_pending"
 APPLIED = "_applied"
+CHANGES = "_changes"
+BATCHES_PER_COMPACTION = 200
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class PartitionedTable:
@@ -52,14 +56,10 @@ class PartitionedTable:
         """Make ``rows`` the content of the partitions they fall in, unless this batch was applied before."""
         if self.has_applied(batch):
             return
-        attempt = join_path(self.folder, STAGING, version_label())
-        # Rebalancing gives each partition few files, yet splits one that is too large for a task.
-        balanced = rows.selectExpr(*self.schema.names).hint("rebalance", self.partition_column)
-        balanced.write.parquet(attempt, partitionBy=self.partition_column)
-        self._storage.move(attempt, join_path(self.folder, PENDING, str(batch)))
+        self._storage.move(self._staged(rows), join_path(self.folder, PENDING, str(batch)))
         self._finish_pending()
 
-    def merge(self, changes: DataFrame, batch: int | str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(self, changes: DataFrame, batch: int | str, combine: Combine) -> None:
         """Replace the partitions that ``changes`` touches by ``combine(their stored rows, changes)``.
 
         The changes are computed even for a batch that was applied before, as a stateful stream commits its state
@@ -74,6 +74,21 @@ class PartitionedTable:
         """Insert the rows, replacing stored rows that have the same keys."""
         self.merge(rows, batch, lambda stored, changes: stored.join(changes, list(keys), "anti").unionByName(changes))
 
+    def append(self, rows: DataFrame, batch: int | str) -> None:
+        """Add a batch to the partitions it falls in, as a subfolder of each, except to those that already have it."""
+        attempt = self._staged(rows)
+        for partition in self._storage.names(attempt):
+            target = join_path(self.folder, partition, f"batch={batch}")
+            if not self._storage.exists(target):
+                self._storage.move(join_path(attempt, partition), target)
+
+    def _staged(self, rows: DataFrame) -> str:
+        attempt = join_path(self.folder, STAGING, version_label())
+        # Rebalancing gives each partition few files, yet splits one that is too large for a task.
+        balanced = rows.selectExpr(*self.schema.names).hint("rebalance", self.partition_column)
+        balanced.write.parquet(attempt, partitionBy=self.partition_column)
+        return attempt
+
     def _finish_pending(self) -> None:
         for batch in self._storage.names(join_path(self.folder, PENDING)):
             pending = join_path(self.folder, PENDING, batch)
@@ -83,3 +98,36 @@ class PartitionedTable:
                     self._storage.move(current, join_path(self.folder, REPLACED, batch, partition))
                 self._storage.move(join_path(pending, partition), current)
             self._storage.move(pending, join_path(self.folder, APPLIED, batch))
+
+
+class DeferredMerges:
+    """Changes that wait beside a table, so that a batch writes only its own rows instead of whole partitions.
+
+    Readers combine the table with the waiting changes, and every ``batches_per_compaction`` batches these are merged
+    in for good. ``combine`` must give the same result however often it meets a change, as taking the latest version
+    does; a repeated batch or a stop in the middle of a compaction is then harmless.
+    """
+
+    def __init__(self, table: PartitionedTable, combine: Combine, batches_per_compaction: int = BATCHES_PER_COMPACTION):
+        self._table, self._combine, self._batches_per_compaction = table, combine, batches_per_compaction
+        self._storage, self._folder = Storage(table.spark), join_path(table.folder, CHANGES)
+
+    def add(self, changes: DataFrame, batch: int | str) -> None:
+        append_once(changes.selectExpr(*self._table.schema.names), self._folder, batch)
+        if len(self._storage.names(self._folder)) >= self._batches_per_compaction:
+            self.compact()
+
+    def read(self) -> DataFrame:
+        waiting = self._storage.names(self._folder)
+        return self._combine(self._table.read(), self._changes(waiting)) if waiting else self._table.read()
+
+    def compact(self) -> None:
+        """Merge the waiting changes in, after which any Parquet reader sees the current rows."""
+        waiting, label = self._storage.names(self._folder), version_label()
+        if waiting:
+            self._table.merge(self._changes(waiting), label, self._combine)
+            self._storage.move(self._folder, join_path(self._table.folder, REPLACED, label, CHANGES))
+
+    def _changes(self, batches: Sequence[str]) -> DataFrame:
+        reader = self._table.spark.read.schema(self._table.schema)
+        return reader.parquet(*(join_path(self._folder, batch) for batch in batches))

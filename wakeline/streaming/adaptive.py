@@ -4,6 +4,9 @@ The model is its trees' samples, which start as those of the deployed forest. Wh
 are first scored and then a few of them, drawn anew for each tree, replace that tree's oldest rows. A day is thus
 judged only by what came before it, and behaviour that has become common stops raising alarms. The samples as of
 any day follow from hashes alone, so all days of a batch are handled at once and batch boundaries do not matter.
+
+The threshold is renewed with the trees: it lies ``k`` deviations above the mean score of the sampled rows, which
+stand for the days that the forest remembers. Until anything has been learned, it is the deployed model's.
 """
 
 from dataclasses import replace
@@ -15,12 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline.forest.model import Forest
 from wakeline.forest.scoring import score_in_shards
 from wakeline.forest.training import draw_samples, grow_trees
-from wakeline.operators.anomalies import with_flags
+from wakeline.operators.anomalies import group_threshold, with_flags
+from wakeline.operators.deviation_rules import DEVIATIONS
 from wakeline.operators.features import feature_vectors
 from wakeline.plans.layout import SCORES
 from wakeline.schema import DAY_KEY, as_ddl
 from wakeline.sources.publishing import append_once, read_stored
-from wakeline.sources.scratch import materialise
+from wakeline.sources.scratch import broadcast_if_small, materialise
 from wakeline.sources.storage import Storage, join_path
 from wakeline.streaming.running import for_each_batch
 from wakeline.streaming.vessel_days import closed_vessel_days
@@ -31,15 +35,17 @@ RESULT_SCHEMA = "mmsi bigint, day date, position_count bigint, score double, thr
 # A tree's whole sample is renewed in this many days of feed.
 RENEWAL_DAYS = 32
 BEFORE_FIRST_BATCH = -1
+# The samples of this many trees are scored to set a threshold.
+CALIBRATION_TREES = 16
 
 
 class AdaptiveForest:
     """The learning copy of a deployed forest, kept under ``folder``. The deployed model itself is not changed."""
 
-    def __init__(self, deployed: Forest, folder: str, renewal_days: int = RENEWAL_DAYS):
+    def __init__(self, deployed: Forest, folder: str, renewal_days: int = RENEWAL_DAYS, k: float = DEVIATIONS):
         self.deployed = deployed
         self.folder = folder
-        self._threshold = deployed.load_threshold()
+        self._k, self._first_threshold = k, deployed.load_threshold()
         daily_rows = max(1, deployed.settings.num_samples_per_tree // renewal_days)
         self._daily_draw = replace(deployed.settings, num_samples_per_tree=daily_rows)
         self._sample_types = {
@@ -72,8 +78,13 @@ class AdaptiveForest:
         pool = materialise(self._samples_before(batch).unionByName(drawn.select(*self._sample_types)))
 
         on_eve = pool.withColumn("forest", F.explode(days)).where("learned_on IS NULL OR learned_on < date(forest)")
-        scored = score_in_shards(rows, DAY_KEY, features, grow_trees(self._newest(on_eve), features, settings))
-        flags = with_flags(scored.selectExpr(*DAY_KEY, "reports AS position_count", "score"), self._threshold)
+        samples = materialise(self._newest(on_eve))
+        judged = rows.unionByName(self._calibration_rows(samples), allowMissingColumns=True)
+        scored = materialise(score_in_shards(judged, DAY_KEY, features, grow_trees(samples, features, settings)))
+        thresholds = broadcast_if_small(self._thresholds(scored.where("reports IS NULL")))
+        closed = scored.where("reports IS NOT NULL").join(thresholds, "forest")
+        closed = closed.selectExpr(*DAY_KEY, "reports AS position_count", "score", "threshold")
+        flags = with_flags(closed, F.col("threshold"))
         append_once(flags, join_path(self.folder, SCORES), batch)
         self._store_samples(self._newest(pool.withColumn("forest", F.lit("next"))), batch)
 
@@ -89,9 +100,19 @@ class AdaptiveForest:
         forest = replace(self.deployed, folder=model_folder)
         samples = self.current_samples().withColumn("forest", F.lit(forest.name))
         forest.save(grow_trees(samples, forest.features, forest.settings))
-        forest.save_threshold(self._threshold)
+        scored = score_in_shards(self._calibration_rows(samples), DAY_KEY, forest.features, forest.nodes)
+        forest.save_threshold(self._thresholds(scored).first().threshold)
         return forest
 
+    def _calibration_rows(self, samples: DataFrame) -> DataFrame:
+        some = samples.where(F.col("tree") < CALIBRATION_TREES)
+        return some.select("forest", *DAY_KEY, "learned_on", *self.deployed.features)
+
+    def _thresholds(self, scored_samples: DataFrame) -> DataFrame:
+        spread = scored_samples.groupBy("forest").agg(group_threshold(self._k), F.count("learned_on").alias("learned"))
+        renewed = F.when(F.col("learned") > 0, F.col("threshold")).otherwise(self._first_threshold)
+        return spread.select("forest", renewed.alias("threshold"))
+
     def _newest(self, pool: DataFrame) -> DataFrame:
         tree = Window.partitionBy("forest", "tree")
         recency = F.row_number().over(tree.orderBy(F.desc("learned_on"), F.desc("day"), "draw_no"))

@@ -1,7 +1,4 @@
-"""Tables with one current row per key: feed quality per hour, position per vessel, traffic per day and cell.
-
-Each is a streaming aggregation in update mode, whose changed rows are upserted into a partitioned table.
-"""
+"""Tables with one current row per key: feed quality per hour, position per vessel, traffic per day and cell."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +11,7 @@ from wakeline.functions.values import finite
 from wakeline.operators.cleaning import with_finite_measures
 from wakeline.operators.quality import IS_INCOMPLETE, IS_OUT_OF_RANGE
 from wakeline.schema import CELL
-from wakeline.sources.partitioned_table import PartitionedTable
+from wakeline.sources.partitioned_table import DeferredMerges, PartitionedTable
 from wakeline.sources.publishing import read_stored
 from wakeline.streaming.feed import ON_TIME_SECONDS, on_time_reports
 from wakeline.streaming.running import for_each_batch
@@ -29,32 +26,41 @@ POSITION_SCHEMA = (
 )
 TRAFFIC_SCHEMA = "day date, grid_lat double, grid_lon double, report_count bigint, vessels bigint"
 
-# An hour's counts are tiny, so they stay open long enough to absorb a backlog of files that lands out of order.
-QUALITY_STATE_KEPT = "30 days"
-# The table of latest positions has one row per vessel, and nearly every batch touches all of its few partitions.
+# The table of latest positions has one row per vessel, and every compaction touches all of its few partitions.
 VESSEL_BUCKETS = 4
 
 
 def start_quality_monitor(feed: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Count unusable deliveries per hour of arrival; ``alert`` is set while they are over a tenth of the hour."""
+    """Count unusable deliveries per hour of arrival; ``alert`` is set while they are over a tenth of the hour.
+
+    Each batch's counts are added to the stored ones. No hour ever closes, so deliveries count in any order.
+    """
     missing_key = "mmsi IS NULL OR timestamp IS NULL"
-    hours = (
-        with_finite_measures(feed)
-        .withColumn("timestamp", finite("timestamp"))
-        .withWatermark("received_at", QUALITY_STATE_KEPT)
-        .groupBy(F.window("received_at", "1 hour"))
-        .agg(
-            F.expr("count(*) AS delivery_count"),
-            F.expr(f"count_if({missing_key}) AS missing_key_count"),
-            F.expr(f"count_if({IS_INCOMPLETE}) AS incomplete_count"),
-            F.expr(f"count_if({IS_OUT_OF_RANGE}) AS out_of_range_count"),
-            F.expr(f"count_if({missing_key} OR {IS_INCOMPLETE} OR {IS_OUT_OF_RANGE}) AS bad_count"),
-            F.count_if(delivery_delay() > ON_TIME_SECONDS).alias("late_count"),
+    counted = {
+        "delivery_count": F.lit(True),
+        "missing_key_count": F.expr(missing_key),
+        "incomplete_count": F.expr(IS_INCOMPLETE),
+        "out_of_range_count": F.expr(IS_OUT_OF_RANGE),
+        "bad_count": F.expr(f"{missing_key} OR {IS_INCOMPLETE} OR {IS_OUT_OF_RANGE}"),
+        "late_count": delivery_delay() > ON_TIME_SECONDS,
+    }
+    table = PartitionedTable(feed.sparkSession, folder, f"{QUALITY_SCHEMA}, month date", "month")
+
+    def added_up(stored: DataFrame, added: DataFrame) -> DataFrame:
+        hours = stored.drop("alert").unionByName(added).groupBy("hour_start", "month")
+        totals = hours.agg(*[F.sum(name).alias(name) for name in counted])
+        return totals.withColumn("alert", F.expr("10 * bad_count > delivery_count"))
+
+    def count(deliveries: DataFrame, batch: int) -> None:
+        hours = (
+            with_finite_measures(deliveries)
+            .withColumn("timestamp", finite("timestamp"))
+            .groupBy(F.window("received_at", "1 hour")["start"].alias("hour_start"))
+            .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
         )
-        .selectExpr("window.start AS hour_start", "* EXCEPT (window)", "10 * bad_count > delivery_count AS alert")
-        .withColumn("month", F.trunc(day_of_instant("hour_start"), "month"))
-    )
-    return _keep_current(hours, ["hour_start"], "month", folder, interval)
+        table.merge(hours.withColumn("month", F.trunc(day_of_instant("hour_start"), "month")), batch, added_up)
+
+    return [for_each_batch(feed, count, folder, interval)]
 
 
 def read_hourly_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +68,10 @@ def read_hourly_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_latest_positions(feed: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Keep each vessel's newest position by the ship's clock, however late it comes. State is one row per vessel."""
+    """Keep each vessel's newest position by the ship's clock, however late it comes.
+
+    State is one row per vessel, and a batch writes one row for each vessel that it brings news of.
+    """
     usable = feed.where(F.isnotnull("mmsi") & on_globe() & F.isnotnull(finite("timestamp")) & (delivery_delay() >= 0))
     vessels = (
         with_finite_measures(usable)
@@ -73,11 +82,11 @@ def start_latest_positions(feed: DataFrame, folder: str, interval: str | None =
         )
         .selectExpr("mmsi", "latest.*", "usable_count", f"pmod(hash(mmsi), {VESSEL_BUCKETS}) AS bucket")
     )
-    return _keep_current(vessels, ["mmsi"], "bucket", folder, interval)
+    return [for_each_batch(vessels, _latest_positions(feed.sparkSession, folder).add, folder, interval, "update")]
 
 
 def read_latest_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_stored(spark, folder, POSITION_SCHEMA)
+    return _latest_positions(spark, folder).read().drop("bucket")
 
 
 def start_traffic_map(feed: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
@@ -93,15 +102,19 @@ def start_traffic_map(feed: DataFrame, folder: str, interval: str | None = None)
         .withColumn("day", day_of_instant("window.start"))
         .drop("window")
     )
-    return _keep_current(cells, ["day", *CELL], "day", folder, interval)
+    table, keys = PartitionedTable(feed.sparkSession, folder, cells.schema, "day"), ["day", *CELL]
+    return [for_each_batch(cells, lambda rows, batch: table.upsert(rows, batch, keys), folder, interval, "update")]
 
 
 def read_traffic_map(spark: SparkSession, folder: str) -> DataFrame:
     return read_stored(spark, folder, TRAFFIC_SCHEMA)
 
 
-def _keep_current(
-    updates: DataFrame, keys: list[str], partition_column: str, folder: str, interval: str | None
-) -> list[StreamingQuery]:
-    table = PartitionedTable(updates.sparkSession, folder, updates.schema, partition_column)
-    return [for_each_batch(updates, lambda rows, batch: table.upsert(rows, batch, keys), folder, interval, "update")]
+def _latest_positions(spark: SparkSession, folder: str) -> DeferredMerges:
+    """A vessel's count only rises, so its row with the highest count is the current one."""
+
+    def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        versions = stored.unionByName(changes).groupBy("mmsi")
+        return versions.agg(F.max_by(F.struct(*stored.columns), "usable_count").alias("row")).select("row.*")
+
+    return DeferredMerges(PartitionedTable(spark, folder, f"{POSITION_SCHEMA}, bucket int", "bucket"), newest)

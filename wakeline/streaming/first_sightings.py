@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.geo import grid_cell, on_globe
+from wakeline.partitioning import busy_keys
 from wakeline.schema import BY_REPORT, CELL, FEED_TYPES, MEASURES, REPORT_KEY, as_ddl
 from wakeline.sources.publishing import append_once, read_stored
 from wakeline.sources.scratch import broadcast_if_small, materialise
@@ -18,6 +19,8 @@ NEW_CELL_SCHEMA = "mmsi bigint, grid_lat double, grid_lon double, first_received
 
 # Spark drops rows that lie exactly on the watermark, so it is held back a little from the on-time limit.
 GRACE_SECONDS = 60
+# The deliveries of a busy vessel are looked up in this many lanes, each with a copy of its cells.
+BUSY_VESSEL_LANES = 64
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], first: Column) -> DataFrame:
@@ -51,29 +54,38 @@ def read_first_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visited_cells(archive: DataFrame) -> DataFrame:
-    """Each vessel's distinct cells, numbered and counted, and stored so that no batch reads the archive again.
+    """Per vessel: its distinct ``cells`` and whether it ``is_busy``, stored so that no batch reads the archive again.
 
-    The globe has 65,000 cells, which bounds what a vessel brings to the window.
+    The globe has 65,000 cells, which bounds a vessel's list.
     """
-    vessel = Window.partitionBy("mmsi")
-    numbers = {"cell_no": F.row_number().over(vessel.orderBy(*CELL)), "known_cells": F.count("*").over(vessel)}
-    return materialise(_in_cells(archive).select("mmsi", *CELL).distinct().withColumns(numbers))
+    reports = _in_cells(archive)
+    cells = reports.select("mmsi", "cell_no").distinct().groupBy("mmsi").agg(F.collect_list("cell_no").alias("cells"))
+    return materialise(cells.join(busy_keys(reports, "mmsi"), "mmsi", "left"))
 
 
 def start_new_cell_alerts(
     feed: DataFrame, visited: DataFrame, folder: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append an alert the first time a vessel of :func:`visited_cells` reports from a cell not among its own."""
-    known = visited.where("cell_no = 1").select("mmsi", "known_cells")
+    """Append an alert the first time a vessel of :func:`visited_cells` reports from a cell not among its own.
 
-    def alert(newly_entered: DataFrame, batch: int) -> None:
-        # The batch is brought to the archive's cells, so that those are scanned but not shuffled every time.
-        entered = broadcast_if_small(newly_entered)
-        familiar = visited.join(entered, ["mmsi", *CELL], "semi")
-        append_once(known.join(entered, "mmsi").join(familiar, ["mmsi", *CELL], "anti"), folder, batch)
+    Familiar cells and unknown vessels are dropped before the stream's state, which therefore holds only alerts.
+    """
+    lanes = F.when(F.col("is_busy"), BUSY_VESSEL_LANES).otherwise(1)
+    known = visited.select("mmsi", "cells", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
+    unfamiliar = (
+        _in_cells(feed)
+        .join(broadcast_if_small(visited.where("is_busy").drop("cells")), "mmsi", "left")
+        .withColumn("lane", F.pmod(F.hash("delivery_id"), lanes))
+        .join(broadcast_if_small(known), ["mmsi", "lane"])
+        .where("NOT array_contains(cells, cell_no)")
+        .withColumn("known_cells", F.expr("bigint(size(cells))"))
+    )
+    earliest = F.expr("min(struct(received_at AS first_received_at, known_cells)) AS earliest")
+
+    def append(alerts: DataFrame, batch: int) -> None:
+        append_once(alerts.select("mmsi", *CELL, "earliest.*"), folder, batch)
 
-    cells = first_sightings(_in_cells(feed), ["mmsi", *CELL], F.expr("min(received_at) AS first_received_at"))
-    return [for_each_batch(cells, alert, folder, interval, "update")]
+    return [for_each_batch(first_sightings(unfamiliar, ["mmsi", *CELL], earliest), append, folder, interval, "update")]
 
 
 def read_new_cell_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,4 +93,5 @@ def read_new_cell_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _in_cells(reports: DataFrame) -> DataFrame:
-    return reports.where("mmsi IS NOT NULL").where(on_globe()).withColumns(grid_cell())
+    placed = reports.where("mmsi IS NOT NULL").where(on_globe()).withColumns(grid_cell())
+    return placed.withColumn("cell_no", F.expr("try_cast(grid_lat * 1000 + grid_lon AS int)"))

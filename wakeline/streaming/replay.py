@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.partitioning import SHUFFLE_PARTITIONS
 from wakeline.sources.raw_files import restore_uploads
 from wakeline.sources.scratch import scratch_folder
 from wakeline.sources.storage import Storage, join_path
@@ -18,7 +17,6 @@ from wakeline.streaming.feed import read_feed
 from wakeline.streaming.running import await_all
 
 WAVES = 3
-ROWS_PER_STATE_PARTITION = 100_000
 
 Queries = Sequence[StreamingQuery]
 
@@ -32,11 +30,11 @@ def replay_log(
     """Land rows in order of ``received_at``, never splitting an instant; ``start`` gets the stream from ``read``."""
     arrival = F.unix_micros("received_at")
     quantiles = F.approx_percentile(arrival, [wave / waves for wave in range(1, waves + 1)], 100)
-    row_count, wave_ends = log.agg(F.count("*"), quantiles).first()
+    (wave_ends,) = log.agg(quantiles).first()
     wave = sum(((arrival > end).cast("int") for end in (wave_ends or [])[:-1]), F.lit(0))
-    staged, session = scratch_folder(log.sparkSession, "waves"), _session_for(log.sparkSession, row_count)
+    staged = scratch_folder(log.sparkSession, "waves")
     log.withColumn("wave", wave).write.partitionBy("wave").parquet(staged)
-    land_waves(session, staged, lambda inbox: start(read(session, inbox)))
+    land_waves(log.sparkSession, staged, lambda inbox: start(read(log.sparkSession, inbox)))
 
 
 def replay_uploads(lines: DataFrame, start: Callable[[str], Queries], waves: int = WAVES) -> None:
@@ -52,18 +50,3 @@ def land_waves(spark: SparkSession, staged: str, start: Callable[[str], Queries]
     for wave in sorted(int(name.removeprefix("wave=")) for name in storage.names(staged)):
         storage.move(join_path(staged, f"wave={wave}"), join_path(inbox, f"wave-{wave}"))
         await_all(start(inbox))
-
-
-def _session_for(spark: SparkSession, row_count: int) -> SparkSession:
-    """The session, or a copy with fewer shuffle partitions if it has far more than a log of this size can use.
-
-    Spark never merges the partitions of a stream's state, and each of them writes files in every batch.
-    """
-    enough = max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_STATE_PARTITION)
-    if int(spark.conf.get(SHUFFLE_PARTITIONS)) <= enough:
-        return spark
-    session = spark.newSession()
-    for key, value in {**spark.conf.getAll, SHUFFLE_PARTITIONS: str(enough)}.items():
-        if session.conf.get(key, None) != value and spark.conf.isModifiable(key):
-            session.conf.set(key, value)
-    return session

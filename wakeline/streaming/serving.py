@@ -1,19 +1,20 @@
 """The deployed model as a stream job: CSV scoring requests in, JSON responses out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.forest.model import Forest
 from wakeline.functions.csv_text import decimal_value, has_content, without_carriage_return
+from wakeline.functions.times import day_of_instant
 from wakeline.functions.values import evaluated_once
 from wakeline.schema import REQUEST_TYPES, quoted
-from wakeline.sources.publishing import append_once, read_stored
+from wakeline.sources.partitioned_table import PartitionedTable
+from wakeline.sources.scratch import materialise
 from wakeline.streaming.feed import watch_parquet
 from wakeline.streaming.running import for_each_batch
 
-# The arrival is kept as a number, because Spark cannot push filters down to the timestamps it writes by default.
-RESPONSE_SCHEMA = "request_id bigint, received_micros bigint, status string, line_count int, response string"
+RESPONSE_SCHEMA = "request_id bigint, status string, line_count int, response string, received_day date"
 
 
 def read_requests(spark: SparkSession, inbox: str) -> DataFrame:
@@ -24,49 +25,54 @@ def read_requests(spark: SparkSession, inbox: str) -> DataFrame:
 def start_serving(stream: DataFrame, forest: Forest, folder: str, interval: str | None = None) -> list[StreamingQuery]:
     """Answer each request of the stream once, in whatever order and however often it comes.
 
-    The responses themselves record what has been answered, so no state grows. A repeat has the ``received_at`` of
-    its original, which lets Parquet statistics skip all responses outside a batch's span of time.
+    The responses themselves record what has been answered, so no state grows. They are divided by the day of arrival,
+    and as a repeat has the ``received_at`` of its original, a batch lists and opens only those of its own days.
     """
+    responses = _responses(forest.spark, folder)
 
     def respond(requests: DataFrame, batch: int) -> None:
-        first, last = requests.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
-        if first is None:
-            return
-        answered = read_responses(forest.spark, folder).where(F.col("received_micros").between(first, last))
-        new = requests.distinct().join(answered, "request_id", "anti")
-        append_once(answer(new, forest), folder, batch)
+        days = [day for (day,) in requests.select(day_of_instant("received_at").cast("string")).distinct().collect()]
+        new = requests.distinct().join(responses.read_partitions(days), "request_id", "anti")
+        responses.append(answer(new, forest), batch)
 
     return [for_each_batch(stream, respond, folder, interval)]
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_stored(spark, folder, RESPONSE_SCHEMA)
+    return _responses(spark, folder).read()
 
 
 def answer(requests: DataFrame, forest: Forest) -> DataFrame:
     """One response per distinct request: ``ok`` with a score per line, ``empty`` or ``malformed``.
 
-    A line holds the model's features in order, an empty field meaning 0. Lines are scored as rows of their own, so
-    a long request is spread over tasks.
+    A line holds the model's features in order, an empty field meaning 0. Only the lines of sound requests are scored,
+    as rows of their own, so a long request is spread over tasks.
     """
-    lines = F.filter(F.transform(F.split("payload", "\n"), without_carriage_return), has_content)
-    numbers = F.transform(F.split("line", ","), lambda field: F.when(field == "", 0.0).otherwise(decimal_value(field)))
-    is_valid = f"size(numbers) = {len(forest.features)} AND forall(numbers, number -> abs(number) < double('inf'))"
-    features = [f"IF(is_valid, get(numbers, {no}), 0D) AS {quoted(name)}" for no, name in enumerate(forest.features)]
+
+    def numbers(line: Column) -> Column:
+        return F.transform(F.split(line, ","), lambda field: F.when(field == "", 0.0).otherwise(decimal_value(field)))
+
+    lines = F.filter(F.transform(F.split(F.nvl("payload", F.lit("")), "\n"), without_carriage_return), has_content)
+    is_valid = f"size(line) = {len(forest.features)} AND forall(line, number -> abs(number) < double('inf'))"
+    status = f"""CASE WHEN size(lines) = 0 THEN 'empty'
+                      WHEN forall(lines, line -> {is_valid}) THEN 'ok'
+                      ELSE 'malformed' END"""
+    request = ["request_id", "received_day", "status", "line_count"]
+    parsed = materialise(
+        requests.withColumn("received_day", day_of_instant("received_at"))
+        .select("request_id", "received_day", evaluated_once(lines=F.transform(lines, numbers)))
+        .withColumns({"status": F.expr(status), "line_count": F.size("lines")})
+    )
     vectors = (
-        requests.select("request_id", "received_at", F.posexplode_outer(lines).alias("line_no", "line"))
-        .select("*", evaluated_once(numbers=numbers))
-        .withColumn("is_valid", F.expr(f"coalesce({is_valid}, false)"))
-        .selectExpr("request_id", "unix_micros(received_at) AS received_micros", "line_no", "is_valid", *features)
+        parsed.where("status = 'ok'")
+        .select(*request, F.posexplode("lines").alias("line_no", "line"))
+        .selectExpr(*request, "line_no", *(f"line[{no}] AS {quoted(name)}" for no, name in enumerate(forest.features)))
     )
-    status = "CASE WHEN count(line_no) = 0 THEN 'empty' WHEN every(is_valid) THEN 'ok' ELSE 'malformed' END"
     scores = "transform(sort_array(collect_list(struct(line_no, score))), line -> named_struct('score', line.score))"
-    return (
-        forest.score(vectors, ["request_id", "line_no"])
-        .groupBy("request_id", "received_micros")
-        .agg(
-            F.expr(f"{status} AS status"),
-            F.expr("int(count(line_no)) AS line_count"),
-            F.expr(f"IF(every(is_valid), to_json(named_struct('scores', {scores})), NULL) AS response"),
-        )
-    )
+    response = F.expr(f"to_json(named_struct('scores', {scores})) AS response")
+    answered = forest.score(vectors, ["request_id", "line_no"]).groupBy(*request).agg(response)
+    return answered.unionByName(parsed.where("status != 'ok'").select(*request), allowMissingColumns=True)
+
+
+def _responses(spark: SparkSession, folder: str) -> PartitionedTable:
+    return PartitionedTable(spark, folder, RESPONSE_SCHEMA, "received_day")

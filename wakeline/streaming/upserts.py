@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.operators import merging
 from wakeline.schema import as_ddl
-from wakeline.sources.partitioned_table import PartitionedTable
+from wakeline.sources.partitioned_table import BATCHES_PER_COMPACTION, DeferredMerges, PartitionedTable
 from wakeline.streaming.running import for_each_batch
 
 ARCHIVE_BATCH = "archive"
@@ -39,7 +39,7 @@ class FeedStore(ABC):
 
     @abstractmethod
     def apply(self, deliveries: DataFrame, batch: int | str) -> None:
-        """Merge in a batch of deliveries, unless the table's record shows that batch as applied."""
+        """Take in a batch of deliveries. Taking the same batch again changes nothing."""
 
     @abstractmethod
     def _archive_rows(self, archive: DataFrame) -> DataFrame:
@@ -47,13 +47,23 @@ class FeedStore(ABC):
 
 
 class PositionStore(FeedStore):
-    """One row per vessel and instant with the latest version of that report, in whatever order batches come."""
+    """One row per vessel and instant with the latest version of that report, in whatever order batches come.
+
+    A day holds far more positions than a batch changes, so batches wait as ``changes`` and are merged in now and then.
+    """
 
     column_types = merging.VERSIONED_POSITION_TYPES
     bookkeeping_columns = ("received_at", "day")
 
+    def __init__(self, spark: SparkSession, folder: str, batches_per_compaction: int = BATCHES_PER_COMPACTION):
+        super().__init__(spark, folder)
+        self.changes = DeferredMerges(self.table, merging.keep_latest_versions, batches_per_compaction)
+
+    def read(self) -> DataFrame:
+        return self.changes.read().select(*self.column_types).drop(*self.bookkeeping_columns)
+
     def apply(self, deliveries: DataFrame, batch: int | str) -> None:
-        self.table.merge(merging.delivered_positions(deliveries), batch, merging.keep_latest_versions)
+        self.changes.add(merging.delivered_positions(deliveries), batch)
 
     def _archive_rows(self, archive: DataFrame) -> DataFrame:
         return merging.archived_positions(archive)
