@@ -103,3 +103,21 @@ def test_models_without_training_rows_still_answer(spark):
     reports = frame(spark, [report(5), report(6, is_fishing=-1.0, gear="unknown")])
     assert [row.fishing_probability for row in fishing_probabilities(reports).collect()] == [0.5, 0.5]
     assert [row.predicted_gear for row in predict_gears(reports).collect()] == [None, None]
+
+
+@pytest.mark.parametrize(
+    ("speeds", "is_fishing"),
+    [
+        pytest.param(range(20, 30), lambda speed: speed >= 25, id="high speeds"),
+        pytest.param([102.3, None, -1], lambda speed: speed is not None, id="receiver codes against null"),
+        pytest.param(range(100), lambda speed: speed % 2, id="alternating by knot"),
+    ],
+)
+def test_fishing_model_follows_any_pattern_in_speed(spark, speeds, is_fishing):
+    reports = [
+        report(mmsi, at, speed=speed, is_fishing=float(is_fishing(speed)))
+        for mmsi in range(1, 21)
+        for at, speed in enumerate(speeds)
+    ]
+    held_out = fishing_probabilities(frame(spark, reports)).where("split = 'test'").toPandas()
+    assert pairwise_auc(held_out.fishing_probability, held_out.label) >= 0.98

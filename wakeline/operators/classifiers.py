@@ -8,7 +8,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.values import valid
+from wakeline.functions.geo import floor_to
+from wakeline.functions.values import finite, valid
 from wakeline.operators.cleaning import best_reports
 from wakeline.operators.evaluation import IS_HELD_OUT
 from wakeline.operators.features import feature_vectors
@@ -19,9 +20,8 @@ from wakeline.partitioning import in_repeatable_order
 from wakeline.schema import REPORT_KEY, UNKNOWN_GEAR
 from wakeline.sources.scratch import broadcast_if_small, materialise
 
-# Reports are described to the fishing model in steps of this speed, up to the top one.
+# Reports are described to the fishing model in steps of this speed.
 SPEED_STEP_KNOTS = 0.5
-TOP_BAND_KNOTS = 20
 
 # The gear model sees which share of its time at sea a vessel spends below each of these speeds.
 SPEED_MARKS_KNOTS = (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 12)
@@ -31,22 +31,24 @@ def fishing_probabilities(reports: DataFrame, seed: int = DEFAULT_SEED) -> DataF
     """Per vessel and instant: its ``label``, its ``split`` and the estimated probability that it is fishing.
 
     A report is described by its gear and by bands of speed and distance. Those situations are few, whatever the
-    size of the archive, so a random forest learns from their label counts, which cover every training report, and
-    predicts once per situation.
+    size of the archive, so the model learns from their label counts, which cover every training report, and predicts
+    once per situation. It starts from the share of fishing at each whole knot, which follows any pattern in speed,
+    receiver codes and missing speeds included. A random forest then learns what the rest of the situation adds.
     """
-    situation = ["gear", "speed_band", "port_band", "shore_band"]
+    situation = ["gear", "has_speed", "speed_band", "port_band", "shore_band"]
     points = materialise(
         best_reports(reports)
         .select(
             *REPORT_KEY,
             "gear",
-            F.floor(valid("speed") / SPEED_STEP_KNOTS).alias("speed_band"),
+            finite("speed").isNotNull().alias("has_speed"),
+            floor_to("speed", SPEED_STEP_KNOTS).alias("speed_band"),
             _distance_band("distance_from_port").alias("port_band"),
             _distance_band("distance_from_shore").alias("shore_band"),
             (valid("is_fishing") > 0).cast("int").alias("label"),
         )
+        .withColumn("speed_band", finite("speed_band"))
         .fillna(-1, situation)
-        .withColumn("speed_band", F.expr(f"least(speed_band, {int(TOP_BAND_KNOTS / SPEED_STEP_KNOTS)})"))
         .withColumn("split", _split("label"))
     )
     training_label = F.when(F.col("split") == "train", F.col("label")).alias("label")
@@ -55,26 +57,36 @@ def fishing_probabilities(reports: DataFrame, seed: int = DEFAULT_SEED) -> DataF
     if not gears:
         return points.select(*REPORT_KEY, "split", "label", F.lit(0.5).alias("fishing_probability"))
 
+    training = counts.where("label IS NOT NULL")
+    knot = F.struct("has_speed", floor_to("speed_band", 1.0).alias("knots"))
+    share = (F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("knot_share")
+    knot_shares = broadcast_if_small(training.groupBy(knot.alias("knot")).agg(share))
+    overall_share = training.agg(share).first().knot_share
+
+    def with_shares(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("knot", knot).join(knot_shares, "knot", "left").fillna({"knot_share": overall_share})
+
     def with_features(rows: DataFrame) -> DataFrame:
         # Number 0 stands for a gear that has no training reports.
         numbered = rows.withColumn("gear_no", F.array_position(F.lit(gears), F.col("gear")))
-        return _assemble(numbered.withMetadata("gear_no", _nominal(len(gears) + 1)), ["gear_no", *situation[1:]])
+        numbered = numbered.withMetadata("gear_no", _nominal(len(gears) + 1))
+        return _assemble(numbered, ["gear_no", "knot_share", *situation[2:]])
 
-    training = counts.where("label IS NOT NULL")
-    training = in_repeatable_order(training, [*situation, "label"])
+    training = in_repeatable_order(with_shares(training), [*situation, "label"])
     model = RandomForestRegressor(
+        labelCol="excess",
         weightCol="weight",
-        predictionCol="fishing_probability",
         numTrees=20,
         maxDepth=7,
         maxBins=max(64, len(gears) + 1),
         bootstrap=False,
-        featureSubsetStrategy="3",
+        featureSubsetStrategy="4",
         minWeightFractionPerNode=0.002,
         seed=seed,
-    ).fit(with_features(training))
-    estimates = model.transform(with_features(counts.select(*situation).distinct())).drop("gear_no", "features")
-    return points.join(broadcast_if_small(estimates), situation).select(
+    ).fit(with_features(training.withColumn("excess", F.col("label") - F.col("knot_share"))))
+    estimates = model.transform(with_features(with_shares(counts.select(*situation).distinct())))
+    probability = F.expr("greatest(0, least(1, knot_share + prediction)) AS fishing_probability")
+    return points.join(broadcast_if_small(estimates.select(*situation, probability)), situation).select(
         *REPORT_KEY, "split", "label", "fishing_probability"
     )
 
