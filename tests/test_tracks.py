@@ -6,7 +6,8 @@ from itertools import groupby
 import pytest
 
 from tests.support import DAY, HOUR, MIDNIGHT, assert_same_rows, frame, report, run_sql
-from wakeline.operators.encounters import encounters
+from wakeline.operators import chaining
+from wakeline.operators.encounters import encounters, nearby_pairs
 from wakeline.operators.grounds import fishing_grounds
 from wakeline.operators.hulls import hull_days, split_shared_ids
 from wakeline.operators.sequences import in_blocks, runs, with_next, with_previous
@@ -76,6 +77,14 @@ def test_dividing_crowded_boxes_and_stays_loses_no_contact(spark, odd_tables):
     assert_same_rows(divided, run_sql(tracks_sql.VESSEL_ENCOUNTERS, odd_tables))
 
 
+def test_vessels_side_by_side_are_compared_only_within_neighbouring_slots(spark):
+    reports = frame(spark, [report(mmsi, 60 * minute) for mmsi in (1, 2) for minute in range(360)])
+    pairs = nearby_pairs(reports, max_km=0.5, max_seconds=600, min_port_metres=10_000, rows_per_lot=500)
+    apart = pairs.selectExpr("abs(a.timestamp - b.timestamp) AS seconds").toPandas()
+    assert apart.seconds.max() <= 1200
+    assert (apart.seconds <= 600).sum() == 360 * 21 - 2 * sum(range(11))
+
+
 @pytest.mark.parametrize("tile_cells", [3, 64])
 def test_a_winding_ground_across_longitude_180_is_one(spark, tile_cells):
     winding = [(abs(step % 20 - 10) / 4, (160 + step / 4 + 180) % 360 - 180) for step in range(200)]
@@ -115,6 +124,28 @@ def test_hulls_are_told_apart_from_stray_fixes_and_false_positions(spark):
     assert hull_days(spark.createDataFrame(split)).where("mmsi = 1 AND max_lat > min_lat").isEmpty()
 
 
+def test_hulls_are_told_apart_however_seldom_they_report(spark):
+    reports = [
+        report(hours, (2 * step + turn) * hours * HOUR / 2, lat=lat, lon=lon + step * pace, source=f"hull {turn}")
+        for hours, pace in [(5, 0.0), (7, 0.0), (24, 0.7), (100, 0.0)]
+        for turn, (lat, lon) in enumerate([(10.0, 20.0), (-30.0, 100.0)])
+        for step in range(100)
+    ]
+    found = split_shared_ids(frame(spark, reports)).groupBy("source", "hull_no", "hull_count").count().collect()
+    assert sorted(found) == [("hull 0", 1, 2, 400), ("hull 1", 2, 2, 400)]
+
+
+def test_chaining_a_crowded_id_in_small_lots_finds_the_same_hulls(spark, monkeypatch):
+    monkeypatch.setattr(chaining, "PIECES_PER_LOT", 40)
+    reports = [
+        report(1, 600 * step + 60 * hull, lat=10.0 * hull, lon=step / 50, source=str(hull))
+        for hull in range(1, 7)
+        for step in range(300 - hull)
+    ]
+    found = split_shared_ids(frame(spark, reports)).groupBy("source", "hull_no", "hull_count").count().collect()
+    assert sorted(found) == [(str(hull), hull, 6, 300 - hull) for hull in range(1, 7)]
+
+
 def test_splitting_a_fleet_removes_the_jumps_of_shared_ids(spark, fleet_tables):
     shared = spark.createDataFrame(tracks.split_shared_ids(spark, fleet_tables).where("hull_count > 1").toArrow())
     as_hulls = shared.withColumn("mmsi", shared.mmsi * 10 + shared.hull_no)

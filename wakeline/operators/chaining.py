@@ -2,7 +2,8 @@
 
 A piece has an id ``piece`` within its ``mmsi``, a ``start`` and an ``end`` in seconds, and an ``origin`` and a
 ``destination`` as Earth-centred points in km. A chain can serve as a piece in turn, so long tracks are built up
-from short periods and no task sees more than the ends of what lies in one period.
+from short periods. A task chains at most ``PIECES_PER_LOT`` pieces at once, so the work grows in proportion to an
+id's pieces and is spread over tasks however many they are.
 """
 
 import math
@@ -18,11 +19,26 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE
 from wakeline.functions.times import HOUR
-from wakeline.sources.scratch import materialise
+from wakeline.operators.ordering import with_group_total
+from wakeline.partitioning import spread
+from wakeline.sources.scratch import broadcast_if_small, materialise
 
 # Tasks receive this module with their closure, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PIECES_PER_LOT = 768
+
+# The orders in which the pieces of a crowded period are cut into lots, pass after pass. Time comes first, because
+# consecutive lots never hold interleaved parts of one hull. Where too many hulls are at sea at once for that to help,
+# lots are runs of 500 km tiles instead, and then runs of shifted tiles, which stitch across the first ones' borders.
+_LOT_ORDERS = (
+    ("start",),
+    ("start",),
+    ("floor(origin[2] / 500)", "floor(origin[1] / 500)", "origin[0]"),
+    ("floor(origin[0] / 500 + 0.5)", "floor(origin[2] / 500 + 0.5)", "origin[1]"),
+)
+_PERIOD = ["mmsi", "period"]
+
 
 @dataclass(frozen=True)
 class StepLimits:
@@ -42,18 +58,26 @@ class StepLimits:
 
 
 def chain_pieces(pieces: DataFrame, period_seconds: float, limits: StepLimits) -> DataFrame:
-    """Add ``chain``, the first piece of the chain that a piece joins within its id and period."""
+    """Add ``chain``, the first piece of the chain that a piece joins within its id and period, and its ``step_km``.
 
-    def link(group: pa.Table) -> pa.Table:
-        in_order = group.sort_by([("start", "ascending"), ("piece", "ascending")])
-        first = _predecessors(in_order, limits)
-        for piece in range(len(first)):
-            first[piece] = first[first[piece]]
-        return in_order.append_column("chain", in_order["piece"].take(first))
-
-    in_periods = pieces.withColumn("period", F.floor(F.col("start") / period_seconds))
-    schema = in_periods.withColumn("chain", F.col("piece")).schema
-    return materialise(in_periods.groupBy("mmsi", "period").applyInArrow(link, schema))
+    A period with too many pieces is chained in lots, and the lots' chains are chained again until one lot holds them
+    all or every order has been tried.
+    """
+    in_periods = materialise(pieces.withColumn("period", F.floor(F.col("start") / period_seconds)))
+    chained, was_divided = _chain_in_lots(in_periods, limits, _LOT_ORDERS[0])
+    for order in _LOT_ORDERS[1:]:
+        if not was_divided:
+            break
+        parts = materialise(chains_as_pieces(chained.where("is_divided"), {"period": F.min("period")}))
+        stitched, was_divided = _chain_in_lots(parts, limits, order)
+        stitches = stitched.select("mmsi", F.col("piece").alias("chain"), F.struct("*").alias("stitch"))
+        updates = {
+            "chain": F.expr("coalesce(stitch.chain, chain)"),
+            "step_km": F.expr("IF(piece = stitch.piece, stitch.step_km, step_km)"),
+            "is_divided": F.col("stitch.is_divided"),
+        }
+        chained = materialise(chained.join(stitches, ["mmsi", "chain"], "left").withColumns(updates).drop("stitch"))
+    return chained
 
 
 def chains_as_pieces(chained: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
@@ -67,25 +91,48 @@ def chains_as_pieces(chained: DataFrame, totals: Mapping[str, Column]) -> DataFr
     )
 
 
-def _predecessors(pieces: pa.Table, limits: StepLimits) -> np.ndarray:
-    """For pieces in time order, the place of the piece that each follows; one that opens a chain follows itself.
+def _chain_in_lots(pieces: DataFrame, limits: StepLimits, order: tuple[str, ...]) -> tuple[DataFrame, bool]:
+    """The stored pieces with their chains and ``is_divided``, and whether any period had to be divided."""
+
+    def link(lot: pa.Table) -> pa.Table:
+        in_order = lot.sort_by([("start", "ascending"), ("piece", "ascending")])
+        first, step_km = _predecessors(in_order, limits)
+        for piece in range(len(first)):
+            first[piece] = first[first[piece]]
+        return in_order.append_column("chain", in_order["piece"].take(first)).append_column("step_km", [step_km])
+
+    sizes = pieces.groupBy(*_PERIOD).agg((F.count("*") > PIECES_PER_LOT).alias("is_divided"))
+    crowded = broadcast_if_small(sizes.where("is_divided"))
+    lots = pieces.withColumns({"is_divided": F.lit(False), "lot": F.lit(0)})
+    if any_crowded := not crowded.isEmpty():
+        in_order = [*map(F.expr, order), "start", "piece"]
+        ranked = with_group_total(pieces.join(crowded, _PERIOD), _PERIOD, in_order, F.lit(1), "lot")
+        divided = ranked.withColumn("lot", F.ceil(F.col("lot") / PIECES_PER_LOT))
+        lots = lots.join(crowded, _PERIOD, "anti").unionByName(divided)
+    schema = lots.withColumns({"chain": F.col("piece"), "step_km": F.lit(0.0)}).schema
+    linked = spread(lots, *_PERIOD, "lot").groupBy(*_PERIOD, "lot").applyInArrow(link, schema)
+    return materialise(linked.drop("lot")), any_crowded
+
+
+def _predecessors(pieces: pa.Table, limits: StepLimits) -> tuple[np.ndarray, np.ndarray]:
+    """For pieces in time order: which piece each follows, itself if it opens a chain, and the km of that step.
 
     A piece follows the nearest chain end within the limits. A hull that newly appears is thereby mistaken for a
     silent one until that reports again; so a piece that fits no chain end takes over another chain's past if it
     follows on from it at under half the length of that chain's longest step.
     """
     start, end = pieces["start"].to_numpy(), pieces["end"].to_numpy()
-    origin, destination = np.stack(pieces["origin"].to_numpy()), np.stack(pieces["destination"].to_numpy())
-
-    def step_km(earlier: np.ndarray, piece: int) -> np.ndarray:
-        chord = np.linalg.norm(destination[earlier] - origin[piece], axis=1)
-        km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chord / (2 * EARTH_RADIUS_KM), 1))
-        return np.where(limits.allow(km, start[piece] - end[earlier]), km, np.inf)
+    origin, destination = (
+        pieces[name].combine_chunks().flatten().to_numpy().reshape(-1, 3) / EARTH_RADIUS_KM
+        for name in ("origin", "destination")
+    )
+    all_km = EARTH_RADIUS_KM * np.arccos(np.clip(np.einsum("ik,jk->ij", origin, destination), -1, 1))
+    step_km = np.where(limits.allow(all_km, start[:, None] - end), all_km, np.inf)
 
     before, arrival_km = np.arange(len(pieces)), np.zeros(len(pieces))
     chain_end, after_longest_step, chains = np.zeros(len(pieces), int), np.zeros(len(pieces), int), 1
     for piece in range(1, len(pieces)):
-        km = step_km(chain_end[:chains], piece)
+        km = step_km[piece, chain_end[:chains]]
         nearest = km.argmin()
         if km[nearest] < np.inf:
             before[piece], arrival_km[piece], chain_end[nearest] = chain_end[nearest], km[nearest], piece
@@ -93,10 +140,11 @@ def _predecessors(pieces: pa.Table, limits: StepLimits) -> np.ndarray:
                 after_longest_step[nearest] = piece
             continue
         doubtful = after_longest_step[:chains]
-        gain = arrival_km[doubtful] / 2 - step_km(before[doubtful], piece)
+        gain = arrival_km[doubtful] / 2 - step_km[piece, before[doubtful]]
         if gain.max() > 0:
             mistaken = doubtful[gain.argmax()]
             before[piece], before[mistaken], arrival_km[mistaken] = before[mistaken], mistaken, 0
+            arrival_km[piece] = step_km[piece, before[piece]]
         chain_end[chains] = after_longest_step[chains] = piece
         chains += 1
-    return before
+    return before, arrival_km

@@ -1,5 +1,7 @@
 """Vessels that meet at sea."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ AT_SEA_METRES = 10_000
 
 # A box spans this many contact limits on each axis. Smaller boxes are looked up more often, larger hold more.
 BOX_SPAN = 8
-# A box with more stays than this, or a stay with more reports, is divided among tasks.
+# A box with more stays than this, or a slot with more reports, is divided among tasks.
 ROWS_PER_LOT = 500
 
 
@@ -33,6 +35,28 @@ def encounters(
     fetched and compared. A vessel is thus never paired with itself, however much it reports, and no contact is
     missed: along any axis two points are no farther apart than along the great circle.
     """
+    contacts = (
+        nearby_pairs(reports, max_km, max_seconds, min_port_metres, rows_per_lot)
+        .where(F.abs(F.col("a.timestamp") - F.col("b.timestamp")) <= max_seconds)
+        .select("mmsi_a", "mmsi_b", "a.timestamp", distance_km("a.lat", "a.lon", "b.lat", "b.lon").alias("km"))
+        .where(F.col("km") <= max_km)
+    )
+    return contacts.groupBy("mmsi_a", "mmsi_b", utc_day().alias("day")).agg(
+        F.count_distinct("timestamp").alias("contact_times"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
+        F.min("km").alias("min_distance_km"),
+    )
+
+
+def nearby_pairs(
+    reports: DataFrame, max_km: float, max_seconds: float, min_port_metres: float, rows_per_lot: int
+) -> DataFrame:
+    """The pairs of reports ``a`` and ``b`` that are compared, which include all contacts.
+
+    A stay is cut into slots as long as the time limit. A report meets only its own and the two neighbouring slots of
+    a matching stay, and only if it is within reach of that slot's bounds.
+    """
     # The margin covers rounding in the axes; the exact limits are applied to the reports at the end.
     reach = {**dict.fromkeys("xyz", max_km + 1e-6), "timestamp": max_seconds + 1e-3}
     boxed = (
@@ -42,6 +66,7 @@ def encounters(
         .select("mmsi", "timestamp", "lat", "lon")
         .withColumns(earth_centred_km())
         .withColumn("box", F.xxhash64(*[F.expr(_box_no(axis, limit)) for axis, limit in reach.items()]))
+        .withColumn("slot", F.floor(F.col("timestamp") / reach["timestamp"]))
     )
     matches = materialise(_matching_stays(boxed, reach, rows_per_lot))
     matched = matches.selectExpr("stack(2, mmsi_a, box_a, mmsi_b, box_b) AS (mmsi, box)").distinct()
@@ -49,31 +74,24 @@ def encounters(
 
     def side(name: str) -> DataFrame:
         point = F.struct(*reach, "lat", "lon").alias(name)
-        return points.select(F.col("mmsi").alias(f"mmsi_{name}"), F.col("box").alias(f"box_{name}"), point)
+        return points.select(*(F.col(key).alias(f"{key}_{name}") for key in ("mmsi", "box", "slot")), point)
 
-    near_other_stay = matches.join(side("a"), ["box_a", "mmsi_a"]).where(_within_reach("a", "a", reach))
-    contacts = (
-        salted_join(near_other_stay, side("b"), ["box_b", "mmsi_b"], rows_per_lot)
-        .where(F.abs(F.col("a.timestamp") - F.col("b.timestamp")) <= max_seconds)
-        .select("mmsi_a", "mmsi_b", "a.timestamp", distance_km("a.lat", "a.lon", "b.lat", "b.lon").alias("km"))
-        .where(F.col("km") <= max_km)
-    )
-    return contacts.groupBy("mmsi_a", "mmsi_b", utc_day().alias("day")).agg(
-        F.count_distinct("timestamp").alias("contact_times"),
-        F.min("timestamp").alias("first_timestamp"),
-        F.max("timestamp").alias("last_timestamp"),
-        F.min("km").alias("min_distance_km"),
+    slot_b = ["box_b", "mmsi_b", "slot_b"]
+    near_other_slot = (
+        matches.join(side("a"), ["box_a", "mmsi_a"])
+        .where(_within_reach("a", "a", reach))
+        .drop("low", "high")
+        .withColumn("slot_b", F.expr("explode(sequence(slot_a - 1, slot_a + 1))"))
+        .join(broadcast_if_small(side("b").select(*slot_b, "b.*").groupBy(*slot_b).agg(*_bounds(reach))), slot_b)
+        .where(_within_reach("a", "a", reach))
+        .select("mmsi_a", "a", *slot_b)
     )
+    return salted_join(near_other_slot, side("b"), slot_b, rows_per_lot)
 
 
 def _matching_stays(boxed: DataFrame, reach: dict[str, float], rows_per_lot: int) -> DataFrame:
     """Pairs of stays whose bounds come within reach, with the bounds ``low`` and ``high`` of the second."""
-    stays = materialise(
-        boxed.groupBy("box", "mmsi").agg(
-            F.struct(*[F.min(axis).alias(axis) for axis in reach]).alias("low"),
-            F.struct(*[F.max(axis).alias(axis) for axis in reach]).alias("high"),
-        )
-    )
+    stays = materialise(boxed.groupBy("box", "mmsi").agg(*_bounds(reach)))
     looking = stays.selectExpr("mmsi AS mmsi_a", "box AS box_a", "low AS low_a", "high AS high_a")
     for axis, limit in reach.items():
         first, last = _box_no(f"(low_a.{axis} - {limit}D)", limit), _box_no(f"(high_a.{axis} + {limit}D)", limit)
@@ -86,6 +104,11 @@ def _matching_stays(boxed: DataFrame, reach: dict[str, float], rows_per_lot: int
     )
 
 
+def _bounds(axes: Iterable[str]) -> list[Column]:
+    ends = {"low": F.min, "high": F.max}
+    return [F.struct(*[end(axis).alias(axis) for axis in axes]).alias(name) for name, end in ends.items()]
+
+
 def _box_no(value: str, limit: float) -> str:
     return f"floor({value} / {BOX_SPAN * limit}D)"
 

@@ -2,13 +2,13 @@
 
 Ids that keep jumping are found first, and only their reports are tracked. Reports are reduced to sightings, which
 are chained in three steps: into close-knit stretches within a day, those into tracks within a week, and those
-into whole tracks. The largest group to chain is thus one day's sightings of an id, about one per hull and minute,
-however often the hulls report.
+into whole tracks. A track is a hull if the id keeps returning to it and its points hang together, however seldom
+it reports. No step gathers an id in one task.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.aggregates import aggregates
@@ -16,11 +16,12 @@ from wakeline.functions.geo import distance_km, earth_centred_km, floor_to, on_g
 from wakeline.functions.times import DAY, HOUR, WEEK, utc_day
 from wakeline.operators.chaining import StepLimits, chain_pieces, chains_as_pieces
 from wakeline.operators.cleaning import keyed_reports, with_finite_measures
+from wakeline.operators.ordering import with_group_total
 from wakeline.operators.tracks import TOP_SPEED_KNOTS, impossible_jumps
 from wakeline.sources.scratch import broadcast_if_small, materialise
 
-# One stray fix makes two jumps, so an id is suspect from three in a week.
-SUSPECT_JUMPS_PER_WEEK = 3
+# One stray fix makes two jumps, so an id is suspect from three.
+SUSPECT_JUMPS = 3
 
 # A sighting is all reports of an id in one minute and one small cell; the slack covers that rounding.
 SIGHTING_SECONDS = 60
@@ -35,6 +36,12 @@ FEWEST_SURE_STEPS = 2
 CRUISING_KNOTS = 20.0
 # A lone jump to a track within a week is a spell of false positions, which detection should still see.
 WEEKLY_JUMPS_TO_HULL = 2
+# A hull that reports too seldom for sure steps shows as a track that the id jumps to again and again, after a few
+# sightings at most, and whose own steps are a small share of those jumps. Stray fixes lie about as far from each
+# other as from the vessel.
+FEWEST_RETURNS = 5
+MOST_SIGHTINGS_PER_RETURN = 3
+LONGEST_STEP_PER_JUMP = 0.2
 
 
 def split_shared_ids(reports: DataFrame, max_knots: float = TOP_SPEED_KNOTS) -> DataFrame:
@@ -49,12 +56,13 @@ def split_shared_ids(reports: DataFrame, max_knots: float = TOP_SPEED_KNOTS) ->
 
     sure = StepLimits(max_knots, SLACK_KM, SURE_STEP_SECONDS, SURE_STEP_KM)
     cruising = StepLimits(min(max_knots, CRUISING_KNOTS), SURE_STEP_KM)
-    totals = {name: F.sum(name) for name in ("points", "jumps", "sure_steps")}
+    totals = {name: F.sum(name) for name in ("points", "sightings", "jumps", "jump_km", "sure_steps")}
+    totals["path_km"] = F.sum(F.col("path_km") + F.col("step_km"))
     by_day = chain_pieces(sightings, DAY, sure)
     by_week = chain_pieces(chains_as_pieces(by_day, {**totals, "sure_steps": F.count("*") - 1}), WEEK, cruising)
     overall = chain_pieces(chains_as_pieces(by_week, totals), math.inf, cruising)
 
-    hulls = materialise(_hulls_of_shared_ids(chains_as_pieces(overall, {**totals, "jumps": F.max("jumps")})))
+    hulls = _hulls_of_shared_ids(chains_as_pieces(overall, {**totals, "weekly_jumps": F.max("jumps")}))
     placed = hulls
     for chained in (overall, by_week, by_day):
         chains = placed.select("mmsi", F.col("piece").alias("chain"), "hull_no")
@@ -74,8 +82,8 @@ def hull_days(split_reports: DataFrame) -> DataFrame:
 
 
 def _suspect_ids(reports: DataFrame, max_knots: float) -> DataFrame:
-    weekly = impossible_jumps(reports, max_knots).groupBy("mmsi", F.floor(F.col("to_timestamp") / WEEK)).count()
-    return weekly.where(F.col("count") >= SUSPECT_JUMPS_PER_WEEK).select("mmsi").distinct()
+    jumps = impossible_jumps(reports, max_knots).groupBy("mmsi").count()
+    return jumps.where(F.col("count") >= SUSPECT_JUMPS).select("mmsi")
 
 
 def _sighting_place() -> dict[str, Column]:
@@ -93,28 +101,34 @@ def _sighting_id() -> Column:
 
 def _sightings(sighted: DataFrame, possible: StepLimits) -> DataFrame:
     """Sightings as pieces, with their ``points``; ``jumps`` is 1 if the id's sighting before is out of reach."""
-    in_week = Window.partitionBy("mmsi", F.floor(F.col("start") / WEEK)).orderBy("start", "piece")
-    is_jump = distance_km("before.lat", "before.lon", "lat", "lon") > possible.reach_km(F.expr("start - before.start"))
-    return (
+    sightings = materialise(
         sighted.where("piece IS NOT NULL")
         .withColumns(_sighting_place())
         .groupBy("mmsi", "piece", *_sighting_place())
         .agg(F.count_distinct("timestamp").alias("points"))
-        .withColumn("before", F.lag(F.struct(*_sighting_place())).over(in_week))
-        .withColumns({"jumps": is_jump.cast("int"), "origin": F.array(*earth_centred_km().values())})
-        .selectExpr("mmsi", "piece", "start", "start AS end", "origin", "origin AS destination", "points", "jumps")
     )
+    in_turn = materialise(with_group_total(sightings, ["mmsi"], ["start", "piece"], F.lit(1), "turn"))
+    earlier = in_turn.select("mmsi", (F.col("turn") + 1).alias("turn"), F.struct(*_sighting_place()).alias("before"))
+    km = distance_km("before.lat", "before.lon", "lat", "lon")
+    is_jump = km > possible.reach_km(F.expr("start - before.start"))
+    origin = F.array(*earth_centred_km().values())
+    facts = {"end": F.col("start"), "origin": origin, "destination": origin, "sightings": F.lit(1)}
+    facts |= {"jumps": is_jump.cast("int"), "jump_km": F.when(is_jump, km), "path_km": F.lit(0.0)}
+    described = in_turn.join(earlier, ["mmsi", "turn"], "left").withColumns(facts)
+    return described.select("mmsi", "piece", "start", "points", *facts)
 
 
 def _hulls_of_shared_ids(tracks: DataFrame) -> DataFrame:
-    """An id's busiest track is a hull, and so is every other solid track that the id keeps jumping to."""
-    vessel = Window.partitionBy("mmsi")
-    by_activity = F.row_number().over(vessel.orderBy(F.desc("points"), "start", "piece"))
-    return (
-        tracks.where(F.col("sure_steps") >= FEWEST_SURE_STEPS)
-        .withColumn("is_busiest", by_activity == 1)
-        .where(F.col("is_busiest") | (F.col("jumps") >= WEEKLY_JUMPS_TO_HULL))
-        .select("mmsi", "piece", by_activity.alias("hull_no"))
-        .withColumn("hull_count", F.max("hull_no").over(vessel))
-        .where("hull_count > 1")
+    """An id's busiest solid track is a hull, and so is every other one that the id keeps jumping to."""
+    is_steady = F.expr(
+        f"""jumps >= {FEWEST_RETURNS} AND sightings <= {MOST_SIGHTINGS_PER_RETURN} * jumps
+        AND path_km * jumps <= {LONGEST_STEP_PER_JUMP} * jump_km * (sightings - 1)"""
     )
+
+    def by_activity(some: DataFrame) -> DataFrame:
+        return materialise(with_group_total(some, ["mmsi"], [F.desc("points"), "start", "piece"], F.lit(1), "hull_no"))
+
+    solid = by_activity(materialise(tracks.where((F.col("sure_steps") >= FEWEST_SURE_STEPS) | is_steady)))
+    hulls = by_activity(solid.where(F.expr(f"hull_no = 1 OR weekly_jumps >= {WEEKLY_JUMPS_TO_HULL}") | is_steady))
+    shared = hulls.groupBy("mmsi").agg(F.expr("int(count(*)) AS hull_count")).where("hull_count > 1")
+    return hulls.join(broadcast_if_small(shared), "mmsi").selectExpr("mmsi", "piece", "int(hull_no)", "hull_count")

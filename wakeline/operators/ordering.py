@@ -27,3 +27,28 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: C
 def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order."""
     return with_running_total(rows, order, F.lit(1), name)
+
+
+def with_group_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: Column, name: str
+) -> DataFrame:
+    """Add the total of ``amount`` over each row and the rows of its group before it. Null is a key like any other.
+
+    The sorted table is cut into even ranges, so a large group is summed by many tasks. Only a group that crosses
+    into a range carries a total into it, so the broadcast holds at most one row per range.
+    """
+    ranged = materialise(rows.repartitionByRange(*keys, *order).withColumn("range_no", F.spark_partition_id()))
+    in_range = [*keys, "range_no"]
+    earlier = Window.partitionBy(*keys).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranged.groupBy(*in_range)
+        .agg(F.sum(amount).alias("range_total"))
+        .select(F.struct(*in_range).alias("range_key"), F.sum("range_total").over(earlier).alias("carried"))
+        .where(F.col("carried").isNotNull())
+    )
+    so_far = Window.partitionBy(*in_range).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ranged.join(F.broadcast(carried), F.struct(*in_range) == F.col("range_key"), "left")
+        .withColumn(name, F.coalesce("carried", F.lit(0)) + F.sum(amount).over(so_far))
+        .drop("range_no", "range_key", "carried")
+    )
