@@ -114,3 +114,35 @@ def test_failures_are_reported_with_their_reason(run, base, tmp_path, caplog):
     for reason, arguments in failures.items():
         assert run(*arguments) == 1
         assert reason in caplog.text
+
+
+def test_a_merged_late_delivery_changes_the_published_score_of_its_day(run, base, tmp_path):
+    def scores(table: Path) -> pd.Series:
+        assert run("score", tmp_path, "--table", table) == 0
+        return pd.read_parquet(tmp_path / "scores").set_index(["mmsi", "day"]).score.sort_index()
+
+    archive, merged = base / "archive.parquet", tmp_path / "merged"
+    assert run("rollup", archive, tmp_path) == 0
+    assert run("train", tmp_path, *FEW_TREES, "--table", tmp_path / "vessel_days") == 0
+    before = scores(tmp_path / "vessel_days")
+    write_parquet(tmp_path / "inbox" / "late.parquet", [delivery(1, 2, delay=40 * DAY, distance_from_port=1e6)], FEED)
+    assert run("stream", "merge-vessel-days", tmp_path / "inbox", merged, "--archive", archive) == 0
+    change = scores(merged) - before
+    assert change[change.abs() > 1e-6].index.tolist() == [(2, date(2024, 3, 10))] and change.max() > 0
+
+
+def test_a_record_holds_the_metrics_of_its_model(run, base, tmp_path):
+    def labelled(anomalous: set[int]) -> Path:
+        verdicts = [{"mmsi": n, "track_day": date(2024, 3, 10), "is_anomaly": int(n in anomalous)} for n in (1, 2, 99)]
+        write_parquet(tmp_path / f"{len(anomalous)}.parquet", verdicts)
+        return tmp_path / f"{len(anomalous)}.parquet"
+
+    def recorded_f_scores() -> list[float]:
+        records = [tmp_path / "models" / "model_info.json", *tmp_path.glob("models/registry/*.json")]
+        return [json.loads(record.read_text())["metrics"]["f1"] for record in records]
+
+    assert run("rollup", base / "archive.parquet", tmp_path) == 0
+    assert run("train", tmp_path, *FEW_TREES, "--labels", labelled({99})) == 0
+    assert recorded_f_scores() == [1, 1]
+    assert run("score", tmp_path) == run("evaluate", tmp_path, labelled({1, 99})) == 0
+    assert recorded_f_scores() == pytest.approx([2 / 3, 2 / 3])

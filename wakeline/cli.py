@@ -17,11 +17,11 @@ from wakeline.plans.exploration import run_grain_comparison
 from wakeline.plans.layout import AGGREGATED, MONTHLY_SCORES, VESSEL_DAYS
 from wakeline.plans.monitoring import update_quality_history
 from wakeline.plans.retraining import run_monthly_retraining
-from wakeline.plans.training import models_of, run_training
+from wakeline.plans.training import models_of, open_vessel_days, run_training
 from wakeline.plans.tuning import run_tuning
 from wakeline.queries.catalog import all_queries
 from wakeline.session import get_session
-from wakeline.sources.export import publish_export, read_exported_days
+from wakeline.sources.export import publish_export
 from wakeline.sources.publishing import publish_table
 from wakeline.sources.scratch import materialise
 from wakeline.sources.storage import join_path
@@ -52,6 +52,8 @@ _ARGUMENTS = {
     "--seed": {"type": int, "default": _DEFAULTS.seed, "help": "default %(default)s"},
     "--standardise": {"action": "store_true", "help": "put all features on one scale first"},
     "--k": {"type": float, "default": DEVIATIONS, "help": "flag scores this many deviations above the mean"},
+    "--table": {"help": "read the vessel-days that rollup or merge-vessel-days keeps there, instead of the export"},
+    "--labels": {"help": "measure the model against these verdicts and keep the metrics in its record"},
     "--deploy": {"action": "store_true", "help": "make the best model the current one"},
     "--base": {"help": "the deployment whose current model is used"},
     "--archive": {"help": "the archived reports that the job starts from"},
@@ -94,14 +96,17 @@ def _rollup(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Train a forest on the export and make it the current model."""
-    run_training(spark, options.base, _settings(options), options.standardise)
+    """Train a forest on the export or a stored table, and make it the current model."""
+    days = open_vessel_days(spark, options.base, options.table)
+    labels = day_labels(read_parquet(spark, options.labels)) if options.labels else None
+    run_training(spark, options.base, _settings(options), options.standardise, days, labels)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Score the export with the current model, set its threshold and publish the anomalies."""
-    detection.run_scoring(spark, options.base)
-    detection.run_flagging(spark, options.base, options.k)
+    """Score the export or a stored table with the current model, set its threshold and publish the anomalies."""
+    days = open_vessel_days(spark, options.base, options.table).rows if options.table else None
+    detection.run_scoring(spark, options.base, days)
+    detection.run_flagging(spark, options.base, options.k, days)
 
 
 def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,26 +115,28 @@ def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Measure the published scores against analysts' verdicts, at the current and at other thresholds."""
+    """Measure the published scores against analysts' verdicts, record that, and compare other thresholds."""
     flags, labels = detection.read_flags(spark, options.base), day_labels(read_parquet(spark, options.labels))
-    evaluate_flags(flags, labels).show()
+    metrics = materialise(evaluate_flags(flags, labels))
+    models_of(spark, options.base).record_metrics(metrics.first().asDict())
+    metrics.show()
     tune_threshold(flags, labels).show()
 
 
 def _tune(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare forest settings against analysts' verdicts and save the best model."""
     registry, labels = models_of(spark, options.base), day_labels(read_parquet(spark, options.labels))
-    folder = registry.new_model_folder()
-    run_tuning(_exported_vectors(spark, options.base), labels, folder, seed=options.seed).show()
+    folder, days = registry.new_model_folder(), open_vessel_days(spark, options.base, options.table)
+    run_tuning(feature_vectors(days.rows), labels, folder, seed=options.seed).show()
     log.info("the best model is in %s", folder)
     if options.deploy:
-        registry.deploy(folder, input_data_source=join_path(options.base, AGGREGATED))
+        registry.deploy(folder, input_data_source=days.data_path)
 
 
 def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train the missing monthly models, and publish each day's score under the model of the month before."""
-    vectors, source = _exported_vectors(spark, options.base), join_path(options.base, AGGREGATED)
-    judged = run_monthly_retraining(vectors, source, models_of(spark, options.base), _settings(options), options.k)
+    days, registry = open_vessel_days(spark, options.base, options.table), models_of(spark, options.base)
+    judged = run_monthly_retraining(feature_vectors(days.rows), days.data_path, registry, _settings(options), options.k)
     publish_table(judged, join_path(options.base, MONTHLY_SCORES))
 
 
@@ -155,12 +162,12 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "clean": (_clean, ["input", "base"]),
     "monitor": (_monitor, ["input", "base"]),
     "rollup": (_rollup, ["input", "base"]),
-    "train": (_train, ["base", *_FOREST, "--standardise"]),
-    "score": (_score, ["base", "--k"]),
+    "train": (_train, ["base", *_FOREST, "--standardise", "--table", "--labels"]),
+    "score": (_score, ["base", "--k", "--table"]),
     "detect": (_detect, ["base", *_FOREST, "--standardise", "--k"]),
     "evaluate": (_evaluate, ["base", "labels"]),
-    "tune": (_tune, ["base", "labels", "--seed", "--deploy"]),
-    "retrain": (_retrain, ["base", *_FOREST, "--k"]),
+    "tune": (_tune, ["base", "labels", "--seed", "--deploy", "--table"]),
+    "retrain": (_retrain, ["base", *_FOREST, "--k", "--table"]),
     "stream": (_stream, ["job", "inbox", "output", "--base", "--archive", "--interval"]),
     "query": (_query, ["name", "tables", "--output"]),
 }
@@ -197,7 +204,3 @@ def _parser() -> argparse.ArgumentParser:
 
 def _settings(options: argparse.Namespace) -> ForestSettings:
     return ForestSettings(options.trees, options.samples_per_tree, options.seed)
-
-
-def _exported_vectors(spark: SparkSession, base_folder: str) -> DataFrame:
-    return materialise(feature_vectors(read_exported_days(spark, join_path(base_folder, AGGREGATED))))

@@ -14,6 +14,7 @@ from wakeline.forest.model import NODES
 from wakeline.forest.scoring import score_in_shards
 from wakeline.forest.training import NODE_SCHEMA, ForestSettings, draw_samples, grow_trees
 from wakeline.operators.features import scaling_statistics, standardise_within_groups
+from wakeline.sources.scratch import broadcast_if_small
 from wakeline.sources.storage import Storage, join_path
 
 DESCRIPTION = "forests.json"
@@ -67,4 +68,4 @@ class GroupForests:
     def _scaled(self, vectors: DataFrame) -> DataFrame:
         scalings = self.spark.read.schema(SCALING_SCHEMA).parquet(join_path(self.folder, SCALINGS))
         named = vectors.withColumn("forest", F.col(self.group))
-        return standardise_within_groups(named.join(scalings, "forest"), self.features)
+        return standardise_within_groups(named.join(broadcast_if_small(scalings), "forest"), self.features)

@@ -15,12 +15,12 @@ RECORDS = "registry"
 RECORD_SCHEMA = (
     "model_name string, num_trees int, num_samples_per_tree int, training_rows bigint, rows_per_tree int, "
     "node_count bigint, feature_columns_used array<string>, input_data_source string, etl_metadata_source string, "
-    "model_month date, threshold double"
+    "model_month date, threshold double, metrics map<string, double>"
 )
 
 
 class ModelRegistry:
-    """Records are added, one JSON file per model, and never changed; ``model_info.json`` repeats the current one."""
+    """One JSON record per model, of which only the metrics ever change; ``model_info.json`` repeats the current one."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -61,10 +61,13 @@ class ModelRegistry:
 
     def current(self) -> Forest:
         """The model that was deployed last."""
-        record = read_published_json(self.spark, join_path(self.folder, CURRENT_RECORD))
-        if record is None:
-            raise InputError(f"no model has been deployed in {self.folder}")
-        return Forest.load(self.spark, self.folder_of(record["model_name"]))
+        return Forest.load(self.spark, self.folder_of(self._current_details()["model_name"]))
+
+    def record_metrics(self, metrics: dict[str, float | None]) -> None:
+        """Keep the latest evaluation of the current model in its record."""
+        record = self._current_details() | {"metrics": metrics}
+        publish_json(self.spark, record, join_path(self.folder, RECORDS, f"{record['model_name']}.json"))
+        publish_json(self.spark, record, join_path(self.folder, CURRENT_RECORD))
 
     def current_record(self) -> DataFrame:
         return self._read(CURRENT_RECORD)
@@ -72,5 +75,11 @@ class ModelRegistry:
     def records(self) -> DataFrame:
         return self._read(RECORDS) if self.names() else self.spark.createDataFrame([], RECORD_SCHEMA)
 
+    def _current_details(self) -> dict[str, Any]:
+        record = read_published_json(self.spark, join_path(self.folder, CURRENT_RECORD))
+        if record is None:
+            raise InputError(f"no model has been deployed in {self.folder}")
+        return record
+
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.json(join_path(self.folder, name), schema=RECORD_SCHEMA, multiLine=True, mode="FAILFAST")

@@ -27,17 +27,18 @@ SCORE_SCHEMA = "mmsi bigint, day date, position_count bigint, score double, mode
 SUMMARY_COLUMNS = ("position_count", "avg_speed", "max_speed", "avg_distance_from_port", "avg_lat", "avg_lon")
 
 
-def run_scoring(spark: SparkSession, base_folder: str) -> DataFrame:
-    """Publish the scores of a deployment's export under its current model."""
-    days = read_exported_days(spark, join_path(base_folder, AGGREGATED))
-    return publish_scores(days, models_of(spark, base_folder).current(), base_folder)
+def run_scoring(spark: SparkSession, base_folder: str, days: DataFrame | None = None) -> DataFrame:
+    """Publish the scores of ``days``, by default the deployment's export, under its current model."""
+    return publish_scores(_or_export(days, spark, base_folder), models_of(spark, base_folder).current(), base_folder)
 
 
-def run_flagging(spark: SparkSession, base_folder: str, k: float = DEVIATIONS) -> DataFrame:
+def run_flagging(
+    spark: SparkSession, base_folder: str, k: float = DEVIATIONS, days: DataFrame | None = None
+) -> DataFrame:
     """Set the current model's threshold from its published scores, and publish the days above it."""
     forest = models_of(spark, base_folder).current()
     flags = calibrate(_read_scores(forest, base_folder), forest, k)
-    return publish_anomalies(flags, read_exported_days(spark, join_path(base_folder, AGGREGATED)), base_folder)
+    return publish_anomalies(flags, _or_export(days, spark, base_folder), base_folder)
 
 
 def read_flags(spark: SparkSession, base_folder: str) -> DataFrame:
@@ -102,6 +103,10 @@ def find_outliers_by_gear(
     return with_flags(scores.join(thresholds, "gear"), F.col("threshold"))
 
 
+def _or_export(days: DataFrame | None, spark: SparkSession, base_folder: str) -> DataFrame:
+    return read_exported_days(spark, join_path(base_folder, AGGREGATED)) if days is None else days
+
+
 def _read_scores(forest: Forest, base_folder: str) -> DataFrame:
     scores = read_published_table(forest.spark, join_path(base_folder, SCORES), SCORE_SCHEMA)
     if any(row.model_name != forest.name for row in scores.take(1)):

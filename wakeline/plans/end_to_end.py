@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import asdict
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from wakeline.operators.deviation_rules import DEVIATIONS
 from wakeline.plans.detection import read_flags, run_flagging, run_scoring
 from wakeline.plans.etl import run_vessel_day_etl
 from wakeline.plans.layout import AGGREGATED, RAW
-from wakeline.plans.training import run_training
+from wakeline.plans.training import open_vessel_days, run_training
 from wakeline.sources.publishing import publish_json, read_published_json
 from wakeline.sources.storage import Storage, join_path
 
@@ -34,11 +35,12 @@ def run_detection(
     and the next run carries on from there, unless the raw files or the settings have changed in the meantime.
     """
     raw, progress_path = join_path(base_folder, RAW), join_path(base_folder, PROGRESS_FILE)
+    export = cache(lambda: open_vessel_days(spark, base_folder))
     stages = {
         "export": lambda: run_vessel_day_etl(spark, raw, join_path(base_folder, AGGREGATED)),
-        "train": lambda: run_training(spark, base_folder, settings, standardise),
-        "score": lambda: run_scoring(spark, base_folder),
-        "flag": lambda: run_flagging(spark, base_folder, k),
+        "train": lambda: run_training(spark, base_folder, settings, standardise, export()),
+        "score": lambda: run_scoring(spark, base_folder, export().rows),
+        "flag": lambda: run_flagging(spark, base_folder, k, export().rows),
     }
     inputs = {**_describe_files(spark, raw), **asdict(settings), "standardise": standardise, "k": k}
     progress = read_published_json(spark, progress_path)

@@ -14,7 +14,7 @@ from wakeline.operators.anomalies import group_threshold, with_flags
 from wakeline.operators.deviation_rules import DEVIATIONS
 from wakeline.operators.features import choose_features
 from wakeline.schema import DAY_KEY
-from wakeline.sources.scratch import materialise
+from wakeline.sources.scratch import broadcast_if_small, materialise
 
 FEWEST_TRAINING_DAYS = 30
 RESULT_SCHEMA = (
@@ -37,7 +37,7 @@ def run_monthly_retraining(
     """
     spark, features = vectors.sparkSession, choose_features(vectors.columns, DAY_KEY)
     by_month = vectors.withColumn("model_month", F.trunc("day", "month"))
-    months = materialise(_name_models(by_month, features, (*astuple(settings), float(k))))
+    months = broadcast_if_small(_name_models(by_month, features, (*astuple(settings), float(k))))
     forests = [
         Forest(spark, registry.folder_of(month.forest), settings, features, month.training_rows)
         for month in months.collect()
@@ -62,7 +62,7 @@ def run_monthly_retraining(
     _register(unregistered, scores.where("is_own_month"), input_name, registry, k)
 
     thresholds = registry.records().select(F.col("model_name").alias("forest"), "threshold")
-    judged = scores.where("NOT is_own_month").join(thresholds, "forest")
+    judged = scores.where("NOT is_own_month").join(broadcast_if_small(thresholds), "forest")
     return with_flags(judged.select(*DAY_KEY, "model_month", "training_rows", "score", "threshold"), F.col("threshold"))
 
 

@@ -1,6 +1,7 @@
 """The training job, and the check of exports that goes before it."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +9,22 @@ from pyspark.sql import functions as F
 from wakeline.forest.model import Forest
 from wakeline.forest.registry import ModelRegistry
 from wakeline.forest.training import ForestSettings
-from wakeline.operators.features import feature_vectors
+from wakeline.operators.anomalies import ScoreSpread, with_flags
+from wakeline.operators.deviation_rules import DEVIATIONS
+from wakeline.operators.evaluation import evaluate_flags
+from wakeline.operators.features import DAY_FEATURES, feature_vectors
 from wakeline.operators.sampling import COPY_KEY, number_copies
+from wakeline.plans.etl import read_vessel_days
 from wakeline.plans.layout import AGGREGATED, MODELS
 from wakeline.schema import DAY_KEY
-from wakeline.sources.export import FROM_HEADER, inspect_exports, keyed_days, open_export
+from wakeline.sources.export import FROM_HEADER, Export, inspect_exports, keyed_days, open_export
 from wakeline.sources.scratch import materialise, scratch_scope
 from wakeline.sources.storage import join_path
 
 log = logging.getLogger(__name__)
 
+FROM_TABLE = "table schema"
+
 
 def models_of(spark: SparkSession, base_folder: str) -> ModelRegistry:
     """The registry under a deployment's ``models/``."""
@@ -38,17 +45,40 @@ def check_exports(exports: DataFrame) -> DataFrame:
     )
 
 
+def open_vessel_days(spark: SparkSession, base_folder: str, table_folder: str | None = None) -> Export:
+    """The vessel-days of a stored table, or else of the validated export, as one snapshot for training and scoring."""
+    if table_folder:
+        return Export(materialise(read_vessel_days(spark, table_folder)), DAY_FEATURES, table_folder, FROM_TABLE)
+    export = open_export(spark, join_path(base_folder, AGGREGATED))
+    has_keys = {"mmsi", "date_float_ts"} <= set(export.rows.columns)
+    return replace(export, rows=materialise(keyed_days(export.rows) if has_keys else export.rows))
+
+
 def run_training(
-    spark: SparkSession, base_folder: str, settings: ForestSettings = ForestSettings(), standardise: bool = False
+    spark: SparkSession,
+    base_folder: str,
+    settings: ForestSettings = ForestSettings(),
+    standardise: bool = False,
+    days: Export | None = None,
+    labels: DataFrame | None = None,
 ) -> Forest:
-    """Validate the export under ``aggregated/``, train a forest on it and deploy that under ``models/``."""
-    export, registry = open_export(spark, join_path(base_folder, AGGREGATED)), models_of(spark, base_folder)
-    if {"mmsi", "date_float_ts"} <= set(export.rows.columns):
-        rows, keys = keyed_days(export.rows), DAY_KEY
-    else:
-        rows, keys = number_copies(export.rows), COPY_KEY
+    """Train a forest on ``days``, by default the export under ``aggregated/``, and deploy it under ``models/``.
+
+    With ``labels``, the model's record also tells how well it flags the labelled ones among those days.
+    """
+    registry, details = models_of(spark, base_folder), {}
     with scratch_scope(spark):
-        vectors = materialise(feature_vectors(rows, keys, export.features))
+        days = days or open_vessel_days(spark, base_folder)
+        if set(DAY_KEY) <= set(days.rows.columns) - set(days.features):
+            keys, vectors = DAY_KEY, feature_vectors(days.rows, DAY_KEY, days.features)
+        else:
+            keys, vectors = COPY_KEY, materialise(feature_vectors(number_copies(days.rows), COPY_KEY, days.features))
         trained = Forest.train(vectors, keys, registry.new_model_folder(), settings, standardise)
+        if labels is not None:
+            scores = materialise(trained.score(vectors, keys).select(*keys, "score"))
+            flags = with_flags(scores, ScoreSpread.of(scores).threshold(DEVIATIONS))
+            details["metrics"] = evaluate_flags(flags, labels).first().asDict()
     log.info("trained %s on %d vessel-days", trained.name, trained.training_rows)
-    return registry.deploy(trained.folder, input_data_source=export.data_path, etl_metadata_source=export.column_source)
+    return registry.deploy(
+        trained.folder, input_data_source=days.data_path, etl_metadata_source=days.column_source, **details
+    )

@@ -65,7 +65,7 @@ def train_anomaly_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_folder(spark, "deployment")
     publish_export(rollups.vessel_days(tables.positions(spark, tables_dir)), join_path(base, AGGREGATED))
     training.run_training(spark, base)
-    record = training.models_of(spark, base).current_record().drop("model_month", "threshold")
+    record = training.models_of(spark, base).current_record().drop("model_month", "threshold", "metrics")
     return record.withColumn("feature_columns_used", F.array_join("feature_columns_used", ","))
 
 
@@ -199,7 +199,7 @@ def model_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records that monthly retraining leaves: each model's input, features, settings and threshold."""
     run = ArchiveRun(spark, tables_dir)
     run_monthly_retraining(run.vectors, tables.positions_path(tables_dir), run.registry)
-    records = run.registry.records().drop("rows_per_tree", "node_count", "etl_metadata_source")
+    records = run.registry.records().drop("rows_per_tree", "node_count", "etl_metadata_source", "metrics")
     return records.withColumn("feature_columns_used", F.array_join("feature_columns_used", ","))
 
 
