@@ -8,13 +8,16 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_far_rows_score_high, pairwise_auc, run_sql, standardised
 from wakeline.forest.trees import TreeArrays
+from wakeline.operators.evaluation import IS_HELD_OUT, day_labels
 from wakeline.operators.features import DAY_FEATURES
 from wakeline.queries import features_sql, quality_sql, rollups_sql, streams_sql
 from wakeline.queries.anomalies import CELL_FEATURES, ArchiveRun
 from wakeline.queries.catalog import all_queries
+from wakeline.sources import tables
 
 KEY, FEATURES = ["mmsi", "day"], list(DAY_FEATURES)
 
@@ -200,6 +203,19 @@ def test_motion_features_find_more_of_the_labelled_anomalies(result, days):
     assert f1(rows.is_anomaly, days.label) > f1(plain.is_anomaly, days.label)
 
 
+def test_motion_features_do_no_harm_on_held_out_vessels(spark, large_fleet_tables):
+    """Their gain shows only on the other vessels: on the held-out fifth, the two F-scores are about equal."""
+    labels = day_labels(tables.day_reviews(spark, large_fleet_tables)).withColumn("held_out", F.expr(IS_HELD_OUT))
+    with_motion, plain = (
+        all_queries()[name](spark, large_fleet_tables).join(labels, KEY).toPandas().groupby("held_out")
+        for name in ("score_days_with_motion", "score_standardised_days")
+    )
+    gain, held_out_gain = (
+        f1(a.is_anomaly, a.label) - f1(b.is_anomaly, b.label) for (_, a), (_, b) in zip(with_motion, plain)
+    )
+    assert gain > 0 and held_out_gain > -0.02
+
+
 def test_vessel_scores(result, stated):
     rows = result("score_vessels").set_index("mmsi").sort_index()
     vessels = stated(rollups_sql.VESSEL_ROLLUP).set_index("mmsi").sort_index()
