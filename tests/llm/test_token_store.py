@@ -16,7 +16,7 @@ from wakeline.llm.token_store import read_token_store, write_token_store
 from wakeline.llm.tokenising import batch_encoder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
-AWKWARD_PIECES = [*" \t\n\r\x0b\x0c\x1c\x85\xa0'sΣİé가7!😀", "'re", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
+AWKWARD_PIECES = [*" \t\n\r\x0b\x0c\x1c\x85\xa0'sΣİé가7!.,😀\0\u0301", "'re", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
 
 
 @pytest.fixture(scope="module")

@@ -59,7 +59,7 @@ def write_token_store(
                     "offset": [offset],
                     "n_tokens": [len(ids)],
                     "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
-                    "lengths": [np.diff(offsets) + 1],
+                    "lengths": [np.diff(offsets).astype(np.int64) + 1],
                     "blocks": [pfor.encode(ids, percentile)],
                 }
             )

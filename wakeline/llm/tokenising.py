@@ -1,44 +1,45 @@
 """Token ids of batches of texts under a vocabulary of the tokenizers library, for use inside tasks."""
 
 import json
-from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from wakeline.llm.characters import offsets_of, ranges
+from wakeline.llm.characters import offsets_of, scrambled
 
-REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED_WORD = 48
-ENCODED_AT_ONCE = 2048
+MEMO_SLOTS = 2**21
+MEMO_WORD_BYTES = 24
+MEMO_WORD_IDS = 8
+ENCODED_AT_ONCE = 256
+IDS = pa.list_(pa.uint32())
 
-# Steps of a tokenizer under which a word gets the same ids wherever it stands: normalisers that do not look across
-# white space, and pre-tokenisers that cut at white space and drop it.
+# A word gets the same ids wherever it stands if the normalisers are among these, which do not look across white
+# space, and the text is cut by this splitter, which drops white space and parts a letter from a closing mark.
 _WORDWISE_NORMALISERS = (
     {"type": "NFC"},
-    {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_WORD_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_CLOSING_MARKS = b".,;:!?"
+_WORD_END = "</w>"
 
 
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    If the tokenizer's definition shows that it treats each word alone, a distinct word is encoded only once.
+    If the tokenizer's definition shows that it treats each word alone, the library sees only words it has not lately
+    encoded, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -46,37 +47,80 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.by_word = _treats_words_alone(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._memo = _WordMemo(max(vocabulary.values()))
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
         if not self.by_word:
-            return _joined(self._encoded(texts.to_pylist()))
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids, offsets = _joined(self._recalled(words.dictionary.to_pylist()))
-        word_numbers = words.indices.to_numpy()
-        lengths = np.diff(offsets)[word_numbers]
-        return ids[ranges(offsets[word_numbers], lengths)], offsets_of(lengths)[split.offsets.to_numpy()]
-
-    def _recalled(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encoded([words[place] for place in missing])):
-            found[place] = ids
-            if len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                self._known[words[place]] = ids
-        return found
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        lots = (texts[first : first + ENCODED_AT_ONCE] for first in range(0, len(texts), ENCODED_AT_ONCE))
-        return [
-            array("I", encoding.ids).tobytes()
-            for lot in lots
-            for encoding in self._tokenizer.encode_batch_fast(lot, add_special_tokens=False)
-        ]
+            ids = _in_lots(self._encoded, texts)
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
+        words, word_offsets = _words(texts)
+        words = words.dictionary_encode()
+        ids = self._recalled(words.dictionary).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[word_offsets]
+
+    def _recalled(self, words: pa.Array) -> pa.ListArray:
+        keys = _WordMemo.keys(words)
+        is_known, known = self._memo.get(keys)
+        new = words.filter(~is_known)
+        is_plain = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False)
+        plain = _in_lots(self._encoded_as_one_text, new.filter(is_plain))
+        fresh = _interleaved(is_plain, plain, _in_lots(self._encoded, new.filter(~is_plain)))
+        self._memo.put(keys[~is_known], fresh)
+        return _interleaved(is_known, known, fresh)
+
+    def _encoded(self, texts: pa.Array) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], IDS)
+
+    def _encoded_as_one_text(self, words: pa.Array) -> pa.ListArray:
+        """Words of letters, at half the cost. Each has a word end, so if there are no more ends, those part them."""
+        ids = self._encoded(pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        return pa.ListArray.from_arrays(np.append(0, ends), ids) if len(ends) == len(words) else self._encoded(words)
+
+
+class _WordMemo:
+    """The ids of short words, in a table of fixed size. A word's hash picks its slot, and its bytes confirm it."""
+
+    def __init__(self, highest_id: int):
+        self._keys = np.zeros((MEMO_SLOTS, MEMO_WORD_BYTES // 8), np.uint64)
+        self._ids = np.zeros((MEMO_SLOTS, MEMO_WORD_IDS), np.min_scalar_type(highest_id))
+        self._counts = np.zeros(MEMO_SLOTS, np.uint8)
+
+    @staticmethod
+    def keys(words: pa.Array) -> np.ndarray:
+        """Each word's bytes, filled up with spaces. A word that is too long gets zeros, which are never stored."""
+        fits = pc.less(pc.binary_length(words), MEMO_WORD_BYTES)
+        filled = pc.if_else(fits, pc.ascii_rpad(words, MEMO_WORD_BYTES), "\0" * MEMO_WORD_BYTES)
+        width = MEMO_WORD_BYTES // 8
+        return np.frombuffer(filled.buffers()[2], np.uint64, len(words) * width).reshape(-1, width)
+
+    def get(self, keys: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """Which of the words are known, and the ids of those."""
+        slots = self._slots(keys)
+        is_known = (self._keys.take(slots, axis=0) == keys).all(axis=1) & keys.any(axis=1)
+        counts = self._counts[slots[is_known]]
+        ids = self._ids.take(slots[is_known], axis=0)[np.arange(MEMO_WORD_IDS) < counts[:, None]]
+        return is_known, pa.ListArray.from_arrays(offsets_of(counts), ids.astype(np.uint32))
+
+    def put(self, keys: np.ndarray, ids: pa.ListArray) -> None:
+        counts = ids.value_lengths().to_numpy()
+        fitting = np.flatnonzero(keys.any(axis=1) & (counts <= MEMO_WORD_IDS))
+        slots, firsts = np.unique(self._slots(keys[fitting]), return_index=True)
+        words, rows = fitting[firsts], np.zeros((len(slots), MEMO_WORD_IDS), self._ids.dtype)
+        rows[np.arange(MEMO_WORD_IDS) < counts[words, None]] = ids.take(words).values.to_numpy()
+        self._keys[slots], self._ids[slots], self._counts[slots] = keys[words], rows, counts[words]
+
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(keys), np.uint64)
+        for part in keys.T:
+            hashes = scrambled(hashes ^ part)
+        return (hashes % MEMO_SLOTS).view(np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -85,19 +129,41 @@ def batch_encoder(definition: str) -> BatchEncoder:
     return BatchEncoder(definition)
 
 
-def _joined(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(pieces), np.uint32), offsets_of(np.fromiter(map(len, pieces), np.int64) // 4)
+def _in_lots(encode: Callable[[pa.Array], pa.ListArray], texts: pa.Array) -> pa.ListArray:
+    lots = (encode(texts[first : first + ENCODED_AT_ONCE]) for first in range(0, len(texts), ENCODED_AT_ONCE))
+    return pa.concat_arrays([pa.array([], IDS), *lots])
+
+
+def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The values of ``first`` at the marked places, and those of ``second`` at the others."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at ASCII white space and before closing marks, and the offsets of the texts among the words."""
+    contents = texts.cast(pa.binary()).to_pylist()
+    data = np.frombuffer(b" ".join([b"", *contents, b""]), np.uint8)
+    inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    is_cut = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    is_cut &= np.logical_or.reduce([data[1:] == mark for mark in _CLOSING_MARKS])
+    starts, ends = (np.flatnonzero(edge | is_cut) for edge in (inside[1:] > inside[:-1], inside[1:] < inside[:-1]))
+    buffers = offsets_of(ends - starts).astype(np.int32), data.tobytes().translate(None, b" \t\n\v\f\r")
+    words = pa.StringArray.from_buffers(len(starts), *map(pa.py_buffer, buffers))
+    return words, np.searchsorted(starts, offsets_of([len(content) + 1 for content in contents]))
 
 
 def _treats_words_alone(definition: dict) -> bool:
     def steps(part: dict | None, key: str) -> list[dict]:
         return part.get(key, [part]) if part else []
 
-    splitters = steps(definition["pre_tokenizer"], "pretokenizers")
+    splitters, added = steps(definition["pre_tokenizer"], "pretokenizers"), definition["added_tokens"]
     return (
         all(step in _WORDWISE_NORMALISERS for step in steps(definition["normalizer"], "normalizers"))
-        and any(step in _WORD_SPLITTERS for step in splitters[:1])
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and [step["type"] for step in splitters] == ["Split", "ByteLevel"]
+        and splitters[0] == _WORD_SPLITTER
+        and definition["model"].get("end_of_word_suffix") == _WORD_END
+        and all(byte + _WORD_END in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
+        and not any(c.isspace() or c in _CLOSING_MARKS.decode() for token in added for c in token["content"])
         and not definition["model"].get("dropout")
     )
