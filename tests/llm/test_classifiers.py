@@ -95,7 +95,8 @@ def test_insults_are_seen_in_any_case_and_at_the_end_of_a_long_text(spark):
     long = prose("new", 5_000)
     texts = [prose("new"), long, f"{INSULTS[0].upper()}, {INSULTS[1]}!", f"{long} {' '.join(INSULTS * 8)}"]
     docs = with_clashing_columns(table(spark, numbered(texts)))
-    assert sorted(classifier.drop_toxic(docs, 0.3).select("doc_id", "score").collect()) == [(0, "own score"), (1, "own score")]
+    kept = classifier.drop_toxic(docs, 0.3).select("doc_id", "score")
+    assert sorted(kept.collect()) == [(0, "own score"), (1, "own score")]
 
 
 def test_the_training_sample_is_bounded_and_settles_odd_labels(spark):

@@ -38,7 +38,8 @@ def best_similarity(text: str, item: str) -> float:
     words, item_words = (re.findall(r"\w+", own.lower()) for own in (text, item))
     wanted, size = bag(item_words), len(item_words)
     windows = (bag(words[start : start + size]) for start in range(max(len(words) - size + 1, 1)))
-    return max((window & wanted).total() / (window | wanted).total() for window in windows) if bag(words) & wanted else 0
+    similarities = ((window & wanted).total() / (window | wanted).total() for window in windows)
+    return max(similarities) if bag(words) & wanted else 0
 
 
 @pytest.mark.parametrize("radius", [0, 5, 6, 17, 20])
@@ -65,7 +66,7 @@ def test_sliding_fingerprints_equal_those_of_each_window_alone():
 def test_edited_copies_are_found_as_by_comparing_every_window_in_several_lots(spark):
     chance = random.Random(8)
     copies = [edited(item, {chance.randrange(12): "changed" for _ in range(n)}) for item in ITEMS for n in range(5)]
-    texts = [f"{prose(number, number % 7 * 5)} {copy} {prose(-number, number % 3 * 9)}" for number, copy in enumerate(copies)]
+    texts = [f"{prose(n, n % 7 * 5)} {copy} {prose(-n, n % 3 * 9)}" for n, copy in enumerate(copies)]
     texts += [" ".join(ITEMS[11].split()[4:]), f"{prose(1)} {' '.join(ITEMS[0].split()[:6])} {prose(2)}"]
     exact = {(d, i): best_similarity(text, item) for d, text in enumerate(texts) for i, item in enumerate(ITEMS)}
     exact = {pair: similarity for pair, similarity in exact.items() if similarity >= 0.6}
@@ -108,7 +109,7 @@ def test_odd_rows_and_items_and_clashing_columns(spark):
     benchmark = with_clashing_columns(spark.createDataFrame(odd_items, "item_id long, text string"))
     kept = drop_contaminated(docs, benchmark)
     assert kept.dtypes == docs.dtypes
-    assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order((r["doc_id"], r["text"]) for r in clean)
+    assert in_any_order(row[:2] for row in kept.collect()) == in_any_order((r["doc_id"], r["text"]) for r in clean)
     assert Counter(flag_contaminated(docs, benchmark).select("contaminated", "n_items").collect()) == {
         (True, 1): len(leaks),
         (False, 0): len(clean),

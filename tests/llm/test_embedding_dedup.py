@@ -10,7 +10,7 @@ from wakeline.llm import queries, queries_sql
 from wakeline.llm.embedding_dedup import RangeSettings, cells_of, embedding_groups
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
-UNUSABLE = [None, None, [], [0.0] * 6, [0.0] * 6, [None, 1, 1, 1, 1, 1], *[[x, 1, 1, 1, 1, 1] for x in (math.nan, math.inf)] * 2]
+UNUSABLE = [None, [], [0.0] * 6, *([odd, 1, 1, 1, 1, 1] for odd in (None, math.nan, math.inf))] * 2
 
 
 def as_rows(vectors: list) -> list[dict]:
@@ -34,7 +34,7 @@ def brute_force(rows: list[dict]) -> list[tuple]:
 
     units, ids = [unit(row["embedding"]) for row in rows], [row["vec_id"] for row in rows]
     groups = links_and_components(ids, are_linked)
-    return in_any_order((own, links, first, own is not None and own == first) for own, (links, first) in zip(ids, groups))
+    return in_any_order((own, n, first, own is not None and own == first) for own, (n, first) in zip(ids, groups))
 
 
 @pytest.mark.parametrize("settings", [RangeSettings(), RangeSettings(cell_rows=20, tile_rows=6)])

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.support import settings
 from wakeline.llm.components import LinkTally, connected_components
-from wakeline.llm.frames import hash_sample, with_group_total
+from wakeline.llm.frames import hash_sample
+from wakeline.operators.ordering import with_group_total
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

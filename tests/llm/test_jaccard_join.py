@@ -54,7 +54,8 @@ def tangled_texts() -> list[str]:
     "settings", [JoinSettings(4, 85), JoinSettings(5, 80, tile_rows=7), JoinSettings(2, 40, tile_entries=900)]
 )
 def test_links_and_components_equal_those_of_all_pairs(spark, settings):
-    rows = numbered(tangled_texts()) + odd_documents() + [document(7000, edited(prose("long", 40_000), {39_999: "end"}))]
+    rows = numbered(tangled_texts()) + odd_documents()
+    rows.append(document(7000, edited(prose("long", 40_000), {39_999: "end"})))
     found = jaccard_groups(with_clashing_columns(table(spark, rows)), settings).collect()
     assert in_any_order(found) == brute_force(rows, settings)
 

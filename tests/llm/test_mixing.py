@@ -56,7 +56,8 @@ def test_the_query_has_the_targets_of_its_sql_and_meets_them(spark, fleet_tables
 
 
 def test_the_excess_of_capped_sources_is_shared_again_until_none_is_above(spark):
-    rows = [document(n, "w " * 10, name) for n, name in enumerate(["a"] + ["b"] * 25 + ["c"] * 74 + ["unweighted"] * 20)]
+    names = ["a"] + ["b"] * 25 + ["c"] * 74 + ["unweighted"] * 20
+    rows = [document(doc_id, "w " * 10, name) for doc_id, name in enumerate(names)]
     plan = plan_mix(table(spark, rows), weights(spark, a=5, b=2, c=1), MixSettings(share=1.5))
     found = sorted(plan.groupBy("source", "target").sum("taken").collect())
     assert found == [("a", 20, 20), ("b", 500, 500), ("c", 1280, 1280), ("unweighted", 0, 0)]

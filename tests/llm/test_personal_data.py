@@ -28,7 +28,7 @@ RULES = {
 
 def by_the_rules(row: dict) -> tuple:
     spans = [
-        [f"{kind}:{match.start()}:{match.end()}" for match in re.finditer(pattern, row["text"] or "") if holds(match[0])]
+        [f"{kind}:{hit.start()}:{hit.end()}" for hit in re.finditer(pattern, row["text"] or "") if holds(hit[0])]
         for kind, (pattern, holds) in RULES.items()
     ]
     return row["doc_id"], *map(len, spans), hashlib.sha256(",".join(sum(spans, [])).encode()).hexdigest()

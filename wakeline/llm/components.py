@@ -80,4 +80,5 @@ def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent is in no other edge."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
-    return ends.groupBy("node").agg(((F.max("is_child") == 1) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    is_unsettled = F.expr("max(is_child) = 1 AND count(*) > 1 AS is_unsettled")
+    return ends.groupBy("node").agg(is_unsettled).where("is_unsettled").isEmpty()

@@ -1,8 +1,8 @@
-"""DataFrame steps that stay parallel when one key holds a large share of the rows."""
+"""DataFrame steps that several operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.sources.scratch import broadcast_if_small, materialise, scratch_folder, scratch_scope
@@ -27,31 +27,6 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def with_group_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: Column, name: str
-) -> DataFrame:
-    """Add the total of ``amount`` over each row and the rows of its group before it. Null is a key like any other.
-
-    The sorted table is cut into even ranges, so a large group is summed by many tasks. Only a group that crosses
-    into a range carries a total into it, so the broadcast holds at most one row per range.
-    """
-    ranged = materialise(rows.repartitionByRange(*keys, *order).withColumn("range_no", F.spark_partition_id()))
-    piece = [*keys, "range_no"]
-    earlier = Window.partitionBy(*keys).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranged.groupBy(*piece)
-        .agg(F.sum(amount).alias("piece_total"))
-        .select(F.struct(*piece).alias("piece"), F.sum("piece_total").over(earlier).alias("carried"))
-        .where(F.col("carried").isNotNull())
-    )
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        ranged.join(F.broadcast(carried), F.struct(*piece) == F.col("piece"), "left")
-        .withColumn(name, F.coalesce("carried", F.lit(0)) + F.sum(amount).over(so_far))
-        .drop("range_no", "piece", "carried")
-    )
-
-
 def hash_sample(rows: DataFrame, size: int, key: Column) -> DataFrame:
     """The ``size`` rows of a stored table whose unique ``key`` has the lowest hash, or all if there are no more.
 

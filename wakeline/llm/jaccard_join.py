@@ -14,6 +14,7 @@ Bounds that follow from the sets' sizes and the threshold t tell which parts of
 Shingles are compared by 64-bit hashes. Nothing is sampled or capped.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -254,16 +255,17 @@ def _multiply(rows: pa.Table, settings: JoinSettings) -> pa.Table:
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     """The product of two sparse 0/1 matrices. Only columns that both have are expanded, one panel at a time."""
     common = pa.array(np.intersect1d(left.flatten().to_numpy(), right.flatten().to_numpy()))
-    entries = [
-        (len(tile), tile.value_parent_indices().to_numpy(), pc.index_in(tile.flatten(), common).fill_null(-1).to_numpy())
-        for tile in (left, right)
-    ]
+
+    def panels(tile: pa.ListArray) -> Iterator[np.ndarray]:
+        rows = tile.value_parent_indices().to_numpy()
+        columns = pc.index_in(tile.flatten(), common).fill_null(-1).to_numpy()
+        for first in range(0, len(common), PANEL_COLUMNS):
+            panel = np.zeros((len(tile), min(PANEL_COLUMNS, len(common) - first)), np.float32)
+            inside = (columns >= first) & (columns < first + PANEL_COLUMNS)
+            panel[rows[inside], columns[inside] - first] = 1
+            yield panel
+
     overlaps = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, len(common), PANEL_COLUMNS):
-        width, panels = min(PANEL_COLUMNS, len(common) - first), []
-        for height, rows, columns in entries:
-            inside = (columns >= first) & (columns < first + width)
-            panels.append(np.zeros((height, width), np.float32))
-            panels[-1][rows[inside], columns[inside] - first] = 1
-        overlaps += (panels[0] @ panels[1].T).astype(np.int64)
+    for left_panel, right_panel in zip(panels(left), panels(right)):
+        overlaps += (left_panel @ right_panel.T).astype(np.int64)
     return overlaps

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from wakeline.errors import InputError
 from wakeline.llm.corpus import whole_text
-from wakeline.llm.frames import lookup_side, packed_row, unpacked, with_group_total
+from wakeline.llm.frames import lookup_side, packed_row, unpacked
 from wakeline.llm.knapsack import counts_for_budget
 from wakeline.llm.workers import share_library
-from wakeline.operators.ordering import with_rank
+from wakeline.operators.ordering import with_group_total, with_rank
 from wakeline.sources.scratch import materialise
 
 PLAN_COLUMNS = ("size", "source_size", "target", "taken", "copies")
@@ -142,7 +142,8 @@ def _cutoffs(draws: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
             {"source": source["source"], "size": source["size"], "passes": [passes] * len(source), "extra": extra}
         )
 
-    fitted = lengths.groupBy("source").applyInArrow(fit, "source struct<name:string>, size long, passes long, extra long")
+    schema = "source struct<name:string>, size long, passes long, extra long"
+    fitted = lengths.groupBy("source").applyInArrow(fit, schema)
     before = F.col("through") - F.col("ties")
     at_cutoff = ranked.join(materialise(fitted), ["source", "size"]).where(
         F.greatest("extra", F.lit(1)).between(before + 1, F.col("through"))

@@ -52,7 +52,8 @@ def _digits(value: Column) -> Column:
 def _passes_luhn(digits: Column) -> Column:
     def add(total: Column, place: Column) -> Column:
         digit = F.substring(digits, -place, 1)
-        return total + F.when(place % 2 == 0, F.translate(digit, "0123456789", _LUHN_DOUBLED)).otherwise(digit).cast("int")
+        doubled = F.translate(digit, "0123456789", _LUHN_DOUBLED)
+        return total + F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
 
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
@@ -115,7 +116,7 @@ RECOGNISERS = (
     ),
     Recogniser(
         kind="iban",
-        pattern="(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
+        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
         confirms=_passes_mod_97,
         points=80,
         supporting_words=("account", "bank", "iban", "transfer"),

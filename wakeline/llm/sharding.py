@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.errors import InputError
-from wakeline.llm.frames import lookup_side, packed_row, stored_result, unpacked, with_group_total
-from wakeline.operators.ordering import with_rank
+from wakeline.llm.frames import lookup_side, packed_row, stored_result, unpacked
+from wakeline.operators.ordering import with_group_total, with_rank
 from wakeline.sources.scratch import materialise
 
 # A key with more documents than a shard holds is divided into lots that fill this much of a shard.
