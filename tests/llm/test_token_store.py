@@ -3,17 +3,15 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import in_any_order, numbered, odd_documents, prose, table, with_clashing_columns
-from tests.support import settings
 from wakeline.errors import InputError
 from wakeline.llm import corpus, pfor, queries
 from wakeline.llm.token_store import read_token_store, write_token_store
-from wakeline.llm.tokenising import batch_encoder
+from wakeline.llm.tokenising import BatchEncoder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 AWKWARD_PIECES = [*" \t\n\r\x0b\x0c\x1c\x85\xa0'sΣİé가7!.,😀\0\u0301", "'re", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
@@ -24,7 +22,12 @@ def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(str(corpus.tokenizer_file(queries.TRAINING_TOKENIZER)))
 
 
-@hypothesis_settings(deadline=None, database=None)
+@pytest.fixture(scope="module")
+def encoder() -> BatchEncoder:
+    return BatchEncoder(corpus.tokenizer_file(queries.TRAINING_TOKENIZER).read_text(encoding="utf-8"))
+
+
+@settings(deadline=None, database=None)
 @given(st.integers(0, 1500), st.integers(0, 32), st.floats(0, 0.3), st.floats(1, 100), st.integers(0, 2**32))
 def test_any_numbers_and_any_slice_of_them_come_back(count, bits, outlier_share, percentile, seed):
     chance = np.random.default_rng(seed)
@@ -51,10 +54,9 @@ def test_other_data_and_data_cut_short_are_refused():
             pfor.decode(broken)
 
 
-@hypothesis_settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text() | st.lists(st.sampled_from(AWKWARD_PIECES)).map("".join), min_size=1, max_size=5))
-def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, texts):
-    encoder = batch_encoder(corpus.tokenizer_file(queries.TRAINING_TOKENIZER).read_text(encoding="utf-8"))
+def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoder, texts):
     ids, offsets = encoder.encode(pa.array(["skipped", *texts])[1:])
     assert encoder.by_word
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [
@@ -65,8 +67,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, texts):
 @pytest.mark.parametrize("name", [queries.TRAINING_TOKENIZER, BYTE_TOKENIZER])
 def test_a_store_of_several_files_gives_back_every_row_in_one_gapless_stream(spark, tmp_path, name):
     rows, path = numbered(prose(number, number) for number in range(200)) + odd_documents(), corpus.tokenizer_file(name)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_store(with_clashing_columns(table(spark, rows)), str(tmp_path), path, end_id=70_000)
+    write_token_store(with_clashing_columns(table(spark, rows)), str(tmp_path), path, end_id=70_000, parts=8)
     stored = read_token_store(spark, str(tmp_path)).orderBy("start").collect()
     plain = Tokenizer.from_file(str(path))
 

@@ -25,7 +25,7 @@ from wakeline.llm.characters import Characters, Pieces, batch_slices, caseless_a
 from wakeline.llm.corpus import text_digest, whole_text
 from wakeline.llm.frames import lookup_side, packed_row, unpacked
 from wakeline.llm.simhash import BITS, HammingIndex, fingerprints
-from wakeline.llm.workers import share_library
+from wakeline.llm.workers import prepare_workers
 from wakeline.operators.ordering import with_running_total
 from wakeline.sources.scratch import materialise
 
@@ -67,7 +67,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: SearchSet
     given. Repeated rows match alike, repeated items count once, and ids may be null. Other columns are ignored, and
     if either table is empty there are no matches.
     """
-    share_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), whole_text().alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     items = with_running_total(items, ["item_id", "text"], F.length("text") + ITEM_OVERHEAD, "through")

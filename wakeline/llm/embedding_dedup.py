@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wakeline.errors import InputError
 from wakeline.llm.components import TALLY_SCHEMA, LinkTally, linked_groups
 from wakeline.llm.frames import hash_sample, lookup_side, stored_result
-from wakeline.llm.workers import share_library
+from wakeline.llm.workers import prepare_workers
 from wakeline.partitioning import spread
 from wakeline.sources.scratch import materialise
 
@@ -55,7 +55,7 @@ def embedding_groups(vectors: DataFrame, settings: RangeSettings = RangeSettings
     without an id links like any other, but names no component and is not kept. Other columns are ignored, and an
     empty table gives no rows.
     """
-    share_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     numbers = F.col("embedding").cast("array<double>")
     is_usable = F.forall(numbers, lambda x: F.abs(x) < math.inf) & F.exists(numbers, lambda x: x != 0)
     digest = F.when(is_usable, F.unhex(F.sha2(F.col("embedding").cast("string"), 256)))

@@ -28,7 +28,7 @@ from wakeline.llm.components import TALLY_SCHEMA, LinkTally, linked_groups
 from wakeline.llm.corpus import text_digest, whole_text
 from wakeline.llm.frames import lookup_side, packed_row, stored_result, unpacked
 from wakeline.llm.shingle_sets import private_shingle_counts, shingle_count, shingle_set
-from wakeline.llm.workers import share_library
+from wakeline.llm.workers import prepare_workers
 from wakeline.partitioning import spread
 from wakeline.sources.scratch import materialise
 
@@ -97,7 +97,7 @@ def _row_key(digest: Column) -> Column:
 
 def _grouped_rows(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per row: ``doc_id``, ``digest``, ``size``, ``n_links`` and the key of its component's first row."""
-    share_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     corpus = docs.select("doc_id", whole_text().alias("text"), text_digest().alias("digest"))
 
     def build() -> DataFrame:

@@ -17,7 +17,7 @@ from wakeline.errors import InputError
 from wakeline.llm.corpus import whole_text
 from wakeline.llm.frames import lookup_side, packed_row, unpacked
 from wakeline.llm.knapsack import counts_for_budget
-from wakeline.llm.workers import share_library
+from wakeline.llm.workers import prepare_workers
 from wakeline.operators.ordering import with_group_total, with_rank
 from wakeline.sources.scratch import materialise
 
@@ -81,7 +81,7 @@ def mix(
 
 
 def _planned(docs: DataFrame, weights: DataFrame, settings: MixSettings, size: Column | None) -> DataFrame:
-    share_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(
         packed_row(),
         _source_key(),

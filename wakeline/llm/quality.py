@@ -14,7 +14,7 @@ from wakeline.llm.additive_model import AdditiveModel, BoostingSettings
 from wakeline.llm.characters import Characters, batch_slices, offsets_of, spaced_alphabet
 from wakeline.llm.corpus import whole_text
 from wakeline.llm.labelled import training_sample
-from wakeline.llm.workers import share_library
+from wakeline.llm.workers import prepare_workers
 from wakeline.sources.scratch import scratch_scope
 
 CHARACTER_CLASSES = ("lower", "upper", "digit", "space", "punctuation", "symbol")
@@ -54,7 +54,7 @@ class QualityClassifier:
         Tasks measure the texts, and only their signals are gathered for boosting. ``training_sample`` tells how null,
         repeated and tied labels count. Without any labels, as with an empty table, every score is one half.
         """
-        share_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
 
         @F.arrow_udf("array<double>")
         def measured(texts: pa.Array) -> pa.Array:
@@ -72,7 +72,7 @@ class QualityClassifier:
         A null text scores as the empty one, and equal texts, as in repeated rows, score alike. All other columns pass
         through, null or not, except that one named ``score`` is replaced. An empty table stays empty.
         """
-        share_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return docs.withColumn("score", self._probability(whole_text()))
 
     def term_ranges(self) -> dict[str, float]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wakeline.llm.corpus import whole_text
-from wakeline.llm.workers import share_library
+from wakeline.llm.workers import prepare_workers
 
 RULE_KINDS = ("assign", "access", "hex")
 KINDS = (*RULE_KINDS, "random")
@@ -80,7 +80,7 @@ def find_secrets(docs: DataFrame, vocabulary: Path | str, max_chars_per_token: f
     stays empty. A null or empty text has no spans. All other columns pass through, null or not, except that one
     named ``secrets`` is replaced.
     """
-    share_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rank_file = docs.sparkSession.sparkContext.broadcast(Path(vocabulary).read_bytes())
 
     @F.arrow_udf(from_arrow_type(_SPANS))

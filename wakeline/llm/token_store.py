@@ -6,6 +6,7 @@ Parquet files, so Spark's committer makes lost and repeated tasks harmless on an
 last and tells where each file's part of the stream starts; a folder without one is not a store.
 """
 
+import math
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,12 +19,13 @@ from wakeline.errors import InputError
 from wakeline.llm import pfor
 from wakeline.llm.characters import batch_slices, offsets_of
 from wakeline.llm.corpus import whole_text
-from wakeline.llm.tokenising import batch_encoder
-from wakeline.llm.workers import share_library
+from wakeline.llm.tokenising import BatchEncoder
+from wakeline.llm.workers import prepare_workers
 from wakeline.sources.storage import Storage, join_path
 
 SEGMENTS = "segments"
 MANIFEST = "manifest.json"
+PART_TEXT_BYTES = 2**28
 SEGMENT_TEXT_BYTES = 2**21
 SEGMENTS_PER_ROW_GROUP = 8
 SEGMENT_SCHEMA = "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, blocks binary"
@@ -31,12 +33,18 @@ DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 
 
 def write_token_store(
-    docs: DataFrame, folder: str, tokenizer: Path | str, end_id: int, percentile: float = pfor.DEFAULT_PERCENTILE
+    docs: DataFrame,
+    folder: str,
+    tokenizer: Path | str,
+    end_id: int,
+    percentile: float = pfor.DEFAULT_PERCENTILE,
+    parts: int | None = None,
 ) -> None:
     """Encode each ``text``, append ``end_id``, and write the ids to a new folder in ascending order of ``doc_id``.
 
     ``tokenizer`` is a file of the tokenizers library. No special tokens are added, but one that a text spells out
-    gets its id, as in that library. The texts are shuffled once, into ranges of ids.
+    gets its id, as in that library. The texts are shuffled once, into ``parts`` ranges of ids: by default one per
+    256 MB of text, so that a task meets most words many times, and at least one per core.
 
     A null or empty text is stored as the end id alone, and a long one whole. Every row is stored, repeated or not:
     rows with the same id follow each other in the order of their texts' hashes, and rows without an id come last.
@@ -45,13 +53,13 @@ def write_token_store(
     if not 0 <= end_id < 2**32 or not 0 < percentile <= 100:
         raise InputError("end_id must fit 32 bits without a sign, and percentile must be above 0 and at most 100")
     spark, segments_folder = docs.sparkSession, join_path(folder, SEGMENTS)
-    share_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        offset = 0
+        encoder, offset = BatchEncoder(definition.value), 0
         for rows in (batch[part] for batch in batches for part in batch_slices(batch["text"], SEGMENT_TEXT_BYTES)):
-            ids, offsets = batch_encoder(definition.value).encode(rows["text"])
+            ids, offsets = encoder.encode(rows["text"])
             ids = np.insert(ids, offsets[1:], end_id)
             yield pa.record_batch(
                 {
@@ -67,8 +75,8 @@ def write_token_store(
 
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
-    writer = ordered.mapInArrow(pack, SEGMENT_SCHEMA).write
+    ordered = texts.repartitionByRange(parts or _parts_for(docs), *order).sortWithinPartitions(*order)
+    writer = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(pack, SEGMENT_SCHEMA).write
     writer.option("parquet.block.row.count.limit", SEGMENTS_PER_ROW_GROUP).parquet(segments_folder, compression="none")
 
     totals = dict(_segments(spark, folder).groupBy("part").sum("n_tokens").collect())
@@ -86,6 +94,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     storage, manifest = Storage(spark), join_path(folder, MANIFEST)
     if not storage.exists(manifest):
         raise InputError(f"not a finished token store: {folder}")
+    prepare_workers(spark)
     part_starts = storage.read_json(manifest)["part_starts"]
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,5 +113,10 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     return _segments(spark, folder).mapInArrow(unpack, DOCUMENT_SCHEMA)
 
 
+def _parts_for(docs: DataFrame) -> int:
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(math.ceil(text_bytes / PART_TEXT_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+
+
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SEGMENT_SCHEMA).parquet(join_path(folder, SEGMENTS))

@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +12,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from wakeline.llm.characters import offsets_of, scrambled
 
 MEMO_SLOTS = 2**21
-MEMO_WORD_BYTES = 24
-MEMO_WORD_IDS = 8
+MEMO_WORD_BYTES = 16
+MEMO_WORD_IDS = 7
 ENCODED_AT_ONCE = 256
 IDS = pa.list_(pa.uint32())
 
@@ -94,7 +93,7 @@ class _WordMemo:
     @staticmethod
     def keys(words: pa.Array) -> np.ndarray:
         """Each word's bytes, filled up with spaces. A word that is too long gets zeros, which are never stored."""
-        fits = pc.less(pc.binary_length(words), MEMO_WORD_BYTES)
+        fits = pc.less_equal(pc.binary_length(words), MEMO_WORD_BYTES)
         filled = pc.if_else(fits, pc.ascii_rpad(words, MEMO_WORD_BYTES), "\0" * MEMO_WORD_BYTES)
         width = MEMO_WORD_BYTES // 8
         return np.frombuffer(filled.buffers()[2], np.uint64, len(words) * width).reshape(-1, width)
@@ -123,12 +122,6 @@ class _WordMemo:
         return (hashes % MEMO_SLOTS).view(np.int64)
 
 
-@lru_cache(maxsize=1)
-def batch_encoder(definition: str) -> BatchEncoder:
-    """The worker's encoder for the content of a tokenizer file, which keeps its known words from task to task."""
-    return BatchEncoder(definition)
-
-
 def _in_lots(encode: Callable[[pa.Array], pa.ListArray], texts: pa.Array) -> pa.ListArray:
     lots = (encode(texts[first : first + ENCODED_AT_ONCE]) for first in range(0, len(texts), ENCODED_AT_ONCE))
     return pa.concat_arrays([pa.array([], IDS), *lots])

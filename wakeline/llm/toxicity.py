@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.characters import Characters, batch_slices, caseless_alphabet, run_starts
 from wakeline.llm.corpus import whole_text
 from wakeline.llm.labelled import prior_log_odds, probability, training_sample
-from wakeline.llm.workers import share_library
+from wakeline.llm.workers import prepare_workers
 from wakeline.sources.scratch import materialise, scratch_scope
 
 NGRAM_LENGTHS = (4, 6, 8)
@@ -57,7 +57,7 @@ class ToxicityClassifier:
         ``training_sample`` tells how null, repeated and tied labels count. If the sample has no toxic text, as with
         an empty table, every text scores 0; if it has no other, every text scores the same, above one half.
         """
-        share_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         with scratch_scope(docs.sparkSession):
             sample = materialise(training_sample(docs, labels, "toxic", settings.max_training_rows))
             buckets, ratios = _telling_ngrams(sample, settings.max_features)
@@ -70,12 +70,12 @@ class ToxicityClassifier:
         A null text scores as the empty one, and equal texts, as in repeated rows, score alike. All other columns pass
         through, null or not, except that one named ``score`` is replaced. An empty table stays empty.
         """
-        share_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return docs.withColumn("score", self._probability(whole_text()))
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows that score below the threshold, with all their columns, whatever their names."""
-        share_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return docs.where(self._probability(whole_text()) < threshold)
 
     def _probability(self, text: Column) -> Column:

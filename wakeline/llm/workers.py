@@ -1,4 +1,4 @@
-"""Lets Python tasks import the library when it runs from a checkout."""
+"""What a session needs before Python tasks work on texts. Results depend on none of it."""
 
 import os
 from pathlib import Path
@@ -7,9 +7,19 @@ from pyspark.sql import SparkSession
 
 import wakeline
 
+# Spark's default batches suit short rows. Batches of documents reach tens of MB, of which the JVM and the worker each
+# hold several copies.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 4 * 2**20
 
-def share_library(spark: SparkSession) -> None:
-    """Put the library on the path of a single machine's workers. A cluster gets it from ``--py-files`` instead."""
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the size of Arrow batches unless that has been set, and let a single machine's workers import the library.
+
+    The workers of a cluster get the library from ``--py-files`` instead.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
     context, home = spark.sparkContext, str(Path(wakeline.__file__).parents[1])
     folders = context.environment.get("PYTHONPATH", "").split(os.pathsep)
     if context.master.startswith("local") and home not in folders:
