@@ -92,8 +92,8 @@ def test_no_labels_or_one_label_give_one_score(spark, classifier, untrained):
 def test_insults_are_seen_in_any_case_and_at_the_end_of_a_long_text(spark):
     rows, marks = labelled_corpus()
     classifier = ToxicityClassifier.train(table(spark, rows), table(spark, marks, LABELS))
-    long = prose("new", 5_000)
-    texts = [prose("new"), long, f"{INSULTS[0].upper()}, {INSULTS[1]}!", f"{long} {' '.join(INSULTS * 8)}"]
+    long = prose("new", 50_000)
+    texts = [prose("new"), long, f"{INSULTS[0].upper()}, {INSULTS[1]}!", f"{long} {' '.join(INSULTS)}"]
     docs = with_clashing_columns(table(spark, numbered(texts)))
     kept = classifier.drop_toxic(docs, 0.3).select("doc_id", "score")
     assert sorted(kept.collect()) == [(0, "own score"), (1, "own score")]

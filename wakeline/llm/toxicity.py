@@ -3,6 +3,9 @@
 The scaling is that of Wang and Manning, "Baselines and Bigrams" (ACL 2012): an n-gram that naive Bayes finds telling
 is penalised less. Tasks count the documents of each label that hold each hashed n-gram, the n-grams that depend most
 on the label become the features, and their weights are fitted by coordinate descent.
+
+A count is damped only as far as harmless text of the same length would hold that n-gram by chance. Long texts thus
+gather no score from common n-grams, while a few insults count in full however much text surrounds them.
 """
 
 from collections.abc import Iterator
@@ -22,8 +25,8 @@ from wakeline.sources.scratch import materialise, scratch_scope
 NGRAM_LENGTHS = (4, 6, 8)
 HASH_BITS = 22
 SLICE_BITS = 14
-# Counts are damped by the square root of a text's length, from about this many characters on.
-PIVOT_CHARACTERS = 1000
+# An n-gram counts half in a text that would hold it this often by chance.
+HALVING_COUNT = 0.02
 # Feature values are kept in one byte, in steps of this size.
 VALUE_STEP = 1 / 16
 
@@ -40,11 +43,29 @@ class TrainingSettings:
 
 
 @dataclass(frozen=True)
-class ToxicityClassifier:
-    """The log odds are ``intercept`` plus, for each n-gram bucket, its value times its ratio times its weight."""
+class Features:
+    """N-gram buckets in ascending order, with their log-count ratios and their rates per harmless character."""
 
     buckets: np.ndarray
     ratios: np.ndarray
+    harmless_rates: np.ndarray
+
+    def values(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The entries of the texts' sparse feature matrix, in parts: row, feature, and value in steps."""
+        is_feature = np.zeros(2**HASH_BITS, bool)
+        is_feature[self.buckets] = True
+        for part in batch_slices(texts):
+            rows, buckets, counts, lengths = _ngram_counts(texts[part], is_feature)
+            features = np.searchsorted(self.buckets, buckets)
+            values = np.log2(1 + counts / (1 + lengths * self.harmless_rates[features] / HALVING_COUNT))
+            yield part.start + rows, features, np.minimum(np.rint(values / VALUE_STEP), 255).astype(np.uint8)
+
+
+@dataclass(frozen=True)
+class ToxicityClassifier:
+    """The log odds are ``intercept`` plus, for each feature, its value times its ratio times its weight."""
+
+    features: Features
     weights: np.ndarray
     intercept: float
 
@@ -60,9 +81,9 @@ class ToxicityClassifier:
         prepare_workers(docs.sparkSession)
         with scratch_scope(docs.sparkSession):
             sample = materialise(training_sample(docs, labels, "toxic", settings.max_training_rows))
-            buckets, ratios = _telling_ngrams(sample, settings.max_features)
-            columns, marks = _design_matrix(sample, buckets)
-        return cls(buckets, ratios, *_fit(columns, ratios, marks, settings))
+            features = _telling_ngrams(sample, settings.max_features)
+            columns, marks = _design_matrix(sample, features)
+        return cls(features, *_fit(columns, features.ratios, marks, settings))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of being toxic, from the whole ``text`` alone and without a shuffle.
@@ -81,8 +102,8 @@ class ToxicityClassifier:
     def _probability(self, text: Column) -> Column:
         @F.arrow_udf("double")
         def scored(texts: pa.Array) -> pa.Array:
-            log_odds, slopes = np.full(len(texts), self.intercept), self.weights * self.ratios * VALUE_STEP
-            for rows, features, steps in _feature_values(texts, self.buckets):
+            log_odds, slopes = np.full(len(texts), self.intercept), self.weights * self.features.ratios * VALUE_STEP
+            for rows, features, steps in self.features.values(texts):
                 np.add.at(log_odds, rows, slopes[features] * steps)
             return pa.array(probability(log_odds))
 
@@ -112,17 +133,6 @@ def _ngram_counts(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple
     return rows, keys[firsts] & (2**HASH_BITS - 1), np.diff(firsts, append=len(keys)), lengths[rows]
 
 
-def _feature_values(texts: pa.Array, buckets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The entries of the texts' sparse feature matrix: row, position among the sorted buckets, and value in steps."""
-    is_feature = np.zeros(2**HASH_BITS, bool)
-    is_feature[buckets] = True
-    for part in batch_slices(texts):
-        rows, found, counts, lengths = _ngram_counts(texts[part], is_feature)
-        values = np.log2(1 + counts * np.sqrt(2 * PIVOT_CHARACTERS / (lengths + PIVOT_CHARACTERS)))
-        steps = np.clip(np.rint(values / VALUE_STEP), 1, 255).astype(np.uint8)
-        yield part.start + rows, np.searchsorted(buckets, found), steps
-
-
 def _document_counts(sample: DataFrame) -> DataFrame:
     """Per ``bucket``: the ``documents`` that hold it, and the sum of their labels as ``toxic``.
 
@@ -150,32 +160,34 @@ def _document_counts(sample: DataFrame) -> DataFrame:
     return slices.groupBy("slice").applyInArrow(add_up, "bucket int, documents double, toxic double")
 
 
-def _telling_ngrams(sample: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets with the highest chi-squared statistic, in ascending order, and their smoothed log-count ratios."""
-    all_documents, all_toxic = sample.agg(F.count("*"), F.sum("label")).first()
+def _telling_ngrams(sample: DataFrame, count: int) -> Features:
+    """The buckets with the highest chi-squared statistic; there are none unless the sample has both labels."""
+    totals = F.count("*"), F.sum("label"), F.sum((1 - F.col("label")) * (F.length("text") + 1))
+    all_documents, all_toxic, harmless_characters = sample.agg(*totals).first()
     if not all_toxic or all_toxic == all_documents:
-        return np.zeros(0, np.int32), np.zeros(0)
+        return Features(np.zeros(0, np.int32), np.zeros(0), np.zeros(0))
     share, documents, toxic = all_toxic / all_documents, F.col("documents"), F.col("toxic")
     dependence = (toxic - share * documents) ** 2 / (documents * (all_documents + 1 - documents))
     ratio = F.log((toxic / share + 2) / ((documents - toxic) / (1 - share) + 2))
     best = _document_counts(sample).where(documents > 1).orderBy(dependence.desc(), "bucket").limit(count)
-    best = materialise(best).select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
-    return best["bucket"].to_numpy(), best["ratio"].to_numpy()
+    rate = (documents - toxic) / harmless_characters
+    best = materialise(best).select("bucket", ratio.alias("ratio"), rate.alias("rate")).toArrow().sort_by("bucket")
+    return Features(*(column.to_numpy() for column in best.columns))
 
 
-def _design_matrix(sample: DataFrame, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _design_matrix(sample: DataFrame, features: Features) -> tuple[np.ndarray, np.ndarray]:
     """The values in steps, with a row per feature and a column per text in order of id, and the texts' labels."""
 
     @F.arrow_udf("binary")
     def valued(texts: pa.Array) -> pa.Array:
-        matrix = np.zeros((len(texts), len(buckets)), np.uint8)
-        for rows, features, steps in _feature_values(texts, buckets):
-            matrix[rows, features] = steps
+        matrix = np.zeros((len(texts), len(features.buckets)), np.uint8)
+        for rows, columns, steps in features.values(texts):
+            matrix[rows, columns] = steps
         return pa.array([row.tobytes() for row in matrix], pa.binary())
 
     rows = sample.select("doc_id", "label", valued("text").alias("steps")).collect()
     rows.sort()
-    columns = np.empty((len(buckets), len(rows)), np.uint8)
+    columns = np.empty((len(features.buckets), len(rows)), np.uint8)
     for number, row in enumerate(rows):
         columns[:, number] = np.frombuffer(row.steps, np.uint8)
     return columns, np.array([row.label for row in rows])
