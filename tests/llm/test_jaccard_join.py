@@ -14,8 +14,9 @@ from tests.llm.support import (
     table,
     with_clashing_columns,
 )
+from tests.support import assert_same_rows, run_sql
 from wakeline.errors import InputError
-from wakeline.llm import corpus, frames, queries
+from wakeline.llm import corpus, frames, queries, queries_sql
 from wakeline.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_groups
 
 
@@ -63,7 +64,9 @@ def test_links_and_components_equal_those_of_all_pairs(spark, settings):
 def test_the_query_equals_all_pairs_on_the_sample_corpus_without_any_broadcast(spark, fleet_tables, monkeypatch):
     monkeypatch.setattr(frames, "LOOKUP_BROADCAST_BYTES", -1)
     rows = corpus.documents(spark, fleet_tables).toArrow().to_pylist()
-    assert in_any_order(queries.jaccard_join(spark, fleet_tables).collect()) == brute_force(rows, JoinSettings(4, 85))
+    found = queries.jaccard_join(spark, fleet_tables)
+    assert in_any_order(found.collect()) == brute_force(rows, JoinSettings(4, 85))
+    assert_same_rows(found, run_sql(queries_sql.JACCARD_JOIN, fleet_tables))
 
 
 def test_a_pair_exactly_at_the_threshold_links_and_one_just_below_does_not(spark):

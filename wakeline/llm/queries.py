@@ -43,7 +43,7 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its place, length and checksum in a token store, as read back from the files."""
-    return stored_tokens(corpus.documents(spark, tables_dir)).drop("ids")
+    return stored_tokens(corpus.documents(spark, tables_dir))
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,11 +104,11 @@ def toxicity_classifier(docs: DataFrame, labels: DataFrame) -> ToxicityClassifie
     return ToxicityClassifier.train(docs, labels.where(~TOXICITY_HOLDOUT.contains_row()))
 
 
-def stored_tokens(docs: DataFrame) -> DataFrame:
-    """Write the documents to a token store in the shared scratch space, and read them back with their checksums."""
-    folder = scratch_folder(docs.sparkSession, "tokens")
+def stored_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write a token store, by default in scratch space, and read back each document's place, length and checksum."""
+    folder = folder or scratch_folder(docs.sparkSession, "tokens")
     write_token_store(docs, folder, corpus.tokenizer_file(TRAINING_TOKENIZER), END_OF_DOCUMENT)
-    return read_token_store(docs.sparkSession, folder).withColumn("ids_crc32", F.crc32("ids"))
+    return read_token_store(docs.sparkSession, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def _score_report(scored: DataFrame, holdout: Holdout) -> DataFrame:
