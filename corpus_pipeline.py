@@ -1,16 +1,21 @@
 """From raw documents to the token files of a training mix.
 
+    spark-submit corpus_pipeline.py TABLES STORE
+
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the corpus's tables, and works on all that
 the stage before it kept. All but the last return rows of ``docs`` unchanged, with every column, whatever its name.
 An empty table stays empty through all stages, and no stage cuts a text short.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.llm import corpus, queries
 from wakeline.llm.decontamination import drop_contaminated
 from wakeline.llm.jaccard_join import JoinSettings, drop_near_duplicates
 from wakeline.llm.mixing import mix, repeating_weights
+from wakeline.session import get_session
 from wakeline.sources.scratch import materialise
 
 
@@ -44,12 +49,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, repeating_weights(docs, queries.SOURCE_WEIGHTS), queries.TRAINING_MIX)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write a token store, and return what it holds for each row: its place in the stream, its ids and their CRC-32.
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Write a token store, and return what it holds for each row: its place in the stream, its length and its CRC-32.
 
     A null or empty text is the end id alone, repeated rows follow each other, and rows without an id come last.
     """
-    return queries.stored_tokens(docs)
+    return queries.stored_tokens(docs, store)
 
 
 STAGES = [
@@ -61,9 +66,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result as Parquet in the shared scratch space."""
-    docs = corpus.documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each one's result as Parquet in the shared scratch space.
+
+    The tokens go to the new folder ``store``. Without one, they last only as long as the application.
+    """
+    docs, options = corpus.documents(spark, sf_dir), {write_tokens: {"store": store}}
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        docs = materialise(stage(spark, docs, sf_dir, **options.get(stage, {})))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into the token files of a training mix.")
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("store", help="the new folder for the token files")
+    options = parser.parse_args()
+    stored = run(get_session(), options.tables, options.store)
+    stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
