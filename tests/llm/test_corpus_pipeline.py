@@ -17,6 +17,7 @@ from tests.llm.support import (
 )
 from tests.support import write_parquet
 from wakeline.llm import corpus
+from wakeline.llm.token_store import read_token_store
 from wakeline.sources.scratch import materialise
 
 ITEM = prose("benchmark item", 30)
@@ -40,7 +41,7 @@ def tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("corpus"), docs, labels, [{"item_id": 1, "text": ITEM}])
 
 
-def test_each_stage_decides_on_what_the_one_before_it_kept(spark, tables):
+def test_each_stage_decides_on_what_the_one_before_it_kept(spark, tables, tmp_path):
     results = [with_clashing_columns(corpus.documents(spark, tables))]
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialise(stage(spark, results[-1], tables)))
@@ -53,7 +54,9 @@ def test_each_stage_decides_on_what_the_one_before_it_kept(spark, tables):
     assert distinct - clean == Counter(LEAKS)
     assert mixed <= clean + clean and mixed != clean
     assert tokens == mixed
-    assert in_any_order(corpus_pipeline.run(spark, tables).collect()) == in_any_order(results[-1].collect())
+    in_one_run = corpus_pipeline.run(spark, tables, str(tmp_path))
+    assert in_any_order(in_one_run.collect()) == in_any_order(results[-1].collect())
+    assert read_token_store(spark, str(tmp_path)).count() == mixed.total()
 
 
 def test_empty_tables_give_an_empty_store(spark, tmp_path):
