@@ -37,6 +37,12 @@ def test_only_a_busy_vessel_is_cut_into_blocks(spark):
     assert set(blocks.mmsi[blocks.mmsi.duplicated()]) == {0}
 
 
+def test_a_burst_within_one_hour_is_cut_by_rows_in_time_order(spark):
+    reports = spark.range(300_000).selectExpr("1L AS mmsi", "IF(id < 1000, id * 10D, 3600 + 1 / id) AS timestamp")
+    blocks = in_blocks(reports, reports).toPandas().sort_values("timestamp").block
+    assert blocks.is_monotonic_increasing and blocks.value_counts().max() < 2000
+
+
 def test_neighbours_are_found_across_blocks_of_any_length(points, timelines):
     expected = set()
     for mmsi, timeline in timelines.items():

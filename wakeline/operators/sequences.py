@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from wakeline.functions.times import HOUR
+from wakeline.functions.times import HOUR, in_calendar
 from wakeline.partitioning import busy_keys
-from wakeline.sources.scratch import materialise
+from wakeline.sources.scratch import broadcast_if_small, materialise
 
 BLOCK_SECONDS = HOUR
+# An hour in which one vessel sends more reports than this is cut into parts with equal numbers of them.
+BURST_REPORTS = 200_000
+BURST_PARTS = 256
 
 _BLOCK = ("mmsi", "block")
 _RUN_MEASURES = {
@@ -30,11 +33,20 @@ _RUN_MEASURES = {
 def in_blocks(points: DataFrame, reports: DataFrame) -> DataFrame:
     """Add ``block``: the hour for a vessel that sends much of ``reports``, else one for its whole history.
 
-    Vessels are counted on the reports behind the points, which takes a scan of one column and no second shuffle.
+    Vessels are counted on the reports behind the points, which takes narrow scans and no second shuffle of them. An
+    hour with a burst of reports is divided at the quantiles of their timestamps.
     """
-    hour = F.floor(F.col("timestamp") / BLOCK_SECONDS)
-    marked = points.join(busy_keys(reports, "mmsi"), "mmsi", "left")
-    return marked.withColumn("block", F.when(F.col("is_busy"), hour).otherwise(0)).drop("is_busy")
+    busy, hour = busy_keys(reports, "mmsi"), F.floor(F.col("timestamp") / BLOCK_SECONDS) * BURST_PARTS
+    blocks = points.join(busy, "mmsi", "left").withColumn("block", F.when(F.col("is_busy"), hour).otherwise(0))
+    in_hours = reports.where(in_calendar("timestamp")).join(busy, "mmsi", "semi").withColumn("block", hour)
+    bursts = broadcast_if_small(in_hours.groupBy(*_BLOCK).count().where(F.col("count") > BURST_REPORTS))
+    if bursts.isEmpty():
+        return blocks.drop("is_busy")
+    quantiles = F.approx_percentile("timestamp", [part / BURST_PARTS for part in range(1, BURST_PARTS)])
+    cuts = in_hours.join(bursts, list(_BLOCK), "semi").groupBy(*_BLOCK).agg(quantiles.alias("cuts"))
+    part = F.coalesce(F.array_size(F.filter("cuts", lambda cut: cut < F.col("timestamp"))), F.lit(0))
+    divided = blocks.join(broadcast_if_small(cuts), list(_BLOCK), "left").withColumn("block", F.col("block") + part)
+    return divided.drop("is_busy", "cuts")
 
 
 def with_previous(points: DataFrame, columns: Sequence[str]) -> DataFrame:
