@@ -31,13 +31,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def fleet_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_fleet_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def fleet_tables(sample_data) -> str:
+    return str(sample_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_fleet_tables(sample_data) -> str:
+    return str(sample_data / "sf0.1")
 
 
 @pytest.fixture(scope="session")
