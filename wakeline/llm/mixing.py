@@ -94,10 +94,11 @@ def _planned(docs: DataFrame, weights: DataFrame, settings: MixSettings, size: C
     judged = rows.join(cutoffs, ["source", "size"], "left").join(targets, "source", "left")
 
     # Equal rows have equal hashes. Where a cut-off falls among such rows, they are numbered to take only some.
-    if cutoffs.where("ties_taken < ties").isEmpty():
+    splits_ties = F.expr("ties_taken > 0 AND ties_taken < ties")
+    if cutoffs.where(splits_ties).isEmpty():
         judged = judged.withColumn("tie_no", F.lit(1))
     else:
-        is_split = F.expr("draw = cutoff AND ties_taken < ties").eqNullSafe(True)
+        is_split = (F.expr("draw = cutoff") & splits_ties).eqNullSafe(True)
         split = with_group_total(judged.where(is_split), ["source", "size"], ["draw"], F.lit(1), "tie_no")
         judged = judged.where(~is_split).withColumn("tie_no", F.lit(1)).unionByName(split)
     is_extra = F.expr("draw < cutoff OR draw = cutoff AND tie_no <= ties_taken").cast("int")
