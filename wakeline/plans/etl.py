@@ -74,16 +74,15 @@ def run_vessel_day_etl(
     Every good line counts, so reports without a vessel or a usable time form groups with a null key. Both outputs
     are written in full before either is put in place, so a failure raises and leaves the earlier ones as they were.
     """
-    totals = Observation()
+    totals, quarantined = Observation(), Observation()
     with scratch_scope(spark):
         groups = roll_up_lines(check_lines(read_raw_lines(spark, input_path)))
         groups = materialise(groups.observe(totals, F.expr("sum(IF(rejected IS NULL, lines, 0)) AS loaded")))
         rejected = rejected_lines(groups.where("rejected IS NOT NULL").select("rejected.*", "lines"), "lines")
         with replacing(spark, join_path(output_folder, QUARANTINE)) as staged:
-            rejected.write.parquet(staged)
-            set_aside = spark.read.schema(rejected.schema).parquet(staged).count()
+            rejected.observe(quarantined, F.expr("count(*) AS lines")).write.parquet(staged)
             written = publish_export(groups.where("rejected IS NULL"), output_folder, single_file)
-    loaded = totals.get["loaded"]
+    loaded, set_aside = totals.get["loaded"], quarantined.get["lines"]
     log.info("published %d vessel-days from %d reports; %d lines set aside", written, loaded, set_aside)
     return RowCounts(loaded + set_aside, set_aside, written)
 

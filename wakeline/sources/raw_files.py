@@ -41,7 +41,8 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def list_raw_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_path`` of every upload under ``path``, also of those without a line."""
-    return _described(_files_under(spark, path), path).select("file_path").distinct()
+    files, _ = _inspected(_files_under(spark, path), path)
+    return files.select("file_path").distinct()
 
 
 def lines_of(files: DataFrame, path: str) -> DataFrame:
@@ -51,12 +52,8 @@ def lines_of(files: DataFrame, path: str) -> DataFrame:
     ``raw/upload_00001/trawlers.csv``. Only line feeds end a line, and a byte-order mark that opens a file is dropped.
     Rejected and oddly named files are the only ones whose lines are joined with these facts.
     """
-    spark, seen = files.sparkSession, Observation()
-    is_direct = F.col("header").isin(*ACCEPTED_HEADERS) & ~F.col("has_name_chunk")
-    known_header = F.when(is_direct, F.col("header"))
-    layout = F.struct(known_header.alias("header"), (is_direct & F.col("is_chunk")).alias("is_chunk"))
-    described = _described(files, path).where("has_lines").withColumn("layout", layout)
-    described = materialise(described.observe(seen, F.collect_set("layout").alias("layouts")))
+    spark = files.sparkSession
+    described, layouts = _inspected(files, path)
 
     def scan(header: str | None, is_chunk: bool) -> DataFrame:
         own = described.where(F.col("layout.header").eqNullSafe(header) & (F.col("layout.is_chunk") == is_chunk))
@@ -67,7 +64,7 @@ def lines_of(files: DataFrame, path: str) -> DataFrame:
             lines = _scan(own).withColumns({"file_path": name, "header": F.lit(header)})
         return lines.select("file_path", "header", "line_text")
 
-    scans = [scan(*own) for own in sorted(map(tuple, seen.get["layouts"]), key=repr)]
+    scans = [scan(*layout) for layout in layouts]
     return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], LINE_SCHEMA)
 
 
@@ -134,31 +131,42 @@ def _scan(files: DataFrame) -> DataFrame:
     ).where(has_content(F.col("line_text")))
 
 
-def _described(files: DataFrame, path: str) -> DataFrame:
-    """Per ``location``: its upload's ``file_path`` and ``header``, and how that upload is laid out."""
+def _inspected(files: DataFrame, path: str) -> tuple[DataFrame, list[tuple[str | None, bool]]]:
+    """The stored descriptions of the files, and their distinct layouts. Files that tasks cannot open are scanned."""
+
+    def stored(first_lines: DataFrame) -> tuple[DataFrame, dict]:
+        seen, facts = Observation(), ["collect_set(layout) AS layouts", "count_if(NOT was_opened) AS unopened"]
+        return materialise(_described(first_lines, path).observe(seen, *map(F.expr, facts))), seen.get
+
+    described, seen = stored(peek_at_files(files))
+    if seen["unopened"]:
+        described, seen = stored(_with_scanned_first_lines(described))
+    return described, sorted(map(tuple, seen["layouts"]), key=repr)
+
+
+def _described(first_lines: DataFrame, path: str) -> DataFrame:
+    """Add each upload's ``file_path`` and ``header``, and for a file with lines the ``layout`` it is scanned under."""
     folder, number = (F.nullif(F.regexp_extract("location", _CHUNK_LOCATION, part), F.lit("")) for part in (1, 2))
     chunk, first_line = number.try_cast("bigint"), F.col("first_line")
     upload, is_name = Window.partitionBy(F.coalesce(folder, "location")), chunk.eqNullSafe(_NAME_CHUNK)
     has_lines = first_line.isNotNull() & ~is_name
     stored_name = F.max(F.when(is_name, F.unhex(F.substr(first_line, F.lit(2))).cast("string"))).over(upload)
-    own_name = F.when(chunk.isNotNull(), _name_of_chunk()).otherwise(_name_of_file(files.sparkSession, path))
+    own_name = F.when(chunk.isNotNull(), _name_of_chunk()).otherwise(_name_of_file(first_lines.sparkSession, path))
     opening = F.min(F.when(has_lines, F.struct(chunk, "location", "first_line"))).over(upload)
-    return _first_lines(files).select(
+    is_direct = opening["first_line"].isin(*ACCEPTED_HEADERS) & stored_name.isNull()
+    known_header = F.when(is_direct, opening["first_line"])
+    layout = F.struct(known_header.alias("header"), (is_direct & chunk.isNotNull()).alias("is_chunk"))
+    return first_lines.select(
         "location",
+        "first_line",
+        "was_opened",
         F.coalesce(stored_name, own_name).alias("file_path"),
         opening["first_line"].alias("header"),
-        has_lines.alias("has_lines"),
-        chunk.isNotNull().alias("is_chunk"),
-        stored_name.isNotNull().alias("has_name_chunk"),
+        F.when(has_lines, layout).alias("layout"),
     )
 
 
-def _first_lines(files: DataFrame) -> DataFrame:
-    """The ``first_line`` of each ``location``. Files that tasks cannot open themselves are scanned for it."""
-    counts = Observation()
-    peeked = materialise(peek_at_files(files).observe(counts, F.expr("count_if(NOT was_opened) AS unopened")))
-    if not counts.get["unopened"]:
-        return peeked
+def _with_scanned_first_lines(peeked: DataFrame) -> DataFrame:
     # One task reads a split from its start, so rising ids give its order. Spark would sort all lines to aggregate a
     # string; carrying the offset in a set makes it hash the splits instead.
     scanned = (
