@@ -1,6 +1,6 @@
 """A corpus as one stream of token ids in patched frame-of-reference blocks.
 
-A store is a folder with ``segments/`` and ``manifest.json``. A segment holds the ids of about 2 MB of consecutive
+A store is a folder with ``segments/`` and ``manifest.json``. A segment holds the ids of about 0.5 MB of consecutive
 documents in the binary format of ``pfor``, with each document's id and length. Segments are rows of uncompressed
 Parquet files, so Spark's committer makes lost and repeated tasks harmless on any file system. The manifest is written
 last and tells where each file's part of the stream starts; a folder without one is not a store.
@@ -26,8 +26,8 @@ from wakeline.sources.storage import Storage, join_path
 SEGMENTS = "segments"
 MANIFEST = "manifest.json"
 PART_TEXT_BYTES = 2**28
-SEGMENT_TEXT_BYTES = 2**21
-SEGMENTS_PER_ROW_GROUP = 8
+SEGMENT_TEXT_BYTES = 2**19
+SEGMENTS_PER_ROW_GROUP = 32
 SEGMENT_SCHEMA = "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, blocks binary"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,14 +43,8 @@ class BatchEncoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.by_word = _treats_words_alone(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._memo = _WordMemo(max(vocabulary.values()))
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
+        self._tokenizer, self.by_word, self._ends_word = _loaded(definition)
+        self._memo = _WordMemo(highest_id=len(self._ends_word) - 1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
@@ -122,6 +117,21 @@ class _WordMemo:
         return (hashes % MEMO_SLOTS).view(np.int64)
 
 
+@lru_cache(maxsize=1)
+def _loaded(definition: str) -> tuple[Tokenizer, bool, np.ndarray]:
+    """The tokenizer, whether it treats words alone, and which of its ids end a word.
+
+    A worker loads it only once, because the library never frees the cache of a tokenizer that it has used.
+    """
+    by_word, tokenizer = _treats_words_alone(json.loads(definition)), Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
+    return tokenizer, by_word, ends_word
+
+
 def _in_lots(encode: Callable[[pa.Array], pa.ListArray], texts: pa.Array) -> pa.ListArray:
     lots = (encode(texts[first : first + ENCODED_AT_ONCE]) for first in range(0, len(texts), ENCODED_AT_ONCE))
     return pa.concat_arrays([pa.array([], IDS), *lots])
