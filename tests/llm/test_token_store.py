@@ -64,6 +64,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoder, t
     ]
 
 
+def test_every_letter_of_the_european_scripts_is_encoded_alike_in_every_place_of_a_word(tokenizer, encoder):
+    text = " ".join(f"{c} {c}ab a{c}b AB{c} {c}{c}. e{c}," for c in map(chr, range(0x530)))
+    for _ in ("new", "remembered"):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("name", [queries.TRAINING_TOKENIZER, BYTE_TOKENIZER])
 def test_a_store_of_several_files_gives_back_every_row_in_one_gapless_stream(spark, tmp_path, name):
     rows, path = numbered(prose(number, number) for number in range(200)) + odd_documents(), corpus.tokenizer_file(name)

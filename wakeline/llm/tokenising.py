@@ -1,6 +1,7 @@
 """Token ids of batches of texts under a vocabulary of the tokenizers library, for use inside tasks."""
 
 import json
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -8,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from wakeline.llm.characters import offsets_of, scrambled
 
@@ -31,8 +31,10 @@ _WORD_SPLITTER = {
     "behavior": "Removed",
     "invert": True,
 }
+_BYTE_SPELLER = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
 _CLOSING_MARKS = b".,;:!?"
-_WORD_END = "</w>"
+# Those steps change a word of these Latin, Greek and Cyrillic letters one letter at a time, and leave it in one piece.
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ſα-ωА-я]"
 
 
 class BatchEncoder:
@@ -43,8 +45,9 @@ class BatchEncoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer, self.by_word, self._ends_word = _loaded(definition)
-        self._memo = _WordMemo(highest_id=len(self._ends_word) - 1)
+        self._tokenizer, highest_id, self._spelling = _loaded(definition)
+        self.by_word = self._spelling is not None
+        self._memo = _WordMemo(highest_id)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
@@ -60,8 +63,8 @@ class BatchEncoder:
         keys = _WordMemo.keys(words)
         is_known, known = self._memo.get(keys)
         new = words.filter(~is_known)
-        is_plain = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False)
-        plain = _in_lots(self._encoded_as_one_text, new.filter(is_plain))
+        is_plain = pc.match_substring_regex(new, f"^{_PLAIN_LETTER}+$").to_numpy(zero_copy_only=False)
+        plain = self._encoded_by_model(new.filter(is_plain))
         fresh = _interleaved(is_plain, plain, _in_lots(self._encoded, new.filter(~is_plain)))
         self._memo.put(keys[~is_known], fresh)
         return _interleaved(is_known, known, fresh)
@@ -70,11 +73,11 @@ class BatchEncoder:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], IDS)
 
-    def _encoded_as_one_text(self, words: pa.Array) -> pa.ListArray:
-        """Words of letters, at half the cost. Each has a word end, so if there are no more ends, those part them."""
-        ids = self._encoded(pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")).values
-        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
-        return pa.ListArray.from_arrays(np.append(0, ends), ids) if len(ends) == len(words) else self._encoded(words)
+    def _encoded_by_model(self, words: pa.Array) -> pa.ListArray:
+        """Words of plain letters go straight to the tokenizer's model, which takes a third of the time."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+        tokenised = map(self._tokenizer.model.tokenize, joined.translate(self._spelling).split())
+        return pa.array([[token.id for token in tokens] for tokens in tokenised], IDS)
 
 
 class _WordMemo:
@@ -118,18 +121,19 @@ class _WordMemo:
 
 
 @lru_cache(maxsize=1)
-def _loaded(definition: str) -> tuple[Tokenizer, bool, np.ndarray]:
-    """The tokenizer, whether it treats words alone, and which of its ids end a word.
+def _loaded(definition: str) -> tuple[Tokenizer, int, dict[int, str] | None]:
+    """The tokenizer, its highest id and, if it treats words alone, how its model sees each plain letter.
 
     A worker loads it only once, because the library never frees the cache of a tokenizer that it has used.
     """
-    by_word, tokenizer = _treats_words_alone(json.loads(definition)), Tokenizer.from_str(definition)
+    tokenizer, spelling = Tokenizer.from_str(definition), None
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    vocabulary = tokenizer.get_vocab()
-    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-    ends_word[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
-    return tokenizer, by_word, ends_word
+    if _treats_words_alone(json.loads(definition)):
+        normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        letters = re.findall(_PLAIN_LETTER, "".join(map(chr, range(0x500))))
+        spelling = {ord(own): tokenizer.pre_tokenizer.pre_tokenize_str(normalise(own))[0][0] for own in letters}
+    return tokenizer, max(tokenizer.get_vocab().values()), spelling
 
 
 def _in_lots(encode: Callable[[pa.Array], pa.ListArray], texts: pa.Array) -> pa.ListArray:
@@ -160,13 +164,10 @@ def _treats_words_alone(definition: dict) -> bool:
     def steps(part: dict | None, key: str) -> list[dict]:
         return part.get(key, [part]) if part else []
 
-    splitters, added = steps(definition["pre_tokenizer"], "pretokenizers"), definition["added_tokens"]
+    added = definition["added_tokens"]
     return (
         all(step in _WORDWISE_NORMALISERS for step in steps(definition["normalizer"], "normalizers"))
-        and [step["type"] for step in splitters] == ["Split", "ByteLevel"]
-        and splitters[0] == _WORD_SPLITTER
-        and definition["model"].get("end_of_word_suffix") == _WORD_END
-        and all(byte + _WORD_END in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
+        and steps(definition["pre_tokenizer"], "pretokenizers") == [_WORD_SPLITTER, _BYTE_SPELLER]
         and not any(c.isspace() or c in _CLOSING_MARKS.decode() for token in added for c in token["content"])
         and not definition["model"].get("dropout")
     )
