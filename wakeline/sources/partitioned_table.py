@@ -113,6 +113,10 @@ class DeferredMerges:
         self._storage, self._folder = Storage(table.spark), join_path(table.folder, CHANGES)
 
     def add(self, changes: DataFrame, batch: int | str) -> None:
+        """Store a batch. The first one of a new table has nothing to rewrite, and goes straight into it."""
+        if not self._table.applied_batches():
+            self._table.merge(changes.selectExpr(*self._table.schema.names), batch, self._combine)
+            return
         append_once(changes.selectExpr(*self._table.schema.names), self._folder, batch)
         if len(self._storage.names(self._folder)) >= self._batches_per_compaction:
             self.compact()
