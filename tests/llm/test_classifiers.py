@@ -99,6 +99,14 @@ def test_insults_are_seen_in_any_case_and_at_the_end_of_a_long_text(spark):
     assert sorted(kept.collect()) == [(0, "own score"), (1, "own score")]
 
 
+def test_a_few_hundred_labels_teach_toxicity_in_every_language(spark, large_fleet_tables):
+    docs, labels = corpus.documents(spark, large_fleet_tables), corpus.labels(spark, large_fleet_tables)
+    classifier = ToxicityClassifier.train(docs, labels.where("doc_id % 10 = 0"))
+    unseen = classifier.score(docs.join(labels.where("doc_id % 10 != 0"), "doc_id")).drop("text").toPandas()
+    assert pairwise_auc(unseen.score, unseen.toxic) > 0.93
+    assert (unseen.score[unseen.toxic == 0] >= 0.3).mean() < 0.01
+
+
 def test_the_training_sample_is_bounded_and_settles_odd_labels(spark):
     docs = table(spark, [*numbered("abcde"), document(0, "z"), document(None, "y")])
     marks = [(0, 1), (0, 0), (1, 1), (1, None), (2, 7), (3, 0), (3, 0), (None, 1), (99, 1)]

@@ -1,8 +1,10 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
 The scaling is that of Wang and Manning, "Baselines and Bigrams" (ACL 2012): an n-gram that naive Bayes finds telling
-is penalised less. Tasks count the documents of each label that hold each hashed n-gram, the n-grams that depend most
-on the label become the features, and their weights are fitted by coordinate descent.
+is penalised less. Tasks count each hashed n-gram under each label, the n-grams that depend most on the label become
+the features, and their weights are fitted by coordinate descent. A label says less about each n-gram of a long text
+than of a short one, so long texts are scaled down in these counts; otherwise their rare words would crowd out the
+insults of a language with few labelled texts.
 
 A count is damped only as far as harmless text of the same length would hold that n-gram by chance. Long texts thus
 gather no score from common n-grams, while a few insults count in full however much text surrounds them.
@@ -25,6 +27,13 @@ from wakeline.sources.scratch import materialise, scratch_scope
 NGRAM_LENGTHS = (4, 6, 8)
 HASH_BITS = 22
 SLICE_BITS = 14
+# In the counts by label, a text adds at most so many repeats of an n-gram and the worth of so many characters.
+MOST_REPEATS = 3
+FULL_WEIGHT_CHARACTERS = 1000
+# Those counts are summed in whole steps of this size, so that the order of the texts cannot change them.
+COUNT_STEP = 1 / 256
+# Added to both sides of a log-count ratio.
+SMOOTHING_COUNT = 10
 # An n-gram counts half in a text that would hold it this often by chance.
 HALVING_COUNT = 0.02
 # Feature values are kept in one byte, in steps of this size.
@@ -133,44 +142,51 @@ def _ngram_counts(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple
     return rows, keys[firsts] & (2**HASH_BITS - 1), np.diff(firsts, append=len(keys)), lengths[rows]
 
 
-def _document_counts(sample: DataFrame) -> DataFrame:
-    """Per ``bucket``: the ``documents`` that hold it, and the sum of their labels as ``toxic``.
+def _counts_by_label(sample: DataFrame) -> DataFrame:
+    """Per ``bucket``: its weighted count in ``toxic`` and in ``harmless`` texts, and the ``holders`` among the latter.
 
     Each task sums into arrays of fixed size and sends them in slices, so common n-grams weigh no more than rare ones.
     """
+    names = ("toxic", "harmless", "holders")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents, toxic = np.zeros((2, 2**HASH_BITS), np.float32)
+        sums = np.zeros((len(names), 2**HASH_BITS), np.int32)
         for batch in (batch[part] for batch in batches for part in batch_slices(batch["text"])):
-            rows, buckets, _, _ = _ngram_counts(batch["text"])
-            np.add.at(documents, buckets, np.float32(1))
-            np.add.at(toxic, buckets, batch["label"].to_numpy().astype(np.float32)[rows])
-        seen = np.flatnonzero(documents).astype(np.int32)
+            rows, buckets, counts, lengths = _ngram_counts(batch["text"])
+            labels = batch["label"].to_numpy()[rows]
+            weighted = np.minimum(counts, MOST_REPEATS) * np.minimum(FULL_WEIGHT_CHARACTERS / lengths, 1)
+            for total, amounts in zip(sums, (weighted * labels, weighted * (1 - labels), 1 - labels)):
+                np.add.at(total, buckets, np.rint(amounts / COUNT_STEP).astype(np.int32))
+        seen = np.flatnonzero(sums.any(axis=0)).astype(np.int32)
         firsts = run_starts(seen >> SLICE_BITS)
-        sums = {"bucket": seen, "documents": documents[seen], "toxic": toxic[seen]}
-        lists = {name: pa.ListArray.from_arrays([*firsts, len(seen)], values) for name, values in sums.items()}
-        yield pa.record_batch({"slice": seen[firsts] >> SLICE_BITS, **lists})
+        lists = (pa.ListArray.from_arrays([*firsts, len(seen)], values) for values in (seen, *sums[:, seen]))
+        yield pa.record_batch([seen[firsts] >> SLICE_BITS, *lists], ["slice", "bucket", *names])
 
     def add_up(parts: pa.Table) -> pa.Table:
-        flat = {name: parts[name].combine_chunks().flatten() for name in ("bucket", "documents", "toxic")}
-        sums = pa.table(flat).group_by("bucket", use_threads=False).aggregate([("documents", "sum"), ("toxic", "sum")])
-        return sums.rename_columns({"documents_sum": "documents", "toxic_sum": "toxic"})
+        flat = {name: parts[name].combine_chunks().flatten().to_numpy() for name in ("bucket", *names)}
+        buckets, places = np.unique(flat["bucket"], return_inverse=True)
+        return pa.table({"bucket": buckets} | {name: np.bincount(places, flat[name]) * COUNT_STEP for name in names})
 
-    slices = sample.mapInArrow(count, "slice int, bucket array<int>, documents array<float>, toxic array<float>")
-    return slices.groupBy("slice").applyInArrow(add_up, "bucket int, documents double, toxic double")
+    slices = sample.mapInArrow(count, "slice int, " + ", ".join(f"{name} array<int>" for name in ("bucket", *names)))
+    return slices.groupBy("slice").applyInArrow(add_up, "bucket int, toxic double, harmless double, holders double")
 
 
 def _telling_ngrams(sample: DataFrame, count: int) -> Features:
-    """The buckets with the highest chi-squared statistic; there are none unless the sample has both labels."""
-    totals = F.count("*"), F.sum("label"), F.sum((1 - F.col("label")) * (F.length("text") + 1))
-    all_documents, all_toxic, harmless_characters = sample.agg(*totals).first()
-    if not all_toxic or all_toxic == all_documents:
+    """The buckets with the highest chi-squared statistic; there are none unless the sample has both labels.
+
+    A bucket needs a higher count than a single occurrence can give it.
+    """
+    label, length = F.col("label"), F.length("text") + 2
+    weight = F.least(length, F.lit(FULL_WEIGHT_CHARACTERS))
+    totals = F.sum(weight), F.sum(label * weight), F.sum((1 - label) * length)
+    all_weight, toxic_weight, harmless_characters = sample.agg(*totals).first()
+    if not toxic_weight or not harmless_characters:
         return Features(np.zeros(0, np.int32), np.zeros(0), np.zeros(0))
-    share, documents, toxic = all_toxic / all_documents, F.col("documents"), F.col("toxic")
-    dependence = (toxic - share * documents) ** 2 / (documents * (all_documents + 1 - documents))
-    ratio = F.log((toxic / share + 2) / ((documents - toxic) / (1 - share) + 2))
-    best = _document_counts(sample).where(documents > 1).orderBy(dependence.desc(), "bucket").limit(count)
-    rate = (documents - toxic) / harmless_characters
+    share, toxic, harmless = toxic_weight / all_weight, F.col("toxic"), F.col("harmless")
+    dependence = (toxic - share * (toxic + harmless)) ** 2 / (toxic + harmless + 1)
+    ratio = F.log((toxic / share + SMOOTHING_COUNT) / (harmless / (1 - share) + SMOOTHING_COUNT))
+    best = _counts_by_label(sample).where(toxic + harmless > 1).orderBy(dependence.desc(), "bucket").limit(count)
+    rate = F.col("holders") / harmless_characters
     best = materialise(best).select("bucket", ratio.alias("ratio"), rate.alias("rate")).toArrow().sort_by("bucket")
     return Features(*(column.to_numpy() for column in best.columns))
 
