@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from wakeline.errors import InputError
+from wakeline.operators import sampling
 from wakeline.operators.sampling import COPY_KEY, exact_sample, number_copies
 from wakeline.queries import rollups
 from wakeline.sources import tables
@@ -52,6 +53,14 @@ def test_copies_of_one_row_are_drawn_separately(spark):
     assert total == 3000 and abs(copies - 1000) < 6 * math.sqrt(1000)
 
 
+def test_a_small_draw_shuffles_few_rows_and_equals_the_draw_from_all(spark, monkeypatch):
+    rows = spark.range(1_000_000).selectExpr("CASE id % 20 WHEN 0 THEN -1 WHEN 1 THEN id % 800 ELSE id END AS value")
+    assert sampling._contenders(rows, 1e-4, seed=1).count() < 250_000
+    drawn = counted(exact_sample(rows, 100))
+    monkeypatch.setattr(sampling, "PILOT_COPIES", 10**9)
+    assert counted(exact_sample(rows, 100)) == drawn
+
+
 def test_rows_that_differ_only_in_nulls_or_signs_of_zero_stay_apart(spark):
     values = [(None, 1.0), (1.0, None), (0.0, math.nan), *[(-0.0, math.nan)] * 7]
     rows = spark.createDataFrame(values, "a double, `odd.name` double")

@@ -1,6 +1,7 @@
 """Repeatable uniform samples of an exact size."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ EXPLORATION_ROWS = 1_000_000
 
 COPIES_PER_TASK = 100_000
 
+# A row that a pilot draw should hold so often appears under a quarter as often with a chance below 1e-19.
+PILOT_COPIES = 100
+
 # Two 64-bit hashes name a row's content; one alone would collide among trillions of rows.
 CONTENT_KEY = ("content_hash", "second_hash")
 COPY_KEY = (*CONTENT_KEY, "copy_no")
@@ -26,48 +30,79 @@ def exact_sample(
 ) -> DataFrame:
     """``size`` rows drawn uniformly without replacement, or all rows if there are no more than that.
 
-    Each copy of a row gets a ticket from a hash of the seed, its content and its copy number, and the lowest
-    tickets win, whatever the order or partitioning of the input. The draw shuffles hashes only; a second scan
-    fetches the rows that won. ``margin_deviations`` affects the cost of the draw but not its outcome.
+    Each copy of a row gets a uniform ticket from hashes of the seed, its content and its copy number, and the lowest
+    tickets win, whatever the order or partitioning of the input. Most rows that cannot win are dropped in the scan.
+    ``margin_deviations`` affects the cost of the draw but not its outcome.
     """
     if size < 1:
         raise InputError(f"the sample size must be at least 1, got {size}")
     total = rows.count()
     if total <= size:
         return rows
-    hashed = _with_content_key(rows)
-    copies = _deal_copies(hashed.groupBy(*CONTENT_KEY).agg(F.count("*").alias("copies")), COPIES_PER_TASK)
-    tickets = copies.withColumn("ticket", F.xxhash64(F.lit(seed), *COPY_KEY) / 2.0**64 + 0.5)
-    winners = _lowest_tickets(tickets, size, total, margin_deviations)
-    drawn = broadcast_if_small(winners.groupBy(*CONTENT_KEY).agg(F.count("*").alias("copies")))
-    fetched = hashed.join(drawn, list(CONTENT_KEY)).dropDuplicates(list(CONTENT_KEY))
-    return _deal_copies(fetched, COPIES_PER_TASK).select(*map(quoted, rows.columns))
+    return _lowest_tickets(rows, size, total, seed, margin_deviations).select(*map(quoted, rows.columns))
 
 
 def number_copies(rows: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Add the ``COPY_KEY``, which tells all rows apart and does not depend on their order."""
-    values = [F.first(quoted(name)).alias(name) for name in rows.columns]
-    groups = _with_content_key(rows).groupBy(*CONTENT_KEY).agg(*values, F.count("*").alias("copies"))
-    return _deal_copies(groups, copies_per_task)
+    return _deal_copies(_count_copies(_with_content_key(rows)), copies_per_task)
 
 
-def _lowest_tickets(tickets: DataFrame, size: int, total: int, margin_deviations: float) -> DataFrame:
-    """The ``size`` lowest of ``total`` uniform tickets, without sorting them all.
+def _lowest_tickets(rows: DataFrame, size: int, total: int, seed: int, margin_deviations: float) -> DataFrame:
+    """The rows with the ``size`` lowest of ``total`` uniform tickets, without sorting them all.
 
     As in Meng, "Scalable Simple Random Sampling and Stratified Sampling" (ICML 2013), tickets well below the
     expected cutoff win and those well above lose at once. Only the band between, some square root of ``size``
     wide, is ordered. In the rare case that the cutoff lies outside the band, the band is widened.
     """
     margin = margin_deviations * (math.sqrt(size) + margin_deviations)
-    sure, possible = F.col("ticket") < (size - margin) / total, F.col("ticket") <= (size + margin) / total
-    candidates = materialise(tickets.where(possible))
+    sure = F.col("ticket") < (size - margin) / total
+    candidates = materialise(_tickets_up_to(rows, (size + margin) / total, seed))
     sure_count, candidate_count = candidates.agg(F.count_if(sure), F.count("*")).first()
     if not sure_count <= size <= candidate_count:
-        return _lowest_tickets(tickets, size, total, 2 * margin_deviations + 1)
+        return _lowest_tickets(rows, size, total, seed, 2 * margin_deviations + 1)
     from_band = candidates.where(~sure).orderBy("ticket", *COPY_KEY).limit(size - sure_count)
     return candidates.where(sure).unionByName(from_band)
 
 
+def _tickets_up_to(rows: DataFrame, cutoff: float, seed: int) -> DataFrame:
+    """The copies whose ``ticket`` is at most the cutoff.
+
+    A row's first copy gets the lowest of as many uniform tickets as there are copies, and the others lie evenly above.
+    """
+    lowest = -F.expm1(F.log1p(-_uniform(seed, CONTENT_KEY)) / F.col("copies"))
+    groups = _count_copies(_contenders(rows, cutoff, seed)).withColumn("ticket", lowest)
+    ticket = F.col("ticket")
+    rise = F.when(F.col("copy_no") > 1, (1 - ticket) * _uniform(seed, COPY_KEY)).otherwise(0)
+    copies = _deal_copies(materialise(groups.where(ticket <= cutoff)), COPIES_PER_TASK)
+    return copies.withColumn("ticket", ticket + rise).where(ticket <= cutoff)
+
+
+def _contenders(rows: DataFrame, cutoff: float, seed: int) -> DataFrame:
+    """All copies of the rows that can have a ticket up to the cutoff, with their ``CONTENT_KEY``.
+
+    With m copies, that takes a hash of at most m times the cutoff. So a row contends if its hash would do for
+    ``many`` copies, or if a pilot draw shows that it may have more. Either step shuffles ten times the square root of
+    the cutoff: a hundredth of the table, if a millionth is drawn.
+    """
+    hashed, many = _with_content_key(rows), math.sqrt(PILOT_COPIES / cutoff)
+    share = many * cutoff
+    if 2 * share >= 1:
+        return hashed
+    pilot = hashed.sample(share, seed).groupBy(*CONTENT_KEY).count().where(F.col("count") >= PILOT_COPIES / 4)
+    frequent = broadcast_if_small(pilot.select(*CONTENT_KEY, F.lit(True).alias("is_frequent")))
+    contends = F.col("is_frequent") | (_uniform(seed, CONTENT_KEY) <= share)
+    return hashed.join(frequent, list(CONTENT_KEY), "left").where(contends).drop("is_frequent")
+
+
+def _uniform(seed: int, key: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(seed), *key) / 2.0**64 + 0.5
+
+
+def _count_copies(hashed: DataFrame) -> DataFrame:
+    values = [F.first(quoted(name)).alias(name) for name in hashed.columns if name not in CONTENT_KEY]
+    return hashed.groupBy(*CONTENT_KEY).agg(*values, F.count("*").alias("copies"))
+
+
 def _with_content_key(rows: DataFrame) -> DataFrame:
     def mark(name: str, data_type: str) -> Column:
         # Spark's hash skips nulls and reads -0.0 as 0.0, so both are noted beside the value.
