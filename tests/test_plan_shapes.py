@@ -65,5 +65,10 @@ def test_accepted_files_reach_the_partial_aggregate_without_a_join_even_if_nothi
     assert not re.search("Exchange|Join|Sort", of_accepted_files)
 
 
+def test_the_top_days_vessels_and_dates_reach_the_scan_of_the_reports(plan):
+    (pushed,) = re.findall(f"{REPORT_SCAN}.*PushedFilters: (.*)ReadSchema", plan("top_anomaly_tracks"))
+    assert "In(mmsi" in pushed and "LessThanOrEqual(timestamp" in pushed
+
+
 def test_encounters_are_found_by_joins_on_keys(plan):
     assert not re.search("Cartesian|NestedLoop", plan("vessel_encounters"))

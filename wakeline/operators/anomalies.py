@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import grid_cell, on_globe
+from wakeline.functions.times import DAY, midnight_seconds
 from wakeline.functions.values import as_rows
 from wakeline.operators.cleaning import usable_reports
 from wakeline.operators.deviation_rules import DEVIATIONS
 from wakeline.operators.ordering import with_rank
 from wakeline.schema import CELL, DAY_KEY
+from wakeline.sources.scratch import broadcast_if_small
 
 TOP_DAYS = 100
 
@@ -88,12 +90,15 @@ def rank_vessels(flags: DataFrame) -> DataFrame:
 
 
 def top_day_reports(scores: DataFrame, reports: DataFrame, days: int = TOP_DAYS) -> DataFrame:
-    """All reports of the highest-scoring vessel-days. Spark knows the limit's size and broadcasts accordingly."""
+    """All reports of the highest-scoring vessel-days. Their ids and dates, at most ``days``, filter the scan."""
     order = [F.desc("score"), *DAY_KEY]
     top = scores.select(*DAY_KEY, "score").orderBy(*order).limit(days)
-    ranked = top.withColumn("day_rank", F.row_number().over(Window.orderBy(*order)))
+    ranked = broadcast_if_small(top.withColumn("day_rank", F.row_number().over(Window.orderBy(*order))))
+    midnight = midnight_seconds()
+    vessels, first, last = ranked.agg(F.collect_set("mmsi"), F.min(midnight), F.max(midnight)).first()
+    in_period = F.col("timestamp").between(F.lit(first), F.lit(last) + DAY)
     return (
-        usable_reports(reports)
+        usable_reports(reports.where(F.col("mmsi").isin(vessels) & in_period))
         .join(ranked, list(DAY_KEY))
         .select("day_rank", *DAY_KEY, "score", "timestamp", "lat", "lon", "speed", "course")
     )
