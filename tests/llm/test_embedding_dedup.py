@@ -7,7 +7,7 @@ import pytest
 from tests.llm.support import in_any_order, links_and_components, table, with_clashing_columns
 from tests.support import assert_same_rows, run_sql, write_parquet
 from wakeline.llm import queries, queries_sql
-from wakeline.llm.embedding_dedup import RangeSettings, cells_of, embedding_groups
+from wakeline.llm.embedding_dedup import RangeSettings, cells_of, cheapest_pivots, embedding_groups
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 UNUSABLE = [None, [], [0.0] * 6, *([odd, 1, 1, 1, 1, 1] for odd in (None, math.nan, math.inf))] * 2
@@ -62,6 +62,22 @@ def test_well_separated_clusters_are_hardly_copied():
     assert len(pivots) == 25 and max(map(len, cells_of(units, pivots, math.sqrt(0.2)))) == 1
 
 
+@pytest.mark.parametrize(("dims", "are_kept"), [(3, True), (64, False)])
+def test_further_pivots_are_kept_only_where_they_prune(dims, are_kept):
+    units = np.random.default_rng(dims).normal(size=(512, dims))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    chosen = cheapest_pivots(units[:256], units[256:], math.sqrt(0.2), count=500_000, fewest=4)
+    assert len(chosen) >= 16 if are_kept else len(chosen) < 32
+
+
+def test_cosines_that_only_double_precision_tells_from_the_threshold(spark):
+    cosines = [0.9 + 1e-12, 0.9 - 1e-12] * 10
+    axes = np.linalg.qr(np.random.default_rng(1).normal(size=(40, 40)))[0].reshape(20, 2, 40)
+    pairs = [(x, cosine * x + math.sqrt(1 - cosine**2) * y) for cosine, (x, y) in zip(cosines, axes)]
+    found = embedding_groups(table(spark, as_rows(np.concatenate(pairs).tolist()), VECTORS)).collect()
+    assert [row.n_links for row in sorted(found)] == [1, 1, 0, 0] * 10
+
+
 @pytest.mark.parametrize("vectors", [[], UNUSABLE])
 def test_tables_without_a_usable_vector(spark, vectors):
     found = embedding_groups(table(spark, as_rows(vectors), VECTORS)).collect()

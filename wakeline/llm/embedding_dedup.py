@@ -5,10 +5,12 @@ triangle inequality, it can have a partner in another cell only if that cell's p
 own, and it is copied to just those cells, as in ClusterJoin (Das Sarma, He and Chaudhuri, VLDB 2014). Cells then join
 independently. Pivots decide only the cost: vectors in tight, well separated clusters are hardly copied, while vectors
 spread evenly over many dimensions are near every boundary, and the work approaches that of a blocked full product.
+More pivots then only add copies, so their number is chosen by the cost that a trial sample shows.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +27,22 @@ from wakeline.sources.scratch import materialise
 # The most components in the broadcast pivots, and in either side of a task.
 MOST_NUMBERS = 2**22
 PRODUCTS_AT_ONCE = 2**20
-LOT_TILES = 4
+LOT_TILES = 2
+TRIAL_ROWS = 256
+# Copying a vector to another cell takes about as long as comparing it with so many others.
+COMPARISONS_PER_COPY = 2000
 # Far above the rounding error of a distance, so that rounding never keeps a vector from a cell it must visit.
 DISTANCE_SLACK = 1e-6
+SINGLE_PRECISION = float(np.finfo(np.float32).eps)
 
 
 @dataclass(frozen=True)
 class RangeSettings:
-    """Vectors link from ``min_cosine``. The rows per cell and per tile change the layout only."""
+    """Vectors link from ``min_cosine``. The least rows per cell and most per tile change the layout only."""
 
     min_cosine: float = 0.9
     cell_rows: int = 2048
-    tile_rows: int = 4096
+    tile_rows: int = 16_384
 
     def __post_init__(self) -> None:
         if not -1 <= self.min_cosine <= 1 or min(self.cell_rows, self.tile_rows) < 1:
@@ -99,13 +105,45 @@ def cells_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> list[np.nd
     return [home + np.flatnonzero(row[home:]) for home, row in zip(homes, near)]
 
 
+def cheapest_pivots(pivots: np.ndarray, trial: np.ndarray, radius: float, count: int, fewest: int) -> np.ndarray:
+    """All the pivots, or the first half, quarter and so on down to ``fewest``: whichever makes the join cheapest.
+
+    The ``trial`` vectors stand for ``count`` vectors, and show how many each cell would house and receive.
+    """
+
+    def cost(some: np.ndarray) -> float:
+        visits = [own for lot in _lots(np.arange(len(trial)), len(some)) for own in cells_of(trial[lot], some, radius)]
+        residents = np.bincount([own[0] for own in visits], minlength=len(some))
+        visited = np.concatenate(visits)
+        others_met = (residents[visited].sum() - len(trial)) * count / len(trial)
+        return others_met + len(visited) * COMPARISONS_PER_COPY
+
+    sizes = sorted({max(len(pivots) >> halvings, fewest) for halvings in range(len(pivots).bit_length())})
+    return min((pivots[:size] for size in sizes), key=cost)
+
+
+def _pivots(nodes: DataFrame, radius: float, settings: RangeSettings) -> dict[int, np.ndarray]:
+    """The unit pivots for each length of vector that a bounded sample holds."""
+    count, dims = nodes.agg(F.count("*"), F.max("dims")).first()
+    room = max(MOST_NUMBERS // (dims or 1), 1)
+    most = max(min(math.ceil(count / settings.cell_rows), room), 1)
+    fewest = max(math.ceil(count / settings.tile_rows), 2 * nodes.sparkSession.sparkContext.defaultParallelism)
+    sample = hash_sample(nodes, most + min(TRIAL_ROWS, room), F.col("digest")).select("digest", "embedding")
+    sample = sample.toArrow().sort_by("digest")["embedding"].combine_chunks()
+    offered, trials = (
+        {dims: _units(part.take(rows)) for dims, rows in _by_length(part).items()}
+        for part in (sample[:most], sample[most:])
+    )
+    return {
+        dims: cheapest_pivots(pivots, trials[dims], radius, count, fewest) if dims in trials else pivots
+        for dims, pivots in offered.items()
+    }
+
+
 def _placed(nodes: DataFrame, settings: RangeSettings) -> DataFrame:
     """A row for each distinct vector and each ``cell`` that it lives in or visits."""
-    count, dims = nodes.agg(F.count("*"), F.max("dims")).first()
-    wanted = max(min(math.ceil(count / settings.cell_rows), MOST_NUMBERS // (dims or 1)), 1)
-    sample = hash_sample(nodes, wanted, F.col("digest")).select("embedding").toArrow()["embedding"].combine_chunks()
-    pivots = {dims: _units(sample.take(rows)) for dims, rows in _by_length(sample).items()}
-    pivots, radius = nodes.sparkSession.sparkContext.broadcast(pivots), math.sqrt(2 - 2 * settings.min_cosine)
+    radius = math.sqrt(2 - 2 * settings.min_cosine)
+    pivots = nodes.sparkSession.sparkContext.broadcast(_pivots(nodes, radius, settings))
 
     @F.arrow_udf("array<long>")
     def cells(vectors: pa.Array) -> pa.Array:
@@ -151,12 +189,15 @@ def _join_cells(placed: DataFrame, settings: RangeSettings) -> DataFrame:
 
 
 def _compare(rows: pa.Table, min_cosine: float) -> pa.Table:
+    """Single precision, less its greatest error, finds the vectors that can have a link; double precision decides."""
     nodes, in_tile, is_home = (rows[name].to_numpy() for name in ("node", "in_tile", "is_home"))
-    units, residents = _units(rows["embedding"].combine_chunks()), np.flatnonzero(in_tile)
-    tile, tally = units[residents].T, LinkTally(rows)
-    for probes in _lots(np.flatnonzero(~in_tile), len(residents)):
-        close = np.flatnonzero(units[probes] @ tile >= min_cosine)
-        probe, resident = probes[close // len(residents)], residents[close % len(residents)]
+    units, tally = _units(rows["embedding"].combine_chunks()), LinkTally(rows)
+    rough, rough_cosine = units.astype(np.float32), min_cosine - (units.shape[1] + 2) * SINGLE_PRECISION
+    side = math.isqrt(PRODUCTS_AT_ONCE)
+    for probes, residents in product(_lots(np.flatnonzero(~in_tile), side), _lots(np.flatnonzero(in_tile), side)):
+        hopeful = probes[(rough[probes] @ rough[residents].T).max(axis=1) >= rough_cosine]
+        close = np.flatnonzero(units[hopeful] @ units[residents].T >= min_cosine)
+        probe, resident = hopeful[close // len(residents)], residents[close % len(residents)]
         # Two residents meet twice, and each meets itself.
         counts = ~is_home[probe] | (nodes[probe] > nodes[resident])
         tally.add(probe[counts], resident[counts])
