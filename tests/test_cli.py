@@ -91,6 +91,15 @@ def test_a_stream_job_takes_what_has_landed(run, tmp_path):
     assert pd.read_parquet(tmp_path / "out").lat.tolist() == [11.0]
 
 
+def test_a_backlog_is_taken_whole_in_batches_of_bounded_size(run, tmp_path):
+    for number in range(3):
+        write_parquet(tmp_path / "inbox" / f"{number}.parquet", [delivery(number, delay=DAY)], FEED)
+    assert run("stream", "vessel-days", tmp_path / "inbox", tmp_path / "out", "--batch-bytes", 1) == 0
+    late = tmp_path / "out" / "not_on_time"
+    assert sorted(pd.read_parquet(late).delivery_id) == [0, 1, 2]
+    assert len(list(late.glob("_checkpoint/commits/[0-9]"))) == 3
+
+
 def test_a_query_is_written_where_asked(run, odd_tables, tmp_path):
     assert run("query", "quality_report", odd_tables, "--output", tmp_path / "report") == 0
     assert len(pd.read_parquet(tmp_path / "report")) == 9

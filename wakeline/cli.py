@@ -58,6 +58,7 @@ _ARGUMENTS = {
     "--base": {"help": "the deployment whose current model is used"},
     "--archive": {"help": "the archived reports that the job starts from"},
     "--interval": {"help": "keep running with this trigger, such as '1 minute'; otherwise take what has landed"},
+    "--batch-bytes": {"type": int, "help": "take a backlog in batches of about this many bytes, oldest file first"},
     "--output": {"help": "write the result there as Parquet instead of printing its first rows"},
 }
 _FOREST = ("--trees", "--samples-per-tree", "--seed")
@@ -142,7 +143,9 @@ def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on a watched folder, resuming from its checkpoint."""
-    setup = StreamSetup(spark, options.inbox, options.output, options.interval, options.base, options.archive)
+    setup = StreamSetup(
+        spark, options.inbox, options.output, options.interval, options.base, options.archive, options.batch_bytes
+    )
     await_all(STREAM_JOBS[options.job](setup))
 
 
@@ -168,7 +171,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "evaluate": (_evaluate, ["base", "labels"]),
     "tune": (_tune, ["base", "labels", "--seed", "--deploy", "--table"]),
     "retrain": (_retrain, ["base", *_FOREST, "--k", "--table"]),
-    "stream": (_stream, ["job", "inbox", "output", "--base", "--archive", "--interval"]),
+    "stream": (_stream, ["job", "inbox", "output", "--base", "--archive", "--interval", "--batch-bytes"]),
     "query": (_query, ["name", "tables", "--output"]),
 }
 

@@ -15,13 +15,13 @@ from wakeline.streaming.running import watch_files
 ON_TIME_SECONDS = 2 * HOUR
 
 
-def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
+def read_feed(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
     """Deliveries as they land anywhere under ``inbox``."""
-    return watch_parquet(spark, inbox, FEED_TYPES)
+    return watch_parquet(spark, inbox, FEED_TYPES, batch_bytes)
 
 
-def watch_parquet(spark: SparkSession, inbox: str, types: dict[str, str]) -> DataFrame:
-    return watch_files(spark).schema(as_ddl(types)).parquet(inbox, recursiveFileLookup=True)
+def watch_parquet(spark: SparkSession, inbox: str, types: dict[str, str], batch_bytes: int | None = None) -> DataFrame:
+    return watch_files(spark, batch_bytes).schema(as_ddl(types)).parquet(inbox, recursiveFileLookup=True)
 
 
 def is_on_time() -> Column:

@@ -30,9 +30,10 @@ class StreamSetup:
     interval: str | None = None
     base_folder: str | None = None
     archive_path: str | None = None
+    batch_bytes: int | None = None
 
     def feed(self) -> DataFrame:
-        return read_feed(self.spark, self.inbox)
+        return read_feed(self.spark, self.inbox, self.batch_bytes)
 
     def forest(self) -> Forest:
         if not self.base_folder:
@@ -63,11 +64,11 @@ def _merging_into(store_type: type[FeedStore]) -> StreamJob:
 
 
 def _load_uploads(setup: StreamSetup) -> list[StreamingQuery]:
-    return uploads.start_loading(setup.spark, setup.inbox, setup.folder, setup.interval)
+    return uploads.start_loading(setup.spark, setup.inbox, setup.folder, setup.interval, setup.batch_bytes)
 
 
 def _serve(setup: StreamSetup) -> list[StreamingQuery]:
-    requests = serving.read_requests(setup.spark, setup.inbox)
+    requests = serving.read_requests(setup.spark, setup.inbox, setup.batch_bytes)
     return serving.start_serving(requests, setup.forest(), setup.folder, setup.interval)
 
 

@@ -15,9 +15,13 @@ from wakeline.sources.storage import join_path
 CHECKPOINT = "_checkpoint"
 
 
-def watch_files(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes every new file. By default Spark would pass over one dated a week before the newest."""
-    return spark.readStream.option("maxFileAge", "100000d")
+def watch_files(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark would pass over one dated a week before the newest.
+
+    With ``batch_bytes``, a backlog is taken in several batches of whole files, in order of their modification times.
+    """
+    reader = spark.readStream.option("maxFileAge", "100000d")
+    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
 
 
 def append_to_files(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:

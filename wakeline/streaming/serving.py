@@ -17,9 +17,9 @@ from wakeline.streaming.running import for_each_batch
 RESPONSE_SCHEMA = "request_id bigint, status string, line_count int, response string, received_day date"
 
 
-def read_requests(spark: SparkSession, inbox: str) -> DataFrame:
+def read_requests(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
     """Requests as they land anywhere under ``inbox``."""
-    return watch_parquet(spark, inbox, REQUEST_TYPES)
+    return watch_parquet(spark, inbox, REQUEST_TYPES, batch_bytes)
 
 
 def start_serving(stream: DataFrame, forest: Forest, folder: str, interval: str | None = None) -> list[StreamingQuery]:

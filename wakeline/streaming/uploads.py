@@ -17,7 +17,9 @@ LOADED = "positions"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def start_loading(spark: SparkSession, inbox: str, folder: str, interval: str | None = None) -> list[StreamingQuery]:
+def start_loading(
+    spark: SparkSession, inbox: str, folder: str, interval: str | None = None, batch_bytes: int | None = None
+) -> list[StreamingQuery]:
     """Append each new file's good rows to ``positions/`` and its other lines to ``quarantine/``.
 
     An upload must land whole, by a rename or an atomic put. The stream carries only the names of the new files, and
@@ -29,7 +31,7 @@ def start_loading(spark: SparkSession, inbox: str, folder: str, interval: str |
         append_once(good_reports(checked), join_path(folder, LOADED), batch)
         append_once(rejected_lines(checked), join_path(folder, QUARANTINE), batch)
 
-    landed = watch_files(spark).load(inbox, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
+    landed = watch_files(spark, batch_bytes).load(inbox, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
     return [for_each_batch(landed.selectExpr("_metadata.file_path AS location"), load, folder, interval)]
 
 
