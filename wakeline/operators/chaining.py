@@ -2,14 +2,16 @@
 
 A piece has an id ``piece`` within its ``mmsi``, a ``start`` and an ``end`` in seconds, and an ``origin`` and a
 ``destination`` as Earth-centred points in km. A chain can serve as a piece in turn, so long tracks are built up
-from short periods. A task chains at most ``PIECES_PER_LOT`` pieces at once, so the work grows in proportion to an
-id's pieces and is spread over tasks however many they are.
+from short periods. Every piece is offered every chain end within its reach, so the chains do not depend on how the
+work is divided: a crowded period is shared among tasks only along borders that no step can cross.
 """
 
 import math
 import sys
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -19,24 +21,18 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE
 from wakeline.functions.times import HOUR
-from wakeline.operators.ordering import with_group_total
 from wakeline.partitioning import spread
 from wakeline.sources.scratch import broadcast_if_small, materialise
 
 # Tasks receive this module with their closure, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The regions of a crowded period are packed into lots of about this many pieces. A larger region stays whole.
 PIECES_PER_LOT = 768
 
-# The orders in which the pieces of a crowded period are cut into lots, pass after pass. Time comes first, because
-# consecutive lots never hold interleaved parts of one hull. Where too many hulls are at sea at once for that to help,
-# lots are runs of 500 km tiles instead, and then runs of shifted tiles, which stitch across the first ones' borders.
-_LOT_ORDERS = (
-    ("start",),
-    ("start",),
-    ("floor(origin[2] / 500)", "floor(origin[1] / 500)", "origin[0]"),
-    ("floor(origin[0] / 500 + 0.5)", "floor(origin[2] / 500 + 0.5)", "origin[1]"),
-)
+# Chain ends this near are tried first; the others only if none of them fits.
+_NEARBY_KM = 250.0
+_ROUNDING_KM = 0.01
 _PERIOD = ["mmsi", "period"]
 
 
@@ -60,24 +56,20 @@ class StepLimits:
 def chain_pieces(pieces: DataFrame, period_seconds: float, limits: StepLimits) -> DataFrame:
     """Add ``chain``, the first piece of the chain that a piece joins within its id and period, and its ``step_km``.
 
-    A period with too many pieces is chained in lots, and the lots' chains are chained again until one lot holds them
-    all or every order has been tried.
+    One task chains all pieces of a period that steps could connect; without a limit in km, that is the whole period.
     """
-    in_periods = materialise(pieces.withColumn("period", F.floor(F.col("start") / period_seconds)))
-    chained, was_divided = _chain_in_lots(in_periods, limits, _LOT_ORDERS[0])
-    for order in _LOT_ORDERS[1:]:
-        if not was_divided:
-            break
-        parts = materialise(chains_as_pieces(chained.where("is_divided"), {"period": F.min("period")}))
-        stitched, was_divided = _chain_in_lots(parts, limits, order)
-        stitches = stitched.select("mmsi", F.col("piece").alias("chain"), F.struct("*").alias("stitch"))
-        updates = {
-            "chain": F.expr("coalesce(stitch.chain, chain)"),
-            "step_km": F.expr("IF(piece = stitch.piece, stitch.step_km, step_km)"),
-            "is_divided": F.col("stitch.is_divided"),
-        }
-        chained = materialise(chained.join(stitches, ["mmsi", "chain"], "left").withColumns(updates).drop("stitch"))
-    return chained
+
+    def link(lot: pa.Table) -> pa.Table:
+        in_order = lot.sort_by([("start", "ascending"), ("piece", "ascending")])
+        first, step_km = _predecessors(in_order, limits)
+        for piece in range(len(first)):
+            first[piece] = first[first[piece]]
+        return in_order.append_column("chain", in_order["piece"].take(first)).append_column("step_km", [step_km])
+
+    lots = _with_lots(materialise(pieces.withColumn("period", F.floor(F.col("start") / period_seconds))), limits)
+    schema = lots.withColumns({"chain": F.col("piece"), "step_km": F.lit(0.0)}).schema
+    linked = spread(lots, *_PERIOD, "lot").groupBy(*_PERIOD, "lot").applyInArrow(link, schema)
+    return materialise(linked.drop("lot"))
 
 
 def chains_as_pieces(chained: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
@@ -91,27 +83,67 @@ def chains_as_pieces(chained: DataFrame, totals: Mapping[str, Column]) -> DataFr
     )
 
 
-def _chain_in_lots(pieces: DataFrame, limits: StepLimits, order: tuple[str, ...]) -> tuple[DataFrame, bool]:
-    """The stored pieces with their chains and ``is_divided``, and whether any period had to be divided."""
+def _with_lots(pieces: DataFrame, limits: StepLimits) -> DataFrame:
+    """Add ``lot`` to stored pieces, such that no step within the limits leads from one lot of a period to another."""
+    undivided, lot_size = pieces.withColumn("lot", F.lit(0)), PIECES_PER_LOT
+    if math.isinf(limits.km):
+        return undivided
+    crowded = broadcast_if_small(pieces.groupBy(*_PERIOD).count().where(F.col("count") > lot_size))
+    if crowded.isEmpty():
+        return undivided
 
-    def link(lot: pa.Table) -> pa.Table:
-        in_order = lot.sort_by([("start", "ascending"), ("piece", "ascending")])
-        first, step_km = _predecessors(in_order, limits)
-        for piece in range(len(first)):
-            first[piece] = first[first[piece]]
-        return in_order.append_column("chain", in_order["piece"].take(first)).append_column("step_km", [step_km])
+    def tile(point: str) -> Column:
+        return F.transform(point, lambda km: F.floor(km / (limits.km + _ROUNDING_KM)))
 
-    sizes = pieces.groupBy(*_PERIOD).agg((F.count("*") > PIECES_PER_LOT).alias("is_divided"))
-    crowded = broadcast_if_small(sizes.where("is_divided"))
-    lots = pieces.withColumns({"is_divided": F.lit(False), "lot": F.lit(0)})
-    if any_crowded := not crowded.isEmpty():
-        in_order = [*map(F.expr, order), "start", "piece"]
-        ranked = with_group_total(pieces.join(crowded, _PERIOD), _PERIOD, in_order, F.lit(1), "lot")
-        divided = ranked.withColumn("lot", F.ceil(F.col("lot") / PIECES_PER_LOT))
-        lots = lots.join(crowded, _PERIOD, "anti").unionByName(divided)
-    schema = lots.withColumns({"chain": F.col("piece"), "step_km": F.lit(0.0)}).schema
-    linked = spread(lots, *_PERIOD, "lot").groupBy(*_PERIOD, "lot").applyInArrow(link, schema)
-    return materialise(linked.drop("lot")), any_crowded
+    def pack(routes: pa.Table) -> pa.Table:
+        regions = _regions(*(list(map(tuple, routes[name].to_pylist())) for name in ("from_tile", "to_tile")))
+        sizes = Counter()
+        for region, count in zip(regions, routes["count"].to_pylist()):
+            sizes[region] += count
+        pieces_before = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+        return routes.append_column("lot", pa.array([pieces_before[own] // lot_size for own in regions], pa.int32()))
+
+    tiled = pieces.withColumns({"from_tile": tile("origin"), "to_tile": tile("destination")})
+    route = [*_PERIOD, "from_tile", "to_tile"]
+    routes = tiled.join(crowded, _PERIOD, "semi").groupBy(*route).count()
+    lots = spread(routes, *_PERIOD).groupBy(*_PERIOD).applyInArrow(pack, routes.withColumn("lot", F.lit(0)).schema)
+    return tiled.join(broadcast_if_small(lots), route, "left").select(*pieces.columns, "lot").fillna(0, "lot")
+
+
+def _regions(from_tiles: list[tuple], to_tiles: list[tuple]) -> list[tuple]:
+    """For each route between two tiles, a tile that stands for all routes that it touches, directly or by others."""
+    parent = {tile: tile for tile in from_tiles}
+
+    def root(tile: tuple) -> tuple:
+        while parent[tile] != tile:
+            parent[tile] = parent[parent[tile]]
+            tile = parent[tile]
+        return tile
+
+    for from_tile, to_tile in zip(from_tiles, to_tiles):
+        for neighbour in product(*((axis - 1, axis, axis + 1) for axis in to_tile)):
+            if neighbour in parent:
+                parent[root(neighbour)] = root(from_tile)
+    return [root(tile) for tile in from_tiles]
+
+
+class _NearbyChains:
+    """For each tile, the chains with a piece that ended within ``km`` of it."""
+
+    def __init__(self, km: float):
+        self._km, self._tiles, self.count = km + _ROUNDING_KM, defaultdict(set), 0
+
+    def add(self, chain: int, point: np.ndarray) -> None:
+        self.count = max(self.count, chain + 1)
+        for tile in product(*((axis, axis + 1) for axis in self._tile(point - self._km))):
+            self._tiles[tile].add(chain)
+
+    def around(self, point: np.ndarray) -> np.ndarray:
+        """The chains that may have come that near to the point, oldest first."""
+        return np.sort(np.fromiter(self._tiles.get(self._tile(point), ()), int))
+
+    def _tile(self, point: np.ndarray) -> tuple[int, ...]:
+        return tuple(math.floor(axis / (2 * self._km)) for axis in point.tolist())
 
 
 def _predecessors(pieces: pa.Table, limits: StepLimits) -> tuple[np.ndarray, np.ndarray]:
@@ -123,28 +155,37 @@ def _predecessors(pieces: pa.Table, limits: StepLimits) -> tuple[np.ndarray, np.
     """
     start, end = pieces["start"].to_numpy(), pieces["end"].to_numpy()
     origin, destination = (
-        pieces[name].combine_chunks().flatten().to_numpy().reshape(-1, 3) / EARTH_RADIUS_KM
-        for name in ("origin", "destination")
+        pieces[name].combine_chunks().flatten().to_numpy().reshape(-1, 3) for name in ("origin", "destination")
     )
-    all_km = EARTH_RADIUS_KM * np.arccos(np.clip(np.einsum("ik,jk->ij", origin, destination), -1, 1))
-    step_km = np.where(limits.allow(all_km, start[:, None] - end), all_km, np.inf)
+    unit_origin, unit_destination = origin / EARTH_RADIUS_KM, destination / EARTH_RADIUS_KM
+
+    def step_km(piece: int, earlier: np.ndarray) -> np.ndarray:
+        cosines = np.einsum("k,jk->j", unit_origin[piece], unit_destination.take(earlier, axis=0))
+        km = EARTH_RADIUS_KM * np.arccos(cosines.clip(-1, 1))
+        return np.where(limits.allow(km, start[piece] - end[earlier]), km, np.inf)
 
     before, arrival_km = np.arange(len(pieces)), np.zeros(len(pieces))
-    chain_end, after_longest_step, chains = np.zeros(len(pieces), int), np.zeros(len(pieces), int), 1
-    for piece in range(1, len(pieces)):
-        km = step_km[piece, chain_end[:chains]]
-        nearest = km.argmin()
-        if km[nearest] < np.inf:
-            before[piece], arrival_km[piece], chain_end[nearest] = chain_end[nearest], km[nearest], piece
-            if km[nearest] > arrival_km[after_longest_step[nearest]]:
-                after_longest_step[nearest] = piece
-            continue
-        doubtful = after_longest_step[:chains]
-        gain = arrival_km[doubtful] / 2 - step_km[piece, before[doubtful]]
-        if gain.max() > 0:
-            mistaken = doubtful[gain.argmax()]
-            before[piece], before[mistaken], arrival_km[mistaken] = before[mistaken], mistaken, 0
-            arrival_km[piece] = step_km[piece, before[piece]]
-        chain_end[chains] = after_longest_step[chains] = piece
-        chains += 1
+    chain_end, after_longest_step = np.zeros(len(pieces), int), np.zeros(len(pieces), int)
+    chains = _NearbyChains(min(limits.km, _NEARBY_KM))
+    for piece in range(len(pieces)):
+        near = chains.around(origin[piece])
+        km = step_km(piece, chain_end[near])
+        if km.min(initial=limits.km) > _NEARBY_KM:
+            near, km = np.arange(chains.count), step_km(piece, chain_end[: chains.count])
+        if (shortest := km.min(initial=np.inf)) < np.inf:
+            chain = int(near[km.argmin()])
+            before[piece], arrival_km[piece] = chain_end[chain], shortest
+            if shortest > arrival_km[after_longest_step[chain]]:
+                after_longest_step[chain] = piece
+        else:
+            chain, doubtful = chains.count, after_longest_step[near]
+            km = step_km(piece, before[doubtful])
+            gain = arrival_km[doubtful] / 2 - km
+            if gain.max(initial=0) > 0:
+                mistaken = doubtful[gain.argmax()]
+                before[piece], before[mistaken], arrival_km[mistaken] = before[mistaken], mistaken, 0
+                arrival_km[piece] = km[gain.argmax()]
+            after_longest_step[chain] = piece
+        chain_end[chain] = piece
+        chains.add(chain, destination[piece])
     return before, arrival_km

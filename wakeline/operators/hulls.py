@@ -3,7 +3,7 @@
 Ids that keep jumping are found first, and only their reports are tracked. Reports are reduced to sightings, which
 are chained in three steps: into close-knit stretches within a day, those into tracks within a week, and those
 into whole tracks. A track is a hull if the id keeps returning to it and its points hang together, however seldom
-it reports. No step gathers an id in one task.
+it reports. Only the last step gathers an id in one task, and by then just the ends of each weekly track.
 """
 
 import math
