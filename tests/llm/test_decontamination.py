@@ -81,6 +81,21 @@ def test_edited_copies_are_found_as_by_comparing_every_window_in_several_lots(sp
     assert len(found) >= 0.9 * len(exact)
 
 
+@pytest.mark.parametrize("settings", [SearchSettings(), SearchSettings(radius=0)])
+def test_every_edited_or_partial_copy_that_reaches_the_similarity_is_found(spark, settings):
+    # The items and their corrupted copies are made up for the test.
+    chance = random.Random(9)
+    wanted = [prose(f"short {number}", 12 + number % 9) for number in range(200)]
+    copies = [edited(item, {chance.randrange(12): "changed"}) for item in wanted]
+    copies += [" ".join(item.split()[3:]) for item in wanted]
+    texts = [f"{prose(n, n % 4 * 5)} {copy} {prose(-n, n % 3 * 9)}" for n, copy in enumerate(copies)]
+    exact = {(n, n % 200): best_similarity(text, wanted[n % 200]) for n, text in enumerate(texts)}
+    exact = {pair: similarity for pair, similarity in exact.items() if similarity >= 0.6}
+    found = benchmark_matches(table(spark, numbered(texts)), items(spark, wanted), settings).collect()
+    assert len(found) == len(exact) > 300
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == exact
+
+
 def test_a_copy_in_other_case_and_punctuation_is_located_at_the_end_of_a_long_text(spark):
     lead, copy = f"😀 {prose(0, 50_000)} “", "ÜBER " + ITEMS[3].upper().replace(" ", " — ").rstrip(".")
     docs = table(spark, numbered([f"{lead}{copy}” {ITEMS[1]}"]))

@@ -5,8 +5,9 @@ the items of that size, and each item within the Hamming radius is verified by e
 shingle weighs as much as it has letters, so runs of short function words count for little. A window is skipped only
 if too little of its weight occurs anywhere in the benchmark for any item to pass verification.
 
-A copy that differs only in case, punctuation or spacing has the item's fingerprint and is always found. For an edited
-copy, the chance to be within the default radius is above 99% at a similarity of 0.8, and about 80% at 0.6.
+A copy that differs only in case, punctuation or spacing has the item's fingerprint, which settles that item for the
+text. An edited copy can lie outside any radius, so for the other items each window that holds one of their rarest
+shingles is verified too. No window reaches the similarity without one, so every window that reaches it is found.
 """
 
 from collections import Counter
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.errors import InputError
-from wakeline.llm.characters import Characters, Pieces, batch_slices, caseless_alphabet
+from wakeline.llm.characters import Characters, Pieces, batch_slices, caseless_alphabet, offsets_of, ranges
 from wakeline.llm.corpus import text_digest, whole_text
 from wakeline.llm.frames import lookup_side, packed_row, unpacked
 from wakeline.llm.simhash import BITS, HammingIndex, fingerprints
@@ -42,7 +43,10 @@ MATCH_SCHEMA = "doc_id long, digest binary, item_id long, start long, end long,
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``lot_characters`` bounds the part of the benchmark that is broadcast at once; each lot takes one scan."""
+    """``lot_characters`` bounds the part of the benchmark that is broadcast at once; each lot takes one scan.
+
+    ``radius`` decides which windows are verified first, and not which are found.
+    """
 
     shingle_words: int = 3
     radius: int = 17
@@ -130,27 +134,60 @@ class _ItemIndex:
         self._items = shingles = self._shingles([text for _, text in items])
         self._sizes = np.unique(shingles.counts[shingles.counts > 0])
         self._is_known = np.zeros(64 << len(shingles.hashes).bit_length(), bool)
-        self._is_known[self._slots(shingles)] = True
+        self._is_known[self._slots(shingles.hashes)] = True
         prints = [
             fingerprints(shingles.hashes, shingles.letters, np.array([start]), np.array([stop]))[0]
             for start, stop in pairwise(shingles.offsets)
         ]
-        self._index = HammingIndex(np.array(prints, np.uint64), shingles.counts, settings.radius)
+        self._prints = np.array(prints, np.uint64)
+        self._index = HammingIndex(self._prints, shingles.counts, settings.radius)
+        self._rare_hashes, self._rare_owners = _rarest_shingles(shingles, settings.min_similarity)
 
     def best_windows(self, texts: list[str]) -> dict[tuple[int, int], dict]:
         """The verified matches by the positions of their text and their item."""
         shingles, best = self._shingles(texts), {}
         for rows, starts, stops, sizes in self._windows(shingles):
             prints = fingerprints(shingles.hashes, shingles.letters, starts, stops)
-            for window, item, distance in zip(*(found.tolist() for found in self._index.within_radius(prints, sizes))):
+            for window, item in self._candidates(shingles, starts, stops, sizes, prints):
                 key, start, stop = (int(rows[window]), item), starts[window], stops[window]
-                to_beat = best[key]["similarity"] if key in best else 0.0
-                similarity = self._similarity(_bag(shingles, start, stop), item) if to_beat < 1 else 0.0
-                if similarity > to_beat and similarity >= self._settings.min_similarity:
+                to_beat = (best[key]["similarity"], -best[key]["start"]) if key in best else (0.0, 0)
+                similarity = self._similarity(_bag(shingles, start, stop), item) if to_beat[0] < 1 else 0.0
+                if similarity >= self._settings.min_similarity and (similarity, -shingles.starts[start]) > to_beat:
+                    distance = int(prints[window] ^ self._prints[item]).bit_count()
                     values = self._ids[item], shingles.starts[start], shingles.ends[stop - 1], distance, similarity
                     best[key] = dict(zip(_MATCH.names, values))
         return best
 
+    def _candidates(
+        self, shingles: Pieces, starts: np.ndarray, stops: np.ndarray, sizes: np.ndarray, prints: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Pairs of a window and an item of its size: those within the radius, then the others with a rare shingle."""
+        windows, items, _ = self._index.within_radius(prints, sizes)
+        yield from zip(windows.tolist(), items.tolist())
+        windows, items = self._with_rare_shingles(shingles, starts, stops, sizes)
+        is_far = np.bitwise_count(prints[windows] ^ self._prints[items]) > self._settings.radius
+        yield from zip(windows[is_far].tolist(), items[is_far].tolist())
+
+    def _with_rare_shingles(
+        self, shingles: Pieces, starts: np.ndarray, stops: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each window, once for every item of its size that has one of its rarest shingles there."""
+        places = starts.min() + np.flatnonzero(self._is_known[self._slots(shingles.hashes[starts.min() : stops.max()])])
+        firsts = np.searchsorted(self._rare_hashes, shingles.hashes[places])
+        counts = np.searchsorted(self._rare_hashes, shingles.hashes[places], side="right") - firsts
+        span = len(shingles.hashes)
+        hits = np.sort(self._rare_owners[ranges(firsts, counts)] * span + np.repeat(places, counts))
+        items, places = np.divmod(hits, span)
+
+        # A hit takes the windows that cover it and start after the item's hit before.
+        item_sizes = self._items.counts[items]
+        soonest = np.maximum(places + 1 - np.minimum(item_sizes, np.diff(hits, prepend=-1)), 0)
+        keys = sizes * span + starts
+        order = np.argsort(keys)
+        firsts = np.searchsorted(keys[order], item_sizes * span + soonest)
+        counts = np.searchsorted(keys[order], item_sizes * span + places, side="right") - firsts
+        return order[ranges(firsts, counts)], np.repeat(items, counts)
+
     def _windows(self, shingles: Pieces) -> Iterator[tuple[np.ndarray, ...]]:
         """The text, start, stop and item size of every window with enough known weight to reach the similarity.
 
@@ -158,7 +195,7 @@ class _ItemIndex:
         """
         if not len(self._sizes):
             return
-        gains = shingles.letters * (self._is_known[self._slots(shingles)] - self._settings.min_similarity)
+        gains = shingles.letters * (self._is_known[self._slots(shingles.hashes)] - self._settings.min_similarity)
         surplus = np.concatenate([[0.0], np.cumsum(gains)])
         needed = surplus[:-1] - ROUNDING_SLACK
         text_of = np.repeat(np.arange(len(shingles.counts)), shingles.counts)
@@ -182,8 +219,8 @@ class _ItemIndex:
     def _shingles(self, texts: list[str]) -> Pieces:
         return Characters.of(texts).words(caseless_alphabet()).shingles(self._settings.shingle_words)
 
-    def _slots(self, shingles: Pieces) -> np.ndarray:
-        return (shingles.hashes >> 32).view(np.int64) & (len(self._is_known) - 1)
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 32).view(np.int64) & (len(self._is_known) - 1)
 
 
 @lru_cache(maxsize=1)
@@ -191,6 +228,18 @@ def _item_index(items: tuple[tuple[int | None, str], ...], settings: SearchSetti
     return _ItemIndex(items, settings)
 
 
+def _rarest_shingles(items: Pieces, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Of each item, so many shingles that the rest weigh too little for a match: sorted hashes, and their items."""
+    _, kinds, frequencies = np.unique(items.hashes, return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(items.counts)), items.counts)
+    order = np.lexsort((frequencies[kinds], owners))
+    weight_before = offsets_of(items.letters[order])
+    first, last = weight_before[items.offsets[owners]], weight_before[items.offsets[owners + 1]]
+    rare = order[last - weight_before[:-1] >= min_similarity * (last - first) - ROUNDING_SLACK]
+    rare = rare[np.argsort(items.hashes[rare])]
+    return items.hashes[rare], owners[rare]
+
+
 def _bag(shingles: Pieces, start: int, stop: int) -> Counter:
     """The total weight of each distinct shingle of a window."""
     bag = Counter()
