@@ -326,6 +326,19 @@ def test_position_batches_may_come_in_any_order_and_more_than_once(spark, odd_ta
     assert_same_rows(store.read(), run_sql(streams_sql.UPSERT_POSITIONS, odd_tables))
 
 
+def test_the_adaptive_threshold_covers_every_score_of_the_remembered_days(spark, forest, training_vectors, tmp_path):
+    adaptive = AdaptiveForest(forest, str(tmp_path / "adaptive"), renewal_days=2, k=2.0)
+    adaptive.start_from(training_vectors)
+    adaptive.learn(materialise(vessel_days(frame(spark, fleet(60, 4)))), 0)
+    archive = forest.score(training_vectors, DAY_KEY).toPandas()
+    days = [day for _, day in adaptive.read_scores().toPandas().groupby("day")]
+    scores = [own.score for own in (archive, *days)]
+    remembered = [pd.concat(pair) for pair in zip(scores, scores[1:])]
+    saved = adaptive.save_current(str(tmp_path / "saved"))
+    found = [*(day.threshold.max() for day in days[1:]), saved.load_threshold()]
+    assert found == pytest.approx([own.mean() + 2 * own.std() for own in remembered], rel=1e-9)
+
+
 def test_the_adaptive_forest_gets_used_to_a_lasting_change_however_days_are_batched(
     spark, forest, training_vectors, tmp_path
 ):

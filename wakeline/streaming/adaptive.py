@@ -5,8 +5,9 @@ are first scored and then a few of them, drawn anew for each tree, replace that
 judged only by what came before it, and behaviour that has become common stops raising alarms. The samples as of
 any day follow from hashes alone, so all days of a batch are handled at once and batch boundaries do not matter.
 
-The threshold is renewed with the trees: it lies ``k`` deviations above the mean score of the sampled rows, which
-stand for the days that the forest remembers. Until anything has been learned, it is the deployed model's.
+The threshold is renewed with the trees: it lies ``k`` deviations above the mean of all scores given on the days that
+the forest remembers. The archive's scores count for as long as a tree holds one of its rows. Until anything has been
+learned, the threshold is the deployed model's.
 """
 
 from dataclasses import replace
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline.forest.model import Forest
 from wakeline.forest.scoring import score_in_shards
 from wakeline.forest.training import draw_samples, grow_trees
-from wakeline.operators.anomalies import group_threshold, with_flags
+from wakeline.operators.anomalies import with_flags
 from wakeline.operators.deviation_rules import DEVIATIONS
 from wakeline.operators.features import feature_vectors
 from wakeline.plans.layout import SCORES
@@ -30,13 +31,13 @@ from wakeline.streaming.running import for_each_batch
 from wakeline.streaming.vessel_days import closed_vessel_days
 
 SAMPLES = "samples"
+MOMENTS = "moments"
+MOMENTS_SCHEMA = "learned_on date, scores bigint, mean double, variance double"
 RESULT_SCHEMA = "mmsi bigint, day date, position_count bigint, score double, threshold double, is_anomaly boolean"
 
 # A tree's whole sample is renewed in this many days of feed.
 RENEWAL_DAYS = 32
 BEFORE_FIRST_BATCH = -1
-# The samples of this many trees are scored to set a threshold.
-CALIBRATION_TREES = 16
 
 
 class AdaptiveForest:
@@ -59,6 +60,11 @@ class AdaptiveForest:
             rows = self.deployed.scaled(training_vectors).withColumn("forest", F.lit(self.deployed.name))
             samples = draw_samples(rows, DAY_KEY, F.lit(training_vectors.count()), self.deployed.settings)
             self._store_samples(samples.withColumn("learned_on", F.expr("date(NULL)")), BEFORE_FIRST_BATCH)
+        latest = max(self._stored_batches())
+        if not Storage(self.deployed.spark).exists(join_path(self.folder, MOMENTS, f"batch={latest}")):
+            archive = self.deployed.score(training_vectors, DAY_KEY).selectExpr("date(NULL) AS learned_on", "score")
+            given = self.read_scores().selectExpr("day AS learned_on", "score")
+            self._store_moments(_moments(archive.union(given)), self.current_samples(), latest)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         return [for_each_batch(closed_vessel_days(feed), self.learn, self.folder, interval)]
@@ -79,14 +85,16 @@ class AdaptiveForest:
 
         on_eve = pool.withColumn("forest", F.explode(days)).where("learned_on IS NULL OR learned_on < date(forest)")
         samples = materialise(self._newest(on_eve))
-        judged = rows.unionByName(self._calibration_rows(samples), allowMissingColumns=True)
-        scored = materialise(score_in_shards(judged, DAY_KEY, features, grow_trees(samples, features, settings)))
-        thresholds = broadcast_if_small(self._thresholds(scored.where("reports IS NULL")))
-        closed = scored.where("reports IS NOT NULL").join(thresholds, "forest")
+        scored = materialise(score_in_shards(rows, DAY_KEY, features, grow_trees(samples, features, settings)))
+        moments = self._moments_before(batch).unionByName(_moments(scored.withColumn("learned_on", F.col("day"))))
+        closed = scored.join(broadcast_if_small(self._thresholds(samples, moments)), "forest")
         closed = closed.selectExpr(*DAY_KEY, "reports AS position_count", "score", "threshold")
         flags = with_flags(closed, F.col("threshold"))
         append_once(flags, join_path(self.folder, SCORES), batch)
-        self._store_samples(self._newest(pool.withColumn("forest", F.lit("next"))), batch)
+        kept = self._newest(pool.withColumn("forest", F.lit("next")))
+        # The samples mark a batch as learned, so they are stored last.
+        self._store_moments(moments, kept, batch)
+        self._store_samples(kept, batch)
 
     def read_scores(self) -> DataFrame:
         return read_stored(self.deployed.spark, join_path(self.folder, SCORES), RESULT_SCHEMA)
@@ -100,18 +108,21 @@ class AdaptiveForest:
         forest = replace(self.deployed, folder=model_folder)
         samples = self.current_samples().withColumn("forest", F.lit(forest.name))
         forest.save(grow_trees(samples, forest.features, forest.settings))
-        scored = score_in_shards(self._calibration_rows(samples), DAY_KEY, forest.features, forest.nodes)
-        forest.save_threshold(self._thresholds(scored).first().threshold)
+        moments = self._moments_before(max(self._stored_batches()) + 1)
+        forest.save_threshold(self._thresholds(samples, moments).first().threshold)
         return forest
 
-    def _calibration_rows(self, samples: DataFrame) -> DataFrame:
-        some = samples.where(F.col("tree") < CALIBRATION_TREES)
-        return some.select("forest", *DAY_KEY, "learned_on", *self.deployed.features)
-
-    def _thresholds(self, scored_samples: DataFrame) -> DataFrame:
-        spread = scored_samples.groupBy("forest").agg(group_threshold(self._k), F.count("learned_on").alias("learned"))
-        renewed = F.when(F.col("learned") > 0, F.col("threshold")).otherwise(self._first_threshold)
-        return spread.select("forest", renewed.alias("threshold"))
+    def _thresholds(self, samples: DataFrame, moments: DataFrame) -> DataFrame:
+        """Each forest's threshold, pooled from the moments of all days that its samples come from."""
+        remembered = samples.select("forest", F.col("learned_on").alias("remembered")).distinct()
+        days = remembered.join(moments, F.expr("remembered <=> learned_on"), "left")
+        # Measured from the lowest mean, equal scores pool to exactly their value and are not flagged.
+        days = days.withColumn("excess", F.col("mean") - F.min("mean").over(Window.partitionBy("forest")))
+        count, excess = F.sum("scores"), F.expr("sum(scores * excess)")
+        squares = F.expr("sum(scores * (variance + excess * excess))") - excess * excess / count
+        renewed = F.min("mean") + excess / count + self._k * F.sqrt(F.try_divide(squares, count - 1))
+        threshold = F.when(F.count("remembered") > 0, renewed).otherwise(self._first_threshold)
+        return days.groupBy("forest").agg(threshold.alias("threshold"))
 
     def _newest(self, pool: DataFrame) -> DataFrame:
         tree = Window.partitionBy("forest", "tree")
@@ -127,9 +138,28 @@ class AdaptiveForest:
         return [int(name.removeprefix("batch=")) for name in names]
 
     def _samples_before(self, batch: int) -> DataFrame:
+        return self._state_before(batch, SAMPLES, as_ddl(self._sample_types))
+
+    def _moments_before(self, batch: int) -> DataFrame:
+        return self._state_before(batch, MOMENTS, MOMENTS_SCHEMA)
+
+    def _state_before(self, batch: int, name: str, schema: str) -> DataFrame:
         latest = max(stored for stored in self._stored_batches() if stored < batch)
-        path = join_path(self.folder, SAMPLES, f"batch={latest}")
-        return read_stored(self.deployed.spark, path, as_ddl(self._sample_types))
+        return read_stored(self.deployed.spark, join_path(self.folder, name, f"batch={latest}"), schema)
+
+    def _store_moments(self, moments: DataFrame, samples: DataFrame, batch: int) -> None:
+        remembered = samples.select(F.col("learned_on").alias("remembered")).distinct()
+        kept = moments.join(remembered, F.expr("remembered <=> learned_on"), "semi")
+        append_once(kept, join_path(self.folder, MOMENTS), batch)
 
     def _store_samples(self, samples: DataFrame, batch: int) -> None:
         append_once(samples.select(*self._sample_types), join_path(self.folder, SAMPLES), batch)
+
+
+def _moments(scored: DataFrame) -> DataFrame:
+    """The count, mean and variance of all scores per ``learned_on``, which is null for the archive."""
+    return scored.groupBy("learned_on").agg(
+        F.count("score").alias("scores"),
+        F.greatest(F.avg("score"), F.min("score")).alias("mean"),
+        F.var_pop("score").alias("variance"),
+    )
