@@ -39,7 +39,16 @@ def test_a_text_with_a_third_of_all_rows_fills_few_shards_whatever_the_layout(sp
     assert one.equals(other)
     assert_even_and_gapless(one, 12)
     shards_of_text = one.groupby("text").shard.nunique()
-    assert shards_of_text["hot"] <= 7 and shards_of_text.drop("hot").max() == 1
+    assert shards_of_text["hot"] == 4 and shards_of_text.drop("hot").max() == 1
+
+
+def test_every_text_that_exceeds_a_shard_lies_in_the_fewest_that_hold_it(spark):
+    texts = ["hot"] * 400 + ["warm"] * 61 + ["mild"] * 60 + [f"trio {number // 3}" for number in range(90)]
+    found = assign_shards(table(spark, numbered([*texts, *map(str, range(589))])), 40).toPandas()
+    assert_even_and_gapless(found, 40)
+    shards_of_text = found.groupby("text").shard.nunique()
+    assert shards_of_text[shards_of_text > 1].to_dict() == {"hot": 14, "warm": 3, "mild": 2}
+    assert_even_and_gapless(assign_shards(table(spark, numbered(["hot"] * 10)), 3).toPandas(), 3)
 
 
 def test_swaps_cut_fewer_edges_of_a_graph_in_which_every_document_is_linked(spark):

@@ -5,9 +5,14 @@ Documents are linked if they share a link key. A key stands for all the edges am
 neighbours are counted per key and shard, so no pairs are ever formed. Linked documents start evenly spread. In each
 pass, a document asks to move to a shard that holds more of its neighbours. Opposite requests are swapped, and the
 others are granted by gain while the shard has room. Unlinked documents then fill the room that is left.
+
+A key with more documents than a shard holds could not gather by single moves, as others would be in its way. Its
+documents start in whole shards of their own, and one more for the remainder.
 """
 
+from collections import Counter
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +22,6 @@ from wakeline.llm.frames import lookup_side, packed_row, stored_result, unpacked
 from wakeline.operators.ordering import with_group_total, with_rank
 from wakeline.sources.scratch import materialise
 
-# A key with more documents than a shard holds is divided into lots that fill this much of a shard.
-LOT_FILL = 0.75
 FRUITLESS_PASSES = 2
 
 
@@ -28,15 +31,15 @@ class _Placement:
 
     pins: DataFrame
     tally: DataFrame
-    cut_edges: float
+    cut_edges: int
 
     @classmethod
     def of(cls, pins: DataFrame) -> "_Placement":
         pins = materialise(pins)
         tally = materialise(pins.groupBy("link", "shard").agg(F.count("*").alias("members")))
-        members = F.col("members").cast("double")
-        cut = tally.groupBy("link").agg(((F.sum(members) ** 2 - F.sum(members**2)) / 2).alias("edges"))
-        return cls(pins, tally, cut.agg(F.sum("edges")).first()[0] or 0.0)
+        members = F.col("members").cast("decimal(18, 0)")
+        cut = tally.groupBy("link").agg((F.sum(members) * F.sum(members) - F.sum(members * members)).alias("ends"))
+        return cls(pins, tally, int(cut.agg(F.sum("ends")).first()[0] or 0) // 2)
 
     @property
     def nodes(self) -> DataFrame:
@@ -83,9 +86,15 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
 
 
 def _propagate(rows: DataFrame, capacities: list[int], max_passes: int) -> _Placement:
-    best, fruitless = _Placement.of(_spread_pins(rows, capacities)), 0
+    pins = rows.select("node", "draw", F.explode("links").alias("link"))
+    shared = lookup_side(pins.groupBy("link").count().where("count > 1"))
+    pins = materialise(pins.join(shared, "link"))
+    oversized = [size for (size,) in shared.where(F.col("count") > min(capacities)).select("count").collect()]
+    start = _seated(pins, capacities) if oversized else _dealt(pins.select("node", "draw").distinct(), capacities)
+    unavoidable = sum(_fewest_cut_edges(size, capacities) for size in oversized)
+    best, fruitless = _Placement.of(pins.drop("count").join(start, "node")), 0
     for number in range(max_passes):
-        if not best.cut_edges or fruitless == FRUITLESS_PASSES:
+        if best.cut_edges == unavoidable or fruitless == FRUITLESS_PASSES:
             break
         room = [capacity - load for capacity, load in zip(capacities, best.loads(len(capacities)))]
         moves = _granted(_requests(best, room, number), room)
@@ -95,16 +104,45 @@ def _propagate(rows: DataFrame, capacities: list[int], max_passes: int) -> _Plac
     return best
 
 
-def _spread_pins(rows: DataFrame, capacities: list[int]) -> DataFrame:
-    """The keys that documents share, with the documents dealt over the shards in turn."""
-    pins = rows.select("node", "draw", F.explode("links").alias("link"))
-    capacity = max(min(capacities), 1)
-    lots = F.when(F.col("count") > capacity, F.ceil(F.col("count") / (LOT_FILL * capacity))).otherwise(1)
-    shared = pins.groupBy("link").count().where("count > 1").select("link", lots.alias("lots"))
-    lot_key = F.xxhash64("link", F.pmod("draw", "lots")).alias("link")
-    pins = materialise(pins.join(lookup_side(shared), "link").select("node", "draw", lot_key))
-    turns = with_rank(pins.select("node", "draw").distinct(), ["draw", "node"], "turn")
-    return pins.join(turns.select("node", ((F.col("turn") - 1) % len(capacities)).cast("int").alias("shard")), "node")
+def _fewest_cut_edges(size: int, capacities: list[int]) -> int:
+    """The edges that a key loses even if its documents fill the largest shards."""
+    edges = 0
+    for capacity in sorted(capacities, reverse=True):
+        if size <= capacity:
+            break
+        size -= capacity
+        edges += capacity * size
+    return edges
+
+
+def _seated(pins: DataFrame, capacities: list[int]) -> DataFrame:
+    """A ``shard`` for each ``node``: by its rank in its largest key if that is oversized, and dealt out otherwise."""
+    largest = F.max(F.when(F.col("count") > min(capacities), F.struct("count", "link")))
+    nodes = materialise(pins.groupBy("node", "draw").agg(largest["link"].alias("link")))
+    grouped = nodes.where("link IS NOT NULL")
+    waiting, room, lots = Counter(dict(sorted(grouped.groupBy("link").count().collect()))), list(capacities), []
+    while waiting.total():
+        ((link, size),), shard = waiting.most_common(1), room.index(max(room))
+        seats = min(size, room[shard])
+        lots.append(f"({link}L, {size - seats + 1}L, {size}L, {shard})")
+        waiting[link] -= seats
+        room[shard] -= seats
+    plan = pins.sparkSession.sql(f"VALUES {', '.join(lots)} AS lots(link, first_turn, last_turn, shard)")
+    ranked = with_group_total(grouped, ["link"], ["draw", "node"], F.lit(1), "turn")
+    seated = ranked.join(F.broadcast(plan), "link").where("turn BETWEEN first_turn AND last_turn")
+    return seated.select("node", "shard").union(_dealt(nodes.where("link IS NULL"), room))
+
+
+def _dealt(nodes: DataFrame, room: list[int]) -> DataFrame:
+    """A ``shard`` for each ``node``, going round the shards that still have room."""
+    turn, dealt, choices = F.col("turn") - 1, 0, []
+    for low, high in pairwise(sorted({0, *room})):
+        shards = [shard for shard, free in enumerate(room) if free >= high]
+        next_shard = F.get(_literals(shards), ((turn - dealt) % len(shards)).cast("int"))
+        dealt += (high - low) * len(shards)
+        choices.append(F.when(turn < dealt, next_shard))
+    shard = F.coalesce(*choices, F.lit(None)).cast("int")
+    return with_rank(nodes, ["draw", "node"], "turn").select("node", shard.alias("shard"))
 
 
 def _requests(placement: _Placement, room: list[int], pass_number: int) -> DataFrame:
