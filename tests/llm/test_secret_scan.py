@@ -58,6 +58,17 @@ def test_random_keys_that_no_rule_knows_are_found_also_at_the_end_of_a_long_text
     assert hits[0] and sum(hits) >= 196
 
 
+def test_random_keys_in_one_case_are_found_but_long_words_in_one_case_are_not(spark):
+    chance = random.Random(4)
+    for letters in (string.ascii_lowercase, string.ascii_uppercase):
+        keys = [shape.format("".join(chance.choices(letters, k=32))) for shape in ("{}", "{}42", "sk-{}") * 100]
+        found = random_strings(spark, [f"Bearer {key}" for key in keys])
+        assert sum(spans == [key] for spans, key in zip(found, keys)) >= 0.9 * len(keys)
+    words = ["internationalization", "antidisestablishmentarianism", "getelementsbyclassname2"]
+    words += ["x/y/z/1/2/3/configuration", "INTERNATIONALIZATION", "MAX_AUTHENTICATION_ATTEMPTS"]
+    assert not any(random_strings(spark, words))
+
+
 def test_digests_identifiers_and_long_words_are_not_random_strings(spark):
     texts = [
         hashlib.sha256(b"a").hexdigest().upper(),

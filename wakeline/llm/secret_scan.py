@@ -55,6 +55,8 @@ _LABEL_CHARACTERS = 16
 _NAME_PART = re.compile("(?:[a-z]*+|[A-Z]++|[a-z]*+(?:[A-Z]{1,5}+[a-z]{2,}+[0-9]{0,3}+)++[A-Z]{0,5}+)[0-9]*+")
 _NAME_SEPARATOR = re.compile("[+/_=-]")
 _LONGEST_ABBREVIATION = 4
+# Few words are this long, so only its tokens can tell whether such a run of letters in one case is language.
+_LONG_RUN = re.compile("[a-z]{13,}|[A-Z]{13,}")
 
 _SPANS = pa.list_(
     pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("chars_per_token", pa.float64())])
@@ -104,7 +106,9 @@ def _spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -
     for span in spans:
         reported[span.start : span.end] = b"\1" * (span.end - span.start)
     for candidate in candidates:
-        if 0 in reported[candidate.start() : candidate.end()] and not _is_digest_or_identifier(candidate):
+        if 0 not in reported[candidate.start() : candidate.end()] or _is_labelled_digest(candidate):
+            continue
+        if not _is_identifier(_KNOWN_DIGEST.sub("", candidate[0]), encoding, max_chars_per_token):
             ratio = _chars_per_token(candidate[0], encoding)
             if ratio < max_chars_per_token:
                 spans.append(Span("random", *candidate.span(), ratio))
@@ -123,11 +127,16 @@ def _rule_spans(text: str, candidates: list[re.Match]) -> Iterator[Span]:
             yield Span("hex", *match.span())
 
 
-def _is_digest_or_identifier(candidate: re.Match) -> bool:
-    if _DIGEST_LABEL.search(candidate.string, max(0, candidate.start() - _LABEL_CHARACTERS), candidate.start()):
-        return True
-    parts = _NAME_SEPARATOR.split(_KNOWN_DIGEST.sub("", candidate[0]))
-    return sum(len(part) for part in parts if not _NAME_PART.fullmatch(part)) <= _LONGEST_ABBREVIATION
+def _is_labelled_digest(candidate: re.Match) -> bool:
+    start = candidate.start()
+    return bool(_DIGEST_LABEL.search(candidate.string, max(0, start - _LABEL_CHARACTERS), start))
+
+
+def _is_identifier(value: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> bool:
+    parts = _NAME_SEPARATOR.split(value)
+    if sum(len(part) for part in parts if not _NAME_PART.fullmatch(part)) > _LONGEST_ABBREVIATION:
+        return False
+    return all(_chars_per_token(run, encoding) >= max_chars_per_token for run in _LONG_RUN.findall(value))
 
 
 def _chars_per_token(value: str, encoding: tiktoken.Encoding) -> float:
