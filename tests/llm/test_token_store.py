@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -98,3 +99,15 @@ def test_an_empty_store_is_readable_and_a_missing_one_is_not(spark, tmp_path):
     assert queries.stored_tokens(table(spark, [])).collect() == []
     with pytest.raises(InputError, match="not a finished token store"):
         read_token_store(spark, str(tmp_path))
+
+
+def test_an_encoder_keeps_under_twenty_megabytes_beside_its_tokenizer():
+    definition = corpus.tokenizer_file(queries.TRAINING_TOKENIZER).read_text(encoding="utf-8")
+    BatchEncoder(definition)
+    tracemalloc.start()
+    try:
+        another = BatchEncoder(definition)
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert another.by_word and kept < 20 * 2**20

@@ -11,8 +11,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wakeline.llm.characters import offsets_of, scrambled
+from wakeline.llm.workers import release_free_memory
 
-MEMO_SLOTS = 2**21
+# Every core of an executor holds a memo, of about 16 MB. It saves time only; the ids do not depend on it.
+MEMO_SLOTS = 2**19
 MEMO_WORD_BYTES = 16
 MEMO_WORD_IDS = 7
 ENCODED_AT_ONCE = 256
@@ -46,6 +48,8 @@ class BatchEncoder:
 
     def __init__(self, definition: str):
         self._tokenizer, highest_id, self._spelling = _loaded(definition)
+        # Loading takes twice the memory that the tokenizer then needs.
+        release_free_memory()
         self.by_word = self._spelling is not None
         self._memo = _WordMemo(highest_id)
 

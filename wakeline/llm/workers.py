@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 import wakeline
@@ -12,15 +13,35 @@ import wakeline
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 4 * 2**20
 
+# Workers are reused, so whatever one step leaves in them adds to the memory of all later steps.
+WORKER_ENVIRONMENT = {
+    # Arrow's own allocator keeps freed memory where NumPy and the tokenizer cannot use it.
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    # Left alone, glibc raises both thresholds with each large array that is freed, and then keeps such arrays' memory.
+    "MALLOC_MMAP_THRESHOLD_": str(4 * 2**20),
+    "MALLOC_TRIM_THRESHOLD_": str(16 * 2**20),
+    # A task has one core, but the tokenizer would start a thread with a heap and a cache for each core of the machine.
+    "TOKENIZERS_PARALLELISM": "false",
+}
+
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Bound the size of Arrow batches unless that has been set, and let a single machine's workers import the library.
+    """Bound Arrow batches and the memory that workers keep, and let a single machine's workers import the library.
 
-    The workers of a cluster get the library from ``--py-files`` instead.
+    What the session has set itself, also through ``spark.executorEnv``, is left alone. The workers of a cluster get
+    the library from ``--py-files`` instead.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
     context, home = spark.sparkContext, str(Path(wakeline.__file__).parents[1])
+    for name, value in WORKER_ENVIRONMENT.items():
+        context.environment.setdefault(name, value)
     folders = context.environment.get("PYTHONPATH", "").split(os.pathsep)
     if context.master.startswith("local") and home not in folders:
         context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*folders, home]))
+
+
+def release_free_memory() -> None:
+    """Hand the memory that this process has freed back to the system. For use inside tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
