@@ -1,8 +1,10 @@
 """Builders of small inputs, and comparison of results."""
 
+import io
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest import mock
@@ -145,6 +147,15 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> list[float]:
+    """Compute the rows and tell how many each shuffle moved, to three digits, from the top of the plan down."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    final_plan = printed.getvalue().partition("== Initial Plan ==")[0]
+    return [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", final_plan)]
+
+
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]

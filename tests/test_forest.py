@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import SMALL_FOREST, assert_same_rows
+from tests.support import SMALL_FOREST, assert_same_rows, shuffled_rows
 from wakeline.errors import InputError
 from wakeline.forest import model
 from wakeline.forest.grouped import GroupForests
@@ -100,6 +100,12 @@ def test_the_number_of_shards_changes_no_score(forest, vectors, scores):
     assert_same_rows(sharded.select("id", "score"), scores, tolerance=0)
 
 
+def test_the_tasks_that_read_a_forest_make_only_ten_copies_for_a_hundred_shards(forest, vectors):
+    named = vectors.withColumn("forest", F.lit(forest.name))
+    *_, sent_by_readers_of_nodes = shuffled_rows(score_in_shards(named, KEYS, FEATURES, forest.nodes, largest_shard=20))
+    assert sent_by_readers_of_nodes == pytest.approx(10 * forest.nodes.count(), rel=0.01)
+
+
 def test_standardised_scores_do_not_depend_on_units(vectors, tmp_path):
     def scored(rows, name: str):
         trained = Forest.train(rows, KEYS, str(tmp_path / name), SMALL_FOREST, standardise=True)

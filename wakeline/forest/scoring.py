@@ -51,13 +51,25 @@ def score_in_shards(
         .repartitionById(tasks, "shard")
         .withColumn("vector", as_vector(features))
     )
-    copies = (
+    copies = _copy_to_shards(nodes, shards, tasks)
+    schema = StructType(list(dealt.drop("vector", "shard").schema)).add("score", DoubleType())
+    return dealt.groupBy("shard").cogroup(copies.groupBy("shard")).applyInArrow(score, schema)
+
+
+def _copy_to_shards(nodes: DataFrame, shards: DataFrame, tasks: int) -> DataFrame:
+    """The nodes once for each ``shard`` of their forest, in that shard's task.
+
+    Few tasks read the node table, and a task buffers what it shuffles. So they copy a forest only to as many relays
+    as the square root of its number of shards, and each relay's task makes its share of the copies.
+    """
+    return (
         nodes.join(shards, "forest")
-        .selectExpr("explode(sequence(first_shard, first_shard + shard_count - 1)) AS shard", *SCORING_COLUMNS)
+        .withColumn("relays", F.expr("int(ceil(sqrt(shard_count)))"))
+        .withColumn("relay", F.expr("explode(sequence(first_shard, first_shard + relays - 1))"))
+        .repartitionById(tasks, "relay")
+        .selectExpr("explode(sequence(relay, first_shard + shard_count - 1, relays)) AS shard", *SCORING_COLUMNS)
         .repartitionById(tasks, "shard")
     )
-    schema = StructType(list(dealt.drop("vector", "shard").schema)).add("score", DoubleType())
-    return dealt.groupBy("shard").cogroup(copies.groupBy("shard")).applyInArrow(score, schema)
 
 
 def _plan_shards(rows: DataFrame, largest_shard: int) -> tuple[DataFrame, int]:
