@@ -106,6 +106,14 @@ def test_the_tasks_that_read_a_forest_make_only_ten_copies_for_a_hundred_shards(
     assert sent_by_readers_of_nodes == pytest.approx(10 * forest.nodes.count(), rel=0.01)
 
 
+def test_a_task_scores_at_most_two_shards_however_many_there_are(forest, vectors, scores):
+    named = vectors.withColumn("forest", F.lit(forest.name))
+    in_100_shards = score_in_shards(named, KEYS, FEATURES, forest.nodes, largest_shard=20)
+    found = in_100_shards.select("id", "score", F.spark_partition_id().alias("task")).toArrow()
+    assert len(found["task"].unique()) >= 50
+    assert_same_rows(found.drop_columns("task"), scores, tolerance=0)
+
+
 def test_standardised_scores_do_not_depend_on_units(vectors, tmp_path):
     def scored(rows, name: str):
         trained = Forest.train(rows, KEYS, str(tmp_path / name), SMALL_FOREST, standardise=True)

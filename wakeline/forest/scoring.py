@@ -1,5 +1,6 @@
 """Two ways to bring rows and trees together: broadcast one small forest, or shuffle any number of them."""
 
+import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from wakeline.sources.scratch import broadcast_if_small
 SMALLEST_SHARD = 5_000
 LARGEST_SHARD = 200_000
 TASKS_PER_CORE = 2
+# A task sorts the rows and forests of all its shards together.
+MOST_SHARDS_PER_TASK = 2
 
 
 def broadcast_scorer(nodes: DataFrame) -> Callable[[Column], Column]:
@@ -87,4 +90,5 @@ def _plan_shards(rows: DataFrame, largest_shard: int) -> tuple[DataFrame, int]:
         .selectExpr("*", "int(sum(shard_count) OVER (ORDER BY forest) - shard_count) AS first_shard")
         .observe(planned, F.sum("shard_count").alias("shards"))
     )
-    return shards, min(planned.get["shards"] or 1, 2 * most_tasks)
+    shard_total = planned.get["shards"] or 1
+    return shards, max(min(shard_total, 2 * most_tasks), math.ceil(shard_total / MOST_SHARDS_PER_TASK))
