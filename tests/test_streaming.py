@@ -28,6 +28,7 @@ from tests.support import (
     frame,
     run_sql,
     settings,
+    shuffled_rows,
     write_parquet,
     write_text,
 )
@@ -221,6 +222,17 @@ def test_twenty_updates_write_twenty_positions_until_they_are_compacted(spark, o
     assert set(Path(output, "day=2024-03-11").iterdir()) == untouched
 
 
+def test_reading_positions_shuffles_only_the_days_with_deliveries_and_those_once(spark, output):
+    store = PositionStore(spark, output)
+    store.start_from(frame(spark, fleet(20, 5)))
+    store.apply(frame(spark, [], FEED), 0)
+    assert store.read().count() == 300
+    store.apply(frame(spark, [delivery(1, 1, 3 * HOUR), delivery(2, 1, 4 * HOUR), delivery(3, 1, 9 * DAY)], FEED), 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 60 <= sum(shuffled_rows(store.read())) <= 60 + 3
+    assert dict(store.read().groupBy("origin").count().collect()) == {"archive": 299, "replaced": 1, "inserted": 2}
+
+
 def test_the_state_of_new_cell_alerts_holds_only_alerts(spark, inbox, output):
     visited = first_sightings.visited_cells(frame(spark, fleet(30, 1)))
     familiar, unknown = [delivery(n, n) for n in range(1, 31)], [delivery(100 + n, 100 + n) for n in range(30)]

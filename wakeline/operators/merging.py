@@ -48,10 +48,8 @@ def delivered_positions(deliveries: DataFrame) -> DataFrame:
 
 
 def keep_latest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored positions with the delivered ones merged in. Rows that no delivery contests pass straight through."""
-    untouched = stored.join(delivered, list(BY_REPORT), "anti")
-    contested = stored.join(delivered, list(BY_REPORT), "semi")
-    return untouched.unionByName(_latest_versions(contested.unionByName(delivered)))
+    """The stored positions with the delivered ones merged in. Each side is read and shuffled once."""
+    return _latest_versions(stored.unionByName(delivered)).select(*stored.columns)
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:

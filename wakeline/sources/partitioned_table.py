@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.sources.publishing import REPLACED, STAGING, append_once, read_stored, version_label
@@ -44,6 +45,10 @@ class PartitionedTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*present)
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The values of the partitions that the rows fall in."""
+        return [value for (value,) in rows.selectExpr(f"string({self.partition_column})").distinct().collect()]
+
     def applied_batches(self) -> list[str]:
         self._finish_pending()
         return self._storage.names(join_path(self.folder, APPLIED))
@@ -66,7 +71,7 @@ class PartitionedTable:
         only when its batch is consumed. Only the names of the touched partitions are collected.
         """
         changes = materialise(changes)
-        touched = [value for (value,) in changes.selectExpr(f"string({self.partition_column})").distinct().collect()]
+        touched = self.partitions_of(changes)
         if touched and not self.has_applied(batch):
             self.replace_partitions(combine(self.read_partitions(touched), changes), batch)
 
@@ -122,8 +127,14 @@ class DeferredMerges:
             self.compact()
 
     def read(self) -> DataFrame:
-        waiting = self._storage.names(self._folder)
-        return self._combine(self._table.read(), self._changes(waiting)) if waiting else self._table.read()
+        """The current rows. Partitions without waiting changes are read as they are, without a shuffle."""
+        waiting, stored = self._storage.names(self._folder), self._table.read()
+        if not waiting:
+            return stored
+        changes = self._changes(waiting)
+        partition = F.col(self._table.partition_column).cast("string")
+        is_touched = F.coalesce(partition.isin(self._table.partitions_of(changes)), F.lit(True))
+        return stored.where(~is_touched).unionByName(self._combine(stored.where(is_touched), changes))
 
     def compact(self) -> None:
         """Merge the waiting changes in, after which any Parquet reader sees the current rows."""
