@@ -1,11 +1,15 @@
 """Work along and between tracks, on hand-made cases and at the seams where it is divided among tasks."""
 
+import math
 import random
 from itertools import groupby
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY, HOUR, MIDNIGHT, assert_same_rows, frame, report, run_sql
+from tests.support import DAY, HOUR, MIDNIGHT, POSITIONS, assert_same_rows, frame, report, run_sql, write_parquet
 from wakeline.operators import chaining
 from wakeline.operators.encounters import encounters, nearby_pairs
 from wakeline.operators.grounds import fishing_grounds
@@ -14,6 +18,7 @@ from wakeline.operators.sequences import in_blocks, runs, with_next, with_previo
 from wakeline.operators.tracks import impossible_jumps
 from wakeline.queries import rollups_sql, tracks, tracks_sql
 from wakeline.sources import tables
+from wakeline.sources.scratch import scratch_folder, scratch_scope
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +96,31 @@ def test_vessels_side_by_side_are_compared_only_within_neighbouring_slots(spark)
     assert (apart.seconds <= 600).sum() == 360 * 21 - 2 * sum(range(11))
 
 
+def test_vessels_that_sail_alone_are_not_stored_to_be_read_again(spark):
+    alone = [report(mmsi, hour * HOUR, lat=float(mmsi)) for mmsi in range(20, 60) for hour in range(10)]
+    with scratch_scope(spark):
+        assert encounters(frame(spark, [*alone, report(1), report(2)])).count() == 1
+        scratch = Path(urlparse(scratch_folder(spark, "unused")).path).parent
+        stored = [pq.read_table(folder).num_rows for folder in scratch.glob("table-*")]
+    assert stored and max(stored) < 20
+
+
+def test_contacts_across_the_borders_of_boxes_survive_repeated_and_broken_reports(spark, tmp_path):
+    draw = random.Random(5)
+    reports = [
+        report(draw.randrange(40), 300 * draw.randrange(-20, 20), lat=draw.uniform(40, 40.1), lon=draw.uniform(9, 9.1))
+        for _ in range(1500)
+    ]
+    # Made up for the test: reports with one field broken on purpose.
+    fields = ("timestamp", "lat", "lon", "distance_from_port")
+    faults = [{"mmsi": None}, *({name: value} for name in fields for value in (None, math.nan, math.inf))]
+    reports += reports[:200] + [{**reports[0], "mmsi": 99, **fault} for fault in faults]
+    write_parquet(tmp_path / "ais_positions.parquet", reports, POSITIONS)
+    expected = run_sql(tracks_sql.VESSEL_ENCOUNTERS, str(tmp_path))
+    assert len(expected) > 500
+    assert_same_rows(tracks.vessel_encounters(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize("tile_cells", [3, 64])
 def test_a_winding_ground_across_longitude_180_is_one(spark, tile_cells):
     winding = [(abs(step % 20 - 10) / 4, (160 + step / 4 + 180) % 360 - 180) for step in range(200)]

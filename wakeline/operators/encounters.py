vessel_encounters: drop lone vessels before anything is stored

Symptom: vessel_encounters read 10.9 million rows and shuffled 472 MB for an archive of 3.0 million reports (0.08 GB).
Evidence: The 1.5 million stays of all vessels were stored and read three times, though only 41,404 had a match; the bounds of their reports were then worked out a second time per slot.
Fix: A narrow aggregate finds the boxes that several vessels share, and only their reports are stored. Stays are formed once, per slot, and serve both for matching and as bounds. The archive is still scanned twice, so that no busy box lands in one task.
Effect: at 1 GB of input CPU 754 -> 442 s, shuffle 5.32 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.77 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 2350 -> 978 s, shuffle 31.90 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 23.08 -> 11.13 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 796 -> 602 s, shuffle 7.45 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 3.56 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 537 -> 364 MB.

@@ -17,9 +17,11 @@ AT_SEA_METRES = 10_000
 
 # A box spans this many contact limits on each axis. Smaller boxes are looked up more often, larger hold more.
 BOX_SPAN = 8
-# A box with more stays than this, or a slot with more reports, is divided among tasks.
+# A box with more stays than this, or a stay with more reports, is divided among tasks.
 ROWS_PER_LOT = 500
 
+STAY_KEY = ("box", "mmsi", "slot")
+
 
 def encounters(
     reports: DataFrame,
@@ -30,10 +32,11 @@ def encounters(
 ) -> DataFrame:
     """Per pair of vessels and day, the times at which they reported within ``max_km`` and ``max_seconds``.
 
-    Space and time are cut into boxes, and a vessel's reports in one box are reduced to their bounds, a stay. Stays
-    of different vessels are matched within the boxes they can reach, and only the reports of matching stays are
-    fetched and compared. A vessel is thus never paired with itself, however much it reports, and no contact is
-    missed: along any axis two points are no farther apart than along the great circle.
+    Space and time are cut into boxes, and only reports that share one with another vessel are kept. A vessel's
+    reports in one box and one slot of ``max_seconds`` are reduced to their bounds, a stay. Stays of different vessels
+    are matched within the boxes they can reach, and only the reports of matching stays are compared. A vessel is thus
+    never paired with itself, however much it reports, and no contact is missed: along any axis two points are no
+    farther apart than along the great circle.
     """
     contacts = (
         nearby_pairs(reports, max_km, max_seconds, min_port_metres, rows_per_lot)
@@ -54,56 +57,80 @@ def nearby_pairs(
 ) -> DataFrame:
     """The pairs of reports ``a`` and ``b`` that are compared, which include all contacts.
 
-    A stay is cut into slots as long as the time limit. A report meets only its own and the two neighbouring slots of
-    a matching stay, and only if it is within reach of that slot's bounds.
+    A report meets only the reports of stays that match its own, and only if it is within reach of their bounds.
     """
     # The margin covers rounding in the axes; the exact limits are applied to the reports at the end.
     reach = {**dict.fromkeys("xyz", max_km + 1e-6), "timestamp": max_seconds + 1e-3}
-    boxed = (
+    at_sea = (
         keyed_reports(reports)
         .where(on_globe())
         .where(f"distance_from_port > {min_port_metres} AND distance_from_port < double('inf')")
         .select("mmsi", "timestamp", "lat", "lon")
+    )
+    points = materialise(
+        _in_company(at_sea, reach)
         .withColumns(earth_centred_km())
         .withColumn("box", F.xxhash64(*[F.expr(_box_no(axis, limit)) for axis, limit in reach.items()]))
         .withColumn("slot", F.floor(F.col("timestamp") / reach["timestamp"]))
     )
-    matches = materialise(_matching_stays(boxed, reach, rows_per_lot))
-    matched = matches.selectExpr("stack(2, mmsi_a, box_a, mmsi_b, box_b) AS (mmsi, box)").distinct()
-    points = materialise(boxed.join(broadcast_if_small(matched), ["box", "mmsi"], "semi").distinct())
 
     def side(name: str) -> DataFrame:
-        point = F.struct(*reach, "lat", "lon").alias(name)
-        return points.select(*(F.col(key).alias(f"{key}_{name}") for key in ("mmsi", "box", "slot")), point)
+        return points.select(*_stay_key(name), F.struct(*reach, "lat", "lon").alias(name))
 
-    slot_b = ["box_b", "mmsi_b", "slot_b"]
-    near_other_slot = (
-        matches.join(side("a"), ["box_a", "mmsi_a"])
+    stay_b = ["box_b", "mmsi_b", "slot_b"]
+    near_other_stay = (
+        _matching_stays(points, reach, rows_per_lot)
+        .join(side("a"), ["box_a", "mmsi_a", "slot_a"])
         .where(_within_reach("a", "a", reach))
-        .drop("low", "high")
-        .withColumn("slot_b", F.expr("explode(sequence(slot_a - 1, slot_a + 1))"))
-        .join(broadcast_if_small(side("b").select(*slot_b, "b.*").groupBy(*slot_b).agg(*_bounds(reach))), slot_b)
-        .where(_within_reach("a", "a", reach))
-        .select("mmsi_a", "a", *slot_b)
+        .select("mmsi_a", "a", *stay_b)
+    )
+    return salted_join(near_other_stay, side("b"), stay_b, rows_per_lot)
+
+
+def _in_company(reports: DataFrame, reach: dict[str, float]) -> DataFrame:
+    """The distinct reports that share a box with another vessel, which on the open sea are few.
+
+    A report counts in each box that it touches when stretched upwards by the reach on every axis. Two reports within
+    reach then overlap, and so have a box in common.
+    """
+    placed = _in_boxes(
+        reports.withColumns(earth_centred_km()),
+        {axis: (axis, f"{axis} + {limit}D") for axis, limit in reach.items()},
+        reach,
     )
-    return salted_join(near_other_slot, side("b"), slot_b, rows_per_lot)
+    shared = placed.groupBy("box").agg((F.min("mmsi") < F.max("mmsi")).alias("is_shared")).where("is_shared")
+    return placed.join(broadcast_if_small(shared.select("box")), "box", "semi").select(*reports.columns).distinct()
 
 
-def _matching_stays(boxed: DataFrame, reach: dict[str, float], rows_per_lot: int) -> DataFrame:
+def _matching_stays(points: DataFrame, reach: dict[str, float], rows_per_lot: int) -> DataFrame:
     """Pairs of stays whose bounds come within reach, with the bounds ``low`` and ``high`` of the second."""
-    stays = materialise(boxed.groupBy("box", "mmsi").agg(*_bounds(reach)))
-    looking = stays.selectExpr("mmsi AS mmsi_a", "box AS box_a", "low AS low_a", "high AS high_a")
-    for axis, limit in reach.items():
-        first, last = _box_no(f"(low_a.{axis} - {limit}D)", limit), _box_no(f"(high_a.{axis} + {limit}D)", limit)
-        looking = looking.withColumn(axis, F.expr(f"explode(sequence({first}, {last}))"))
-    present = stays.selectExpr("mmsi AS mmsi_b", "box AS box_b", "low", "high")
+    stays = materialise(points.groupBy(*STAY_KEY).agg(*_bounds(reach)))
+    looking = _in_boxes(
+        stays.select(*_stay_key("a"), F.col("low").alias("low_a"), F.col("high").alias("high_a")),
+        {axis: (f"low_a.{axis} - {limit}D", f"high_a.{axis} + {limit}D") for axis, limit in reach.items()},
+        reach,
+    )
+    present = stays.select(*_stay_key("b"), "low", "high")
     return (
-        salted_join(looking.withColumn("box_b", F.xxhash64(*reach)), present, ["box_b"], rows_per_lot)
+        salted_join(looking.withColumnRenamed("box", "box_b"), present, ["box_b"], rows_per_lot)
         .where((F.col("mmsi_a") < F.col("mmsi_b")) & _within_reach("low_a", "high_a", reach))
-        .select("mmsi_a", "box_a", "mmsi_b", "box_b", "low", "high")
+        .drop("low_a", "high_a")
     )
 
 
+def _in_boxes(rows: DataFrame, extent: dict[str, tuple[str, str]], reach: dict[str, float]) -> DataFrame:
+    """A copy of each row for every ``box`` from the least to the greatest value of its extent on each axis."""
+    numbers = {axis: f"{axis}_no" for axis in reach}
+    for axis, limit in reach.items():
+        first, last = (_box_no(f"({end})", limit) for end in extent[axis])
+        rows = rows.withColumn(numbers[axis], F.expr(f"explode(sequence({first}, {last}))"))
+    return rows.withColumn("box", F.xxhash64(*numbers.values())).drop(*numbers.values())
+
+
+def _stay_key(side: str) -> list[Column]:
+    return [F.col(name).alias(f"{name}_{side}") for name in STAY_KEY]
+
+
 def _bounds(axes: Iterable[str]) -> list[Column]:
     ends = {"low": F.min, "high": F.max}
     return [F.struct(*[end(axis).alias(axis) for axis in axes]).alias(name) for name, end in ends.items()]
