toxicity_scores: shuffle only the n-grams that can become features

Symptom: toxicity_scores wrote and read 563 MB of shuffle on 0.51 GB of documents.
Evidence: 382 MB of that were every task's counts of all the n-gram buckets it had seen, of which training keeps 1,024.
Fix: Tasks send their best buckets and a cutoff, which bound the statistic of all others. One more pass over the training texts counts that shortlist exactly. If the bound does not prove the winners, all buckets are counted as before, so the features are the same either way.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 301 -> 274 s, shuffle 0.40 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.48 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 48 -> 48 MB; at 6 GB of input CPU 792 -> 753 s, shuffle 0.43 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.34 -> 12.40 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 243 -> 198 s, shuffle 0.21 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.46 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 47 -> 47 MB.

@@ -10,7 +10,8 @@ A count is damped only as far as harmless text of the same length would hold tha
 gather no score from common n-grams, while a few insults count in full however much text surrounds them.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +39,10 @@ SMOOTHING_COUNT = 10
 HALVING_COUNT = 0.02
 # Feature values are kept in one byte, in steps of this size.
 VALUE_STEP = 1 / 16
+# A counting task gets at least about this much text, as a small one cannot tell telling n-grams from chance.
+CHARACTERS_PER_TASK = 2**22
+# So many buckets are counted exactly for each one that becomes a feature.
+SHORTLIST_FACTOR = 8
 
 
 @dataclass(frozen=True)
@@ -61,8 +66,7 @@ class Features:
 
     def values(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The entries of the texts' sparse feature matrix, in parts: row, feature, and value in steps."""
-        is_feature = np.zeros(2**HASH_BITS, bool)
-        is_feature[self.buckets] = True
+        is_feature = _bucket_mask(self.buckets)
         for part in batch_slices(texts):
             rows, buckets, counts, lengths = _ngram_counts(texts[part], is_feature)
             features = np.searchsorted(self.buckets, buckets)
@@ -119,6 +123,12 @@ class ToxicityClassifier:
         return scored(text)
 
 
+def _bucket_mask(buckets: np.ndarray) -> np.ndarray:
+    mask = np.zeros(2**HASH_BITS, bool)
+    mask[buckets] = True
+    return mask
+
+
 def _ngram_counts(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Each text's distinct buckets: the text's position, the bucket, its count, and the length of the text.
 
@@ -142,21 +152,30 @@ def _ngram_counts(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple
     return rows, keys[firsts] & (2**HASH_BITS - 1), np.diff(firsts, append=len(keys)), lengths[rows]
 
 
-def _counts_by_label(sample: DataFrame) -> DataFrame:
+def _task_sums(batches: Iterator[pa.RecordBatch], names: Sequence[str], wanted: np.ndarray | None = None) -> np.ndarray:
+    """The named counts of one task's texts, with a row per name and a column per bucket; 0 for buckets not wanted."""
+    sums = np.zeros((len(names), 2**HASH_BITS), np.int32)
+    is_wanted = None if wanted is None else _bucket_mask(wanted)
+    for batch in (batch[part] for batch in batches for part in batch_slices(batch["text"])):
+        rows, buckets, counts, lengths = _ngram_counts(batch["text"], is_wanted)
+        labels = batch["label"].to_numpy()[rows]
+        weighted = np.minimum(counts, MOST_REPEATS) * np.minimum(FULL_WEIGHT_CHARACTERS / lengths, 1)
+        amounts = {"toxic": weighted * labels, "harmless": weighted * (1 - labels), "holders": 1 - labels}
+        for total, name in zip(sums, names):
+            np.add.at(total, buckets, np.rint(amounts[name] / COUNT_STEP).astype(np.int32))
+    return sums
+
+
+def _counts_by_label(sample: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """Per ``bucket``: its weighted count in ``toxic`` and in ``harmless`` texts, and the ``holders`` among the latter.
 
     Each task sums into arrays of fixed size and sends them in slices, so common n-grams weigh no more than rare ones.
+    Without ``wanted``, all buckets are counted.
     """
     names = ("toxic", "harmless", "holders")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(names), 2**HASH_BITS), np.int32)
-        for batch in (batch[part] for batch in batches for part in batch_slices(batch["text"])):
-            rows, buckets, counts, lengths = _ngram_counts(batch["text"])
-            labels = batch["label"].to_numpy()[rows]
-            weighted = np.minimum(counts, MOST_REPEATS) * np.minimum(FULL_WEIGHT_CHARACTERS / lengths, 1)
-            for total, amounts in zip(sums, (weighted * labels, weighted * (1 - labels), 1 - labels)):
-                np.add.at(total, buckets, np.rint(amounts / COUNT_STEP).astype(np.int32))
+        sums = _task_sums(batches, names, wanted)
         seen = np.flatnonzero(sums.any(axis=0)).astype(np.int32)
         firsts = run_starts(seen >> SLICE_BITS)
         lists = (pa.ListArray.from_arrays([*firsts, len(seen)], values) for values in (seen, *sums[:, seen]))
@@ -171,24 +190,70 @@ def _counts_by_label(sample: DataFrame) -> DataFrame:
     return slices.groupBy("slice").applyInArrow(add_up, "bucket int, toxic double, harmless double, holders double")
 
 
+def _dependence(
+    toxic: Column | np.ndarray, harmless: Column | np.ndarray, share: float, smoothing: float = 1
+) -> Column | np.ndarray:
+    """The chi-squared statistic of counts, up to a factor, if ``share`` of all text is toxic."""
+    return (toxic - share * (toxic + harmless)) ** 2 / (toxic + harmless + smoothing)
+
+
+def _shortlist(sample: DataFrame, tasks: int, share: float, size: int) -> tuple[np.ndarray, float]:
+    """The ``size`` buckets whose dependence can be highest, and a ceiling on that of all others.
+
+    The sample lies in at most ``tasks`` partitions. By the Cauchy-Schwarz inequality, a bucket's dependence is at most
+    the sum of its dependence in each. A task thus sends only a cutoff, and by how much its best buckets exceed it.
+    """
+    every_bucket = -1
+
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.concatenate(
+            [
+                _dependence(*(part * COUNT_STEP), share, smoothing=1 / tasks).astype(np.float32)
+                for part in np.hsplit(_task_sums(batches, ("toxic", "harmless")), 2 ** (HASH_BITS - SLICE_BITS))
+            ]
+        )
+        rank = max(len(own) - size - 1, 0)
+        cutoff = np.partition(own, rank)[rank]
+        best = np.flatnonzero(own > cutoff)
+        yield pa.record_batch({"bucket": np.append(every_bucket, best), "bound": np.append(cutoff, own[best] - cutoff)})
+
+    sums = sample.mapInArrow(nominate, "bucket long, bound float").groupBy("bucket").agg(F.sum("bound").alias("bound"))
+    highest = materialise(sums.orderBy(F.col("bucket") != every_bucket, F.desc("bound")).limit(size + 1))
+    buckets, bounds = (column.to_numpy() for column in highest.toArrow().sort_by("bucket").columns)
+    ceiling = bounds[0] + min(bounds[1:], default=0)
+    # The margin covers the rounding to single precision.
+    return buckets[1:], ceiling + 1e-5 * (1 + ceiling)
+
+
 def _telling_ngrams(sample: DataFrame, count: int) -> Features:
     """The buckets with the highest chi-squared statistic; there are none unless the sample has both labels.
 
-    A bucket needs a higher count than a single occurrence can give it.
+    A bucket needs a higher count than a single occurrence can give it. The counts of all buckets are several times
+    larger than the texts, so they are shuffled only if those of a shortlist do not prove which are the best.
     """
     label, length = F.col("label"), F.length("text") + 2
     weight = F.least(length, F.lit(FULL_WEIGHT_CHARACTERS))
-    totals = F.sum(weight), F.sum(label * weight), F.sum((1 - label) * length)
-    all_weight, toxic_weight, harmless_characters = sample.agg(*totals).first()
+    totals = F.sum(weight), F.sum(label * weight), F.sum(length), F.sum((1 - label) * length)
+    all_weight, toxic_weight, characters, harmless_characters = sample.agg(*totals).first()
     if not toxic_weight or not harmless_characters:
         return Features(np.zeros(0, np.int32), np.zeros(0), np.zeros(0))
     share, toxic, harmless = toxic_weight / all_weight, F.col("toxic"), F.col("harmless")
-    dependence = (toxic - share * (toxic + harmless)) ** 2 / (toxic + harmless + 1)
+    dependence = _dependence(toxic, harmless, share)
     ratio = F.log((toxic / share + SMOOTHING_COUNT) / (harmless / (1 - share) + SMOOTHING_COUNT))
-    best = _counts_by_label(sample).where(toxic + harmless > 1).orderBy(dependence.desc(), "bucket").limit(count)
     rate = F.col("holders") / harmless_characters
-    best = materialise(best).select("bucket", ratio.alias("ratio"), rate.alias("rate")).toArrow().sort_by("bucket")
-    return Features(*(column.to_numpy() for column in best.columns))
+    tasks = math.ceil(characters / CHARACTERS_PER_TASK)
+    sample = sample.coalesce(tasks)
+
+    def best_of(wanted: np.ndarray | None) -> pa.Table:
+        counts = _counts_by_label(sample, wanted).where(toxic + harmless > 1)
+        best = materialise(counts.orderBy(dependence.desc(), "bucket").limit(count))
+        return best.withColumns({"ratio": ratio, "rate": rate, "dependence": dependence}).toArrow().sort_by("bucket")
+
+    shortlist, ceiling = _shortlist(sample, tasks, share, SHORTLIST_FACTOR * count)
+    best = best_of(shortlist)
+    if np.count_nonzero(best["dependence"].to_numpy() > ceiling) < count:
+        best = best_of(None)
+    return Features(*(best[name].to_numpy() for name in ("bucket", "ratio", "rate")))
 
 
 def _design_matrix(sample: DataFrame, features: Features) -> tuple[np.ndarray, np.ndarray]:
