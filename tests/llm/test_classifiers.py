@@ -18,12 +18,13 @@ from tests.llm.support import (
     table,
     with_clashing_columns,
 )
-from tests.support import pairwise_auc, write_parquet
+from tests.support import pairwise_auc, plan_of, settings, write_parquet
 from wakeline.llm import corpus, queries
 from wakeline.llm.additive_model import AdditiveModel, BoostingSettings
 from wakeline.llm.labelled import training_sample
 from wakeline.llm.quality import SIGNALS, QualityClassifier, text_signals
 from wakeline.llm.toxicity import ToxicityClassifier
+from wakeline.partitioning import SHUFFLE_PARTITIONS, task_count
 
 SCORING_QUERIES = [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "toxic", 4, 2)]
 
@@ -115,6 +116,16 @@ def test_the_training_sample_is_bounded_and_settles_odd_labels(spark):
     assert training_sample(docs, labels, "toxic", 2).count() == 2
 
 
+def test_the_texts_of_a_training_sample_are_settled_before_their_only_shuffle(spark):
+    docs = table(spark, [*numbered([None, "", "c"]), *[document(2, "b")] * 50, document(None, "y")])
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 1), (2, 0), (None, 1)], "doc_id long, toxic int")
+    with settings(spark, {SHUFFLE_PARTITIONS: str(task_count(spark))}):
+        sample = training_sample(docs, labels, "toxic", 10)
+        _, *below_shuffles = plan_of(sample).split("Exchange hashpartitioning")
+        assert len(below_shuffles) == 1 and "partial_min" in below_shuffles[0]
+        assert sorted(sample.collect()) == [(0, 1, ""), (1, 0, ""), (2, 0.5, "b")]
+
+
 def test_only_a_pair_term_learns_an_interaction():
     rows = np.random.default_rng(0).normal(size=(4000, 5))
     labels = ((rows[:, 1] > 0) != (rows[:, 3] > 0)).astype(float)

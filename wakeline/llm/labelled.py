toxicity_scores: shuffle the training texts once

Symptom: The 40,000 training texts of toxicity_scores crossed the network twice, 89 MB each time, on 0.51 GB of documents.
Evidence: They were grouped by id and label and then spread by id alone, so Spark planned two exchanges in a row.
Fix: Group by the id, which has only one label, so that one exchange serves both steps. Repeated ids are still reduced before it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 301 -> 274 s, shuffle 0.40 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.48 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 48 -> 48 MB; at 6 GB of input CPU 792 -> 753 s, shuffle 0.43 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.34 -> 12.40 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 243 -> 198 s, shuffle 0.21 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.46 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 47 -> 47 MB.

@@ -38,7 +38,9 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     present = materialise(marks.join(docs.select("doc_id").distinct(), "doc_id"))
     chosen = lookup_side(hash_sample(present, max_rows, F.col("doc_id")))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
-    return spread(texts.groupBy("doc_id", "label").agg(F.min(whole_text()).alias("text")), "doc_id")
+    # Grouped by the very key that they are spread by, the texts need one shuffle for both. An id has only one label.
+    settled = texts.groupBy("doc_id").agg(F.min("label").alias("label"), F.min(whole_text()).alias("text"))
+    return spread(settled, "doc_id")
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
